@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrikeep import codes
 from metrikeep.jobs.backups import BackupRoot, Steps
+from metrikeep.operators.copies import count_by
 from metrikeep.operators.fleet import DATABASE_KEY, purge_fleet_orphans
 from metrikeep.sources.csv_export import read_series_csv, write_series_csv
 from metrikeep.sources.database import Database
@@ -61,12 +61,8 @@ def fleet_backup(
     steps.run("expire", lambda: {"expired": root.expire(now, keep_days)})
 
     backed_up = snapshot.read("fleet_rows").select(*TABLE_KEY).union(exported.select(*TABLE_KEY))
-    counts = (
-        counted.groupBy(*TABLE_KEY).agg(F.count("*").alias(name))
-        for name, counted in {"rows_kept": kept, "rows_backed_up": backed_up}.items()
-    )
-    report = census.read().select(*TABLE_KEY, "rows_in")
-    return reduce(lambda left, right: left.join(right, TABLE_KEY, "left"), counts, report).fillna(0)
+    counts = count_by(TABLE_KEY, rows_kept=kept, rows_backed_up=backed_up)
+    return census.read().select(*TABLE_KEY, "rows_in").join(counts, TABLE_KEY, "left").fillna(0)
 
 
 def _census(rows: DataFrame) -> DataFrame:

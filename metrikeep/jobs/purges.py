@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrikeep import codes
 from metrikeep.operators import purges, series
+from metrikeep.operators.copies import count_by
 from metrikeep.operators.hosts import HostDeletion, delete_unreachable
-from metrikeep.session import cached, in_parallel
+from metrikeep.session import cached, in_parallel, small_frame
 from metrikeep.sources.database import Database
 
 
@@ -86,28 +86,23 @@ def remove_hosts_with_history(source: Database, target: Database) -> DataFrame:
         ],
     )
 
-    on_item = (F.col("source") == codes.SOURCE_INTERNAL) & (F.col("object") == codes.OBJECT_ITEM)
-    of_items = samples.select(F.col("series").alias("table_name"), "itemid").union(
-        events.where(on_item).select(F.lit("events"), "objectid").dropna()
+    cascaded_items = deletion.items.removed
+    by_item = samples.select(F.col("series").alias("table_name"), "itemid").union(
+        events.where(purges.orphan_kind() == purges.ORPHAN_ITEM).select(F.lit("events"), "objectid")
     )
-    figures = {
-        "rows_in": [_named(hosts=hosts, items=items, events=events), samples.select("series")],
-        "rows_cascaded": [
-            _named(hosts=deletion.hosts.removed, items=deletion.items.removed),
-            of_items.join(deletion.items.removed, "itemid", "left_semi").drop("itemid"),
-        ],
-        "rows_orphaned": [of_items.join(items, "itemid", "left_anti").drop("itemid")],
-        "rows_kept": [
-            _named(hosts=kept_hosts, items=kept_items, events=kept_events),
-            kept_samples.select("series"),
-        ],
-    }
-    tagged = (
-        part.toDF("table_name").withColumn("figure", F.lit(figure))
-        for figure, parts in figures.items()
-        for part in parts
+    counts = count_by(
+        ["table_name"],
+        rows_in=_table_names(samples, hosts=hosts, items=items, events=events),
+        rows_cascaded=_table_names(
+            by_item.join(cascaded_items, "itemid", "left_semi").toDF("itemid", "series"),
+            hosts=deletion.hosts.removed,
+            items=cascaded_items,
+        ),
+        rows_orphaned=by_item.dropna().join(items, "itemid", "left_anti"),
+        rows_kept=_table_names(kept_samples, hosts=kept_hosts, items=kept_items, events=kept_events),
+        always_listed=small_frame(source.spark, zip(["hosts", "items", "events"]), "table_name STRING"),
     )
-    return reduce(DataFrame.union, tagged).groupBy("table_name").agg(*map(_count_of, figures))
+    return counts.drop("always_listed")
 
 
 def _store_remaining(deletion: HostDeletion, source: Database, target: Database) -> None:
@@ -118,10 +113,7 @@ def _store_remaining(deletion: HostDeletion, source: Database, target: Database)
     target.table("mon_hosts").replace(deletion.hosts.kept)
 
 
-def _named(**tables: DataFrame) -> DataFrame:
-    """The name of its table for every row."""
-    return reduce(DataFrame.union, (rows.select(F.lit(name)) for name, rows in tables.items()))
-
-
-def _count_of(figure: str) -> Column:
-    return F.count_if(F.col("figure") == figure).alias(figure)
+def _table_names(samples: DataFrame, **tables: DataFrame) -> DataFrame:
+    """For every sample its series, and for every row of `tables` that table's name."""
+    names = (rows.select(F.lit(name)) for name, rows in tables.items())
+    return reduce(DataFrame.union, names, samples.select(F.col("series").alias("table_name")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,16 +29,14 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     )
 
 
-def count_on_each_side(**sides: DataFrame) -> DataFrame:
-    """For every distinct row of some tables with equal columns, how often each table has it.
+def count_by(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """For every value of `keys`, how many rows each of `tables` has, in a column named after it.
 
-    The result has one column per side, named after it, and not the rows themselves.
+    With all columns as keys, this compares the tables row by row.
     """
-    columns = next(iter(sides.values())).columns
-    tagged = [rows.select(*columns, F.lit(name).alias("_side")) for name, rows in sides.items()]
-    counts = [F.count_if(F.col("_side") == name).alias(name) for name in sides]
-    grouped = reduce(DataFrame.unionByName, tagged).groupBy(*columns)
-    return grouped.agg(F.struct(*counts).alias("_counts")).select("_counts.*")
+    tagged = (rows.select(*keys, F.lit(name).alias("_table")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("_table") == name).alias(name) for name in tables)
+    return reduce(DataFrame.union, tagged).groupBy(*keys).agg(*counts)
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -62,7 +62,8 @@ def noisy_trap_sources(traps: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every address that sends at least `min_share` of the traps, and none below half of that.
 
     Each task fills a frequent-items sketch. They are merged in two steps, so that no task has to
-    take in the sketches of all others.
+    take in the sketches of all others. The last step has a constant key so that it yields no row
+    without traps, where a global aggregate would fail on its empty sketch.
     """
     n_tracked = F.lit(math.ceil(TRACKED_PER_FREQUENT_SOURCE / min_share))
     n_reported = F.lit(math.ceil(2 / min_share))
@@ -73,6 +74,7 @@ def noisy_trap_sources(traps: DataFrame, min_share: float = 0.001) -> DataFrame:
         traps.select(sender_address().alias("address"), merger.alias("merger"))
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("n_rows").alias("n_total"))
         .withColumn("top", F.call_function("approx_top_k_estimate", F.col("sketch"), n_reported))
         .select(F.inline("top").alias("address", "n_estimate"), "n_total")

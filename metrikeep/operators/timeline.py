@@ -142,6 +142,9 @@ class Total(Measure):
     def carry(self, summary: Column, window: WindowSpec) -> Column:
         return F.sum(summary).over(_all_rows(window))
 
+    def combine(self, within: Column, carry: Column) -> Column:
+        return F.coalesce(carry, within)
+
 
 @dataclass(frozen=True)
 class Timeline:

@@ -54,8 +54,11 @@ def discard_unchanged_legacy(samples: DataFrame, items: DataFrame, hosts: DataFr
     watched, others = _set_apart(samples, items, hosts)
     value, following = F.col("value_text"), F.col("next.value_text")
     looks_unchanged = value.isNull() | (value == LEGACY_PLACEHOLDER) | (value == following)
+    precedes_own_copy = (F.col(COPIES) > 1) & value.isNotNull()
+    marked = _with_next_value(watched).where(
+        (following.isNotNull() & looks_unchanged) | precedes_own_copy
+    )
     second = [*_SERIES_KEY, "clock"]
-    marked = _with_next_value(watched).where(following.isNotNull() & looks_unchanged)
 
     def by_second(how: str) -> DataFrame:
         return watched.join(marked.select(*second), second, how).select(*samples.columns)
