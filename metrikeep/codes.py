@@ -57,6 +57,9 @@ RAW_NUMERIC_SERIES = ("history", "history_uint")
 TREND_SERIES = ("trends", "trends_uint")
 TEXT_AND_TREND_SERIES = tuple(name for name in SERIES if name not in RAW_NUMERIC_SERIES)
 
+# What identifies one time series. The item comes first because it makes the better sort key.
+SERIES_KEY = ["itemid", "series"]
+
 # Every table of one monitoring database except its samples.
 CONFIG_TABLES = (
     "mon_hosts",

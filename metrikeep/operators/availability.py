@@ -13,7 +13,9 @@ from metrikeep.functions.calendar import local_date, local_midnight, start_of
 from metrikeep.operators.intervals import OPEN_END, disjoint_pieces, overlap
 from metrikeep.operators.problems import problems_with_triggers
 from metrikeep.operators.requests import requests_for
+from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.timeline import COPIES, Following, RunningSum, Timeline
+from metrikeep.sources.scratch import materialize
 
 INTERVAL_SHARDS = 8
 
@@ -45,12 +47,13 @@ def sla_outside_maintenance(
     `maintenance` holds (hostid, start, end). A second is excused only if every problem that
     covers it is.
     """
-    outages = _outages(triggers, events)
+    outages = materialize(_outages(triggers, events), "outages")
+    unplanned = materialize(_outside(outages, maintenance), "unplanned-outages")
     seconds = _seconds_per_interval(
         triggers,
         intervals,
         problem_s=disjoint_pieces(outages, ["serviceid"]),
-        unplanned_s=disjoint_pieces(_outside(outages, maintenance), ["serviceid"]),
+        unplanned_s=disjoint_pieces(unplanned, ["serviceid"]),
     )
     return seconds.select(
         "serviceid",
@@ -169,6 +172,5 @@ def _seconds_per_interval(
     )
     shared = overlap(F.col("from_s"), F.col("to_s"))
     sums = (F.sum(F.when(F.col("figure") == n, shared).otherwise(0)).alias(n) for n in pieces)
-    # In a left join from the cells, Spark could not split the pieces of a heavy service.
-    covered = tagged.join(cells, "serviceid")
+    covered = join_lookup(tagged, cells, "serviceid")
     return covered.unionByName(cells, allowMissingColumns=True).groupBy(*cell).agg(*sums)

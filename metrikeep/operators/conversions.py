@@ -11,6 +11,7 @@ from metrikeep.functions.calendar import utc_date
 from metrikeep.functions.samples import increase_over, is_polled_by_snmp, is_unsigned, number
 from metrikeep.operators.catalog.tree import longest_prefix
 from metrikeep.operators.series import numeric_samples
+from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.timeline import Previous, Timeline
 from metrikeep.sources.scratch import materialize
 
@@ -27,7 +28,7 @@ def scale_samples(samples: DataFrame, items: DataFrame) -> DataFrame:
     return (
         _raw_numbers(samples)
         .distinct()
-        .join(factors, "itemid")
+        .transform(join_lookup, factors, "itemid")
         .select(
             "seq",
             "itemid",
@@ -47,10 +48,10 @@ def label_samples(samples: DataFrame, items: DataFrame, value_maps: DataFrame) -
     )
     return (
         _raw_numbers(samples)
-        .join(coded_items, "itemid")
+        .transform(join_lookup, coded_items, "itemid")
         .select("seq", "itemid", "clock", "valuemap", _whole_number().alias("code"))
         .distinct()
-        .join(labels, ["valuemap", "code"], "left")
+        .transform(join_lookup, labels, ["valuemap", "code"], "left")
         .select("seq", "itemid", "clock", "code", "label")
     )
 
@@ -70,7 +71,7 @@ def apply_delta_modes(samples: DataFrame, modes: DataFrame) -> DataFrame:
     """
     delta = F.col("delta")
     is_differenced = delta.isin(codes.DELTA_PER_SECOND, codes.DELTA_CHANGE)
-    rows = numeric_samples(samples).join(modes, "itemid")
+    rows = join_lookup(numeric_samples(samples), modes, "itemid")
     as_they_are = (
         rows.where(~is_differenced)
         .distinct()
@@ -81,7 +82,7 @@ def apply_delta_modes(samples: DataFrame, modes: DataFrame) -> DataFrame:
     per_second = F.try_divide(increase, F.col("clock") - F.col("before.clock"))
     change = F.when(delta == codes.DELTA_PER_SECOND, per_second).otherwise(increase)
     line = Timeline.of(
-        rows.where(is_differenced), ["series", "itemid"], ["clock", "seq"], fold_copies=True
+        rows.where(is_differenced), codes.SERIES_KEY, ["clock", "seq"], fold_copies=True
     )
     differenced = (
         line.measure(before=Previous("clock", "value_float", "value_uint"))

@@ -11,6 +11,7 @@ from metrikeep.functions.samples import is_polled_by_snmp
 from metrikeep.functions.text import is_filled, or_empty
 from metrikeep.operators.catalog.definitions import INDEX_MACRO, VALUE_MACRO
 from metrikeep.operators.catalog.tree import longest_prefix, prefixes
+from metrikeep.operators.skew import join_lookup
 from metrikeep.sources.scratch import materialize
 
 
@@ -35,7 +36,7 @@ def discover_instances(answers: DataFrame, prototypes: DataFrame) -> DataFrame:
     own_description = F.when(F.col("prefix") == F.col("descr_oid"), F.col("value"))
     macro = F.when(F.col("descr_oid").isNull(), INDEX_MACRO).otherwise(VALUE_MACRO)
     return (
-        answers.join(cells, "oid")
+        join_lookup(answers, materialize(cells, "table-cells"), "oid")
         .withColumn("row_name", F.coalesce(F.max(own_description).over(table_row), "snmp_index"))
         .select(
             "ip",
@@ -85,15 +86,16 @@ def catalog_coverage(records: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Records under no node at all are counted under the empty module name.
     """
-    answers = materialize(records.groupBy("oid", "ip").count(), "walk-answers")
+    answers = materialize(records.select("oid", "ip"), "walk-answers")
     objects = nodes.select(F.col("oid").alias("node_oid"), "module", "type")
+    resolved = materialize(longest_prefix(answers, nodes).join(objects, "node_oid"), "walk-nodes")
     is_known = is_filled(F.col("type"))
     return (
-        answers.join(longest_prefix(answers, nodes).join(objects, "node_oid"), "oid", "left")
+        join_lookup(answers, resolved, "oid", "left")
         .groupBy(or_empty(F.col("module")).alias("module"))
         .agg(
-            F.sum(F.when(is_known, F.col("count")).otherwise(0)).alias("n_known"),
-            F.sum(F.when(is_known, 0).otherwise(F.col("count"))).alias("n_unknown"),
+            F.count_if(is_known).alias("n_known"),
+            F.count_if(~is_known).alias("n_unknown"),
             F.count_distinct(F.when(is_known, F.col("node_oid"))).alias("n_objects"),
             F.count_distinct("ip").alias("n_devices"),
         )

@@ -9,6 +9,7 @@ from metrikeep import codes
 from metrikeep.functions.calendar import floor_to
 from metrikeep.functions.samples import is_history
 from metrikeep.operators.requests import requests_for
+from metrikeep.operators.skew import join_lookup
 
 # A maintenance is active for a day and has a single one-time period of an hour at its start.
 ACTIVE_SECONDS = codes.DAY
@@ -72,10 +73,10 @@ def flag_maintenance(
     return (
         samples.where(is_history())
         .select("seq", "itemid", "clock")
-        .distinct()
-        .join(items.select("itemid", "hostid"), "itemid", "left")
+        .transform(join_lookup, items.select("itemid", "hostid"), "itemid", "left")
         .withColumn("slot", floor_to(F.col("clock"), PERIOD_SECONDS))
-        .join(slots, ["hostid", "slot"], "left")
+        .transform(join_lookup, slots, ["hostid", "slot"], "left")
         .withColumn("in_maintenance", is_covered.eqNullSafe(True))
         .select("seq", "itemid", "clock", "hostid", "in_maintenance")
+        .distinct()
     )

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrikeep import codes
+from metrikeep.codes import SERIES_KEY
 from metrikeep.operators.medians import exact_median
 from metrikeep.operators.series import numbers
+from metrikeep.operators.skew import join_lookup
 from metrikeep.sources.scratch import materialize
 
 MIN_TRAINING_SAMPLES = 10
 MAX_NORMAL_SCORE = 6
 
-_GAUGE = ["series", "itemid"]
-
 
 def gauge_numbers(samples: DataFrame, items: DataFrame) -> DataFrame:
     """The raw numbers of items that measure a level, as opposed to counters and coded states."""
     gauges = items.where((F.col("delta") == codes.DELTA_AS_IS) & F.col("valuemap").isNull())
-    return numbers(samples.join(gauges, "itemid", "left_semi"))
+    return numbers(join_lookup(samples, gauges, "itemid", "left_semi"))
 
 
 def learn_baselines(training: DataFrame) -> DataFrame:
@@ -27,13 +27,13 @@ def learn_baselines(training: DataFrame) -> DataFrame:
 
     Gauges with too few numbers, or with no spread, get no baseline.
     """
-    training = materialize(training.select(*_GAUGE, "number"), "training-numbers")
-    centers = exact_median(training, _GAUGE, "number", "center")
+    training = materialize(training.select(*SERIES_KEY, "number"), "training-numbers")
+    centers = exact_median(training, SERIES_KEY, "number", "center")
     centers = materialize(centers.where(F.col("n") >= MIN_TRAINING_SAMPLES).drop("n"), "centers")
     distance = F.abs(F.col("number") - F.col("center"))
-    distances = training.join(centers, _GAUGE).withColumn("distance", distance)
-    spreads = exact_median(distances, _GAUGE, "distance", "spread")
-    return centers.join(spreads.where(F.col("spread") > 0), _GAUGE)
+    distances = join_lookup(training, centers, SERIES_KEY).withColumn("distance", distance)
+    spreads = exact_median(distances, SERIES_KEY, "distance", "spread")
+    return centers.join(spreads.where(F.col("spread") > 0), SERIES_KEY)
 
 
 def flag_anomalies(
@@ -42,7 +42,7 @@ def flag_anomalies(
     """The numbers that lie more than `max_score` spreads from their gauge's center."""
     score = (F.col("number") - F.col("center")) / F.col("spread")
     return (
-        recent.join(baselines, _GAUGE)
+        join_lookup(recent, baselines, SERIES_KEY)
         .withColumns({"value": F.col("number"), "score": score})
         .where(F.round(F.abs("score"), 6) > max_score)
         .select("seq", "itemid", "clock", "value", "center", "spread", "score")

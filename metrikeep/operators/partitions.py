@@ -120,7 +120,7 @@ def with_lateness(samples: DataFrame) -> DataFrame:
     That is how many seconds its clock lies behind the newest of its item delivered before it.
     """
     return (
-        Timeline.of(samples, ["series", "itemid"], ["seq"], fold_copies=True)
+        Timeline.of(samples, codes.SERIES_KEY, ["seq"], fold_copies=True)
         .measure(newest=EarlierMax(F.col("clock")))
         .rows()
         .withColumn("late_by", F.greatest(F.col("newest") - F.col("clock"), F.lit(0)))

@@ -9,6 +9,7 @@ from metrikeep import codes
 from metrikeep.operators.components import connected_components
 from metrikeep.operators.intervals import TrailingWindow
 from metrikeep.operators.medians import exact_median
+from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.timeline import EarlierMax, Previous, Timeline
 from metrikeep.sources.scratch import materialize
 
@@ -31,8 +32,8 @@ def problems(events: DataFrame) -> DataFrame:
 
 
 def problems_with_triggers(events: DataFrame, triggers: DataFrame) -> DataFrame:
-    """The problems whose trigger exists, with its columns."""
-    return problems(events).join(triggers, "triggerid")
+    """The problems whose trigger exists, with its host, service and priority."""
+    return join_lookup(problems(events), triggers.drop("description"), "triggerid")
 
 
 def trigger_problem_stats(triggers: DataFrame, events: DataFrame) -> DataFrame:
@@ -72,15 +73,16 @@ def group_incidents(events: DataFrame, triggers: DataFrame, gap: int = INCIDENT_
     """
     members = materialize(_run_heads(problems_with_triggers(events, triggers), gap), "runs")
     components = connected_components(members).withColumnRenamed("vertex", "a")
-    placed = members.join(components, "a", "left").select(
+    placed = join_lookup(members, components, "a", "left").select(
         "eventid", "clock", F.coalesce("component", "a").alias("component")
     )
+    placed = materialize(placed, "placed-problems")
     incidents = placed.groupBy("component").agg(
         F.min("eventid").alias("incident_id"),
         F.count("*").alias("n_problems"),
         F.min("clock").alias("started"),
     )
-    return placed.join(incidents, "component").drop("component", "clock")
+    return join_lookup(placed, incidents, "component").drop("component", "clock")
 
 
 def _run_heads(raised: DataFrame, gap: int) -> DataFrame:

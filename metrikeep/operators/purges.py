@@ -12,6 +12,7 @@ from metrikeep import codes
 from metrikeep.functions.calendar import months_earlier
 from metrikeep.functions.samples import holds_data
 from metrikeep.functions.text import look_up
+from metrikeep.operators.skew import join_lookup, split_by_match
 from metrikeep.operators.split import Split, remove_where, remove_with_reason
 
 ORPHAN_ITEM = "orphan_item"
@@ -51,7 +52,7 @@ def mark_orphans(
     is_orphan = F.col("_kind").isin(*parents) & F.col("_id").isNotNull() & F.col("_known").isNull()
     return (
         rows.withColumns({"_kind": kind, "_id": parent_id})
-        .join(known, [*scope, "_kind", "_id"], "left")
+        .transform(join_lookup, known, [*scope, "_kind", "_id"], "left")
         .select(*rows.columns, F.when(is_orphan, F.col("_kind")).alias("reason"))
     )
 
@@ -85,11 +86,7 @@ def purge_item_events(events: DataFrame, items: DataFrame) -> Split:
 
 def purge_orphan_samples(samples: DataFrame, items: DataFrame) -> Split:
     """Remove the samples of items that no longer exist."""
-
-    def by_item(how: str) -> DataFrame:
-        return samples.join(items, "itemid", how).select(*samples.columns)
-
-    return Split(kept=by_item("left_semi"), removed=by_item("left_anti"))
+    return Split(*split_by_match(samples, items, ["itemid"]))
 
 
 def unkept_series(items: DataFrame) -> DataFrame:
@@ -112,7 +109,7 @@ def unkept_series(items: DataFrame) -> DataFrame:
 def purge_unkept_samples(samples: DataFrame, items: DataFrame) -> Split:
     """Remove the samples of `unkept_series`. Raw numbers are never purged and skip the join."""
     can_go = F.col("series").isin(*codes.TEXT_AND_TREND_SERIES)
-    judged = samples.where(can_go).join(unkept_series(items), ["series", "itemid"], "left")
+    judged = join_lookup(samples.where(can_go), unkept_series(items), codes.SERIES_KEY, "left")
     kept, removed = remove_with_reason(judged)
     return Split(samples.where(~can_go).unionByName(kept), removed)
 
@@ -126,12 +123,8 @@ def expire_sessions(bookkeeping: DataFrame, now: int, zone: str = codes.LOCAL_ZO
 def purge_orphan_audit_details(bookkeeping: DataFrame) -> Split:
     """Split the audit details: those without an audit entry go, as do those that name none."""
     details = bookkeeping.where(F.col("tbl") == "auditlog_details")
-    entries = bookkeeping.where(F.col("tbl") == "auditlog").select("auditid")
-
-    def by_entry(how: str) -> DataFrame:
-        return details.join(entries, "auditid", how).select(*bookkeeping.columns)
-
-    return Split(kept=by_entry("left_semi"), removed=by_entry("left_anti"))
+    entries = bookkeeping.where(F.col("tbl") == "auditlog")
+    return Split(*split_by_match(details, entries, ["auditid"]))
 
 
 def clean_bookkeeping(bookkeeping: DataFrame, now: int, zone: str = codes.LOCAL_ZONE) -> DataFrame:

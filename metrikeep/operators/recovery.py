@@ -14,6 +14,7 @@ from metrikeep.functions.samples import holds_data
 from metrikeep.functions.text import concat_in_order, is_filled, joined, or_empty
 from metrikeep.operators.problems import problems_with_triggers
 from metrikeep.operators.series import latest_values
+from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.timeline import (
     EarlierMax,
     Following,
@@ -43,7 +44,7 @@ def tagged_texts(tagged: DataFrame, samples: DataFrame) -> DataFrame:
     """All text samples of the tagged items."""
     return (
         samples.where(F.col("series") == "history_text")
-        .join(tagged, "itemid", "left_semi")
+        .transform(join_lookup, tagged, "itemid", "left_semi")
         .select("itemid", "clock", "seq", "value_text")
     )
 
@@ -132,7 +133,7 @@ def config_at_problem_time(
     """
     problems = (
         problems_with_triggers(events, triggers)
-        .join(tagged, "hostid")
+        .transform(join_lookup, tagged.select("hostid", "itemid"), "hostid")
         .select("itemid", "clock", F.lit(True).alias("is_problem"), F.col("eventid").alias("seq"))
     )
     texts = tagged_texts(tagged, samples).dropna(subset="value_text")

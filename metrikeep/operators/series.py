@@ -12,6 +12,7 @@ from metrikeep.functions.calendar import floor_to
 from metrikeep.functions.samples import is_finite, is_history, number
 from metrikeep.functions.text import look_up
 from metrikeep.operators.copies import repeat_rows
+from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.split import Split
 from metrikeep.operators.timeline import COPIES, EarlierMax, Previous, Timeline
 
@@ -51,7 +52,7 @@ def numbers(samples: DataFrame, series: Sequence[str] = codes.RAW_NUMERIC_SERIES
     )
 
 
-def latest_values(samples: DataFrame, keys: Sequence[str] = ("series", "itemid")) -> DataFrame:
+def latest_values(samples: DataFrame, keys: Sequence[str] = codes.SERIES_KEY) -> DataFrame:
     """The newest sample of each key; within a second, the one delivered last.
 
     Spark keeps one row per key in every task before the shuffle, so heavy keys cost nothing.
@@ -74,7 +75,7 @@ def accept_in_order(arrived: DataFrame, last_accepted: DataFrame | None, value:
     # The greatest of these is the sample that first reached the highest clock.
     standing = F.struct("clock", ~F.col("is_new"), F.bitwise_not("seq"), value)
     return (
-        Timeline.of(rows, ["series", "itemid"], ["is_new", "seq"], fold_copies=True)
+        Timeline.of(rows, codes.SERIES_KEY, ["is_new", "seq"], fold_copies=True)
         .measure(before=EarlierMax(standing))
         .rows()
         .where(F.col("before").isNull() | (F.col("clock") > F.col("before.clock")))
@@ -99,7 +100,7 @@ def with_verdicts(samples: DataFrame, items: DataFrame, now: int) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        samples.join(items.select("itemid", "value_type"), "itemid", "left")
+        join_lookup(samples, items.select("itemid", "value_type"), "itemid", "left")
         .groupBy(*samples.columns, verdict.alias("verdict"))
         .agg(F.count("*").alias(COPIES))
     )
@@ -158,8 +159,8 @@ def polling_gaps(samples: DataFrame, items: DataFrame, tolerated_polls: int = 3)
     polled = items.where((F.col("status") == codes.ITEM_ENABLED) & (F.col("delay") > 0))
     deliveries = (
         samples.where(is_history())
-        .join(polled, "itemid")
-        .select("itemid", "clock", "hostid", "delay")
+        .select("itemid", "clock")
+        .transform(join_lookup, polled.select("itemid", "hostid", "delay"), "itemid")
     )
     silence = F.col("clock") - F.col("before.clock")
     return (

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -25,21 +24,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from metrikeep.session import shuffle_partitions
+from metrikeep.operators.skew import find_cuts, may_be_among
 
 COPIES = "copies"
 
-SLICES_PER_TASK = 4
-MIN_SLICE_ROWS = 5_000
-MAX_SLICES = 16_384
-PROBES_PER_SLICE = 16
-
 _SLICE = "_slice"
 
 
 class Measure(ABC):
     """A window function that can be computed in slices and put together again."""
 
+    counts_rows = False
+
     @abstractmethod
     def within(self, window: WindowSpec) -> Column:
         """The value as far as the row's own slice tells."""
@@ -111,6 +107,8 @@ class EarlierMax(Measure):
 class RunningSum(Measure):
     """The sum of a non-null `value` up to and including this row."""
 
+    counts_rows = True
+
     def __init__(self, value: Column):
         self.value = value
 
@@ -130,6 +128,8 @@ class RunningSum(Measure):
 class Total(Measure):
     """The sum of a non-null `value` over all rows of the key."""
 
+    counts_rows = True
+
     def __init__(self, value: Column):
         self.value = value
 
@@ -154,6 +154,8 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: tuple[tuple, ...]
+    # The rows before their shuffle, from which the first measures can be summarised without one.
+    unfolded: DataFrame | None = None
 
     @classmethod
     def of(
@@ -166,7 +168,8 @@ class Timeline:
         """
         cuts = tuple(find_cuts(rows, keys, order))
         line = cls(_with_slice(rows, [*keys, *order], cuts), tuple(keys), tuple(order), cuts)
-        return line._with_copies_folded() if fold_copies else line
+        prepared = line._with_copies_folded() if fold_copies else line._spread(line.sliced)
+        return replace(line, sliced=prepared, unfolded=line.sliced)
 
     def measure(self, **measures: Measure) -> Timeline:
         """Add one column for each measure. Further calls reuse the same shuffle."""
@@ -179,11 +182,11 @@ class Timeline:
             }
             measured = measured.join(self._carries(measures), self._groups, "left")
             measured = measured.withColumns(corrected).drop("_carry")
-        return replace(self, sliced=measured)
+        return replace(self, sliced=measured, unfolded=None)
 
     def where(self, condition: Column) -> Timeline:
         """Leave rows out of the result and of the measures that follow."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return replace(self, sliced=self.sliced.where(condition), unfolded=None)
 
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
@@ -197,57 +200,36 @@ class Timeline:
         return Window.partitionBy(*self._groups).orderBy(*self.order)
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
-        # One test per column lets a few whole keys through too, but it reaches the Parquet scan.
-        may_be_cut = reduce(
-            and_,
-            (
-                F.col(key).isin(sorted({cut[index] for cut in self.cuts}))
-                for index, key in enumerate(self.keys)
-            ),
-        )
+        copies_matter = any(measure.counts_rows for measure in measures.values())
+        rows = self.sliced if copies_matter or self.unfolded is None else self.unfolded
         position = F.struct(*self.order)
         summaries = (
-            self.sliced.where(may_be_cut)
-            .groupBy(*self._groups)
+            rows.where(may_be_among(self.keys, self.cuts))
+            .groupBy(_SLICE, *self.keys)
             .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carries = [each.carry(F.col(name), slices).alias(name) for name, each in measures.items()]
         return summaries.select(*self._groups, F.struct(*carries).alias("_carry"))
 
-    def _with_copies_folded(self) -> Timeline:
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        # Rows that come partitioned by key alone would satisfy the window, slices and all.
+        return rows.repartition(*self._groups) if self.cuts else rows
+
+    def _with_copies_folded(self) -> DataFrame:
         if len(set(self.cuts)) < len(self.cuts):
             # Equal cuts reveal more copies of one row than a slice should hold. No cut can part
             # them, so they are counted before the shuffle.
-            folded = self.sliced.groupBy(*self.sliced.columns).agg(F.count("*").alias(COPIES))
-            return replace(self, sliced=folded)
-        position = F.struct(*self.order)
-        counted = self.sliced.withColumns(
+            counted = self.sliced.groupBy(*self.sliced.columns).agg(F.count("*").alias(COPIES))
+            return self._spread(counted)
+        repeats = (F.lag(name).over(self._window).eqNullSafe(F.col(name)) for name in self.order)
+        counted = self._spread(self.sliced).withColumns(
             {
                 COPIES: F.count("*").over(self._window.rangeBetween(0, 0)),
-                "_is_repeat": F.lag(position).over(self._window).eqNullSafe(position),
+                "_is_repeat": reduce(and_, repeats),
             }
         )
-        return replace(self, sliced=counted.where(~F.col("_is_repeat")).drop("_is_repeat"))
-
-
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
-    """Sorted (keys, order) positions that divide each heavy key into slices of similar size.
-
-    They come from about `MAX_SLICES * PROBES_PER_SLICE` random positions at most, whatever the
-    size of the input. A key is heavy if it spans more than one slice of the whole input.
-    """
-    n_rows = rows.count()
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    n_slices = min(n_tasks * SLICES_PER_TASK, n_rows // MIN_SLICE_ROWS, MAX_SLICES)
-    if n_slices < SLICES_PER_TASK:
-        return []
-    share = min(1.0, n_slices * PROBES_PER_SLICE / n_rows)
-    probes = sorted(map(tuple, rows.select(*keys, *order).sample(share, seed=0).collect()))
-    step = max(1, len(probes) // n_slices)
-    cuts = probes[step::step]
-    cuts_of_key = Counter(cut[: len(keys)] for cut in cuts)
-    return [cut for cut in cuts if cuts_of_key[cut[: len(keys)]] > 1]
+        return counted.where(~F.col("_is_repeat")).drop("_is_repeat")
 
 
 def _with_slice(rows: DataFrame, columns: list[str], cuts: Sequence[tuple]) -> DataFrame:

@@ -11,6 +11,7 @@ from metrikeep.functions.traps import is_unprintable, printable, sender_address
 from metrikeep.operators.catalog.tree import longest_prefix
 from metrikeep.operators.intervals import TrailingWindow
 from metrikeep.operators.problems import problems_with_triggers
+from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.timeline import EarlierMax, RunningSum, Timeline
 
 # The item that takes a host's traps when no other does.
@@ -48,7 +49,7 @@ def translate_varbinds(traps: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per trap and varbind, with its catalog node and `INTEGER: 2 (down)` for a code."""
     resolved = _resolved(_varbinds(traps), nodes)
     value = _with_label(F.col("value"), F.col("label")).alias("value")
-    return resolved.select("trap_id", "pos", "oid", "node_oid", "label", value)
+    return resolved.select("trap_id", "pos", "oid", "node_oid", "label", value).distinct()
 
 
 def with_translated_varbinds(traps: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def with_translated_varbinds(traps: DataFrame, nodes: DataFrame) -> DataFrame:
         _resolved(coded, nodes)
         .where(F.col("label").isNotNull())
         .groupBy("trap_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("pos", "label"))).alias("labels"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("pos", "label"))).alias("labels"))
     )
 
     def translated(varbind: Column, pos: Column) -> Column:
@@ -79,7 +80,7 @@ def route_traps(arrived: DataFrame, hosts: DataFrame, items: DataFrame) -> DataF
     such an item gets the trap on its fallback item; a trap without a host keeps a null host.
     Matching is an equi-join on (address, word), not a pattern test of each item on each trap.
     """
-    receivers = hosts.select("hostid", F.col("ip").alias("address"))
+    receivers = _addresses(hosts)
     listening = (
         items.where((F.col("type") == codes.ITEM_TYPE_TRAP) & is_filled(F.col("snmp_oid")))
         .join(receivers, "hostid")
@@ -88,7 +89,7 @@ def route_traps(arrived: DataFrame, hosts: DataFrame, items: DataFrame) -> DataF
     words = F.split(F.array_join("varbinds.value", " "), r"\s+")
     matches = (
         arrived.withColumn("token", F.explode(F.array_union("varbinds.oid", words)))
-        .join(listening, ["address", "token"])
+        .transform(join_lookup, listening, ["address", "token"])
         .select("trap_id", "hostid", "itemid", "item_key")
         .distinct()
     )
@@ -96,7 +97,7 @@ def route_traps(arrived: DataFrame, hosts: DataFrame, items: DataFrame) -> DataF
     return (
         arrived.select("trap_id", "received_at", "address")
         .distinct()
-        .join(receivers, "address", "left")
+        .transform(join_lookup, receivers, "address", "left")
         .join(matches, ["trap_id", "hostid"], "left")
         .withColumn("item_key", F.coalesce("item_key", fallback))
         .select("trap_id", "received_at", "address", "hostid", "itemid", "item_key")
@@ -113,7 +114,7 @@ def traps_before_problems(
     """
     raised = (
         problems_with_triggers(events, triggers)
-        .join(hosts.select("hostid", F.col("ip").alias("address")), "hostid", "left")
+        .transform(join_lookup, _addresses(hosts), "hostid", "left")
         .select("eventid", "hostid", "address", "clock")
     )
     sent = (
@@ -173,23 +174,26 @@ def merge_bursts(bursts: DataFrame, quiet: int) -> DataFrame:
     )
 
 
+def _addresses(hosts: DataFrame) -> DataFrame:
+    return hosts.select("hostid", F.col("ip").alias("address"))
+
+
 def _varbinds(traps: DataFrame) -> DataFrame:
     exploded = traps.select("trap_id", F.posexplode("varbinds").alias("pos", "varbind"))
     return exploded.select("trap_id", "pos", "varbind.oid", "varbind.value")
 
 
 def _resolved(varbinds: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each varbind once, with its `node_oid` and the `label` of its value, where they exist."""
+    """The varbinds with their `node_oid` and the `label` of their value, where they exist."""
     labels = (
         nodes.select(F.col("oid").alias("node_oid"), F.explode("enums").alias("label", "number"))
         .groupBy("node_oid", F.col("number").cast("string").alias("code"))
         .agg(F.min("label").alias("label"))
     )
     return (
-        varbinds.distinct()
-        .join(longest_prefix(varbinds, nodes), "oid", "left")
+        join_lookup(varbinds, longest_prefix(varbinds, nodes), "oid", "left")
         .withColumn("code", F.regexp_extract("value", CODED_VALUE_PATTERN, 1))
-        .join(labels, ["node_oid", "code"], "left")
+        .transform(join_lookup, labels, ["node_oid", "code"], "left")
     )
 
 

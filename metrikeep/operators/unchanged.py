@@ -9,6 +9,7 @@ from metrikeep import codes
 from metrikeep.functions.samples import holds_data
 from metrikeep.functions.text import look_up
 from metrikeep.operators.copies import repeat_rows
+from metrikeep.operators.skew import split_by_match
 from metrikeep.operators.split import Split
 from metrikeep.operators.timeline import COPIES, Following, Timeline
 
@@ -17,8 +18,6 @@ THINNED_SERIES = ("history_text", "history_str")
 # Older SQL clean-ups use this text to mean "unchanged", and so delete samples that really hold it.
 LEGACY_PLACEHOLDER = "zero"
 
-_SERIES_KEY = ["series", "itemid"]
-
 
 def eligible_items(items: DataFrame, hosts: DataFrame) -> DataFrame:
     """(series, itemid) of the text and string items on monitored or paused hosts."""
@@ -58,7 +57,7 @@ def discard_unchanged_legacy(samples: DataFrame, items: DataFrame, hosts: DataFr
     marked = _with_next_value(watched).where(
         (following.isNotNull() & looks_unchanged) | precedes_own_copy
     )
-    second = [*_SERIES_KEY, "clock"]
+    second = [*codes.SERIES_KEY, "clock"]
 
     def by_second(how: str) -> DataFrame:
         return watched.join(marked.select(*second), second, how).select(*samples.columns)
@@ -70,13 +69,12 @@ def _set_apart(
     samples: DataFrame, items: DataFrame, hosts: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The samples of eligible items, and all the rest. Other series skip the join."""
-    eligible = eligible_items(items, hosts)
     is_text = F.col("series").isin(*THINNED_SERIES)
-    texts = samples.where(is_text)
-    others = samples.where(~is_text).unionByName(texts.join(eligible, _SERIES_KEY, "left_anti"))
-    return texts.join(eligible, _SERIES_KEY, "left_semi"), others
+    eligible = eligible_items(items, hosts)
+    watched, other_texts = split_by_match(samples.where(is_text), eligible, codes.SERIES_KEY)
+    return watched, samples.where(~is_text).unionByName(other_texts)
 
 
 def _with_next_value(watched: DataFrame) -> DataFrame:
-    line = Timeline.of(watched, _SERIES_KEY, ["clock", "seq"], fold_copies=True)
+    line = Timeline.of(watched, codes.SERIES_KEY, ["clock", "seq"], fold_copies=True)
     return line.measure(next=Following("value_text")).rows()

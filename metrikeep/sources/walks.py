@@ -19,13 +19,29 @@ def walk_records(files: DataFrame) -> DataFrame:
 
     Continuation lines, NULL answers and bare IPv6 strings are left out.
     """
+    return _records(files.withColumn("ip", _device_address()))
+
+
+def current_answers(files: DataFrame) -> DataFrame:
+    """(ip, oid, value): the last answer for each OID in each device's newest usable dump."""
+    newest_first = Window.partitionBy("ip").orderBy(F.desc("modified_at"), F.desc("path"))
+    newest = (
+        files.withColumn("ip", _device_address())
+        .where(F.col("ip").isNotNull() & F.exists(F.split("content", "\n"), _is_usable))
+        .withColumn("rank", F.row_number().over(newest_first))
+        .where(F.col("rank") == 1)
+    )
+    last_value = F.max_by("value", "line_no").alias("value")
+    return _records(newest).groupBy("ip", "oid").agg(last_value)
+
+
+def _records(files: DataFrame) -> DataFrame:
     line = F.col("line")
     oid = F.substring_index(line, SEPARATOR, 1)
     kind = F.nullif(F.regexp_extract("answer", TYPE_PATTERN, 1), F.lit(""))
     after_type = F.substr(F.col("answer"), F.length("type") + len(": ") + 1)
     return (
-        files.withColumn("ip", _device_address())
-        .select("path", "ip", F.posexplode(F.split("content", "\n")).alias("index", "line"))
+        files.select("path", "ip", F.posexplode(F.split("content", "\n")).alias("index", "line"))
         .where(_is_usable(line))
         .withColumns({"oid": oid, "answer": F.substr(line, F.length(oid) + len(SEPARATOR) + 1)})
         .withColumn("type", kind)
@@ -40,19 +56,6 @@ def walk_records(files: DataFrame) -> DataFrame:
     )
 
 
-def current_answers(files: DataFrame) -> DataFrame:
-    """(ip, oid, value): the last answer for each OID in each device's newest usable dump."""
-    newest_first = Window.partitionBy("ip").orderBy(F.desc("modified_at"), F.desc("path"))
-    newest = (
-        files.withColumn("ip", _device_address())
-        .where(F.col("ip").isNotNull() & F.exists(F.split("content", "\n"), _is_usable))
-        .withColumn("rank", F.row_number().over(newest_first))
-        .where(F.col("rank") == 1)
-    )
-    last_value = F.max_by("value", "line_no").alias("value")
-    return walk_records(newest).groupBy("ip", "oid").agg(last_value)
-
-
 def _device_address() -> Column:
     file_name = F.substring_index("path", "/", -1)
     return F.nullif(F.regexp_extract(file_name, IPV4_PATTERN, 0), F.lit(""))
@@ -60,8 +63,9 @@ def _device_address() -> Column:
 
 def _is_usable(line: Column) -> Column:
     return (
-        line.rlike(r"\A\.[0-9]")
+        F.substring(line, 1, 2).between(".0", ".9")
         & line.contains(SEPARATOR)
         & ~line.endswith("NULL")
-        & ~line.rlike(BARE_IPV6_PATTERN)
+        # The plain search first spares most lines the regular expression.
+        & ~(line.contains(" = STRING: ") & line.rlike(BARE_IPV6_PATTERN))
     )

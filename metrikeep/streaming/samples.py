@@ -18,6 +18,7 @@ from metrikeep.jobs.partitions import merge_samples, partitioned_samples
 from metrikeep.operators.partitions import PartitionScheme
 from metrikeep.operators.recovery import tagged_texts
 from metrikeep.operators.series import accept_in_order, latest_values
+from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.unchanged import THINNED_SERIES
 from metrikeep.session import cached
 from metrikeep.sources.database import Database
@@ -39,11 +40,13 @@ def track_latest_texts(feed: Feed, tagged: DataFrame, target: str) -> StreamingQ
 
     def upsert_newest(batch: DataFrame, mark: Mark) -> None:
         table = Database(feed.spark, target).table("latest_texts")
-        candidates = batch.unionByName(table.read().drop("host")) if table.exists() else batch
+        texts = tagged_texts(tagged, batch)
+        candidates = texts.unionByName(table.read().drop("host")) if table.exists() else texts
         newest = latest_values(candidates, ["itemid"])
         table.replace(tagged.select("itemid", "host").join(newest, "itemid"), mark=mark)
 
-    return feed.start(tagged_texts(tagged, feed.rows("mon_samples")), upsert_newest)
+    samples = feed.rows("mon_samples").where(F.col("series") == "history_text")
+    return feed.start(samples, upsert_newest)
 
 
 def store_changes(feed: Feed, target: str) -> StreamingQuery:
@@ -81,12 +84,10 @@ def store_counter_rates(feed: Feed, items: DataFrame, target: str) -> StreamingQ
             F.when(increase >= 0, increase.cast("double") / elapsed).alias("rate"),
         )
 
-    readings = (
-        feed.rows("mon_samples")
-        .where((F.col("series") == "history_uint") & F.col("value_uint").isNotNull())
-        .join(items.where(F.col("delta") == codes.DELTA_PER_SECOND), "itemid", "left_semi")
-    )
-    return _follow_items(feed, readings, "value_uint", rates, target, "counter_rates")
+    is_reading = (F.col("series") == "history_uint") & F.col("value_uint").isNotNull()
+    readings = feed.rows("mon_samples").where(is_reading)
+    counters = items.where(F.col("delta") == codes.DELTA_PER_SECOND)
+    return _follow_items(feed, readings, "value_uint", rates, target, "counter_rates", counters)
 
 
 def _follow_items(
@@ -96,6 +97,7 @@ def _follow_items(
     output_of: Callable[[DataFrame], DataFrame],
     target: str,
     name: str,
+    only_items: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append `output_of` the accepted samples to table `name`, and remember each item's last."""
     columns = ["series", "itemid", "clock", "seq", value]
@@ -106,7 +108,9 @@ def _follow_items(
         if state.has_reached(mark):
             return
         last_accepted = state.read() if state.exists() else None
-        with cached(batch), cached(accept_in_order(batch, last_accepted, value)) as accepted:
+        if only_items is not None:
+            batch = join_lookup(batch, only_items, "itemid", "left_semi")
+        with cached(accept_in_order(batch, last_accepted, value)) as accepted:
             # The state moves on last, so that a repeated batch starts from the same one.
             database.table(name).append(output_of(accepted.where("is_new")), mark)
             state.replace(latest_values(accepted).select(*columns), mark=mark)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from metrikeep.operators import timeline
+from metrikeep.operators import skew
 from metrikeep.session import build_session
 from metrikeep.sources.location import Location
 from tests.awkward_data import awkward_tables
@@ -42,8 +42,9 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_slices(monkeypatch) -> None:
-    """Make timelines cut heavy keys even in a few dozen rows."""
-    monkeypatch.setattr(timeline, "MIN_SLICE_ROWS", 3)
+    """Make keys count as heavy even in a few dozen rows."""
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 3)
+    monkeypatch.setattr(skew, "PROBES_PER_SLICE", 3)
 
 
 @pytest.fixture
