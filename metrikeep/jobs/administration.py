@@ -30,7 +30,7 @@ def close_problems(source: Database, target: Database, now: int) -> DataFrame:
     reached = applied if last is None else last
     mark = None if reached is None else Mark(CLOSER, reached)
     closed = closures.close_selected(events, requests, now)
-    return target.table("mon_events").replace(closed, mark=mark).read()
+    return target.table("mon_events").replace(closed, mark=mark, even_if_reached=True).read()
 
 
 def update_global_macros(source: Database, target: Database) -> DataFrame:

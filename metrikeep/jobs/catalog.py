@@ -10,7 +10,7 @@ from metrikeep.operators.catalog import definitions, template_xml, templates
 from metrikeep.operators.catalog.definitions import ItemOptions
 from metrikeep.operators.catalog.templates import TemplateOptions
 from metrikeep.operators.catalog.tree import walk_catalog
-from metrikeep.session import logger, warn_about
+from metrikeep.session import in_parallel, logger, warn_about
 from metrikeep.sources.database import Database
 from metrikeep.sources.documents import write_documents
 from metrikeep.sources.location import Location
@@ -47,13 +47,23 @@ def export_templates(
     checked = materialize(templates.validate_requests(requests, nodes, options), "requests")
     valid = checked.where(F.col("verdict") == "ok")
     rejected = checked.where(F.col("verdict") != "ok").select("requestid", "root_oid", "verdict")
-    target.store_findings("rejected_template_requests", rejected, "some requests were rejected")
 
-    content = templates.template_content(valid, nodes, options)
-    content = content._replace(definitions=materialize(content.definitions, "definitions"))
-    target.store_findings("template_warnings", content.warnings(), "the catalog has doubtful nodes")
+    def define_content() -> templates.TemplateContent:
+        content = templates.template_content(valid, nodes, options)
+        content = content._replace(definitions=materialize(content.definitions, "definitions"))
+        target.store_findings("template_warnings", content.warnings(), "some nodes are doubtful")
+        return content
 
-    headers = materialize(templates.template_headers(valid, nodes, options), "template-headers")
+    content, headers, _ = in_parallel(
+        source.spark,
+        [
+            define_content,
+            lambda: materialize(templates.template_headers(valid, nodes, options), "headers"),
+            lambda: target.store_findings(
+                "rejected_template_requests", rejected, "some requests were rejected"
+            ),
+        ],
+    )
     parts = template_xml.document_parts(headers, content, options, now)
     folder = target.location / "templates"
     n_documents = write_documents(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from metrikeep.session import shuffle_partitions
+from metrikeep.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 
 # A table is thought of as slices of equal size. A key that spans more than one is heavy.
 SLICES_PER_TASK = 4
@@ -100,11 +100,9 @@ def _pairings(
 
 
 def _as_broadcast(rows: DataFrame) -> DataFrame | None:
-    """`rows` such that a join broadcasts them, or None if they are too large for that."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+    """`rows` such that a join broadcasts them, or None if they measure too much for that."""
+    if estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession):
         return rows
-    # Spark's estimate is far too high after a join or a filter, so the real size is measured.
     lengths = (
         F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
         for field in rows.schema

@@ -27,14 +27,20 @@ SETTINGS = {
     # Split a skewed join even when the next step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No session has jars of its own, so streams and batch jobs can share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    # Parquet has checksums of its own; Hadoop's would double the number of local files.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # A local disk is listed faster directly than by a job with one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Small inputs should use every core, without each sort first clearing a 64 MB page.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.buffer.pageSize": "2m",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -59,6 +65,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of the size of `rows`. After a filter or a join it is far too high."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The estimated size up to which Spark broadcasts a side of a join by itself."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

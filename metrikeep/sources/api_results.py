@@ -35,10 +35,10 @@ def rejected_responses(files: DataFrame) -> DataFrame:
     problem = (
         F.when(response.isNull(), "unreadable")
         .when(response["error"].isNotNull(), "error")
-        .when(~response["result"].startswith("[").eqNullSafe(True), "no_list")
+        .when(response["result"].try_cast("array<variant>").isNull(), "no_list")
     )
     return (
-        _parsed(files, "result: STRING, error: STRING")
+        _parsed(files, "result: VARIANT, error: STRING")
         .select("path", problem.alias("problem"), "response.error")
         .dropna(subset="problem")
     )

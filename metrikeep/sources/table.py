@@ -18,14 +18,15 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metrikeep.session import small_frame
+from metrikeep.session import estimated_bytes, shuffle_partitions, small_frame
 from metrikeep.sources.location import Location, partition_values
 
 Partition = tuple[str, ...]
 
+SMALL_WRITE_BYTES = 32 * 2**20
+
 
 class WriteConflictError(RuntimeError):
     """Another job replaced the same rows first. The table is as that job left it."""
@@ -110,13 +111,14 @@ class Table:
         rows: DataFrame,
         partitions: Collection[Partition] | None = None,
         mark: Mark | None = None,
+        even_if_reached: bool = False,
     ) -> Table:
         """Put `rows` in place of the given partitions, or of the whole table.
 
         Rows that another job has appended since the table was opened stay. Nothing happens if
-        the table has already reached `mark`.
+        the table has already reached `mark`, unless `even_if_reached`.
         """
-        if mark and self.has_reached(mark):
+        if mark and self.has_reached(mark) and not even_if_reached:
             return self
         written = self._write(self._gathered(rows), "load")
         return self._commit(self._folders(partitions), written, rows.schema, mark)
@@ -158,8 +160,14 @@ class Table:
         return {folder for folder in self._version.folders if _partition_of(folder) in wanted}
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        """Bring each partition's rows together, so that it gets few files."""
+        if not self.partition_by:
+            return rows
+        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+            # Rebalancing would leave a single task to create the files of all partitions.
+            return rows.repartition(shuffle_partitions(self.spark), *self.partition_by)
+        # This splits a large partition over as many tasks as its size calls for.
+        return rows.hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, kind: str) -> set[str]:
         write = f"write={kind}-{uuid.uuid4().hex}"

@@ -40,7 +40,7 @@ def route(feed: Feed, hosts: DataFrame, items: DataFrame, target: str) -> Stream
             totals = database.table("host_totals")
             totals.replace(_host_totals(routed, totals.read() if totals.exists() else None), mark=mark)
 
-    return _for_new_traps(feed, arrivals(feed.rows("snmp_traps")), target, update)
+    return _for_new_traps(feed, arrivals(feed.rows("snmp_traps")), update, target, "routing")
 
 
 def detect_storms(
@@ -71,7 +71,7 @@ def detect_storms(
 
     n_varbinds = F.zeroifnull(F.array_size("varbinds"))
     sized = arrivals(feed.rows("snmp_traps")).withColumn("n_varbinds", n_varbinds)
-    return _for_new_traps(feed, sized.drop("varbinds"), target, update)
+    return _for_new_traps(feed, sized.drop("varbinds"), update, target, "storms")
 
 
 def group_bursts(feed: Feed, target: str, quiet: int = BURST_QUIET) -> StreamingQuery:
@@ -91,17 +91,22 @@ def group_bursts(feed: Feed, target: str, quiet: int = BURST_QUIET) -> Streaming
         last_day = _day_of(F.unix_seconds("last_at"))
         stored.replace(merge_bursts(bursts, quiet).withColumn("partition_name", last_day), days, mark)
 
-    return _for_new_traps(feed, arrivals(feed.rows("snmp_traps")).drop("varbinds"), target, update)
+    timed = arrivals(feed.rows("snmp_traps")).drop("varbinds")
+    return _for_new_traps(feed, timed, update, target, "bursts")
 
 
 def _for_new_traps(
-    feed: Feed, traps: DataFrame, target: str, update: Callable[[Database, DataFrame, Mark], None]
+    feed: Feed,
+    traps: DataFrame,
+    update: Callable[[Database, DataFrame, Mark], None],
+    target: str,
+    purpose: str,
 ) -> StreamingQuery:
-    """Call `update` with the traps of each batch that have not been seen before."""
+    """Call `update` with the traps of each batch that were not yet seen for this `purpose`."""
 
     def handle(batch: DataFrame, mark: Mark) -> None:
         database = Database(feed.spark, target)
-        seen = database.table("seen_traps", BY_DAY, sort_by=["trap_id"])
+        seen = database.table(f"{purpose}_seen_traps", BY_DAY, sort_by=["trap_id"])
         if seen.has_reached(mark):
             return
         with cached(not_yet_stored(seen, batch, ["trap_id"])) as fresh:

@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 
 from metrikeep.operators import skew
 from metrikeep.session import build_session
+from metrikeep.sources.database import Database
 from metrikeep.sources.location import Location
 from tests.awkward_data import awkward_tables
 from tests.building import write_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
     # A zone with clock changes of its own shows up any result that depends on the session's.
     settings = {"spark.driver.memory": "6g", "spark.sql.session.timeZone": "America/Santiago"}
@@ -40,11 +41,30 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
-def tiny_slices(monkeypatch) -> None:
+def database(spark, tmp_path) -> Callable[..., Database]:
+    """Given tables, write them as an input folder. Without any, open that folder anew."""
+
+    def opened(**tables: list[dict]) -> Database:
+        if tables:
+            write_tables(tmp_path / "db", **tables)
+        return Database(spark, tmp_path / "db")
+
+    return opened
+
+
+@pytest.fixture(scope="class")
+def tiny_slices() -> Iterator[None]:
     """Make keys count as heavy even in a few dozen rows."""
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(skew, "PROBES_PER_SLICE", 3)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_SLICE_ROWS", 3)
+        patch.setattr(skew, "PROBES_PER_SLICE", 3)
+        yield
 
 
 @pytest.fixture
