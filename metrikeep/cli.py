@@ -41,6 +41,13 @@ from metrikeep.sources.spool import read_folder
 from metrikeep.streaming import samples, trap_logs
 from metrikeep.streaming.feed import Feed
 
+PURGES = {
+    "orphan-events": purges.purge_orphan_events,
+    "orphan-samples": purges.purge_orphan_samples,
+    "unkept-samples": purges.purge_unkept_samples,
+    "unchanged-texts": purges.discard_unchanged,
+}
+
 OPTIONS = {
     "source": {"required": True, "help": "folder of input tables"},
     "target": {"required": True, "help": "folder of output tables; the source, to work in place"},
@@ -54,6 +61,7 @@ OPTIONS = {
     "backup": {"help": "backup as YYYY/MM/DD/HHMM; by default the newest complete one"},
     "history_days": {"type": int, "default": 90, "help": "days of history to keep"},
     "trend_months": {"type": int, "default": 12, "help": "months of trends to keep"},
+    "rows": {"required": True, "choices": list(PURGES), "help": "what to remove"},
     "root_tag": {"default": TemplateOptions.root_tag, "help": "root element of the documents"},
     "enable_items": {"action": "store_true", "help": "generate the items enabled"},
     "files": {"required": True, "help": "folder in which the files arrive"},
@@ -120,7 +128,8 @@ def fleet_backup(
 
 def snapshot(source: Database, backup_root: str, now: int, zone: str) -> None:
     """Take a quick-restore snapshot of everything but the samples."""
-    print(backups.snapshot_config(source, BackupRoot(source.spark, backup_root, zone), now).location)
+    root = BackupRoot(source.spark, backup_root, zone)
+    print(backups.snapshot_config(source, root, now).location)
 
 
 def restore(target: Database, backup_root: str, backup: str | None) -> None:
@@ -141,9 +150,14 @@ def maintain_partitions(
 
 def rebuild_partitions(target: Database, now: int, zone: str) -> DataFrame:
     """Compact the partitions that closed more than ten days ago."""
-    stored = partitions.partitioned_samples(target)
-    report = compaction.rebuild_cold_partitions(stored, now, scheme=PartitionScheme(zone=zone))
-    return report.where("rebuilt")
+    scheme = PartitionScheme(zone=zone)
+    stored = partitions.partitioned_samples(target, scheme)
+    return compaction.rebuild_cold_partitions(stored, now, scheme=scheme).where("rebuilt")
+
+
+def purge(source: Database, target: Database, rows: str) -> DataFrame:
+    """Run a single purge."""
+    return PURGES[rows](source, target)
 
 
 def delete_unreachable_hosts(source: Database, target: Database) -> DataFrame:
@@ -221,6 +235,7 @@ COMMANDS = (
     restore,
     maintain_partitions,
     rebuild_partitions,
+    purge,
     delete_unreachable_hosts,
     apply_requests,
     export_templates,

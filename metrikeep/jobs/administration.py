@@ -25,7 +25,7 @@ def close_problems(source: Database, target: Database, now: int) -> DataFrame:
     if applied is not None:
         requests = requests.where(F.col("requestid") > applied)
     last = requests_for(requests, "close").where("confirmed").agg(F.max("requestid")).first()[0]
-    if last is None and target is source:
+    if last is None and target.is_same_as(source):
         return events
     reached = applied if last is None else last
     mark = None if reached is None else Mark(CLOSER, reached)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,9 @@ from metrikeep.sources.table import DataFile, Partition, Table
 
 TARGET_FILE_BYTES = 512 * 2**20
 
+# A rebuild saves its progress after about this much, which is the most that a stop can cost.
+WAVE_BYTES = 2**40
+
 
 class Compaction(NamedTuple):
     table_name: str
@@ -71,8 +74,8 @@ def rebuild_cold_partitions(
         for file in before
         if not file.compacted and partition_end(file.partition[1], scheme.zone) < now - cold_after
     }
-    if due:
-        _rewrite(samples, [file for file in before if file.partition in due], file_bytes)
+    for wave in _in_waves(file for file in before if file.partition in due):
+        _rewrite(samples, wave, file_bytes)
     logger.info("rebuilt %d partitions of %s", len(due), samples.location)
 
     n_before = Counter(file.partition for file in before)
@@ -80,7 +83,8 @@ def rebuild_cold_partitions(
     file_counts = small_frame(
         samples.spark,
         ((*each, each in due, n_before[each], n_after[each]) for each in n_after),
-        "series STRING, partition_name STRING, rebuilt BOOLEAN, files_before LONG, files_after LONG",
+        """series STRING, partition_name STRING, rebuilt BOOLEAN,
+           files_before BIGINT, files_after BIGINT""",
     )
     return (
         partition_contents(samples.read(), scheme)
@@ -97,6 +101,20 @@ def rebuild_cold_partitions(
     )
 
 
+def _in_waves(files: Iterable[DataFile]) -> Iterator[list[DataFile]]:
+    """The files in groups of whole partitions."""
+    wave: list[DataFile] = []
+    n_bytes = 0
+    for file in sorted(files):
+        if n_bytes >= WAVE_BYTES and file.partition != wave[-1].partition:
+            yield wave
+            wave, n_bytes = [], 0
+        wave.append(file)
+        n_bytes += file.n_bytes
+    if wave:
+        yield wave
+
+
 def _files_needed(files: Sequence[DataFile], file_bytes: int) -> Counter[Partition]:
     """How many files each partition should have: by its size, but no more than it has."""
     n_bytes: Counter[Partition] = Counter()
@@ -114,7 +132,8 @@ def _rewrite(table: Table, files: Sequence[DataFile], file_bytes: int) -> None:
         table.replace_compacted(rows.coalesce(needed.total()), needed)
         return
     columns = ", ".join(f"{name} STRING" for name in table.partition_by)
-    plan = small_frame(table.spark, ((*p, n) for p, n in needed.items()), f"{columns}, _n_files INT")
+    counts = ((*partition, n_files) for partition, n_files in needed.items())
+    plan = small_frame(table.spark, counts, f"{columns}, _n_files INT")
     n_tasks = max(shuffle_partitions(table.spark), sum(f.n_bytes for f in files) // file_bytes)
     # Dealing out whole old files keeps the new ones even, however skewed the keys are.
     spread = (

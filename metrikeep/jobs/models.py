@@ -14,7 +14,8 @@ from metrikeep.sources.scratch import materialize
 def train_gauge_baselines(source: Database, models: Database, until: int) -> None:
     """Store in `gauge_baselines` each gauge's normal level and spread before `until`."""
     numbers = anomalies.gauge_numbers(*source.read_all("mon_samples", "mon_items"))
-    models.store("gauge_baselines", anomalies.learn_baselines(numbers.where(F.col("clock") < until)))
+    training = numbers.where(F.col("clock") < until)
+    models.store("gauge_baselines", anomalies.learn_baselines(training))
 
 
 def flag_anomalies(source: Database, models: Database, since: int) -> DataFrame:
@@ -44,7 +45,7 @@ def train_long_problem_model(source: Database, models: Database, at: int) -> Non
 
 
 def predict_long_problems(source: Database, models: Database, since: int, until: int) -> DataFrame:
-    """Score the problems of a period with the stored model, and log its error and the baseline's."""
+    """Score a period's problems with the stored model, and log its error and the baseline's."""
     problems = long_problems.labelled_problems(*source.read_all("mon_events", "mon_triggers"))
     in_period = problems.where((F.col("clock") >= since) & (F.col("clock") < until))
     scored = long_problems.score(in_period, models.read("long_problem_model"))

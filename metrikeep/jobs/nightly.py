@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from metrikeep import codes
 from metrikeep.jobs.backups import BackupRoot, Steps, archive_without_raw_numbers, take_snapshots
 from metrikeep.jobs.compaction import compact_tables
+from metrikeep.jobs.purges import store_kept
 from metrikeep.jobs.recovery import write_recovery_scripts
 from metrikeep.operators import purges
 from metrikeep.operators.copies import count_rows
+from metrikeep.operators.split import Purge, purge_in_turn
 from metrikeep.operators.unchanged import discard_unchanged
 from metrikeep.session import in_parallel, small_frame
 from metrikeep.sources.database import Database
@@ -40,19 +42,17 @@ def config_backup(
     tables = source.read_named(codes.DATABASE_TABLES)
 
     rows_in = steps.run("count_rows", lambda: dict(count_rows(tables).collect()))
-    steps.run("clean", lambda: _store_cleaned(tables, tables["mon_samples"], source, target))
+    steps.run("clean", lambda: _clean(tables, source, target))
     cleaned = target.read_named(codes.DATABASE_TABLES)
     rows_kept = steps.run("count_kept_rows", lambda: dict(count_rows(cleaned).collect()))
     steps.run("snapshot", lambda: _snapshot(cleaned, root, now, "schema", "config", "config_data"))
     steps.run("expire", lambda: {"expired": root.expire(now, keep_days)})
 
-    backed_up = Snapshot(root.folder_at(now) / "config").entries
+    entries = Snapshot(root.folder_at(now) / "config").entries
+    backed_up = Counter({name: entry.n_rows for name, entry in entries.items()})
     return small_frame(
         source.spark,
-        (
-            (name, rows_in[name], rows_kept[name], backed_up[name].n_rows if name in backed_up else 0)
-            for name in tables
-        ),
+        ((name, rows_in[name], rows_kept[name], backed_up[name]) for name in tables),
         "table_name STRING, rows_in BIGINT, rows_kept BIGINT, rows_backed_up BIGINT",
     )
 
@@ -62,7 +62,7 @@ def housekeeping_backup(
 ) -> DataFrame:
     """Write recovery scripts, apply every purge, archive all but raw numbers, and compact.
 
-    The scripts go to `<root>/recovery`. Returns (table_name, outcome, n_rows, n_archived), which
+    The scripts are part of the backup. Returns (table_name, outcome, n_rows, n_archived), which
     charges every event and sample to the first rule that removes it, or to `kept`.
     """
     backup = root.folder_at(now)
@@ -70,21 +70,18 @@ def housekeeping_backup(
     tables = source.read_named(codes.DATABASE_TABLES)
 
     def write_scripts() -> dict:
-        folder = (root.location / "recovery").path
+        folder = (backup / "recovery").path
         write_recovery_scripts(source, folder, now, zone=root.zone)
         return {"folder": folder}
 
-    def clean() -> dict:
-        wanted = purges.purge_unkept_samples(tables["mon_samples"], tables["mon_items"]).kept
-        return _store_cleaned(tables, wanted, source, target)
-
     def compact() -> dict:
         stored = [name for name in codes.CONFIG_TABLES if target.table(name).exists()]
         return {"tables": [each._asdict() for each in compact_tables(target, stored)]}
 
     steps.run("recovery_scripts", write_scripts)
     census = steps.run("count_rows", lambda: {"counts": _census(tables)})["counts"]
-    steps.run("clean", clean)
+    purge_unkept = partial(purges.purge_unkept_samples, items=tables["mon_items"])
+    steps.run("clean", lambda: _clean(tables, source, target, purge_unkept))
     cleaned = target.read_named(codes.DATABASE_TABLES)
     kept = steps.run("count_kept_rows", lambda: _rows_by_series(cleaned))
     steps.run("snapshot", lambda: _snapshot(cleaned, root, now, "schema", "config"))
@@ -108,19 +105,22 @@ def housekeeping_backup(
     )
 
 
-def _store_cleaned(
-    tables: dict[str, DataFrame], samples: DataFrame, source: Database, target: Database
+def _clean(
+    tables: dict[str, DataFrame], source: Database, target: Database, *sample_purges: Purge
 ) -> dict:
-    """Store events without orphans and `samples` without unchanged texts.
+    """Store the events without orphans, and the samples after the purges and without repeats.
 
     A target other than the source also gets the remaining tables, to be a whole database.
     """
     hosts, items, triggers = tables["mon_hosts"], tables["mon_items"], tables["mon_triggers"]
+    discard = partial(discard_unchanged, items=items, hosts=hosts)
     events = purges.purge_orphan_events(tables["mon_events"], items, triggers, TRIGGER_SOURCES)
-    changed = {"mon_samples": discard_unchanged(samples, items, hosts).kept, "mon_events": events.kept}
-    stored = changed if target is source else tables | changed
-    in_parallel(target.spark, [partial(target.table(n).replace, rows) for n, rows in stored.items()])
-    return {"stored": sorted(stored)}
+    samples = purge_in_turn(tables["mon_samples"], *sample_purges, discard)
+    splits = {"mon_events": events, "mon_samples": samples}
+    copied = [] if target.is_same_as(source) else sorted(tables.keys() - splits.keys())
+    copies = [partial(target.store, name, tables[name]) for name in copied]
+    in_parallel(target.spark, [partial(store_kept, source, target, **splits), *copies])
+    return {"cleaned": list(splits), "copied": copied}
 
 
 def _snapshot(tables: dict[str, DataFrame], root: BackupRoot, now: int, *profiles: str) -> dict:
@@ -137,9 +137,9 @@ def _archive(tables: dict[str, DataFrame], archive: Snapshot) -> dict:
 
 def _census(tables: dict[str, DataFrame]) -> list[list]:
     """[`events` or series, reason of the purge that will remove them or None, number of rows]."""
-    items = tables["mon_items"]
+    items, triggers = tables["mon_items"], tables["mon_triggers"]
     events = (
-        purges.mark_orphan_events(tables["mon_events"], items, tables["mon_triggers"], TRIGGER_SOURCES)
+        purges.mark_orphan_events(tables["mon_events"], items, triggers, TRIGGER_SOURCES)
         .groupBy(F.lit("events"), "reason")
         .count()
     )
@@ -156,5 +156,6 @@ def _census(tables: dict[str, DataFrame]) -> list[list]:
 
 def _rows_by_series(tables: dict[str, DataFrame]) -> dict[str, int]:
     """The number of rows of `events` and of each series."""
-    names = tables["mon_samples"].select("series").union(tables["mon_events"].select(F.lit("events")))
+    events = tables["mon_events"].select(F.lit("events"))
+    names = tables["mon_samples"].select("series").union(events)
     return dict(names.groupBy("series").count().collect())

@@ -15,17 +15,24 @@ from metrikeep.sources.database import Database
 from metrikeep.sources.merging import insert_new, upsert
 from metrikeep.sources.table import Partition, Table
 
-
-def partitioned_samples(database: Database) -> Table:
-    """The samples of a database, in one folder per series and period and sorted by item."""
-    return database.table("mon_samples", PARTITION_KEY, sort_by=["itemid", "clock", "seq"])
+SAMPLE_ORDER = ["itemid", "clock", "seq"]
 
 
 def partition_samples(
     samples: DataFrame, target: Database, scheme: PartitionScheme = PartitionScheme()
 ) -> Table:
-    """Make `samples` the partitioned samples of `target`, in place of any that it has."""
-    return partitioned_samples(target).replace(with_partition_name(samples, scheme))
+    """Make `samples` those of `target`, in one folder per series and period and sorted by item."""
+    named = with_partition_name(samples, scheme)
+    return target.table("mon_samples").reorganize(named, PARTITION_KEY, SAMPLE_ORDER)
+
+
+def partitioned_samples(database: Database, scheme: PartitionScheme = PartitionScheme()) -> Table:
+    """The partitioned samples of a database. Any in another layout are rewritten first."""
+    if not database.has("mon_samples"):
+        return database.table("mon_samples", PARTITION_KEY, SAMPLE_ORDER)
+    if database.table("mon_samples").partition_by != tuple(PARTITION_KEY):
+        partition_samples(database.read("mon_samples"), database, scheme)
+    return database.table("mon_samples")
 
 
 def merge_samples(
@@ -59,9 +66,10 @@ def maintain_partitions(
 
     Samples that are already partitioned in place are not rewritten. Returns the dropped partitions.
     """
-    stored = partitioned_samples(target)
-    if not (target is source and stored.exists()):
-        partition_samples(source.read("mon_samples"), target, scheme)
+    if target.is_same_as(source):
+        stored = partitioned_samples(target, scheme)
+    else:
+        stored = partition_samples(source.read("mon_samples"), target, scheme)
     dropped = drop_expired_partitions(stored, scheme, now)
     cleaned = clean_bookkeeping(source.read("bookkeeping"), now, scheme.zone)
     target.table("bookkeeping").replace(cleaned)

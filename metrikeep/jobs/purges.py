@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrikeep.operators import purges, series
+from metrikeep.operators import purges, series, unchanged
 from metrikeep.operators.copies import count_by
 from metrikeep.operators.hosts import HostDeletion, delete_unreachable
+from metrikeep.operators.skew import join_lookup
+from metrikeep.operators.split import Split
 from metrikeep.session import cached, in_parallel, small_frame
 from metrikeep.sources.database import Database
+from metrikeep.sources.merging import delete
+
+REPORTED_AS = {"mon_hosts": "hosts", "mon_items": "items", "mon_events": "events"}
+
+
+def store_kept(source: Database, target: Database, **splits: Split) -> None:
+    """Store what purges keep of the named tables. In place, untouched partitions are not copied."""
+
+    def store(name: str, split: Split) -> None:
+        table = target.table(name)
+        if target.is_same_as(source) and table.exists():
+            delete(table, *split)
+        else:
+            table.replace(split.kept)
+
+    in_parallel(target.spark, [partial(store, *each) for each in splits.items()])
 
 
 def purge_orphan_events(source: Database, target: Database) -> DataFrame:
     """Store the events whose item or trigger exists. Returns the others, with a `reason`."""
     split = purges.purge_orphan_events(*source.read_all("mon_events", "mon_items", "mon_triggers"))
-    target.table("mon_events").replace(split.kept)
+    store_kept(source, target, mon_events=split)
     return split.removed.select("eventid", "source", "object", "objectid", "clock", "reason")
 
 
 def purge_orphan_samples(source: Database, target: Database) -> DataFrame:
     """Store the samples whose item exists. Returns the number and span of the others by item."""
     split = purges.purge_orphan_samples(*source.read_all("mon_samples", "mon_items"))
-    target.table("mon_samples").replace(split.kept)
+    store_kept(source, target, mon_samples=split)
     return split.removed.groupBy("series", "itemid").agg(
         F.count("*").alias("n_removed"),
         F.min("clock").alias("first_clock"),
@@ -35,10 +54,19 @@ def purge_orphan_samples(source: Database, target: Database) -> DataFrame:
 def purge_unkept_samples(source: Database, target: Database) -> DataFrame:
     """Store the samples that their items want kept. Returns the number of the others by item."""
     split = purges.purge_unkept_samples(*source.read_all("mon_samples", "mon_items"))
-    target.table("mon_samples").replace(split.kept)
+    store_kept(source, target, mon_samples=split)
     return split.removed.groupBy("series", "itemid", "reason").agg(F.count("*").alias("n_removed"))
 
 
+def discard_unchanged(source: Database, target: Database, legacy: bool = False) -> DataFrame:
+    """Store the samples without unchanged texts, and those in `discarded_samples`. Returns them."""
+    discard = unchanged.discard_unchanged_legacy if legacy else unchanged.discard_unchanged
+    kept, removed = discard(*source.read_all("mon_samples", "mon_items", "mon_hosts"))
+    discarded = target.store("discarded_samples", removed)
+    store_kept(source, target, mon_samples=Split(kept, discarded))
+    return discarded
+
+
 def validate_samples(source: Database, target: Database, now: int) -> DataFrame:
     """Store the valid samples, and all other rows in `quarantined_samples` with their verdict.
 
@@ -72,48 +100,46 @@ def remove_hosts_with_history(source: Database, target: Database) -> DataFrame:
     Returns for `hosts`, `items`, `events` and each series the rows that came in, went with the
     hosts, were orphans already, and are kept.
     """
-    hosts, items, events, samples = source.read_all(
-        "mon_hosts", "mon_items", "mon_events", "mon_samples"
-    )
+    tables = source.read_named(["mon_hosts", "mon_items", "mon_events", "mon_samples"])
+    hosts, items, events, samples = tables.values()
     deletion = delete_unreachable(hosts, items)
     _store_remaining(deletion, source, target)
-    kept_hosts, kept_items = target.read_all("mon_hosts", "mon_items")
-    kept_events, kept_samples = in_parallel(
-        target.spark,
-        [
-            partial(target.store, "mon_events", purges.purge_item_events(events, kept_items).kept),
-            partial(target.store, "mon_samples", purges.purge_orphan_samples(samples, kept_items).kept),
-        ],
-    )
-
-    cascaded_items = deletion.items.removed
-    by_item = samples.select(F.col("series").alias("table_name"), "itemid").union(
-        events.where(purges.orphan_kind() == purges.ORPHAN_ITEM).select(F.lit("events"), "objectid")
+    remaining = target.read("mon_items")
+    splits = {
+        "mon_events": purges.purge_item_events(events, remaining),
+        "mon_samples": purges.purge_orphan_samples(samples, remaining),
+    }
+    store_kept(source, target, **splits)
+
+    item_events = events.where(purges.orphan_kind() == purges.ORPHAN_ITEM)
+    dependants = samples.select(F.col("series").alias("table_name"), "itemid").union(
+        item_events.select(F.lit("events"), "objectid").dropna()
     )
+    deleted = {"mon_hosts": deletion.hosts.removed, "mon_items": deletion.items.removed}
+    cascaded = join_lookup(dependants, deletion.items.removed, "itemid", "left_semi")
     counts = count_by(
         ["table_name"],
-        rows_in=_table_names(samples, hosts=hosts, items=items, events=events),
-        rows_cascaded=_table_names(
-            by_item.join(cascaded_items, "itemid", "left_semi").toDF("itemid", "series"),
-            hosts=deletion.hosts.removed,
-            items=cascaded_items,
-        ),
-        rows_orphaned=by_item.dropna().join(items, "itemid", "left_anti"),
-        rows_kept=_table_names(kept_samples, hosts=kept_hosts, items=kept_items, events=kept_events),
-        always_listed=small_frame(source.spark, zip(["hosts", "items", "events"]), "table_name STRING"),
+        rows_in=_table_names(tables),
+        rows_cascaded=_table_names(deleted).union(cascaded.select("table_name")),
+        rows_orphaned=join_lookup(dependants, items, "itemid", "left_anti"),
+        rows_kept=_table_names(target.read_named(list(tables))),
+        even_if_empty=small_frame(source.spark, zip(REPORTED_AS.values()), "table_name STRING"),
     )
-    return counts.drop("always_listed")
+    return counts.drop("even_if_empty")
 
 
 def _store_remaining(deletion: HostDeletion, source: Database, target: Database) -> None:
-    if target is source and deletion.hosts.removed.isEmpty():
+    if target.is_same_as(source) and deletion.hosts.removed.isEmpty():
         return
     # Items go first: while their host is still there, a restart can tell that they are due.
-    target.table("mon_items").replace(deletion.items.kept)
-    target.table("mon_hosts").replace(deletion.hosts.kept)
+    store_kept(source, target, mon_items=deletion.items)
+    store_kept(source, target, mon_hosts=deletion.hosts)
 
 
-def _table_names(samples: DataFrame, **tables: DataFrame) -> DataFrame:
-    """For every sample its series, and for every row of `tables` that table's name."""
-    names = (rows.select(F.lit(name)) for name, rows in tables.items())
-    return reduce(DataFrame.union, names, samples.select(F.col("series").alias("table_name")))
+def _table_names(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For every row of `tables`, the name that it is reported under. A sample's is its series."""
+    names = (
+        rows.select(F.lit(REPORTED_AS[name]) if name in REPORTED_AS else "series")
+        for name, rows in tables.items()
+    )
+    return reduce(DataFrame.union, names).toDF("table_name")

@@ -117,7 +117,7 @@ def trap_items(
 
 
 def table_columns(selected: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The children of each selected table's row, or one row of nulls if there are none.
+    """The children of each selected table's row, and a row without an `oid` for the table itself.
 
     Each has its table's `table_oid`, `table_label`, `row_label`, `row_module` and `application`,
     and says in `is_column` whether it can be polled.
@@ -131,7 +131,8 @@ def table_columns(selected: DataFrame, nodes: DataFrame) -> DataFrame:
         F.col("label").alias("row_label"),
         F.col("module").alias("row_module"),
     )
-    children = tables.join(rows, "table_oid").join(nodes, "parent_oid", "left")
+    tables = tables.join(rows, "table_oid")
+    children = nodes.join(tables, "parent_oid").unionByName(tables, allowMissingColumns=True)
     return materialize(children.withColumn("is_column", is_readable() | is_trap()), "table-columns")
 
 

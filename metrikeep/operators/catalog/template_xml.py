@@ -226,7 +226,8 @@ def _definition_parts(defined: DataFrame) -> DataFrame:
         .when(kind == "rule", F.array(rule, rule_end))
         .otherwise(F.array(prototype))
     )
-    section = F.when(kind.isin("item", "trap"), _Section.ITEMS.value).otherwise(_Section.RULES.value)
+    is_item = kind.isin("item", "trap")
+    section = F.when(is_item, _Section.ITEMS.value).otherwise(_Section.RULES.value)
     return defined.withColumn("fields", fields).select(
         "source_oid",
         section.alias("section"),

@@ -88,12 +88,12 @@ def validate_requests(
 def template_headers(
     valid_requests: DataFrame, nodes: DataFrame, options: TemplateOptions = TemplateOptions()
 ) -> DataFrame:
-    """The requests with their final `template_name` and their `macros`, a list of name and value."""
+    """The requests with their final `template_name` and a list of `macros` with values."""
     is_v3 = F.col("snmp_version") == 3
 
     def macros(values: dict[str, Column | str]) -> Column:
-        pairs = values.items()
-        return F.array(*(F.struct(F.lit(k).alias("macro"), F.lit(v).alias("value")) for k, v in pairs))
+        names, texts = F.array(*map(F.lit, values)), F.array(*map(F.lit, values.values()))
+        return F.arrays_zip(names.alias("macro"), texts.alias("value"))
 
     shared = {
         "{$OID}": F.col("root_oid"),

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from metrikeep.functions import oids
 from metrikeep.functions.text import is_filled, joined, or_empty
+from metrikeep.operators.skew import join_lookup
+from metrikeep.sources.scratch import materialize
 
 TRAP_TYPES = ("NOTIF", "TRAP")
 READABLE_ACCESS = ("ReadOnly", "ReadWrite")
@@ -163,16 +165,19 @@ def _lineage(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _walkable(nodes: DataFrame) -> DataFrame:
-    """Traps, scalars and tables, with `entry_level`, the highest level from which a walk arrives."""
+    """Traps, scalars and tables, with the highest level from which a walk gets to them."""
     parents = nodes.select(F.col("parent_oid").alias("oid"))
-    above = _lineage(parents, nodes).drop("labels").withColumnRenamed("oid", "parent_oid")
-    labels = nodes.select(F.col("oid").alias("parent_oid"), F.col("label").alias("parent_label"))
+    above = (
+        _lineage(parents, nodes)
+        .join(nodes, "oid", "left")
+        .select("oid", "label", "top_level", "last_current_level")
+        .withColumnsRenamed({"oid": "parent_oid", "label": "parent_label"})
+    )
     top_level = F.coalesce("top_level", oids.level(F.col("oid")))
     return (
         classify(nodes)
         .where(F.col("node_class") != "other")
-        .join(above, "parent_oid", "left")
-        .join(labels, "parent_oid", "left")
+        .transform(join_lookup, materialize(above, "parents"), "parent_oid", "left")
         .select(
             *nodes.columns,
             "node_class",

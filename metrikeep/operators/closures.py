@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from metrikeep.operators.problems import problems
 from metrikeep.operators.requests import requests_for
+from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.timeline import RunningSum, Timeline
 from metrikeep.sources.scratch import materialize
 
@@ -88,7 +89,7 @@ def _shares(blocked: DataFrame, close_requests: DataFrame) -> DataFrame:
         F.coalesce("max_problems", F.lit(NO_BOUND)).alias("max_problems"),
     ).where(F.col("max_problems") > 0)
     blocks = blocked.groupBy(*_BLOCK).agg(F.min("clock").alias("earliest"))
-    visits = asked.join(blocks, "triggerid").where(F.col("earliest") <= F.col("clock"))
+    visits = join_lookup(asked, blocks, "triggerid").where(F.col("earliest") <= F.col("clock"))
 
     # A request is sorted in among a block's problems at its time limit, and counts those before.
     mixed = blocked.select(

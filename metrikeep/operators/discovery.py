@@ -51,7 +51,7 @@ def discover_instances(answers: DataFrame, prototypes: DataFrame) -> DataFrame:
 
 
 def reconcile_items(instances: DataFrame, hosts: DataFrame, items: DataFrame) -> DataFrame:
-    """For monitored hosts with discovered instances, which items to `create`, `keep` or call `lost`.
+    """Which discovered items of the monitored hosts to `create`, `keep` or call `lost`.
 
     A host without any instance loses nothing: its walk may simply have failed.
     """

@@ -1,4 +1,4 @@
-"""Grouping gauges by the shape of their day, to find the quiet hours for maintenance and backups."""
+"""Grouping gauges by the shape of their day, to find quiet hours for maintenance and backups."""
 
 from __future__ import annotations
 

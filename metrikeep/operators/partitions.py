@@ -126,3 +126,17 @@ def with_lateness(samples: DataFrame) -> DataFrame:
         .withColumn("late_by", F.greatest(F.col("newest") - F.col("clock"), F.lit(0)))
         .select(*samples.columns, COPIES, "late_by")
     )
+
+
+def lateness_by_series(samples: DataFrame, cold_after: int = COLD_AFTER) -> DataFrame:
+    """How many samples of each series come over an hour, a day and `cold_after` seconds late."""
+    limits = {"n_hour_late": codes.HOUR, "n_day_late": codes.DAY, "n_past_cold": cold_after}
+    return (
+        with_lateness(samples.select(*codes.SERIES_KEY, "clock", "seq"))
+        .groupBy("series")
+        .agg(
+            F.count("*").alias("n_samples"),
+            *(F.count_if(F.col("late_by") > limit).alias(name) for name, limit in limits.items()),
+            F.max("late_by").alias("max_late_s"),
+        )
+    )

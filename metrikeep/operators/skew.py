@@ -72,7 +72,7 @@ def join_lookup(
 def split_by_match(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The facts that have a row in `lookup` and those that have none, joined as `join_lookup` does."""
+    """The facts that have a row in `lookup` and those that have none, found like `join_lookup`."""
     pairings = _pairings(facts, lookup.select(*keys), list(keys))
     matched, unmatched = (_joined(pairings, list(keys), how) for how in ("left_semi", "left_anti"))
     return matched.select(*facts.columns), unmatched.select(*facts.columns)
@@ -86,28 +86,26 @@ def _pairings(
     facts: DataFrame, lookup: DataFrame, keys: list[str]
 ) -> list[tuple[DataFrame, DataFrame]]:
     """Parts that add up to `facts`, each with the side to join it to."""
-    if (small := _as_broadcast(lookup)) is not None:
-        return [(facts, small)]
+    if _is_small(lookup):
+        return [(facts, F.broadcast(lookup))]
     # Null keys match nothing, but would all be shuffled to one task.
     stays = reduce(or_, (F.col(key).isNull() for key in keys))
     if cuts := find_cuts(facts, keys):
         stays |= may_be_among(keys, cuts)
     for_heavy_keys = lookup.dropna(subset=keys).where(stays)
-    return [
-        (facts.where(~stays), lookup),
-        (facts.where(stays), _as_broadcast(for_heavy_keys) or for_heavy_keys),
-    ]
+    if _is_small(for_heavy_keys):
+        for_heavy_keys = F.broadcast(for_heavy_keys)
+    return [(facts.where(~stays), lookup), (facts.where(stays), for_heavy_keys)]
 
 
-def _as_broadcast(rows: DataFrame) -> DataFrame | None:
-    """`rows` such that a join broadcasts them, or None if they measure too much for that."""
+def _is_small(rows: DataFrame) -> bool:
+    """Whether `rows` may be broadcast: Spark would do so itself, or they measure little enough."""
     if estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession):
-        return rows
+        return True
     lengths = (
         F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
         for field in rows.schema
         if not isinstance(field.dataType, NumericType)
     )
     row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * len(rows.columns)))
-    n_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else None
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

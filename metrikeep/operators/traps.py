@@ -69,7 +69,8 @@ def with_translated_varbinds(traps: DataFrame, nodes: DataFrame) -> DataFrame:
         label = F.try_element_at("labels", pos)
         return varbind.withField("value", _with_label(varbind["value"], label))
 
-    labelled = traps.join(labels, "trap_id", "left")
+    # Joined straight to an aggregate, the many copies of one trap could not be split over tasks.
+    labelled = traps.join(labels.hint("rebalance"), "trap_id", "left")
     return labelled.withColumn("varbinds", F.transform("varbinds", translated)).drop("labels")
 
 

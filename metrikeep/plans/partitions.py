@@ -21,6 +21,11 @@ def partition_stats(spark: SparkSession, data_dir: str, now: int = AS_OF) -> Dat
     return partitions.partition_stats(samples, PartitionScheme(), now)
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each series' samples arrive, to choose the age at which partitions are rebuilt."""
+    return partitions.lateness_by_series(Database(spark, data_dir).read("mon_samples"))
+
+
 def apply_retention(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
     """The samples within their retention: 90 days of history and 12 months of trends."""
     samples = Database(spark, data_dir).read("mon_samples")
@@ -28,7 +33,7 @@ def apply_retention(spark: SparkSession, data_dir: str, now: int = AS_OF) -> Dat
 
 
 def partition_maintenance(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
-    """Partition the series, drop what has expired, clean the bookkeeping, and count what is left."""
+    """Partition the series, drop what has expired, clean the bookkeeping, and count the rest."""
     target, scheme = trial_target(spark), PartitionScheme()
     maintain_partitions(Database(spark, data_dir), target, now, scheme)
     samples, bookkeeping = target.read_all("mon_samples", "bookkeeping")

@@ -1,7 +1,8 @@
 WITH permanent AS {{permanent_rows}}, servers AS (
     SELECT db, list(DISTINCT server) AS everywhere FROM permanent GROUP BY db
 ), items AS (
-    SELECT db, itemid, list(DISTINCT server) AS present, count(DISTINCT (name, status)) AS n_variants
+    SELECT db, itemid, list(DISTINCT server) AS present,
+        count(DISTINCT (name, status)) AS n_variants
     FROM permanent
     WHERE tbl = 'items' AND itemid IS NOT NULL
     GROUP BY db, itemid

@@ -15,8 +15,8 @@ SELECT *, string_split(oid[2:], '.')::HUGEINT[] AS arcs,
         '[[:space:]]{2,}', ' ', 'g'
     ) AS description,
     CASE
-        WHEN type IN ('COUNTER', 'COUNTER32', 'COUNTER64', 'GAUGE', 'GAUGE32', 'TICKS', 'UNSIGNED32')
-            THEN 3
+        WHEN type IN ('COUNTER', 'COUNTER32', 'COUNTER64', 'GAUGE', 'GAUGE32', 'TICKS',
+            'UNSIGNED32') THEN 3
         WHEN type IN ('INTEGER', 'INTEGER32') THEN 0
         WHEN type IN ('BITS', 'IPADDR', 'NETADDR', 'NETADDDR', 'OBJECTID', 'OCTETSTR', 'OPAQUE')
             THEN 4

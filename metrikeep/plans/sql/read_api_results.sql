@@ -7,7 +7,9 @@ WITH responses AS (
 ), typed AS (
     SELECT *, [
         if(regexp_full_match(text, '[0-9]+'), try_cast(text AS BIGINT), NULL)
-        FOR text IN json_extract_string(entity, ['hostid', 'lastaccess', 'eventid', 'globalmacroid'])
+        FOR text IN json_extract_string(
+            entity, ['hostid', 'lastaccess', 'eventid', 'globalmacroid']
+        )
     ] AS ids
     FROM listed
 )

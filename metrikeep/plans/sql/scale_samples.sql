@@ -6,7 +6,8 @@ WITH factors AS (
 )
 SELECT DISTINCT seq, itemid, clock,
     if(series = 'history', value_float * factor::DOUBLE, NULL) AS scaled_float,
-    if(series = 'history', NULL, value_uint * factor::DECIMAL(12, 6))::DECIMAL(38, 6) AS scaled_uint,
+    if(series = 'history', NULL, value_uint * factor::DECIMAL(12, 6))::DECIMAL(38, 6)
+        AS scaled_uint,
     units
 FROM mon_samples JOIN factors USING (itemid)
 WHERE series IN ('history', 'history_uint')

@@ -4,7 +4,8 @@ WITH usage AS (
     FROM mon_samples
     GROUP BY series, itemid
 )
-SELECT series, row_number() OVER (PARTITION BY series ORDER BY n_rows DESC, itemid)::INT AS position,
+SELECT series,
+    row_number() OVER (PARTITION BY series ORDER BY n_rows DESC, itemid)::INT AS position,
     itemid, name AS item_name, host, n_rows, text_bytes,
     n_rows / sum(n_rows) OVER (PARTITION BY series) AS share
 FROM usage LEFT JOIN mon_items USING (itemid) LEFT JOIN mon_hosts USING (hostid)

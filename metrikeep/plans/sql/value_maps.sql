@@ -5,5 +5,6 @@ WITH winners AS (
         AND valuemap IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY valuemap ORDER BY arcs DESC) = 1
 )
-SELECT valuemap AS name, unnest(map_keys(enums)) AS newvalue, unnest(map_values(enums)) AS value, oid
+SELECT valuemap AS name, unnest(map_keys(enums)) AS newvalue,
+    unnest(map_values(enums)) AS value, oid
 FROM winners

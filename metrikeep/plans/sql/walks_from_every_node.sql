@@ -9,6 +9,7 @@ WITH RECURSIVE nodes AS MATERIALIZED (
     FROM reached r JOIN nodes n ON n.parent_oid = r.oid
     WHERE NOT r.is_current
 )
-SELECT root_oid, from_top, n.oid, node_class, n.module || '::' || coalesce(p.label, '') AS application
+SELECT root_oid, from_top, n.oid, node_class,
+    n.module || '::' || coalesce(p.label, '') AS application
 FROM reached JOIN nodes n USING (oid) LEFT JOIN mib_nodes p ON p.oid = n.parent_oid
 WHERE node_class <> 'other'

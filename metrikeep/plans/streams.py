@@ -1,4 +1,4 @@
-"""The continuous jobs, each run over an input table as its backlog. They return what they stored."""
+"""The continuous jobs, run over an input table as their backlog. They return what they stored."""
 
 from __future__ import annotations
 

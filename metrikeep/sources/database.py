@@ -37,13 +37,19 @@ class Database:
             self._opened[name] = Table(self.spark, self.location / name, partition_by, sort_by)
         return self._opened[name]
 
+    def is_same_as(self, other: Database) -> bool:
+        return self.location.qualified == other.location.qualified
+
+    def has(self, name: str) -> bool:
+        return self.table(name).exists() or self._delivered(name).exists()
+
     def read(self, name: str, needed: Iterable[str] | None = None) -> DataFrame:
         """Read a table. Input tables get their declared types and must have `needed` columns."""
         table = self.table(name)
         if table.exists():
             rows = table.read()
         else:
-            rows = self.spark.read.parquet((self.location / f"{name}.parquet").literal)
+            rows = self.spark.read.parquet(self._delivered(name).literal)
         return conform(rows, name, needed) if name in TABLE_COLUMNS else rows
 
     def read_all(self, *names: str) -> list[DataFrame]:
@@ -63,3 +69,6 @@ class Database:
 
     def stored_tables(self) -> list[str]:
         return sorted(path.partition("/")[0] for path in self.location.glob("*/versions"))
+
+    def _delivered(self, name: str) -> Location:
+        return self.location / f"{name}.parquet"

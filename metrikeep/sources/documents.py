@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import posixpath
 import re
 import uuid
@@ -33,9 +32,7 @@ def folder_name(text: Column) -> Column:
     for pattern, replacement in ((r"\+", " "), (r"\*", "%2A"), (r"^\.", "%2E"), ("^_", "%5F")):
         name = F.regexp_replace(name, pattern, replacement)
     shortened = F.concat(F.substring(name, 1, CUT_NAME_LENGTH), F.lit("~"), F.sha2(text, 256))
-    return (
-        F.when(text == "", "~").when(F.length(name) > MAX_NAME_LENGTH, shortened).otherwise(name)
-    )
+    return F.when(text == "", "~").when(F.length(name) > MAX_NAME_LENGTH, shortened).otherwise(name)
 
 
 def write_documents(parts: DataFrame, folder: Location, order: Sequence[str]) -> int:

@@ -1,4 +1,4 @@
-"""Merging rows into a stored table by key. Repeating a merge changes nothing.
+"""Inserting, updating and deleting rows of a stored table. Repeating a change does no harm.
 
 A key must always fall into the same partition, so that only the partitions which receive rows
 have to be read.
@@ -11,18 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrikeep.session import cached
-from metrikeep.sources.table import Mark, Partition, Table
+from metrikeep.session import cached, small_frame
+from metrikeep.sources.table import Partition, Table
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> Table:
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
     """Store `rows` in place of the stored rows that have the same `keys`."""
     if not table.exists():
-        return table.append(rows, mark)
+        return table.append(rows)
     with cached(rows):
         touched = partitions_receiving(table, rows)
         others = table.read(touched).join(rows, list(keys), "left_anti")
-        return table.replace(rows.unionByName(others), touched, mark)
+        return table.replace(rows.unionByName(others), touched)
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
@@ -30,6 +30,21 @@ def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
     return table.append(not_yet_stored(table, rows, keys))
 
 
+def delete(table: Table, kept: DataFrame, removed: DataFrame) -> Table:
+    """Leave only the `kept` rows in a table. Partitions without `removed` rows keep their files."""
+    if not table.partition_by:
+        return table.replace(kept)
+    touched = partitions_receiving(table, removed)
+    if not touched:
+        return table
+    for index, name in enumerate(table.partition_by):
+        # Unlike the join below, this keeps the other partitions from being read.
+        kept = kept.where(F.col(name).isin(sorted({partition[index] for partition in touched})))
+    listed = small_frame(table.spark, touched, kept.select(*table.partition_by).schema.toDDL())
+    rewritten = kept.join(listed, list(table.partition_by), "left_semi").select(*kept.columns)
+    return table.replace(rewritten, touched)
+
+
 def not_yet_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct `rows` whose `keys` the table lacks.
 
@@ -48,7 +63,7 @@ def not_yet_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFr
     high = max((each.high for each in ranges), default=None)
     stored = table.read({tuple(each)[:-2] for each in ranges})
     nearby = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
-    return rows.join(nearby, list(keys), "left_anti").select(*rows.columns).distinct()
+    return rows.distinct().join(nearby, list(keys), "left_anti").select(*rows.columns)
 
 
 def partitions_receiving(table: Table, rows: DataFrame) -> set[Partition]:

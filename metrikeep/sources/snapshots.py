@@ -124,7 +124,8 @@ class Snapshot:
         """The size of a table's files as they are now. Without partitions the one key is empty."""
         entry = self.entries[table]
         sizes: Counter[str] = Counter()
-        for path, size in (self.location / entry.folder).data_files(len(entry.partition_by)).items():
+        files = (self.location / entry.folder).data_files(len(entry.partition_by))
+        for path, size in files.items():
             sizes["/".join(partition_values(path))] += size
         return sizes
 

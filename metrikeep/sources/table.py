@@ -59,7 +59,7 @@ class Table:
     """A stored table as it was when opened, or after the last change made through this object.
 
     `partition_by` names text columns without nulls, and `sort_by` the order within files. Both
-    are fixed by the first write, so they can be left out when opening an existing table.
+    are saved with the table, so they can be left out when opening one that exists.
     """
 
     def __init__(
@@ -72,7 +72,6 @@ class Table:
         self.spark = spark
         self.location = Location(spark, str(path))
         self._data = self.location / "data"
-        self._versions = self.location / "versions"
         self._version = self._latest()
         self.partition_by = tuple(self._version.partition_by if self.exists() else partition_by)
         self.sort_by = tuple(self._version.sort_by if self.exists() else sort_by)
@@ -120,6 +119,8 @@ class Table:
         """
         if mark and self.has_reached(mark) and not even_if_reached:
             return self
+        if partitions is not None and self.exists():
+            self._require_same_columns(rows)
         written = self._write(self._gathered(rows), "load")
         return self._commit(self._folders(partitions), written, rows.schema, mark)
 
@@ -127,6 +128,13 @@ class Table:
         """Add `rows`, leaving every stored file as it is."""
         return self.replace(rows, partitions=(), mark=mark)
 
+    def reorganize(
+        self, rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+    ) -> Table:
+        """Replace the whole table and give it a new layout."""
+        self.partition_by, self.sort_by = tuple(partition_by), tuple(sort_by)
+        return self.replace(rows)
+
     def replace_compacted(self, rows: DataFrame, partitions: Collection[Partition]) -> Table:
         """Like `replace`, for rows that the caller has already spread into the wanted files."""
         return self._commit(self._folders(partitions), self._write(rows, "compact"))
@@ -159,6 +167,12 @@ class Table:
         wanted = set(partitions)
         return {folder for folder in self._version.folders if _partition_of(folder) in wanted}
 
+    def _require_same_columns(self, rows: DataFrame) -> None:
+        fields = StructType.fromJson(self._version.schema)
+        stored = {each.name: each.dataType.simpleString() for each in fields}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"{self.location} has the columns {stored}, not {dict(rows.dtypes)}")
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files."""
         if not self.partition_by:
@@ -186,25 +200,40 @@ class Table:
         mark: Mark | None = None,
     ) -> Table:
         latest = self._latest()
-        created_meanwhile = latest.number > 0 and not self.exists()
-        moved_meanwhile = mark and latest.marks.get(mark.writer) != self.position(mark.writer)
-        if created_meanwhile or moved_meanwhile or not removed.issubset(latest.folders):
-            raise WriteConflictError(f"{self.location} was changed by another job")
+        staying = set(latest.folders) - removed
+        conflicts = {
+            "created the table": latest.number > 0 and not self.exists(),
+            "replaced the same rows": not removed.issubset(latest.folders),
+            "used another layout": staying and tuple(latest.partition_by) != self.partition_by,
+            "moved the mark": mark and latest.marks.get(mark.writer) != self.position(mark.writer),
+        }
+        for deed, happened in conflicts.items():
+            if happened:
+                raise WriteConflictError(f"another job has {deed} in {self.location}")
         version = _Version(
             number=latest.number + 1,
             schema=schema.jsonValue() if schema else latest.schema,
             partition_by=self.partition_by,
             sort_by=self.sort_by,
-            folders=sorted((set(latest.folders) - removed) | added),
+            folders=sorted(staying | added),
             marks=latest.marks | ({mark.writer: mark.position} if mark else {}),
         )
-        (self._versions / f"{version.number:010d}.json").create_json(asdict(version))
+        self._version_file(version.number).create_json(asdict(version))
         self._version = version
         return self
 
+    def _version_file(self, number: int) -> Location:
+        return self.location / f"versions/{number:010d}.json"
+
     def _latest(self) -> _Version:
-        names = self._versions.glob("[0-9]*.json")
-        return _Version(**(self._versions / max(names)).read_json()) if names else _Version()
+        """Versions have no gaps, so the last is found without listing them; a stream makes many."""
+        number, step = 0, 1
+        while step:
+            if self._version_file(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return _Version(**self._version_file(number).read_json()) if number else _Version()
 
 
 def _write_of(folder: str) -> str:

@@ -30,7 +30,7 @@ def ingest(feed: Feed, target: str, scheme: PartitionScheme = PartitionScheme())
     """Load samples into the partitions of `mon_samples`, each once, however late it comes."""
 
     def merge(batch: DataFrame, _: Mark) -> None:
-        merge_samples(partitioned_samples(Database(feed.spark, target)), batch, scheme)
+        merge_samples(partitioned_samples(Database(feed.spark, target), scheme), batch, scheme)
 
     return feed.start(feed.rows("mon_samples"), merge)
 
@@ -52,7 +52,7 @@ def track_latest_texts(feed: Feed, tagged: DataFrame, target: str) -> StreamingQ
 def store_changes(feed: Feed, target: str) -> StreamingQuery:
     """Append to `text_changes` only those text and string samples that differ from the one before.
 
-    Files must arrive in rising `seq`. Samples that are not newer than their item's last are dropped.
+    Files must arrive in rising `seq`. A sample no newer than its item's last is dropped.
     """
 
     def changes(accepted: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def store_changes(feed: Feed, target: str) -> StreamingQuery:
 def store_counter_rates(feed: Feed, items: DataFrame, target: str) -> StreamingQuery:
     """Append to `counter_rates` each counter's change per second; null where it was reset.
 
-    Files must arrive in rising `seq`. Samples that are not newer than their item's last are dropped.
+    Files must arrive in rising `seq`. A sample no newer than its item's last is dropped.
     """
 
     def rates(accepted: DataFrame) -> DataFrame:

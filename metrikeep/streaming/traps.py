@@ -38,7 +38,8 @@ def route(feed: Feed, hosts: DataFrame, items: DataFrame, target: str) -> Stream
             database.table("routed_traps").append(routed, mark)
             database.table("unrouted_traps").append(unrouted, mark)
             totals = database.table("host_totals")
-            totals.replace(_host_totals(routed, totals.read() if totals.exists() else None), mark=mark)
+            so_far = totals.read() if totals.exists() else None
+            totals.replace(_host_totals(routed, so_far), mark=mark)
 
     return _for_new_traps(feed, arrivals(feed.rows("snmp_traps")), update, target, "routing")
 
@@ -89,7 +90,8 @@ def group_bursts(feed: Feed, target: str, quiet: int = BURST_QUIET) -> Streaming
             days = {day for day in stored.partitions() if first_day and day >= (first_day,)}
             bursts = bursts.unionByName(stored.read(days).drop(*BY_DAY))
         last_day = _day_of(F.unix_seconds("last_at"))
-        stored.replace(merge_bursts(bursts, quiet).withColumn("partition_name", last_day), days, mark)
+        merged = merge_bursts(bursts, quiet).withColumn("partition_name", last_day)
+        stored.replace(merged, days, mark)
 
     timed = arrivals(feed.rows("snmp_traps")).drop("varbinds")
     return _for_new_traps(feed, timed, update, target, "bursts")

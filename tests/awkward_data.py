@@ -17,6 +17,8 @@ LANDMARKS = [NOW, 1_699_308_000, 1_675_202_400, 1_705_881_600, 1_706_529_600, CL
 ADDRESSES = ["192.0.2.1", "192.0.2.2", "192.0.2.3", "2001:db8::1", "unknown"]
 HOST_NAMES = ["web", "web", "Web", "web ", "", "..", "a/b", "_x", "100%", "стойка 7", "n" * 300]
 TEXTS = ["a", "a", "A", "", None, "zero", "NULL", "\\N", 'say "x",\r\n\\', " é", " é"]
+CSV_TEXTS = ["12", "9" * 20, "9" * 21, "1\n", '""', '"', "\r", "x\ry", " ", "#", "\0", "\\"]
+CODED_VALUES = ["INTEGER: 1", "a-b: 2", "I: -3", "I: 02", "I: 2\n", "2"]
 FLOATS = [0.0, 1.0, 2.0, 2.5, -3.0, 1e19, 2.0**63, float("nan"), float("inf"), None]
 UNSIGNED = [0, 1, 2, 3, 1000, 2**63, 2**64 - 2, 2**64 - 1, None]
 UNITS = [None, "", "seconds", "Seconds", "KB", "KB", "octets", "b", "s", "pkts/S", "percent"]
@@ -184,7 +186,7 @@ def _fleet(random: Random) -> list[dict]:
         object=[0, 4],
         clock=[None, NOW],
         ns=[None, 5],
-        value=[*TEXTS, "12", "9" * 20, "9" * 21, "1\n", '""', '"', "\r", "x\ry", " ", "#", "\0", "\\"],
+        value=[*TEXTS, *CSV_TEXTS],
     )
     return rows + rows[:40]
 
@@ -234,6 +236,7 @@ def _catalog(random: Random) -> list[dict]:
 def _traps(random: Random, oids: list[str]) -> list[dict]:
     senders = [f"UDP: [{address}]:1->[192.0.2.250]:162".encode() for address in ADDRESSES]
     senders += senders[:1] * 4 + [None, b"", b"UDP: []:1->[192.0.2.1]", b"[192.0.2.1", b"[a\nb]"]
+    instances = [f"{ROOT}.20.0", f"{ROOT}.100.1.2", f"{ROOT}.20."]
     traps = []
     for trap_id in random.sample(range(1000), 400):
         pdu = {
@@ -245,9 +248,8 @@ def _traps(random: Random, oids: list[str]) -> list[dict]:
         varbinds = _draw(
             random,
             random.randrange(4),
-            oid=[None, "", "x", "1.3", f"{ROOT}.20.0", f"{ROOT}.100.1.2", f"{ROOT}.20.", *oids[2:8]],
-            value=[None, "", "INTEGER: 1", "a-b: 2", "I: -3", "I: 02", "I: 2\n", "2", 'STRING: "x 1"']
-            + [f"OID: {oids[4]}", f"x\v{oids[6]}\ny"],
+            oid=[None, "", "x", "1.3", *instances, *oids[2:8]],
+            value=[None, "", *CODED_VALUES, 'STRING: "x 1"', f"OID: {oids[4]}", f"x\v{oids[6]}\ny"],
             type=[None, 2, 64, 128],
         )
         traps.append(
@@ -263,8 +265,8 @@ def _traps(random: Random, oids: list[str]) -> list[dict]:
 
 def _walks(random: Random, oids: list[str]) -> list[dict]:
     cells = [f"{ROOT}.7.1.{column}.{index}" for column in (1, 2, 10) for index in ("1", "2.5", "")]
-    answers = ['STRING: "$1 {#SNMPINDEX}"', "INTEGER: 5", "a = b: c", "", "T: ", "x:y", "NULL", "T: 1\r"]
-    answers += ["STRING: fe80:0000", "STRING: fe80:00"]
+    answers = ['STRING: "$1 {#SNMPINDEX}"', "INTEGER: 5", "a = b: c", "", "T: ", "x:y", "NULL"]
+    answers += ["T: 1\r", "STRING: fe80:0000", "STRING: fe80:00"]
     names = ["192.0.2.1", "a 192.0.2.1.9", "192.0.2.2.txt", "192.0.2.3", "192.0.2.9/none"]
     files = []
     for number in range(14):
@@ -288,8 +290,9 @@ def _trap_files(random: Random) -> list[dict]:
     stamps = ["14:05:09 2024/01/31", "03:30:00 2023/10/29", "03:30:00 2024/03/31"]
     stamps += ["24:00:00 2024/01/01", "10:00:60 2024/01/01", "10:00:00 2023/02/29"]
     lines = [f"{stamp} ZBXTRAP {host}" for stamp, host in zip(stamps, ["h", "", "a b\r"] * 2)]
-    lines += ["ZBXTRAP 192.0.2.1", "ZBXTRAP", "x ZBXTRAP y", "x\rZBXTRAP y", "", "more", "PDU INFO:"]
-    lines += ["VARBINDS:"] * 6 + ["VARBINDS:\r", "   .1 deep", "  .1", "  .1 ", "  .1.2   two  words "]
+    lines += ["ZBXTRAP 192.0.2.1", "ZBXTRAP", "x ZBXTRAP y", "x\rZBXTRAP y", "", "more"]
+    lines += ["PDU INFO:", *["VARBINDS:"] * 6, "VARBINDS:\r"]
+    lines += ["   .1 deep", "  .1", "  .1 ", "  .1.2   two  words "]
     lines += ["  .1.3 type=4  value=x", "  .1.3 type=128 value=", "  .1 type=1234 value=x"] * 2
     lines += ["UDP: [::1]", "UDP: [999.0.2.1.5]->[192.0.2.9]", "udp 192.0.2.4", "x\rUDP 192.0.2.5"]
     return [

@@ -38,7 +38,14 @@ DEFAULTS = {
         "formula": "1",
     },
     "mon_triggers": {"hostid": 1, "description": "trigger", "priority": 3},
-    "mon_events": {"source": 0, "object": 0, "objectid": 1, "clock": 0, "value": 1, "acknowledged": 0},
+    "mon_events": {
+        "source": 0,
+        "object": 0,
+        "objectid": 1,
+        "clock": 0,
+        "value": 1,
+        "acknowledged": 0,
+    },
     "mon_samples": {"itemid": 1, "clock": NOW, "series": "history_text"},
     "admin_requests": {"clock": 0},
     "fleet_rows": {"server": "north", "db": "z40"},
@@ -93,7 +100,8 @@ def scalar(oid: str, label: str = "value", **columns) -> dict:
 def table_nodes(oid: str, name: str = "x") -> list[dict]:
     """A catalog table and its row, whose columns go under `<oid>.1`."""
     hidden = {"access": "NoAccess", "status": "Current"}
-    return [node(oid, f"{name}Table", **hidden), node(f"{oid}.1", f"{name}Entry", indexes=["i"], **hidden)]
+    row = node(f"{oid}.1", f"{name}Entry", indexes=["i"], **hidden)
+    return [node(oid, f"{name}Table", **hidden), row]
 
 
 def trap(address: str, *varbinds: tuple[str | None, str | None], **columns) -> dict:

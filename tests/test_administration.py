@@ -8,6 +8,7 @@ from metrikeep.plans.problems import service_sla, sla_outside_maintenance
 from metrikeep.sources.database import Database
 from tests.building import NOW, frame, rows_of, values_of
 
+MAINTAIN_WEB = {"action": "maintenance", "host": "web"}
 CLOSE_ONE = {"action": "close", "triggerid": 1, "max_problems": 1, "confirmed": True}
 
 
@@ -43,9 +44,10 @@ def test_the_last_macro_request_wins_and_unmatched_ones_are_reported(database, c
     updates = [("{$A}", "1"), ("{$A}", ""), ("{$A}", None), ("{$a}", "2"), (None, "3")]
     live = database(
         global_macros=[{"macro": "{$A}", "value": "old"}],
-        admin_requests=[{"action": "macro", "macro": name, "value": value} for name, value in updates],
+        admin_requests=[{"action": "macro", "macro": m, "value": value} for m, value in updates],
     )
-    assert rows_of(administration.update_global_macros(live, live)) == [(1, "{$A}", "old", "", 2, 2)]
+    updated = administration.update_global_macros(live, live)
+    assert rows_of(updated) == [(1, "{$A}", "old", "", 2, 2)]
     administration.update_global_macros(live, live)
     assert rows_of(database().read("global_macros")) == [(1, "{$A}", "")]
     assert values_of(live.read("unmatched_macro_requests"), "requestid") == [4, 5]
@@ -67,7 +69,7 @@ def test_a_maintenance_period_includes_its_start_but_not_its_end():
         frame("mon_samples", *({"clock": clock} for clock in clocks)),
         frame("mon_items", {}),
         frame("mon_hosts", {}),
-        frame("admin_requests", *({"action": "maintenance", "host": "web", "clock": t} for t in (100, 5000, 5100))),
+        frame("admin_requests", *(MAINTAIN_WEB | {"clock": t} for t in (100, 5000, 5100))),
     )
     assert values_of(flagged.where("in_maintenance"), "clock") == [100, 3699, 5000, 8699]
     assert flagged.count() == len(clocks)
@@ -77,13 +79,20 @@ def test_overlapping_outages_count_once_and_invalid_intervals_are_reported(spark
     source = database(
         mon_hosts=[{}],
         mon_triggers=[{"serviceid": 5}, {"serviceid": 5, "hostid": 2}, {"serviceid": 6}],
-        mon_events=[{"clock": 10, "r_clock": 30}, {"objectid": 2, "clock": 20, "r_clock": 40}, {"clock": 90}],
+        mon_events=[
+            {"clock": 10, "r_clock": 30},
+            {"objectid": 2, "clock": 20, "r_clock": 40},
+            {"clock": 90},
+        ],
         admin_requests=[
             {"action": "sla", "from_s": 0, "to_s": 100},
             {"action": "sla", "from_s": 100, "to_s": 0},
-            {"action": "maintenance", "host": "web", "clock": 15},
+            MAINTAIN_WEB | {"clock": 15},
         ],
     ).location.path
-    assert rows_of(service_sla(spark, source)) == [(5, 0, 100, 40, 60, 60.0), (6, 0, 100, 0, 100, 100.0)]
+    assert rows_of(service_sla(spark, source)) == [
+        (5, 0, 100, 40, 60, 60.0),
+        (6, 0, 100, 0, 100, 100.0),
+    ]
     assert "intervals are invalid" in caplog.text
     assert rows_of(sla_outside_maintenance(spark, source))[0] == (5, 0, 100, 25, 15, 75.0)

@@ -70,7 +70,7 @@ def test_an_unfinished_or_damaged_snapshot_is_not_restored(database, root, stopp
 
 def test_an_unknown_profile_is_refused_before_anything_is_written(root):
     with pytest.raises(ValueError, match="everything"):
-        backups.take_snapshots({"mon_hosts": frame("mon_hosts")}, root, NOW, ["schema", "everything"])
+        backups.take_snapshots({}, root, NOW, ["schema", "everything"])
     assert root.current() == []
 
 
@@ -144,7 +144,8 @@ def test_a_config_backup_resumes_and_the_next_finds_nothing_to_remove(database,
 
 def test_fleet_ids_hold_only_in_their_own_database_also_after_a_stop(database, root, stopping_at):
     sample = {"tbl": "trends", "itemid": 7, "value": "1"}
-    rows = [{"tbl": "items", "itemid": 7}, sample, sample | {"server": "south"}, sample | {"db": "tmp"}]
+    elsewhere = [sample | {"server": "south"}, sample | {"db": "tmp"}]
+    rows = [{"tbl": "items", "itemid": 7}, sample, *elsewhere]
     live = database(fleet_rows=rows)
     with stopping_at("export.json"):
         fleet_backup(live, live, root, NOW)
@@ -161,7 +162,8 @@ def test_fleet_ids_hold_only_in_their_own_database_also_after_a_stop(database, r
 
 def test_csv_doubles_quotes_and_tells_null_from_empty(spark, tmp_path):
     values = [None, "", 'a "b", c', " x ", "\\N"]
-    rows = frame("fleet_rows", *({"tbl": "trends", "itemid": n, "value": v} for n, v in enumerate(values)))
+    samples = [{"tbl": "trends", "itemid": n, "value": value} for n, value in enumerate(values)]
+    rows = frame("fleet_rows", *samples)
     write_series_csv(rows, Location(spark, tmp_path / "csv"))
     (file,) = tmp_path.glob("csv/server=north/db=z40/tbl=trends/*.csv.gz")
     lines = sorted(gzip.decompress(file.read_bytes()).decode().splitlines())
@@ -175,5 +177,8 @@ def test_a_fleet_folder_may_mix_schema_versions(spark, tmp_path):
     for path, rows in stored.items():
         rows.write.parquet(str(tmp_path / f"{path}.parquet"))
     found = read_fleet_folder(spark, str(tmp_path), ["history"])
-    assert rows_of(found, "server", "db", "ns", "value") == [("a", "z30", None, "5"), ("b", "z30", 7, "6")]
+    assert rows_of(found, "server", "db", "ns", "value") == [
+        ("a", "z30", None, "5"),
+        ("b", "z30", 7, "6"),
+    ]
     assert read_fleet_folder(spark, str(tmp_path), ["trends"]).isEmpty()

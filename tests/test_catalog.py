@@ -18,7 +18,8 @@ from tests.building import NOW, frame, node, rows_of, scalar, table_nodes, value
 def test_the_walk_passes_obsolete_branches_but_not_current_ones(spark, database, caplog):
     branches = [node(".1"), node(".1.2", status="Current"), node(".1.20", status="Obsolete")]
     roots = [{"action": "template", "root_oid": oid} for oid in ("1", ".1.2", ".1.2.1", ".1.9")]
-    source = database(mib_nodes=[*branches, scalar(".1.2.1"), scalar(".1.20.1")], admin_requests=roots)
+    nodes = [*branches, scalar(".1.2.1"), scalar(".1.20.1")]
+    source = database(mib_nodes=nodes, admin_requests=roots)
     assert values_of(tree.walk_catalog(source.read("mib_nodes")), "oid") == [".1.20.1"]
     selected = select_subtree(spark, source.location.path)
     assert rows_of(selected, "root_oid", "oid") == [(".1", ".1.20.1"), (".1.2.1", ".1.2.1")]
@@ -82,7 +83,8 @@ def test_a_template_document_in_full(database, tmp_path):
     assert [path.name for path in (tmp_path / "db/templates").iterdir()] == ["1.xml"]
     document = ElementTree.parse(tmp_path / "db/templates/1.xml").getroot()
     assert document.tag == "bundle" and not any(each.attrib for each in document.iter())
-    assert fields(document, "version", "date", "groups/group/name") == ("3.0", "2024-02-05T12:00:00Z", "A&B")
+    assert fields(document, "version", "date") == ("3.0", "2024-02-05T12:00:00Z")
+    assert document.findtext("groups/group/name") == "A&B"
     mappings = document.findall("value_maps/value_map[name='M::state']/mappings/mapping")
     assert [fields(each, "value", "newvalue") for each in mappings] == [("2", "a<b"), ("1", "up")]
 
@@ -90,14 +92,17 @@ def test_a_template_document_in_full(database, tmp_path):
     assert template.findtext("name") == "Template SNMP M - top v3"
     assert template.findtext("macros/macro[macro='{$SNMP_PRIVPASS}']/value") == ""
     item, trap, _ = template.findall("items/item")
-    assert fields(item, "key", "snmp_oid", "type", "snmpv3_securitylevel") == ("M.state", ".1.1.0", "6", "2")
+    assert fields(item, "key", "snmp_oid") == ("M.state", ".1.1.0")
+    assert fields(item, "type", "snmpv3_securitylevel") == ("6", "2")
     assert fields(item, "valuemap/name", "applications/application/name") == ("M::state", "M::top")
     assert item.findtext("description") == "x & y\N{REPLACEMENT CHARACTER}"
-    assert fields(trap, "key", "type", "value_type", "port") == (r'snmptrap["\s\.1\.2\s"]', "17", "2", "")
+    assert trap.findtext("key") == r'snmptrap["\s\.1\.2\s"]'
+    assert fields(trap, "type", "value_type", "port") == ("17", "2", "")
     assert trap.findtext("description").startswith("Varbinds:\n0. state (INTEGER)\n      x & y")
 
     (rule,) = template.findall("discovery_rules/discovery_rule")
-    assert fields(rule, "snmp_oid", "delay", "lifetime") == ("discovery[{#OCTETS},.1.3.1.1]", "3600", "30")
+    assert rule.findtext("snmp_oid") == "discovery[{#OCTETS},.1.3.1.1]"
+    assert fields(rule, "delay", "lifetime") == ("3600", "30")
     (prototype,) = rule.findall("item_prototypes/item_prototype")
     assert prototype.findtext("key") == "octets[{#SNMPINDEX}]"
     assert fields(prototype, "units", "formula", "multiplier", "delta") == ("Bps", ".001", "1", "1")
@@ -109,7 +114,7 @@ def test_a_template_document_in_full(database, tmp_path):
     ]
 
 
-def test_documents_of_an_awkward_catalog_parse_and_hold_what_was_assembled(spark, awkward_dir, tmp_path):
+def test_awkward_documents_parse_and_hold_what_was_assembled(spark, awkward_dir, tmp_path):
     source = Database(spark, awkward_dir)
     catalog.export_templates(source, Database(spark, tmp_path), NOW)
     assembled = assemble_templates(*source.read_all("admin_requests", "mib_nodes")).collect()

@@ -34,13 +34,15 @@ def test_jobs_change_a_database_in_place_and_a_restore_undoes_it(database, tmp_p
     assert values_of(database().read("mon_hosts"), "hostid") == [1, 2]
     capsys.readouterr()
     run("unused-folders", target=live)
-    assert [line.split("/")[-3] for line in capsys.readouterr().out.splitlines()] == ["mon_hosts", "mon_items"]
+    listed = capsys.readouterr().out.splitlines()
+    assert [folder.split("/")[-3] for folder in listed] == ["mon_hosts", "mon_items"]
 
 
 def test_ingested_samples_expire_with_their_partitions(database, tmp_path):
     live = database(bookkeeping=[]).location
     (tmp_path / "in").mkdir()
-    pq.write_table(arrow_table("mon_samples", [{}, {"clock": NOW - 9 * DAY}]), tmp_path / "in/a.parquet")
+    samples = arrow_table("mon_samples", [{}, {"clock": NOW - 9 * DAY}])
+    pq.write_table(samples, tmp_path / "in/a.parquet")
     run("ingest-samples", files=tmp_path / "in", target=live, progress=tmp_path / "progress")
     run("maintain-partitions", source=live, target=live, now=NOW, history_days=8)
     assert values_of(database().read("mon_samples"), "partition_name") == ["p2024_02_05"]
@@ -49,6 +51,6 @@ def test_ingested_samples_expire_with_their_partitions(database, tmp_path):
 def test_received_traps_reach_the_log(tmp_path):
     (tmp_path / "in").mkdir()
     pq.write_table(arrow_table("snmp_traps", [trap("192.0.2.1")]), tmp_path / "in/a.parquet")
-    run("receive-traps", files=tmp_path / "in", log=tmp_path / "log", progress=tmp_path / "progress")
+    run("receive-traps", files=tmp_path / "in", log=tmp_path / "log", progress=tmp_path / "state")
     (log,) = tmp_path.glob("log/batch=*/part-*")
     assert log.read_text().startswith("14:00:00 2024/02/05 ZBXTRAP 192.0.2.1\nPDU INFO:\n")

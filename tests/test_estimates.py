@@ -55,8 +55,11 @@ def test_active_items_are_within_five_percent(spark, folder):
 
 def test_active_items_beyond_what_a_sketch_can_count_exactly(spark):
     clock = NOW - F.col("id") % 2 * DAY
-    rows = spark.range(400_000).select(F.lit("history").alias("series"), F.col("id").alias("itemid"), clock.alias("clock"))
-    assert rows_of(estimates.active_items(rows))[-1][3:] == pytest.approx((200_000, 400_000), rel=0.05)
+    rows = spark.range(400_000).withColumns(
+        {"series": F.lit("history"), "itemid": F.col("id"), "clock": clock}
+    )
+    *_, today = rows_of(estimates.active_items(rows))
+    assert today[3:] == pytest.approx((200_000, 400_000), rel=0.05)
 
 
 def assert_finds_the_noisy(result, counts: Counter, total: int) -> None:
@@ -79,6 +82,6 @@ def test_noisy_trap_sources_among_more_senders_than_the_sketch_tracks(spark):
            WHEN id % 2 = 0 THEN 'flood' ELSE string(id) END"""
     )
     transport = F.concat(F.lit("["), sender, F.lit("]")).cast("binary")
-    sent = spark.range(1_000_000).select(F.create_map(F.lit("receivedfrom"), transport).alias("pdu"))
+    sent = spark.range(1_000_000).withColumn("pdu", F.create_map(F.lit("receivedfrom"), transport))
     counts = Counter(flood=500_000, noisy=1000, quiet=400)
     assert_finds_the_noisy(estimates.noisy_trap_sources(sent), counts, 1_000_000)

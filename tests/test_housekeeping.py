@@ -25,7 +25,9 @@ RUNS = [
 ]
 
 
-@pytest.mark.parametrize(("discard", "rule"), [(discard_unchanged, 1), (discard_unchanged_legacy, 2)])
+@pytest.mark.parametrize(
+    ("discard", "rule"), [(discard_unchanged, 1), (discard_unchanged_legacy, 2)]
+)
 def test_which_samples_of_a_run_survive(discard, rule):
     samples = [
         {"itemid": itemid, "seq": 10 * itemid + position, "value_text": value, "clock": clock}
@@ -34,7 +36,8 @@ def test_which_samples_of_a_run_survive(discard, rule):
     ]
     items = frame("mon_items", *[{}] * len(RUNS))
     kept = discard(frame("mon_samples", *samples), items, frame("mon_hosts", {})).kept
-    assert values_of(kept, "seq") == [10 * n + p for n, run in enumerate(RUNS, 1) for p in run[rule]]
+    expected = [10 * n + position for n, run in enumerate(RUNS, 1) for position in run[rule]]
+    assert values_of(kept, "seq") == expected
 
 
 @pytest.mark.parametrize(
@@ -57,13 +60,15 @@ def test_kept_and_removed_rows_add_up_to_the_input(spark, awkward_dir, purge, ta
 
 
 def test_discarding_unchanged_values_keeps_every_newest_sample(spark, awkward_dir):
-    samples, *others = Database(spark, awkward_dir).read_all("mon_samples", "mon_items", "mon_hosts")
+    source = Database(spark, awkward_dir)
+    samples, *others = source.read_all("mon_samples", "mon_items", "mon_hosts")
     kept = discard_unchanged(samples, *others).kept
     assert bag_of(latest_values(kept)) == bag_of(latest_values(samples))
 
 
 def test_sessions_at_the_cutoff_or_never_used_stay():
-    sessions = [{"tbl": "sessions", "lastaccess": t} for t in (0, 1_704_455_999, 1_704_456_000, None)]
+    last_uses = (0, 1_704_455_999, 1_704_456_000, None)
+    sessions = [{"tbl": "sessions", "lastaccess": clock} for clock in last_uses]
     kept, removed = purges.expire_sessions(frame("bookkeeping", *sessions), NOW)
     assert (values_of(removed, "row_id"), values_of(kept, "row_id")) == ([1, 2], [3, 4])
 

@@ -1,4 +1,4 @@
-"""Reading folders of walks, trap logs and responses. All file contents are made up for the tests."""
+"""Reading folders of walks, trap logs and responses. All contents are made up for the tests."""
 
 from __future__ import annotations
 
@@ -42,16 +42,22 @@ def test_a_folder_of_walks_is_cleaned_and_can_be_read_by_device(spark, database,
     ]
 
 
-@pytest.mark.parametrize(("layout", "record"), [("full", traps.full_record), ("varbind", traps.varbind_record)])
+@pytest.mark.parametrize(
+    ("layout", "record"), [("full", traps.full_record), ("varbind", traps.varbind_record)]
+)
 def test_a_written_trap_log_reads_back(spark, tmp_path, layout, record):
     varbinds = [(".1.3", "STRING: two\nlines ZBXTRAP x"), (".1" * 40, "INTEGER: 2"), (".1.3", "")]
     sent = frame("snmp_traps", trap("192.0.2.1", *varbinds), trap("192.0.2.2"))
-    records = sent.withColumn("host", traps.sender_address()).select(record(LOCAL_ZONE).alias("record"))
+    with_host = sent.withColumn("host", traps.sender_address())
+    records = with_host.select(record(LOCAL_ZONE).alias("record"))
     for _ in range(2):
         trap_logs.append_to_log(records.coalesce(1), Location(spark, tmp_path), "one")
 
     found = trap_logs.log_records(trap_logs.logs_in_folder(spark, str(tmp_path), layout))
-    assert rows_of(found, "record_no", "clock", "host") == [(1, NOW, "192.0.2.1"), (2, NOW, "192.0.2.2")]
+    assert rows_of(found, "record_no", "clock", "host") == [
+        (1, NOW, "192.0.2.1"),
+        (2, NOW, "192.0.2.2"),
+    ]
     read_back = trap_logs.record_varbinds(found)
     assert [row[1:] for row in rows_of(read_back, "pos", "oid", "value")] == varbinds
 
@@ -78,7 +84,10 @@ def test_responses_without_a_list_are_set_aside_with_their_paths(spark, database
     }
     files = read_folder(spark, write_files(tmp_path / "api", responses))
     entities = imports.read_api_results(files, database())
-    assert rows_of(entities, "pos", "hostid", "host", "eventid") == [(0, 7, "a", None), (1, None, None, 8)]
+    assert rows_of(entities, "pos", "hostid", "host", "eventid") == [
+        (0, 7, "a", None),
+        (1, None, None, 8),
+    ]
     assert rows_of(database().read("rejected_api_responses"), "path", "problem") == [
         ("cut", "unreadable"),
         ("failed", "error"),

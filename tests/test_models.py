@@ -19,10 +19,13 @@ from tests.building import NOW, frame, rows_of, trap
 
 
 def test_trend_lines_are_exact_on_straight_and_constant_series():
-    rising = [{"series": "trends", "clock": NOW - n * DAY, "value_float": 5.0 - 2 * n} for n in range(10)]
+    rising = [
+        {"series": "trends", "clock": NOW - n * DAY, "value_float": 5.0 - 2 * n} for n in range(10)
+    ]
     constant = [row | {"series": "trends_uint", "value_uint": 2**64 - 1} for row in rising]
     too_few_clocks = [row | {"itemid": 2} for row in rising[:9] * 2]
-    lines = trend_lines.forecast_trends(frame("mon_samples", *rising, *constant, *too_few_clocks), NOW)
+    samples = frame("mon_samples", *rising, *constant, *too_few_clocks)
+    lines = trend_lines.forecast_trends(samples, NOW)
     assert rows_of(lines) == [
         ("trends", 1, 10, pytest.approx(5.0), pytest.approx(65.0)),
         ("trends_uint", 1, 10, 2.0**64, 2.0**64),
@@ -33,10 +36,12 @@ def test_anomalies_are_scored_against_the_stored_baseline(database):
     def gauge(clock: int, *values: float) -> list[dict]:
         return [{"series": "history", "clock": clock, "value_float": value} for value in values]
 
-    live = database(mon_items=[{}], mon_samples=gauge(0, *[9.0, 11.0] * 5) + gauge(NOW, *[99.0] * 20))
+    training, later = gauge(0, *[9.0, 11.0] * 5), gauge(NOW, *[99.0] * 20)
+    live = database(mon_items=[{}], mon_samples=training + later)
     models.train_gauge_baselines(live, live, until=NOW)
     live = database(mon_items=[{}], mon_samples=gauge(NOW, 16.0, 16.5, 3.0))
-    assert rows_of(models.flag_anomalies(live, live, NOW), "value", "center", "spread", "score") == [
+    flagged = models.flag_anomalies(live, live, NOW)
+    assert rows_of(flagged, "value", "center", "spread", "score") == [
         (3.0, 10.0, 1.0, -7.0),
         (16.5, 10.0, 1.0, 6.5),
     ]
@@ -49,10 +54,11 @@ def test_clusters_are_settled_and_tighter_than_grouping_by_busiest_bin(spark, da
     centres = np.array([centre for _, centre in rows_of(database().read("profile_centres"))])
 
     def scatter(groups: np.ndarray) -> float:
-        return sum(profiles[groups == g].var(axis=0).sum() * (groups == g).sum() for g in set(groups))
+        members = (profiles[groups == group] for group in set(groups))
+        return sum(len(own) * own.var(axis=0).sum() for own in members)
 
     assert profiles.mean(axis=1) == pytest.approx(1)
-    assert centres == pytest.approx(np.array([profiles[labels == n].mean(axis=0) for n in range(4)]))
+    assert np.allclose(centres, [profiles[labels == n].mean(axis=0) for n in range(4)], rtol=1e-6)
     nearest = ((profiles[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == labels).mean() >= 0.95
     assert scatter(labels) <= scatter(profiles.argmax(axis=1).clip(max=3))
@@ -66,7 +72,7 @@ def test_each_of_up_to_four_distinct_profiles_gets_a_cluster(spark, n_distinct):
     assert clustered.select("cluster").distinct().count() == len(centres) == n_distinct
 
 
-def test_the_long_problem_model_beats_the_baseline_on_later_problems(spark, data_dir, database, caplog):
+def test_the_model_beats_the_baseline_on_later_problems(spark, data_dir, database, caplog):
     source = Database(spark, data_dir)
     models.train_long_problem_model(source, database(), START_OF_2024)
     with caplog.at_level(logging.INFO, "metrikeep"):
@@ -101,7 +107,8 @@ def test_planted_message_patterns_are_found_and_every_message_is_counted_once():
     samples += [{"series": "history_log", "seq": 999, "value_text": "once only"}] * 2
     sent = [trap("a", (".1", f'STRING: "fan {n} stopped"'), (".2", "INTEGER: 2")) for n in range(9)]
     texts = log_patterns.messages(frame("mon_samples", *samples), frame("snmp_traps", *sent))
-    assert rows_of(log_patterns.mine_patterns(texts, NOW), "origin", "pattern", "n_messages", "is_new") == [
+    patterns = log_patterns.mine_patterns(texts, NOW)
+    assert rows_of(patterns, "origin", "pattern", "n_messages", "is_new") == [
         ("log", "<*>", 1, True),
         ("log", "kernel: disk <*> is full", 8, True),
         ("log", "sshd[<num>]: Accepted password for <*> from <ip> port <num>", 60, False),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metrikeep.codes import DAY, LOCAL_ZONE
 from metrikeep.functions.calendar import Period, local_midnight, partition_end
-from metrikeep.jobs import compaction, partitions
+from metrikeep.jobs import compaction, partitions, purges
 from metrikeep.operators.partitions import PartitionScheme, Retention, apply_retention
 from tests.building import NOW, bag_of, frame, rows_of, values_of
 
@@ -27,7 +27,8 @@ def test_names_and_bounds_of_every_period_of_eight_years(spark, period, name_for
     day = F.date_add(F.lit(date(2018, 1, 1)), F.col("id").cast("int"))
     first = period.first_day(day)
     end = local_midnight(period.next_first_day(first), LOCAL_ZONE)
-    for offset, name, bound in spark.range(8 * 366).select("id", period.partition_name(first), end).collect():
+    days = spark.range(8 * 366).select("id", period.partition_name(first), end)
+    for offset, name, bound in days.collect():
         own_day = date(2018, 1, 1) + timedelta(days=offset)
         assert name == period.shift(own_day, 0).strftime(name_format)
         assert bound == partition_end(name, LOCAL_ZONE)
@@ -62,7 +63,8 @@ def test_a_filter_on_series_and_partition_opens_no_other_files(database, capsys)
     stored = partitions.partition_samples(live.read("mon_samples"), live).read()
     wanted = stored.where("series = 'history' AND partition_name = 'p2024_02_05'")
     wanted.explain("formatted")
-    (filters,) = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    plan = capsys.readouterr().out.splitlines()
+    (filters,) = [line for line in plan if "PartitionFilters" in line]
     assert "history" in filters and "p2024_02_05" in filters
     assert values_of(wanted, "seq") == [3]
 
@@ -83,14 +85,14 @@ def test_merging_late_samples_doubles_none_and_rewrites_nothing(database, stoppi
 def test_cold_partitions_are_rebuilt_once_and_the_others_left_alone(database, stopping_at):
     stored = partitions.partitioned_samples(database())
     for itemid in (1, 2, 3):
-        samples = [row | {"seq": 10 * itemid + n} for n, row in enumerate(days_ago(10, 11, itemid=itemid))]
+        samples = days_ago(10, itemid=itemid, seq=itemid) + days_ago(11, itemid=itemid, seq=-itemid)
         partitions.merge_samples(stored, frame("mon_samples", *samples))
     rows, warm = bag_of(stored.read()), [("history_text", "p2024_01_26")]
     warm_files = set(stored.read(warm).inputFiles())
 
     def rebuild() -> list[tuple]:
         report = compaction.rebuild_cold_partitions(stored, NOW)
-        return rows_of(report, "partition_name", "rebuilt", "n_items", "files_before", "files_after")
+        return rows_of(report.drop("series", "upper_bound", "n_rows"))
 
     with stopping_at("versions"):
         rebuild()
@@ -100,6 +102,43 @@ def test_cold_partitions_are_rebuilt_once_and_the_others_left_alone(database, st
     assert bag_of(stored.read()) == rows and set(stored.read(warm).inputFiles()) == warm_files
 
 
+def test_a_rebuild_that_stops_keeps_its_finished_waves(database, monkeypatch, stopping_at):
+    monkeypatch.setattr(compaction, "WAVE_BYTES", 1)
+    stored = partitions.partitioned_samples(database(mon_samples=days_ago(20, 21, 22)))
+    with stopping_at("versions", nth=3):
+        compaction.rebuild_cold_partitions(stored, NOW)
+    resumed = compaction.rebuild_cold_partitions(partitions.partitioned_samples(database()), NOW)
+    assert values_of(resumed.where("rebuilt"), "partition_name") == ["p2024_01_16"]
+    assert values_of(resumed, "n_rows") == [1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    ("purge", "kept"),
+    [(purges.purge_orphan_samples, [1, 2, 3, 4]), (purges.discard_unchanged, [1, 3, 4, 5, 6])],
+)
+def test_a_purge_in_place_leaves_the_files_of_other_partitions(database, purge, kept):
+    untouched = days_ago(9, value_text="x")
+    repeats = days_ago(5, 5, value_text="y") + days_ago(5, series="history_log")
+    orphans = days_ago(5, itemid=7) + days_ago(9, itemid=7, series="history_log")
+    live = database(mon_hosts=[{}], mon_items=[{}], mon_samples=untouched + repeats + orphans)
+    stored = partitions.partitioned_samples(live)
+    others = [("history_text", "p2024_01_27"), ("history_log", "p2024_01_31")]
+    files = set(stored.read(others).inputFiles())
+
+    purge(live, live)
+    assert values_of(database().read("mon_samples"), "seq") == kept
+    assert set(stored.read(others).inputFiles()) == files and len(files) == 2
+    unused = stored.unused_folders()
+    assert purge(live, live).isEmpty() and stored.unused_folders() == unused
+
+
+def test_samples_that_a_job_has_stored_unpartitioned_can_be_partitioned_in_place(database):
+    live = database(mon_items=[{}], mon_samples=days_ago(0, 100))
+    purges.purge_orphan_samples(live, live)
+    assert len(partitions.maintain_partitions(live, live, NOW)) == 1
+    assert values_of(database().read("mon_samples"), "partition_name") == ["p2024_02_05"]
+
+
 def test_the_most_fragmented_table_is_compacted_first(database):
     live = database()
     for name, n_appends in {"mon_hosts": 2, "mon_items": 3, "mon_triggers": 1}.items():
@@ -115,11 +154,12 @@ def test_the_most_fragmented_table_is_compacted_first(database):
 
 def test_a_second_rollup_replaces_its_hours_and_keeps_the_others(database):
     def roll_up(*samples: tuple[int, float]):
-        rows = [{"series": "history", "clock": clock, "value_float": value} for clock, value in samples]
+        rows = [{"series": "history", "clock": clock, "value_float": x} for clock, x in samples]
         return partitions.roll_up_hours(frame("mon_samples", *rows), database()).read()
 
     roll_up((NOW, 1.0), (NOW - 1, 5.0), (NOW - 30 * DAY, 9.0))
-    assert rows_of(roll_up((NOW, 1.0), (NOW + 3599, 3.0)), "partition_name", "num", "value_avg") == [
+    hours = roll_up((NOW, 1.0), (NOW + 3599, 3.0))
+    assert rows_of(hours, "partition_name", "num", "value_avg") == [
         ("p2024_01", 1, 9.0),
         ("p2024_02", 1, 5.0),
         ("p2024_02", 2, 2.0),

@@ -28,12 +28,16 @@ def test_a_script_holds_the_newest_text_of_each_item_and_a_rerun_replaces_it(dat
 
 
 def test_every_host_name_gets_a_folder_of_its_own_inside_the_target(database, tmp_path):
-    names = ["..", ".", "", "~", "../x", "a/b", "a%2Fb", "a b", "a+b", "_sections", "é" * 200, "é" * 201]
+    names = ["..", ".", "", "~", "../x", "a/b", "a%2Fb", "a b", "a+b", "_sections"]
+    names += ["é" * 200, "é" * 201]
     source = database(
         mon_hosts=[{"host": name} for name in names],
-        mon_items=[{"hostid": n, "applications": ["cfg"], "name": name} for n, name in enumerate(names, 1)],
+        mon_items=[
+            {"hostid": n, "applications": ["cfg"], "name": name} for n, name in enumerate(names, 1)
+        ],
     )
     write_recovery_scripts(source, str(tmp_path / "out"), NOW, tag="cfg", zone="Pacific/Auckland")
     scripts = list(tmp_path.rglob("restore.sh"))
     assert {script.parent.parent for script in scripts} == {tmp_path / "out/2024/02/06"}
-    assert sorted(s.read_text() for s in scripts) == sorted(f"#!/bin/bash\n\n# {n}\n\n" for n in names)
+    expected = [f"#!/bin/bash\n\n# {name}\n\n" for name in names]
+    assert sorted(script.read_text() for script in scripts) == sorted(expected)

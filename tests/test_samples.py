@@ -19,7 +19,8 @@ def in_order(rows, column: str) -> list:
 
 
 def test_a_reset_gives_no_rate_and_changes_near_the_top_are_exact():
-    samples = frame("mon_samples", *unsigned(100, 160, 10, 40), *unsigned(2**64 - 2, 2**64 - 1, itemid=2))
+    near_the_top = unsigned(2**64 - 2, 2**64 - 1, itemid=2)
+    samples = frame("mon_samples", *unsigned(100, 160, 10, 40), *near_the_top)
     rated = conversions.counter_rates(samples, frame("mon_items", {"delta": 1}, {"delta": 2}))
     assert in_order(rated, "result") == [None, 1.0, None, 0.5, None, 1.0]
 
@@ -28,7 +29,8 @@ def test_scaling_keeps_every_digit():
     formulas = ["999999.999999", "-.001", "1,5"]
     samples = [row for n in (1, 2, 3) for row in unsigned(2**64 - 1, itemid=n)]
     items = frame("mon_items", *({"formula": formula} for formula in formulas))
-    assert in_order(conversions.scale_samples(frame("mon_samples", *samples), items), "scaled_uint") == [
+    scaled = conversions.scale_samples(frame("mon_samples", *samples), items)
+    assert in_order(scaled, "scaled_uint") == [
         Decimal("18446744073691104870926290.448385"),
         Decimal("-18446744073709551.615"),
         None,
@@ -36,7 +38,8 @@ def test_scaling_keeps_every_digit():
 
 
 def test_only_whole_numbers_within_64_signed_bits_are_codes():
-    floats = [{"series": "history", "value_float": x} for x in (2.0, 2.5, -(2.0**63), 2.0**63, float("nan"))]
+    values = (2.0, 2.5, -(2.0**63), 2.0**63, float("nan"))
+    floats = [{"series": "history", "value_float": value} for value in values]
     labelled = conversions.label_samples(
         frame("mon_samples", *floats, *unsigned(2, 2**63 - 1, 2**63)),
         frame("mon_items", {"valuemap": "M::state"}),

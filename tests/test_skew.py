@@ -116,19 +116,21 @@ class TestAgainstBruteForce:
     def test_join_to_a_large_lookup(self, unaided, monkeypatch, how):
         monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 200)
         random = Random(2)
-        drawn = [(random.choice([1] * 9 + [None, 2, 3, 9]), random.choice("xxy"), n) for n in range(200)]
+        mostly_ones = [1] * 9 + [None, 2, 3, 9]
+        drawn = [(random.choice(mostly_ones), random.choice("xxy"), n) for n in range(200)]
         facts = small_frame(unaided, drawn, "a INT, b STRING, n INT")
         known = [(a, "x", f"{a}") for a in (None, 1, 1, 2, 4, 5, 6)]
         lookup = small_frame(unaided, known, "a INT, b STRING, more STRING")
         keys = ["a", "b"]
-        assert bag_of(skew.join_lookup(facts, lookup, keys, how)) == bag_of(facts.join(lookup, keys, how))
+        expected = bag_of(facts.join(lookup, keys, how))
+        assert bag_of(skew.join_lookup(facts, lookup, keys, how)) == expected
 
     def test_exact_median(self, spark):
         random = Random(3)
-        groups = {size: [float(random.randrange(40)) for _ in range(size)] for size in (1, 2, 5, 300)}
+        groups = {n: [float(random.randrange(40)) for _ in range(n)] for n in (1, 2, 5, 300)}
         rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-        medians = exact_median(small_frame(spark, rows, "key INT, x DOUBLE"), ["key"], "x", "median")
-        assert rows_of(medians) == [(n, statistics.median(values), n) for n, values in groups.items()]
+        medians = exact_median(small_frame(spark, rows, "key INT, x DOUBLE"), ["key"], "x", "mid")
+        assert rows_of(medians) == [(n, statistics.median(xs), n) for n, xs in groups.items()]
 
     def test_disjoint_pieces_cover_each_second_once(self, spark):
         random = Random(4)
@@ -141,14 +143,15 @@ class TestAgainstBruteForce:
     def test_trailing_window_across_blocks(self, spark):
         clocks = sorted(Random(5).sample(range(-300, 300), 200))
         window = TrailingWindow(["key"], 5)
-        seconds = small_frame(spark, [(1, clock, 1) for clock in clocks], "key INT, clock LONG, n INT")
+        seconds = small_frame(spark, [(1, t, 1) for t in clocks], "key INT, clock BIGINT, n INT")
         counted = window.over(seconds, recent=window.sum("n"))
-        expected = [(clock, sum(clock - 5 < other <= clock for other in clocks)) for clock in clocks]
+        expected = [(t, sum(t - 5 < other <= t for other in clocks)) for t in clocks]
         assert rows_of(counted, "clock", "recent") == expected
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1100)] + [(7000, 7000)]
+    chain, star = [(n, n + 1) for n in range(300)], [(1000, n) for n in range(1001, 1100)]
+    edges = [*chain, *star, (7000, 7000)]
     components = connected_components(small_frame(spark, edges, "a BIGINT, b BIGINT"))
     spans = components.groupBy("component").agg(F.min("vertex"), F.max("vertex"), F.count("*"))
     assert rows_of(spans.drop("component")) == [(0, 300, 301), (1000, 1099, 100)]

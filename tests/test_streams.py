@@ -89,7 +89,8 @@ def test_text_files_are_logged_as_they_arrive_in_a_running_stream(feed, tmp_path
             stream.processAllAvailable()
     finally:
         stream.stop()
-    assert log_text(log) == "ZBXTRAP 192.0.2.1\nsw\nUDP: [192.0.2.1]:1\n.1 x\nZBXTRAP \nno sender\r\n"
+    records = ["ZBXTRAP 192.0.2.1\nsw\nUDP: [192.0.2.1]:1\n.1 x\n", "ZBXTRAP \nno sender\r\n"]
+    assert log_text(log) == "".join(records)
     assert values_of(trap_logs.logged_records(feed.spark, str(log)).read(), "path") == ["a 1", "b"]
 
 
@@ -106,15 +107,17 @@ def test_a_late_trap_joins_two_bursts_across_midnight(spark, feed, tmp_path):
 
 
 def test_trap_streams_can_share_a_target_and_unknown_senders_are_set_aside(spark, feed, tmp_path):
-    sent = [trap("192.0.2.1", (".1.3.5", None)), trap("192.0.2.1", (".1.3.50", None)), trap("192.0.2.9")]
+    sent = [trap("192.0.2.1", (oid, None)) for oid in (".1.3.5", ".1.3.50")] + [trap("192.0.2.9")]
     deliver(feed, arrow_table("snmp_traps", sent))
-    hosts, items = frame("mon_hosts", {"ip": "192.0.2.1"}), frame("mon_items", {"type": 17, "snmp_oid": ".1.3.5"})
+    hosts = frame("mon_hosts", {"ip": "192.0.2.1"})
+    items = frame("mon_items", {"type": 17, "snmp_oid": ".1.3.5"})
     target = str(tmp_path / "out")
     traps.route(feed, hosts, items, target).awaitTermination()
     second = replace(feed, progress=str(tmp_path / "second"))
     traps.detect_storms(second, target, min_traps=2).awaitTermination()
 
     stored = Database(spark, target)
-    assert rows_of(stored.read("routed_traps"), "trap_id", "item_key") == [(1, "key"), (2, "snmptrap.fallback")]
+    routed = stored.read("routed_traps")
+    assert rows_of(routed, "trap_id", "item_key") == [(1, "key"), (2, "snmptrap.fallback")]
     assert rows_of(stored.read("unrouted_traps"), "trap_id", "address") == [(3, "192.0.2.9")]
     assert rows_of(stored.read("storms"), "address", "n_traps") == [("192.0.2.1", 2)]

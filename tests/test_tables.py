@@ -82,6 +82,21 @@ def test_the_partitioning_of_a_table_is_fixed(spark, table, rows):
         Table(spark, stored.location, ["text"])
 
 
+def test_rows_with_other_columns_cannot_be_appended(table, rows):
+    stored = table().replace(rows((1, "a", "x")))
+    with pytest.raises(ValueError, match="has the columns"):
+        stored.append(rows((2, "a", "y")).drop("text"))
+
+
+def test_a_new_layout_is_refused_if_rows_arrived_in_the_old_one(spark, table, rows):
+    stored = table().replace(rows((1, "a", "x")))
+    table().append(rows((2, "a", "y")))
+    with pytest.raises(WriteConflictError, match="layout"):
+        stored.reorganize(stored.read(), ["text"])
+    table().reorganize(table().read(), ["text"])
+    assert Table(spark, stored.location).partitions() == {("x",), ("y",)}
+
+
 def test_upsert_rewrites_only_the_partitions_that_get_rows(table, rows):
     stored = upsert(table(), rows((1, "a", "x"), (2, "a", "x"), (3, "b", "x")), ["id"])
     untouched = stored.read([("b",)]).inputFiles()
@@ -99,7 +114,8 @@ def test_insert_new_adds_each_key_once(table, rows):
 
 
 def test_a_source_needs_the_columns_that_are_used_and_no_others(spark, tmp_path):
-    samples = frame("mon_samples", {"series": "history_uint", "clock": NOW - 1, "value_uint": 2**64 - 1})
+    sample = {"series": "history_uint", "clock": NOW - 1, "value_uint": 2**64 - 1}
+    samples = frame("mon_samples", sample)
     samples.drop("value_text").write.parquet(str(tmp_path / "mon_samples.parquet"))
     assert values_of(extract_series_range(spark, str(tmp_path)), "value") == [2**64 - 1]
     with pytest.raises(MissingColumnsError, match="value_text"):
