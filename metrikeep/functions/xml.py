@@ -30,6 +30,13 @@ def escaped(text: Column | str) -> Column:
     return content
 
 
+def unescaped(content: Column) -> Column:
+    """The text that `escaped` turned into `content`."""
+    for character, entity in reversed(ENTITIES.items()):
+        content = F.replace(content, F.lit(entity), F.lit(character))
+    return content
+
+
 def numeral(number: Column) -> Column:
     """A number as element content; empty for null."""
     return or_empty(number.cast("string"))

@@ -40,13 +40,15 @@ def update_global_macros(source: Database, target: Database) -> DataFrame:
     """
     current, requests = source.read_all("global_macros", "admin_requests")
     updated = macros.apply_updates(current, requests)
-    target.table("global_macros").replace(updated.select(*current.columns))
+    stored = target.store("global_macros", updated.select(*current.columns))
     target.store_findings(
         "unmatched_macro_requests",
         macros.unmatched_updates(current, requests),
         "some requests match no macro",
     )
-    return updated.select("globalmacroid", "macro", "old_value", "value", "n_updates", "requestid")
+    return stored.join(updated.drop("macro", "value"), "globalmacroid").select(
+        "globalmacroid", "macro", "old_value", "value", "n_updates", "requestid"
+    )
 
 
 def create_maintenance(source: Database, target: Database) -> DataFrame:

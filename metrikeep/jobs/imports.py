@@ -53,14 +53,15 @@ def read_api_results(files: DataFrame, target: Database) -> DataFrame:
 
 def discover_instances(files: DataFrame, nodes: DataFrame) -> DataFrame:
     """The concrete items that the catalog's prototypes give for each device's newest walk."""
-    answers, columns = in_parallel(
+    current = walks.current_records(files).select("ip", "line_no", "oid", "value")
+    records, columns = in_parallel(
         files.sparkSession,
         [
-            lambda: materialize(walks.current_answers(files), "walk-answers"),
+            lambda: materialize(current, "walk-records"),
             lambda: table_columns(walk_catalog(nodes), nodes),
         ],
     )
-    return discovery.discover_instances(answers, item_prototypes(columns))
+    return discovery.discover_instances(records, item_prototypes(columns))
 
 
 def sync_discovered_items(files: DataFrame, source: Database, target: Database) -> DataFrame:

@@ -45,10 +45,11 @@ def train_long_problem_model(source: Database, models: Database, at: int) -> Non
 
 
 def predict_long_problems(source: Database, models: Database, since: int, until: int) -> DataFrame:
-    """Score a period's problems with the stored model, and log its error and the baseline's."""
+    """Score a period's problems with the stored model, and report its error and the baseline's."""
     problems = long_problems.labelled_problems(*source.read_all("mon_events", "mon_triggers"))
     in_period = problems.where((F.col("clock") >= since) & (F.col("clock") < until))
     scored = long_problems.score(in_period, models.read("long_problem_model"))
     scored = models.store("long_problem_scores", scored)
-    logger.info("long problems: %s", long_problems.brier_scores(scored).first().asDict())
+    errors = models.store("long_problem_errors", long_problems.brier_scores(scored))
+    logger.info("long problems: %s", errors.first().asDict())
     return scored

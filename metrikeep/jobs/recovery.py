@@ -9,7 +9,7 @@ from metrikeep import codes
 from metrikeep.functions.calendar import local_time
 from metrikeep.functions.text import joined
 from metrikeep.operators import recovery
-from metrikeep.session import logger
+from metrikeep.session import logger, warn_about
 from metrikeep.sources.database import Database
 from metrikeep.sources.documents import folder_name, write_documents
 from metrikeep.sources.location import Location
@@ -34,7 +34,12 @@ def write_recovery_scripts(
     hosts, items, samples = source.read_all("mon_hosts", "mon_items", "mon_samples")
     folder = Location(source.spark, target) / f"{local_time(now, zone):%Y/%m/%d}"
     sections = recovery.script_sections(recovery.tagged_items(hosts, items, tag), samples)
-    sections = Table(source.spark, folder / "_sections").replace(sections).read()
+    index = Table(source.spark, folder / "_sections")
+    earlier = index.read().select("host").distinct() if index.exists() else None
+    sections = index.replace(sections).read()
+    if earlier is not None:
+        untagged = earlier.join(sections, "host", "left_anti")
+        warn_about(untagged, "hosts without tagged items keep their script from earlier today")
 
     headers = sections.select("host").distinct().withColumn("text", F.lit(recovery.SCRIPT_HEADER))
     parts = headers.unionByName(sections, allowMissingColumns=True).withColumn(

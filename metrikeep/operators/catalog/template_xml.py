@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from metrikeep import codes
 from metrikeep.functions import oids
 from metrikeep.functions.text import joined, or_empty
-from metrikeep.functions.xml import element, elements, escaped, numeral
+from metrikeep.functions.xml import element, elements, escaped, numeral, unescaped
 from metrikeep.operators.catalog.definitions import winning_enums
 from metrikeep.operators.catalog.templates import TemplateContent, TemplateOptions
 
@@ -95,7 +95,7 @@ def document_parts(
 def count_elements(lines: DataFrame) -> DataFrame:
     """From the lines (requestid, value) of documents, each one's name and numbers of elements."""
     line = F.col("value")
-    name = F.when(line.startswith("<name>"), F.xpath_string(line, F.lit("name")))
+    name = F.when(line.startswith("<name>"), unescaped(F.regexp_extract(line, ">([^<]*)", 1)))
     counts = (F.count_if(line.startswith(f"<{tag}>")).alias(n) for n, tag in COUNTED_TAGS.items())
     # Grouping by the name first keeps the pass over all lines to a hash aggregation.
     return (

@@ -53,25 +53,35 @@ def longest_prefix(rows: DataFrame, nodes: DataFrame, proper: bool = False) -> D
     )
 
 
-def prefixes(rows: DataFrame, proper: bool = False) -> DataFrame:
+def prefixes(rows: DataFrame, proper: bool = False, from_level: Column | int = 1) -> DataFrame:
     """(oid, level, prefix) for each distinct `oid` of `rows` and each of its leading parts."""
     deepest = oids.level(F.col("oid")) - int(proper)
+    levels = F.when(deepest >= from_level, F.sequence(F.lit(from_level), deepest))
+    # OIDs compress so well that, left to itself, Spark would multiply them in very few tasks.
+    n_tasks = shuffle_partitions(rows.sparkSession)
     return (
         rows.select("oid")
         .distinct()
-        .withColumn("level", F.explode(F.when(deepest > 0, F.sequence(F.lit(1), deepest))))
+        .repartition(n_tasks, "oid")
+        .withColumn("levels", levels)
+        .select("oid", F.explode("levels").alias("level"))
         .withColumn("prefix", oids.prefix(F.col("oid"), F.col("level")))
     )
 
 
 def oid_paths(nodes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The dotted labels from the top of its tree down to each node, or each `wanted` node."""
+    chosen = nodes if wanted is None else nodes.join(wanted, "oid", "left_semi")
     labels = F.filter("labels", lambda step: step["level"] >= F.col("top_level"))
-    return _lineage(nodes if wanted is None else wanted, nodes).select(
+    above = _above(chosen, nodes).select("parent_oid", "top_level", F.sort_array(labels)["label"])
+    above = materialize(above.toDF("parent_oid", "top_level", "labels"), "parent-paths")
+    own_level = oids.level(F.col("oid"))
+    top_level = F.coalesce("top_level", own_level)
+    return join_lookup(chosen, above, "parent_oid", "left").select(
         "oid",
-        F.array_join(F.sort_array(labels)["label"], ".").alias("path"),
-        (oids.level(F.col("oid")) - F.col("top_level") + 1).alias("depth"),
-        oids.prefix(F.col("oid"), F.col("top_level")).alias("top_oid"),
+        F.concat_ws(".", "labels", "label").alias("path"),
+        (own_level - top_level + 1).alias("depth"),
+        oids.prefix(F.col("oid"), top_level).alias("top_oid"),
     )
 
 
@@ -124,18 +134,18 @@ def walk_from(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def subtree_sizes(nodes: DataFrame) -> DataFrame:
     """For each node that has children, what lies below it."""
     # Siblings are summed up first, so only inner nodes are handed up to their ancestors.
-    families = nodes.groupBy(F.col("parent_oid").alias("oid"), "module").agg(
+    families = nodes.groupBy("parent_oid", "module").agg(
         F.count("*").alias("n_descendants"),
         F.count_if(is_trap()).alias("n_traps"),
         F.count_if(F.col("status") == OBSOLETE).alias("n_obsolete"),
     )
-    parent_level = oids.level(F.col("oid"))
+    parent_level = oids.level(F.col("parent_oid"))
     return (
-        families.join(_lineage(families, nodes), "oid")
+        families.join(_above(nodes, nodes), "parent_oid")
         .where(F.col("top_level") <= parent_level)
         .withColumn("level", F.explode(F.sequence("top_level", parent_level)))
         .withColumn("height", parent_level + 1 - F.col("level"))
-        .groupBy(oids.prefix(F.col("oid"), F.col("level")).alias("oid"))
+        .groupBy(oids.prefix(F.col("parent_oid"), F.col("level")).alias("oid"))
         .agg(
             *(F.sum(name).alias(name) for name in ("n_descendants", "n_traps", "n_obsolete")),
             F.count_distinct("module").alias("n_modules"),
@@ -144,18 +154,18 @@ def subtree_sizes(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _lineage(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each distinct `oid` of `rows`, facts about the nodes from it upwards.
+def _above(children: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each distinct `parent_oid` of `children`, facts about the nodes from it upwards.
 
-    `top_level` is where the chain of parents ends: at a node without a parent, or below a missing
-    one. For an OID that is itself no node, that is one level below it.
+    Siblings share these, and most nodes are leaves. `top_level` is where the chain of parents
+    ends: at a node without a parent, or just below a missing one, which may be the parent itself.
     """
     level, label = F.col("level"), F.col("label")
     chain_end = F.when(label.isNull(), level + 1).when(F.col("parent_oid").isNull(), level)
     return (
-        prefixes(rows)
+        prefixes(children.select(F.col("parent_oid").alias("oid")))
         .join(nodes.withColumnRenamed("oid", "prefix"), "prefix", "left")
-        .groupBy("oid")
+        .groupBy(F.col("oid").alias("parent_oid"))
         .agg(
             F.max(chain_end.otherwise(1)).alias("top_level"),
             F.max(F.when(is_current(), level)).alias("last_current_level"),
@@ -166,13 +176,8 @@ def _lineage(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _walkable(nodes: DataFrame) -> DataFrame:
     """Traps, scalars and tables, with the highest level from which a walk gets to them."""
-    parents = nodes.select(F.col("parent_oid").alias("oid"))
-    above = (
-        _lineage(parents, nodes)
-        .join(nodes, "oid", "left")
-        .select("oid", "label", "top_level", "last_current_level")
-        .withColumnsRenamed({"oid": "parent_oid", "label": "parent_label"})
-    )
+    labels = nodes.select(F.col("oid").alias("parent_oid"), F.col("label").alias("parent_label"))
+    above = _above(nodes, nodes).drop("labels").join(labels, "parent_oid", "left")
     top_level = F.coalesce("top_level", oids.level(F.col("oid")))
     return (
         classify(nodes)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrikeep import codes
-from metrikeep.functions.oids import with_leading_dot
+from metrikeep.functions.oids import level, with_leading_dot
 from metrikeep.functions.samples import is_polled_by_snmp
 from metrikeep.functions.text import is_filled, or_empty
 from metrikeep.operators.catalog.definitions import INDEX_MACRO, VALUE_MACRO
@@ -15,36 +15,45 @@ from metrikeep.operators.skew import join_lookup
 from metrikeep.sources.scratch import materialize
 
 
-def discover_instances(answers: DataFrame, prototypes: DataFrame) -> DataFrame:
-    """One concrete item for each answer (ip, oid, value) that is a cell of a prototype's column.
+def discover_instances(records: DataFrame, prototypes: DataFrame) -> DataFrame:
+    """One concrete item for each OID of a device's walk `records` in a prototype's column.
 
-    Devices share most OIDs, so columns are looked up once per distinct OID.
+    The last line for an OID counts. Devices share most OIDs, so each is looked up only once.
     """
     columns = prototypes.select(
         F.col("oid").alias("prefix"),
         F.col("source_oid").alias("table_oid"),
-        "descr_oid",
+        (F.col("oid") == F.col("descr_oid")).alias("is_description"),
+        F.when(F.col("descr_oid").isNull(), INDEX_MACRO).otherwise(VALUE_MACRO).alias("macro"),
         "name",
         "item_key",
     )
+    highest_column = columns.agg(F.min(level(F.col("prefix")))).scalar()
     cells = (
-        prefixes(answers, proper=True)
+        prefixes(records, proper=True, from_level=highest_column)
         .join(columns, "prefix")
         .withColumn("snmp_index", F.substr(F.col("oid"), F.length("prefix") + 2))
+        .drop("prefix", "level")
     )
-    table_row = Window.partitionBy("ip", "table_oid", "snmp_index")
-    own_description = F.when(F.col("prefix") == F.col("descr_oid"), F.col("value"))
-    macro = F.when(F.col("descr_oid").isNull(), INDEX_MACRO).otherwise(VALUE_MACRO)
+    # OIDs all start alike, so they sort slowly. With the hash first, few need to be compared.
+    row_key = ["ip", "table_oid", "snmp_index"]
+    table_row = Window.partitionBy("row_hash", *row_key).orderBy("oid", "line_no")
+    whole_row = table_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    description_line = F.when(F.col("is_description"), F.col("line_no"))
+    row_name = F.coalesce(F.max_by("value", description_line).over(whole_row), "snmp_index")
+    is_overridden = F.lead("oid").over(table_row).eqNullSafe(F.col("oid"))
     return (
-        join_lookup(answers, materialize(cells, "table-cells"), "oid")
-        .withColumn("row_name", F.coalesce(F.max(own_description).over(table_row), "snmp_index"))
+        join_lookup(records, materialize(cells, "table-cells"), "oid")
+        .withColumn("row_hash", F.xxhash64(*row_key))
+        .withColumns({"row_name": row_name, "is_overridden": is_overridden})
+        .where(~F.col("is_overridden"))
         .select(
             "ip",
             F.col("oid").alias("snmp_oid"),
             "table_oid",
             "snmp_index",
-            F.replace("name", macro, "row_name").alias("name"),
-            F.replace("item_key", macro, "row_name").alias("item_key"),
+            F.replace("name", "macro", "row_name").alias("name"),
+            F.replace("item_key", "macro", "row_name").alias("item_key"),
             "value",
         )
     )

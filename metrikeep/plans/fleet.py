@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metrikeep.jobs.fleet import fleet_backup
 from metrikeep.operators.fleet import item_drift
 from metrikeep.plans.defaults import AS_OF, trial_backup_root, trial_target
 from metrikeep.sources.csv_export import read_series_csv, write_series_csv
 from metrikeep.sources.database import Database
-from metrikeep.sources.fleet import scan_table
+from metrikeep.sources.fleet import scan_unsigned_series
 from metrikeep.sources.scratch import new_folder
 
 
@@ -20,11 +19,9 @@ def fleet_housekeeping_backup(spark: SparkSession, data_dir: str, now: int = AS_
     return fleet_backup(source, trial_target(spark), trial_backup_root(spark), now)
 
 
-def scan_fleet_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unsigned history of all permanent databases, with its origin and exact values."""
-    rows = scan_table(Database(spark, data_dir).read("fleet_rows"), "history_uint")
-    value = F.when(F.col("value").rlike(r"\A[0-9]{1,20}\z"), F.col("value")).cast("decimal(20, 0)")
-    return rows.select("server", "db", "itemid", "clock", "ns", value.alias("value"))
+def scan_fleet_table(spark: SparkSession, data_dir: str, table: str = "history_uint") -> DataFrame:
+    """An unsigned series of all permanent databases, with its origin and exact values."""
+    return scan_unsigned_series(Database(spark, data_dir).read("fleet_rows"), table)
 
 
 def export_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,13 @@ def scan_table(fleet_rows: DataFrame, table: str) -> DataFrame:
     return fleet_rows.where((F.col("tbl") == table) & is_permanent())
 
 
+def scan_unsigned_series(fleet_rows: DataFrame, table: str) -> DataFrame:
+    """One unsigned series of every permanent database. A value that is not all digits is null."""
+    value = F.when(F.col("value").rlike(r"\A[0-9]{1,20}\z"), F.col("value")).cast("decimal(20, 0)")
+    rows = scan_table(fleet_rows, table)
+    return rows.select("server", "db", "itemid", "clock", "ns", value.alias("value"))
+
+
 def stack_tables(spark: SparkSession, tables: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
     """Stack tables, keyed by (server, db, table), in the shape of `fleet_rows`.
 

@@ -6,7 +6,7 @@ few large ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrikeep.sources.location import Location
@@ -30,10 +30,16 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def as_spool_rows(whole_texts: DataFrame, root: Location) -> DataFrame:
     """Name the rows of a batch or streaming read of whole text files under `root`."""
-    # Spark gives the path as a URI, in which a plus sign stands for itself.
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     return whole_texts.select(
-        F.substr(F.url_decode(uri), F.lit(len(root.qualified) + 2)).alias("path"),
+        relative_path(F.col("_metadata.file_path"), root).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )
+
+
+def relative_path(uri: Column, root: Location) -> Column:
+    """The path below `root` of a file that Spark names by its URI."""
+    without_empty_authority = F.regexp_replace(uri, r"^(\w+):///", "$1:/")
+    # In a URI, unlike in a form, a plus sign stands for itself.
+    path = F.url_decode(F.replace(without_empty_authority, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root.qualified) + 2))

@@ -22,8 +22,8 @@ def walk_records(files: DataFrame) -> DataFrame:
     return _records(files.withColumn("ip", _device_address()))
 
 
-def current_answers(files: DataFrame) -> DataFrame:
-    """(ip, oid, value): the last answer for each OID in each device's newest usable dump."""
+def current_records(files: DataFrame) -> DataFrame:
+    """The `walk_records` of each device's newest dump that has any."""
     newest_first = Window.partitionBy("ip").orderBy(F.desc("modified_at"), F.desc("path"))
     newest = (
         files.withColumn("ip", _device_address())
@@ -31,8 +31,7 @@ def current_answers(files: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(newest_first))
         .where(F.col("rank") == 1)
     )
-    last_value = F.max_by("value", "line_no").alias("value")
-    return _records(newest).groupBy("ip", "oid").agg(last_value)
+    return _records(newest)
 
 
 def _records(files: DataFrame) -> DataFrame:

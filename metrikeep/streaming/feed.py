@@ -6,11 +6,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from metrikeep.sources.location import Location
 from metrikeep.sources.schemas import schema_of
-from metrikeep.sources.spool import WHOLE_FILES, as_spool_rows
+from metrikeep.sources.spool import WHOLE_FILES, as_spool_rows, relative_path
 from metrikeep.sources.table import Mark
 
 
@@ -33,11 +34,25 @@ class Feed:
         return self._reader().schema(schema_of(table)).parquet(self.source)
 
     def text_files(self) -> DataFrame:
-        """The files as rows of (path, modified_at, content). Spark skips empty files."""
+        """The files as rows of (path, modified_at, content), except for the empty ones."""
         root = Location(self.spark, self.source)
         reader = self._reader().format("text").options(**WHOLE_FILES)
         return as_spool_rows(reader.load(root.path), root)
 
+    def empty_files(self, batch: DataFrame, mark: Mark) -> DataFrame:
+        """(path, content) of the files that a batch of `text_files` has taken but has no row for.
+
+        Spark reads nothing from an empty file, but does note it in the progress folder.
+        """
+        notes = Location(self.spark, self.progress) / "sources/0"
+        taken = self.spark.read.json(
+            f"{notes.literal}/{{{mark.position},{mark.position}.compact}}",
+            schema="path STRING, batchId BIGINT",
+        ).where(F.col("batchId") == mark.position)
+        path = relative_path(F.col("path"), Location(self.spark, self.source))
+        files = taken.select(path.alias("path"), F.lit("").alias("content"))
+        return files.join(batch, "path", "left_anti")
+
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, Mark], None]) -> StreamingQuery:
         """Give `handle` each batch with its mark. After a stop, the last one may come again.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +34,7 @@ def receive_varbind(
 ) -> StreamingQuery:
     """Log decoded traps with their sender and varbinds, adding the catalog's label to codes."""
 
-    def records_of(batch: DataFrame) -> DataFrame:
+    def records_of(batch: DataFrame, _: Mark) -> DataFrame:
         record = traps.varbind_record(zone).alias("record")
         return with_translated_varbinds(batch, nodes).select("trap_id", "host", record)
 
@@ -46,15 +46,14 @@ def receive_shell(feed: Feed, log: str, from_spool: bool = False) -> StreamingQu
 
     The feed is text files with one trap each, or with `from_spool` files of the spool table.
     """
-    sent = _raw_traps(feed, from_spool).withColumn("host", traps.raw_sender(F.col("content")))
-    record = traps.shell_record(F.col("host"), F.col("content")).alias("record")
-    return _log(feed, sent.select("path", "host", record), log)
+    host = traps.raw_sender(F.col("content"))
+    record = traps.shell_record(host, F.col("content"))
+    return _log_undecoded(feed, log, from_spool, host.alias("host"), record.alias("record"))
 
 
 def dump_raw(feed: Feed, log: str, from_spool: bool = False) -> StreamingQuery:
     """Like `receive_shell`, but verbatim and without a header."""
-    record = traps.raw_record(F.col("content")).alias("record")
-    return _log(feed, _raw_traps(feed, from_spool).select("path", record), log)
+    return _log_undecoded(feed, log, from_spool, traps.raw_record(F.col("content")).alias("record"))
 
 
 def logged_records(spark: SparkSession, log: str) -> Table:
@@ -65,18 +64,25 @@ def _decoded_traps(feed: Feed) -> DataFrame:
     return feed.rows("snmp_traps").withColumn("host", traps.sender_address())
 
 
-def _raw_traps(feed: Feed, from_spool: bool) -> DataFrame:
-    return spooled(feed.rows("spool_files"), "trap_raw") if from_spool else feed.text_files()
+def _log_undecoded(feed: Feed, log: str, from_spool: bool, *columns: Column) -> StreamingQuery:
+    if from_spool:
+        files = spooled(feed.rows("spool_files"), "trap_raw")
+        return _log(feed, files.select("path", *columns), log)
+
+    def records_of(batch: DataFrame, mark: Mark) -> DataFrame:
+        return batch.union(feed.empty_files(batch, mark)).select("path", *columns)
+
+    return _log(feed, feed.text_files().select("path", "content"), log, records_of)
 
 
 def _log(
     feed: Feed,
     stream: DataFrame,
     log: str,
-    records_of: Callable[[DataFrame], DataFrame] = lambda records: records,
+    records_of: Callable[[DataFrame, Mark], DataFrame] = lambda records, _: records,
 ) -> StreamingQuery:
     def append(batch: DataFrame, mark: Mark) -> None:
-        with cached(records_of(batch)) as records:
+        with cached(records_of(batch, mark)) as records:
             append_to_log(records, Location(feed.spark, log), f"{mark.writer}-{mark.position:010d}")
             logged_records(feed.spark, log).append(records, mark)
 

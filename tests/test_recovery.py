@@ -27,6 +27,13 @@ def test_a_script_holds_the_newest_text_of_each_item_and_a_rerun_replaces_it(dat
     assert list(script.parent.iterdir()) == [script]
 
 
+def test_a_script_that_a_rerun_no_longer_writes_is_reported(database, tmp_path, caplog):
+    for item in (TAGGED, {}):
+        source = database(mon_hosts=[{"host": "retired"}], mon_items=[item])
+        result = write_recovery_scripts(source, str(tmp_path / "out"), NOW)
+    assert result.isEmpty() and "retired" in caplog.text
+
+
 def test_every_host_name_gets_a_folder_of_its_own_inside_the_target(database, tmp_path):
     names = ["..", ".", "", "~", "../x", "a/b", "a%2Fb", "a b", "a+b", "_sections"]
     names += ["é" * 200, "é" * 201]

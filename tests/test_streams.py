@@ -94,6 +94,17 @@ def test_text_files_are_logged_as_they_arrive_in_a_running_stream(feed, tmp_path
     assert values_of(trap_logs.logged_records(feed.spark, str(log)).read(), "path") == ["a 1", "b"]
 
 
+def test_empty_trap_files_get_a_record_too_however_many_batches_there_are(feed, tmp_path):
+    names = [f"trap +{number:02d}" for number in range(11)]
+    for number, name in enumerate(names):
+        (tmp_path / "in" / name).write_text("x" if number == 3 else "")
+        os.utime(tmp_path / "in" / name, (number + 1, number + 1))
+    log = str(tmp_path / "log")
+    trap_logs.dump_raw(feed, log).awaitTermination()
+    assert log_text(Path(log)) == "\n" * 3 + "x" + "\n" * 8
+    assert values_of(trap_logs.logged_records(feed.spark, log).read(), "path") == names
+
+
 def test_a_late_trap_joins_two_bursts_across_midnight(spark, feed, tmp_path):
     def bursts_after(**times: float) -> list[tuple]:
         sent = [trap("a", trap_id=ord(name), received_at=instant(t)) for name, t in times.items()]
