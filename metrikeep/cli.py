@@ -155,6 +155,11 @@ def rebuild_partitions(target: Database, now: int, zone: str) -> DataFrame:
     return compaction.rebuild_cold_partitions(stored, now, scheme=scheme).where("rebuilt")
 
 
+def compact(target: Database) -> None:
+    """Rewrite every stored table but the samples into few files. Streams leave many."""
+    compaction.compact_tables(target, [n for n in target.stored_tables() if n != "mon_samples"])
+
+
 def purge(source: Database, target: Database, rows: str) -> DataFrame:
     """Run a single purge."""
     return PURGES[rows](source, target)
@@ -235,6 +240,7 @@ COMMANDS = (
     restore,
     maintain_partitions,
     rebuild_partitions,
+    compact,
     purge,
     delete_unreachable_hosts,
     apply_requests,

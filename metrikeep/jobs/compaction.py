@@ -40,17 +40,20 @@ def compact_tables(
     names: Sequence[str] = codes.CONFIG_TABLES,
     file_bytes: int = TARGET_FILE_BYTES,
 ) -> list[Compaction]:
-    """Compact stored tables one by one, those with the most surplus files first."""
-    files = {name: database.table(name).files() for name in names}
-
-    def surplus(name: str) -> int:
-        return len(files[name]) - _files_needed(files[name], file_bytes).total()
+    """Compact stored tables one by one, those with the most surplus files first.
 
+    A partition that has no surplus files is left alone.
+    """
+    files = {name: database.table(name).files() for name in names}
+    surplus = {
+        name: Counter(file.partition for file in found) - _files_needed(found, file_bytes)
+        for name, found in files.items()
+    }
     done = []
-    for position, name in enumerate(sorted(names, key=lambda name: (-surplus(name), name)), 1):
+    for position, name in enumerate(sorted(names, key=lambda n: (-surplus[n].total(), n)), 1):
         table = database.table(name)
-        if surplus(name) > 0:
-            _rewrite(table, files[name], file_bytes)
+        for wave in _in_waves(file for file in files[name] if file.partition in surplus[name]):
+            _rewrite(table, wave, file_bytes)
         done.append(Compaction(name, position, len(files[name]), len(table.files())))
         logger.info("compacted %s", done[-1])
     return done

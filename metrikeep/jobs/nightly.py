@@ -63,7 +63,8 @@ def housekeeping_backup(
     """Write recovery scripts, apply every purge, archive all but raw numbers, and compact.
 
     The scripts are part of the backup. Returns (table_name, outcome, n_rows, n_archived), which
-    charges every event and sample to the first rule that removes it, or to `kept`.
+    charges every event and sample to the first rule that removes it, or to `kept`. Samples that
+    arrive during the run are safe, but make the count of `unchanged` too low.
     """
     backup = root.folder_at(now)
     steps = Steps(backup / "steps" / "housekeeping_backup")

@@ -1 +1,5 @@
-"""Functions from DataFrames to DataFrames: the rules of the library, without its storage."""
+"""The rules of the library, as functions from DataFrames to DataFrames.
+
+An operator changes no table. Calling one may already run Spark jobs: to measure a lookup, to find
+heavy keys, or to save an intermediate result in the shared checkpoint folder.
+"""

@@ -23,6 +23,7 @@ from metrikeep.functions.text import (
     or_empty,
 )
 from metrikeep.operators.catalog.tree import is_readable, is_trap
+from metrikeep.operators.skew import join_lookup
 from metrikeep.sources.scratch import materialize
 
 # What discovery fills in for a table row: its index, and the value of its description column.
@@ -149,7 +150,7 @@ def item_prototypes(columns: DataFrame, options: ItemOptions = ItemOptions()) ->
     macro = F.when(F.col("descr_oid").isNull(), INDEX_MACRO).otherwise(VALUE_MACRO)
     return (
         columns.where("is_column")
-        .join(described_by, "table_oid", "left")
+        .transform(join_lookup, described_by, "table_oid", "left")
         .select(
             F.col("table_oid").alias("source_oid"),
             "descr_oid",

@@ -101,14 +101,15 @@ def catalog_driven_values(samples: DataFrame, items: DataFrame, units: DataFrame
     polled = items.where(is_polled_by_snmp()).select(
         "itemid", oids.with_leading_dot(F.col("snmp_oid")).alias("oid")
     )
-    modes = (
-        polled.join(longest_prefix(polled, units, proper=True), "oid")
+    definitions = (
+        longest_prefix(polled, units, proper=True)
         .join(units.withColumnRenamed("oid", "node_oid"), "node_oid")
-        .select("itemid", "delta", "units", F.col("formula").cast("double").alias("factor"))
+        .select("oid", "delta", "units", F.col("formula").cast("double").alias("factor"))
     )
+    modes = join_lookup(polled, materialize(definitions, "oid-definitions"), "oid").drop("oid")
     value = F.col("result") * F.col("factor")
     return (
-        apply_delta_modes(samples, materialize(modes, "item-modes"))
+        apply_delta_modes(samples, modes)
         .where(F.col("result").isNotNull())
         .groupBy("itemid", utc_date(F.col("clock")).alias("day"), "units")
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metrikeep import codes
 from metrikeep.operators.purges import ORPHAN_ITEM, ORPHAN_TRIGGER, mark_orphans, orphan_kind
+from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.split import Split, remove_with_reason
 from metrikeep.sources.fleet import is_permanent, scan_table
 
@@ -49,7 +50,7 @@ def item_drift(fleet_rows: DataFrame) -> DataFrame:
             F.collect_set("server").alias("present_on"),
             F.count_distinct(F.struct("name", "status")).alias("n_variants"),
         )
-        .join(mirrored, "db")
+        .transform(join_lookup, mirrored, "db")
         .select(
             "db",
             "itemid",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrikeep import codes
+from metrikeep.operators.skew import split_by_match
 from metrikeep.operators.split import Split, remove_where
 
 
@@ -25,8 +26,5 @@ def is_unreachable() -> Column:
 def delete_unreachable(hosts: DataFrame, items: DataFrame) -> HostDeletion:
     """Remove the unreachable hosts and all their items. Items without a host stay."""
     split = remove_where(hosts, is_unreachable())
-
-    def by_host(how: str) -> DataFrame:
-        return items.join(split.removed, "hostid", how).select(*items.columns)
-
-    return HostDeletion(split, Split(kept=by_host("left_anti"), removed=by_host("left_semi")))
+    of_deleted_hosts, others = split_by_match(items, split.removed, ["hostid"])
+    return HostDeletion(split, Split(kept=others, removed=of_deleted_hosts))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from metrikeep import codes
 from metrikeep.operators.problems import problems_with_triggers
+from metrikeep.operators.skew import join_lookup
 
 LONG_AFTER = codes.HOUR
 DAYPART_SECONDS = 3 * codes.HOUR
@@ -49,11 +50,12 @@ def train(counts: DataFrame) -> DataFrame:
     model = _as_model_rows(counts.agg(share).withColumn("all", F.lit(0)), "all")
     model = model.unionByName(_as_model_rows(shares, "priority"))
 
-    cells = counts.join(shares, "priority").withColumn("log_odds", _log_odds(F.col("value")))
+    cells = join_lookup(counts, shares, "priority")
+    cells = cells.withColumn("log_odds", _log_odds(F.col("value")))
     for factor in FACTORS:
         corrections = _corrections(cells, factor)
         model = model.unionByName(_as_model_rows(corrections, factor))
-        cells = cells.drop("value").join(corrections, factor)
+        cells = join_lookup(cells.drop("value"), corrections, factor)
         cells = cells.withColumn("log_odds", F.col("log_odds") + F.col("value"))
     return model
 
@@ -64,7 +66,7 @@ def score(problems: DataFrame, model: DataFrame) -> DataFrame:
     scored = problems
     for factor in ("priority", *FACTORS):
         values = model.where(F.col("factor") == factor).select("level", "value")
-        scored = scored.join(values.toDF(factor, f"by_{factor}"), factor, "left")
+        scored = join_lookup(scored, values.toDF(factor, f"by_{factor}"), factor, "left")
     baseline = F.coalesce("by_priority", F.lit(0.5 if overall is None else overall))
     log_odds = sum((F.zeroifnull(f"by_{factor}") for factor in FACTORS), _log_odds(baseline))
     return scored.select(
