@@ -167,7 +167,7 @@ class Timeline:
         they become one row, which has their number in the column `copies`.
         """
         cuts = tuple(find_cuts(rows, keys, order))
-        line = cls(_with_slice(rows, keys, order, cuts), tuple(keys), tuple(order), cuts)
+        line = cls(_with_slice(rows, [*keys, *order], cuts), tuple(keys), tuple(order), cuts)
         prepared = line._with_copies_folded() if fold_copies else line._spread(line.sliced)
         return replace(line, sliced=prepared, unfolded=line.sliced)
 
@@ -232,23 +232,21 @@ class Timeline:
         return counted.where(~F.col("_is_repeat")).drop("_is_repeat")
 
 
-def _with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[tuple]
-) -> DataFrame:
-    """Number each row of a heavy key by the cuts at or before it, found by binary search."""
+def _with_slice(rows: DataFrame, columns: Sequence[str], cuts: Sequence[tuple]) -> DataFrame:
+    """Number each row by the cuts at or before it, with a binary search in generated code."""
     if not cuts:
         return rows
-    columns = [*keys, *order]
     as_json = json.dumps([dict(zip(columns, cut, strict=True)) for cut in cuts])
     cut_array = F.from_json(F.lit(as_json), ArrayType(rows.select(*columns).schema))
-
-    def advance(found: Column, step: Column) -> Column:
-        reached = F.try_element_at(cut_array, found + step) <= F.struct(*columns)
-        return F.when(reached, found + step).otherwise(found)
-
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    n_cuts_reached = F.when(may_be_among(keys, cuts), F.aggregate(steps, F.lit(0), advance))
-    return rows.withColumn(_SLICE, F.coalesce(n_cuts_reached, F.lit(0)))
+    n_reached = F.lit(0)
+    for bit in reversed(range(len(cuts).bit_length())):
+        candidate = n_reached + (1 << bit)
+        is_reached = F.try_element_at(cut_array, candidate) <= F.struct(*columns)
+        rows = rows.withColumn(_SLICE, F.when(is_reached, candidate).otherwise(n_reached))
+        n_reached = F.col(_SLICE)
+    # The optimizer traces join keys to their source, which would triple in size with each step
+    # above. It does not look through a generator.
+    return rows.withColumn(_SLICE, F.explode(F.array(n_reached)))
 
 
 def _rows_before(window: WindowSpec) -> WindowSpec:
