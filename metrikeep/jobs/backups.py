@@ -92,6 +92,11 @@ class Steps:
         logger.info("step %s is done: %s", name, outcome)
         return outcome
 
+    def run_together(self, **actions: Callable[[], dict]) -> list[dict]:
+        """Run steps that do not depend on each other, and return their outcomes in order."""
+        steps = [partial(self.run, name, action) for name, action in actions.items()]
+        return in_parallel(self._folder.spark, steps)
+
 
 def with_series_apart(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The same tables, with `mon_samples` given as its seven series."""

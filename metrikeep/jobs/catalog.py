@@ -10,7 +10,7 @@ from metrikeep.operators.catalog import definitions, template_xml, templates
 from metrikeep.operators.catalog.definitions import ItemOptions
 from metrikeep.operators.catalog.templates import TemplateOptions
 from metrikeep.operators.catalog.tree import walk_catalog
-from metrikeep.session import in_parallel, logger, warn_about
+from metrikeep.session import in_parallel, logger, small_frame, warn_about
 from metrikeep.sources.database import Database
 from metrikeep.sources.documents import write_documents
 from metrikeep.sources.location import Location
@@ -47,36 +47,33 @@ def export_templates(
     checked = materialize(templates.validate_requests(requests, nodes, options), "requests")
     valid = checked.where(F.col("verdict") == "ok")
     rejected = checked.where(F.col("verdict") != "ok").select("requestid", "root_oid", "verdict")
-
-    def define_content() -> templates.TemplateContent:
-        content = templates.template_content(valid, nodes, options)
-        content = content._replace(definitions=materialize(content.definitions, "definitions"))
-        target.store_findings("template_warnings", content.warnings(), "some nodes are doubtful")
-        return content
-
-    content, headers, _ = in_parallel(
+    content, headers = in_parallel(
         source.spark,
         [
-            define_content,
+            lambda: templates.template_content(valid, nodes, options).materialized(),
             lambda: materialize(templates.template_headers(valid, nodes, options), "headers"),
-            lambda: target.store_findings(
-                "rejected_template_requests", rejected, "some requests were rejected"
-            ),
         ],
     )
-    parts = template_xml.document_parts(headers, content, options, now)
     folder = target.location / "templates"
-    n_documents = write_documents(
-        parts.withColumn("path", joined(F.col("requestid").cast("string"), ".xml")),
-        folder,
-        template_xml.PART_ORDER,
-    )
+
+    def write() -> int:
+        parts = template_xml.document_parts(headers, content, options, now)
+        path = joined(F.col("requestid").cast("string"), ".xml")
+        return write_documents(parts.withColumn("path", path), folder, template_xml.PART_ORDER)
+
+    def report() -> None:
+        target.store_findings("rejected_template_requests", rejected, "some requests were rejected")
+        target.store_findings("template_warnings", content.warnings(), "some nodes are doubtful")
+
+    n_documents, _ = in_parallel(source.spark, [write, report])
     logger.info("wrote %d templates to %s", n_documents, folder)
-    lines = _document_lines(folder) if n_documents else parts.selectExpr("requestid", "text value")
-    return template_xml.count_elements(lines).join(valid, "requestid", "left_semi")
+    counted = template_xml.count_elements(_document_lines(folder))
+    return counted.join(valid, "requestid", "left_semi")
 
 
 def _document_lines(folder: Location) -> DataFrame:
+    if not folder.exists():
+        return small_frame(folder.spark, [], "requestid BIGINT, value STRING")
     requestid = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
     lines = folder.spark.read.text(folder.literal, lineSep="\n", pathGlobFilter="*.xml")
     return lines.select(requestid.alias("requestid"), "value")

@@ -44,8 +44,10 @@ def config_backup(
     rows_in = steps.run("count_rows", lambda: dict(count_rows(tables).collect()))
     steps.run("clean", lambda: _clean(tables, source, target))
     cleaned = target.read_named(codes.DATABASE_TABLES)
-    rows_kept = steps.run("count_kept_rows", lambda: dict(count_rows(cleaned).collect()))
-    steps.run("snapshot", lambda: _snapshot(cleaned, root, now, "schema", "config", "config_data"))
+    rows_kept, _ = steps.run_together(
+        count_kept_rows=lambda: dict(count_rows(cleaned).collect()),
+        snapshot=lambda: _snapshot(cleaned, root, now, "schema", "config", "config_data"),
+    )
     steps.run("expire", lambda: {"expired": root.expire(now, keep_days)})
 
     entries = Snapshot(root.folder_at(now) / "config").entries
@@ -79,31 +81,37 @@ def housekeeping_backup(
         stored = [name for name in codes.CONFIG_TABLES if target.table(name).exists()]
         return {"tables": [each._asdict() for each in compact_tables(target, stored)]}
 
-    steps.run("recovery_scripts", write_scripts)
-    census = steps.run("count_rows", lambda: {"counts": _census(tables)})["counts"]
+    _, census = steps.run_together(
+        recovery_scripts=write_scripts, count_rows=lambda: {"counts": _census(tables)}
+    )
     purge_unkept = partial(purges.purge_unkept_samples, items=tables["mon_items"])
     steps.run("clean", lambda: _clean(tables, source, target, purge_unkept))
     cleaned = target.read_named(codes.DATABASE_TABLES)
-    kept = steps.run("count_kept_rows", lambda: _rows_by_series(cleaned))
-    steps.run("snapshot", lambda: _snapshot(cleaned, root, now, "schema", "config"))
-    archived = steps.run("archive", lambda: _archive(cleaned, Snapshot(backup / "archive")))["rows"]
+    kept, _, archive = steps.run_together(
+        count_kept_rows=lambda: _rows_by_series(cleaned),
+        snapshot=lambda: _snapshot(cleaned, root, now, "schema", "config"),
+        archive=lambda: _archive(cleaned, Snapshot(backup / "archive")),
+    )
     steps.run("expire", lambda: {"expired": root.expire(now, keep_days)})
     steps.run("compact", compact)
+    return small_frame(
+        source.spark,
+        _outcomes(census["counts"], kept, archive["rows"]),
+        "table_name STRING, outcome STRING, n_rows BIGINT, n_archived BIGINT",
+    )
+
 
+def _outcomes(census: list[list], kept: dict[str, int], archived: dict[str, int]) -> list[tuple]:
     # What no purge claimed and is not kept was unchanged, so the samples need no second sort.
     outcomes = Counter({(name, reason or "unchanged"): n_rows for name, reason, n_rows in census})
     for name, n_rows in kept.items():
         outcomes[name, "kept"] = n_rows
         outcomes[name, "unchanged"] -= n_rows
-    return small_frame(
-        source.spark,
-        (
-            (name, outcome, n_rows, archived.get(name, 0) if outcome == "kept" else 0)
-            for (name, outcome), n_rows in outcomes.items()
-            if n_rows > 0
-        ),
-        "table_name STRING, outcome STRING, n_rows BIGINT, n_archived BIGINT",
-    )
+    return [
+        (name, outcome, n_rows, archived.get(name, 0) if outcome == "kept" else 0)
+        for (name, outcome), n_rows in sorted(outcomes.items())
+        if n_rows > 0
+    ]
 
 
 def _clean(

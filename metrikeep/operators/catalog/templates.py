@@ -44,6 +44,10 @@ class TemplateContent(NamedTuple):
     definitions: DataFrame
     columns: DataFrame
 
+    def materialized(self) -> TemplateContent:
+        """The same content, for reading more than once."""
+        return self._replace(definitions=materialize(self.definitions, "definitions"))
+
     def by_root(self) -> DataFrame:
         return self.selection.join(self.definitions, "source_oid")
 

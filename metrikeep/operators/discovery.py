@@ -31,7 +31,7 @@ def discover_instances(records: DataFrame, prototypes: DataFrame) -> DataFrame:
     highest_column = columns.agg(F.min(level(F.col("prefix")))).scalar()
     cells = (
         prefixes(records, proper=True, from_level=highest_column)
-        .join(columns, "prefix")
+        .transform(join_lookup, columns, "prefix")
         .withColumn("snmp_index", F.substr(F.col("oid"), F.length("prefix") + 2))
         .drop("prefix", "level")
     )
@@ -97,10 +97,10 @@ def catalog_coverage(records: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     answers = materialize(records.select("oid", "ip"), "walk-answers")
     objects = nodes.select(F.col("oid").alias("node_oid"), "module", "type")
-    resolved = materialize(longest_prefix(answers, nodes).join(objects, "node_oid"), "walk-nodes")
+    resolved = join_lookup(longest_prefix(answers, nodes), objects, "node_oid")
     is_known = is_filled(F.col("type"))
     return (
-        join_lookup(answers, resolved, "oid", "left")
+        join_lookup(answers, materialize(resolved, "walk-nodes"), "oid", "left")
         .groupBy(or_empty(F.col("module")).alias("module"))
         .agg(
             F.count_if(is_known).alias("n_known"),
