@@ -38,8 +38,9 @@ def fleet_backup(
     rows = source.read("fleet_rows")
 
     def take_snapshot() -> dict:
+        without_samples = kept.where(~F.col("tbl").isin(*codes.SERIES))
         tables = {
-            "fleet_rows": kept.where(~F.col("tbl").isin(*codes.SERIES)),
+            "fleet_rows": without_samples.hint("rebalance", *DATABASE_KEY),
             "fleet_schemas": census.read().drop("rows_in"),
         }
         snapshot.write(tables, "empty_series", partition_by={"fleet_rows": DATABASE_KEY})

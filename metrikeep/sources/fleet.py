@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metrikeep.session import in_parallel, small_frame
 from metrikeep.sources.location import Location
-from metrikeep.sources.schemas import TABLE_COLUMNS, schema_of
+from metrikeep.sources.schemas import TABLE_COLUMNS, with_declared_columns
 
 # Permanent databases are named after their schema version, as in z44. All others are temporary.
 PERMANENT_NAME = "z[0-9]{2}"
@@ -42,14 +42,8 @@ def stack_tables(spark: SparkSession, tables: Mapping[tuple[str, ...], DataFrame
     """
 
     def as_fleet_rows(key: tuple[str, ...], rows: DataFrame) -> DataFrame:
-        known = {name: F.col(name) for name in rows.columns}
-        known |= {name: F.lit(value) for name, value in zip(TABLE_KEY, key, strict=True)}
-        return rows.select(
-            [
-                known.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
-                for field in schema_of("fleet_rows")
-            ]
-        )
+        origin = dict(zip(TABLE_KEY, map(F.lit, key), strict=True))
+        return with_declared_columns(rows.withColumns(origin), "fleet_rows")
 
     nothing = small_frame(spark, [], TABLE_COLUMNS["fleet_rows"])
     return reduce(DataFrame.union, (as_fleet_rows(*table) for table in tables.items()), nothing)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 TABLE_COLUMNS = {
     "mon_hosts": """
@@ -61,6 +61,16 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(TABLE_COLUMNS[table])
 
 
+def with_declared_columns(rows: DataFrame, table: str) -> DataFrame:
+    """Exactly the columns of `table`, with null in those that `rows` lack."""
+
+    def column(field: StructField) -> Column:
+        value = F.col(field.name) if field.name in rows.columns else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(column, schema_of(table)))
+
+
 def conform(rows: DataFrame, table: str, needed: Iterable[str] | None = None) -> DataFrame:
     """Give `rows` the declared types of `table`; further columns pass through.
 

@@ -83,7 +83,10 @@ class Snapshot:
         codec: str = ARCHIVE_CODEC,
         partition_by: Mapping[str, Sequence[str]] | None = None,
     ) -> Snapshot:
-        """Store what `profile` wants of `tables`, unless an earlier attempt has completed."""
+        """Store what `profile` wants of `tables`, unless an earlier attempt has completed.
+
+        Nothing is shuffled: each task writes a file for every partition that it has rows of.
+        """
         if self.is_complete():
             return self
         wanted = PROFILES[profile]
@@ -145,8 +148,7 @@ def _write_rows(
     rows: DataFrame, folder: Location, codec: str, partition_by: Sequence[str]
 ) -> tuple[int, int]:
     """Write `rows` and return the number of rows and of bytes that are then found in the files."""
-    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = gathered.write.options(**ARCHIVE_LEVEL).partitionBy(*partition_by)
+    writer = rows.write.options(**ARCHIVE_LEVEL).partitionBy(*partition_by)
     writer.parquet(folder.path, compression=codec)
     n_rows = folder.spark.read.schema(rows.schema).parquet(folder.literal).count()
     return n_rows, sum(folder.data_files(len(partition_by)).values())

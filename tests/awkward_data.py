@@ -260,6 +260,11 @@ def _traps(random: Random, oids: list[str]) -> list[dict]:
                 "varbinds": random.choice([varbinds] * 8 + [None, [None, *varbinds]]),
             }
         )
+    for number, each in enumerate(random.sample(traps, 9 + 10 + 15)):
+        # One trap short of a storm, then just enough, then more.
+        window = (number >= 9) + (number >= 19)
+        each["pdu"] = {"receivedfrom": senders[1]}
+        each["received_at"] = instant(NOW + 300 * window + random.choice([0, 299.5]))
     return traps + random.choices(traps, k=30) + traps[:1] * 100
 
 

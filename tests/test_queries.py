@@ -9,7 +9,7 @@ import pytest
 
 from metrikeep.cli import ready_made_queries
 from metrikeep.plans import sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, duckdb_over
 
 QUERIES = ready_made_queries()
 STATEMENTS = sql.statements()
@@ -44,6 +44,12 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(result.drop(*open_columns), STATEMENTS[statement], data_dir)
 
 
+def test_the_awkward_tables_give_every_statement_something_to_return(awkward_dir):
+    connection = duckdb_over(awkward_dir)
+    for name, statement in STATEMENTS.items():
+        assert connection.sql(statement).to_arrow_table().num_rows > 0, name
+
+
 class QueriesOnOneFolder:
     folder_fixture: str
 
