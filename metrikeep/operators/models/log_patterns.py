@@ -65,15 +65,9 @@ def mine_patterns(texts: DataFrame, now: int) -> DataFrame:
     `is_new` marks the patterns that were first seen in the last week.
     """
     shapes = materialize(_shapes(texts), "message-shapes")
-
-    def word_or_wildcard(word: Column, position: Column) -> Column:
-        starts_run = (position == 0) | F.array_contains("fixed", position - 1)
-        return F.when(F.array_contains("fixed", position), word).when(starts_run, WILDCARD)
-
-    pattern = F.array_join(F.transform("words", word_or_wildcard), " ")
     return (
         shapes.join(_fixed_positions(shapes), "shape", "left")
-        .groupBy("origin", pattern.alias("pattern"))
+        .groupBy("origin", _pattern().alias("pattern"))
         .agg(
             F.sum("n_messages").alias("n_messages"),
             F.sum("text_bytes").alias("text_bytes"),
@@ -85,6 +79,18 @@ def mine_patterns(texts: DataFrame, now: int) -> DataFrame:
     )
 
 
+def _pattern() -> Column:
+    """A shape's fixed words, with a wildcard wherever other words stand before or after one."""
+    # The end of the message is taken as one more fixed position, which has no word.
+    stops = F.array_append(F.coalesce("fixed", F.array()), F.size("words"))
+
+    def up_to(position: Column, previous: Column) -> Column:
+        wildcard = F.when(position > previous + 1, WILDCARD)
+        return F.array(wildcard, F.get("words", position))
+
+    return F.array_join(F.flatten(F.zip_with(stops, F.array_prepend(stops, -1), up_to)), " ")
+
+
 def _shapes(texts: DataFrame) -> DataFrame:
     """The distinct masked messages. Learning works on these, weighted by their counts."""
     masked = F.col("text")
@@ -110,7 +116,7 @@ def _shapes(texts: DataFrame) -> DataFrame:
 
 
 def _fixed_positions(shapes: DataFrame) -> DataFrame:
-    """(shape, fixed): the positions of the words that belong to a steady pair.
+    """(shape, fixed): the sorted positions of the words that belong to a steady pair.
 
     A first word and a label such as `sshd[<num>]:` pair with themselves, so that for them it is
     enough to be frequent.
@@ -148,5 +154,5 @@ def _fixed_positions(shapes: DataFrame) -> DataFrame:
         pairs.join(materialize(steady, "steady-pairs"), [*_FAMILY, *pair], "left_semi")
         .select("shape", F.explode(both_ends).alias("position"))
         .groupBy("shape")
-        .agg(F.collect_set("position").alias("fixed"))
+        .agg(F.sort_array(F.collect_set("position")).alias("fixed"))
     )
