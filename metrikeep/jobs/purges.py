@@ -59,12 +59,12 @@ def purge_unkept_samples(source: Database, target: Database) -> DataFrame:
 
 
 def discard_unchanged(source: Database, target: Database, legacy: bool = False) -> DataFrame:
-    """Store the samples without unchanged texts, and those in `discarded_samples`. Returns them."""
+    """Move the unchanged texts from the samples to `discarded_samples`, and return them."""
     discard = unchanged.discard_unchanged_legacy if legacy else unchanged.discard_unchanged
-    kept, removed = discard(*source.read_all("mon_samples", "mon_items", "mon_hosts"))
-    discarded = target.store("discarded_samples", removed)
-    store_kept(source, target, mon_samples=Split(kept, discarded))
-    return discarded
+    split = discard(*source.read_all("mon_samples", "mon_items", "mon_hosts"))
+    _set_aside(split.removed, "discarded_samples", source, target)
+    store_kept(source, target, mon_samples=split)
+    return split.removed
 
 
 def validate_samples(source: Database, target: Database, now: int) -> DataFrame:
@@ -75,11 +75,12 @@ def validate_samples(source: Database, target: Database, now: int) -> DataFrame:
     samples, items = source.read_all("mon_samples", "mon_items")
     with cached(series.with_verdicts(samples, items, now)) as checked:
         split = series.split_by_verdict(checked)
-        # In this order no row is lost if the job stops in between while working in place.
-        quarantined = target.store("quarantined_samples", split.removed)
-        valid = target.store("mon_samples", split.kept)
+        _set_aside(split.removed, "quarantined_samples", source, target)
+        store_kept(source, target, mon_samples=split)
+    valid, quarantined = target.read_all("mon_samples", "quarantined_samples")
     return (
-        quarantined.unionByName(valid.withColumn("verdict", F.lit("ok")))
+        valid.withColumn("verdict", F.lit("ok"))
+        .unionByName(quarantined, allowMissingColumns=True)
         .groupBy("series", "verdict")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("itemid").alias("n_items"))
     )
@@ -128,6 +129,16 @@ def remove_hosts_with_history(source: Database, target: Database) -> DataFrame:
     return counts.drop("even_if_empty")
 
 
+def _set_aside(samples: DataFrame, name: str, source: Database, target: Database) -> None:
+    """Store samples that are about to be removed. In place, they join those of earlier runs."""
+    samples = samples.drop("partition_name")
+    if target.is_same_as(source):
+        # After a stop the samples still have the same version, and nothing is added twice.
+        target.table(name).append(samples, Mark(name, source.table("mon_samples").version))
+    else:
+        target.table(name).replace(samples)
+
+
 def _store_remaining(deletion: HostDeletion, source: Database, target: Database) -> None:
     if target.is_same_as(source) and deletion.hosts.removed.isEmpty():
         return

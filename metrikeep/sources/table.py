@@ -78,8 +78,13 @@ class Table:
         if partition_by and tuple(partition_by) != self.partition_by:
             raise ValueError(f"{path} is partitioned by {self.partition_by}, not {partition_by}")
 
+    @property
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._version.number
+
     def exists(self) -> bool:
-        return self._version.number > 0
+        return self.version > 0
 
     def position(self, writer: str) -> int | None:
         """The position of the last mark that `writer` saved."""
@@ -157,8 +162,11 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or dropped rows, and of writes that have not been completed."""
-        stored = self._data.glob("write=*" + "/*=*" * len(self.partition_by))
-        unused = stored.keys() - set(self._latest().folders)
+        live = set(self._latest().folders)
+        live_writes = {_write_of(folder) for folder in live}
+        unused = self._data.glob("write=*").keys() - live_writes
+        for write in live_writes:
+            unused |= self._folders_of(write) - live
         return sorted((self._data / folder).path for folder in unused)
 
     def _folders(self, partitions: Collection[Partition] | None = None) -> set[str]:
@@ -188,8 +196,9 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet((self._data / write).path)
-        if not self.partition_by:
-            return {write}
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> set[str]:
         return set(self._data.glob(write + "/*=*" * len(self.partition_by)))
 
     def _commit(

@@ -77,11 +77,15 @@ def test_a_month_before_noon_on_march_31_is_noon_on_february_29_despite_summer_t
     assert months_earlier(1_711_875_600, 1, "Europe/Riga") == 1_709_200_800
 
 
-def test_every_sample_is_either_stored_or_quarantined(database):
+def test_every_sample_stays_stored_or_quarantined_through_a_stop_and_a_rerun(database, stopping_at):
     good = {"seq": 1, "value_text": ""}
     others = [{"itemid": 9}, {"series": "history"}, {}, {"clock": NOW + 1, "value_text": "x"}]
     live = database(mon_items=[{}], mon_samples=[good, good, good, *others])
-    purge_jobs.validate_samples(live, live, NOW)
+    with stopping_at("mon_samples/versions"):
+        purge_jobs.validate_samples(live, live, NOW)
+    for _ in range(2):
+        live = database()
+        purge_jobs.validate_samples(live, live, NOW)
     assert values_of(database().read("mon_samples"), "seq") == [1]
     assert rows_of(database().read("quarantined_samples"), "seq", "verdict") == [
         (1, "copy"),

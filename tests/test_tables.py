@@ -36,7 +36,16 @@ def test_a_table_can_be_replaced_by_its_own_rows_and_no_file_is_removed(table, r
     stored.replace(before.where("id = 1"))
     assert values_of(table().read(), "id") == [1]
     assert values_of(before, "id") == [1, 2]
-    assert sorted(Path(folder).name for folder in stored.unused_folders()) == ["part=a", "part=b"]
+
+
+def test_the_unused_folders_hold_exactly_the_files_that_are_no_longer_read(spark, tmp_path, rows):
+    stored = Table(spark, tmp_path).replace(rows((1, "a", "x"), (2, "b", "y")))
+    stored.reorganize(stored.read(), ["part"]).drop([("a",)])
+    folders = map(Path, stored.unused_folders())
+    unused = [file.name for folder in folders for file in folder.rglob("part-*")]
+    in_use = [Path(file).name for file in stored.read().inputFiles()]
+    assert sorted(unused + in_use) == sorted(file.name for file in tmp_path.rglob("part-*"))
+    assert len(stored.unused_folders()) == 2 and len(in_use) == 1
 
 
 def test_any_text_can_name_a_partition(table, rows):
