@@ -58,8 +58,9 @@ def prefixes(rows: DataFrame, proper: bool = False, from_level: Column | int = 1
     """(oid, level, prefix) for each distinct `oid` of `rows` and each of its leading parts."""
     deepest = oids.level(F.col("oid")) - int(proper)
     levels = F.when(deepest >= from_level, F.sequence(F.lit(from_level), deepest))
-    # OIDs compress so well that, left to itself, Spark would multiply them in very few tasks.
-    n_tasks = shuffle_partitions(rows.sparkSession)
+    # OIDs compress so well that, left to itself, Spark would multiply them in very few tasks. It
+    # also drops a repartitioning into just as many as the step before it had.
+    n_tasks = 2 * shuffle_partitions(rows.sparkSession)
     return (
         rows.select("oid")
         .distinct()
