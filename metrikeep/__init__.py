@@ -1,3 +1 @@
 """Housekeeping, backups and analysis of infrastructure-monitoring data on Apache Spark."""
-
-__version__ = "0.1.0"

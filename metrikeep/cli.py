@@ -36,8 +36,10 @@ from metrikeep.operators.partitions import PartitionScheme, Retention
 from metrikeep.operators.recovery import RECOVERY_TAG
 from metrikeep.session import build_session, logger
 from metrikeep.sources.database import Database
+from metrikeep.sources.fleet import read_fleet_folder
 from metrikeep.sources.snapshots import Snapshot
 from metrikeep.sources.spool import read_folder
+from metrikeep.sources.trap_logs import logs_in_folder, record_varbinds
 from metrikeep.streaming import samples, trap_logs
 from metrikeep.streaming.feed import Feed
 
@@ -64,7 +66,7 @@ OPTIONS = {
     "rows": {"required": True, "choices": list(PURGES), "help": "what to remove"},
     "root_tag": {"default": TemplateOptions.root_tag, "help": "root element of the documents"},
     "enable_items": {"action": "store_true", "help": "generate the items enabled"},
-    "files": {"required": True, "help": "folder in which the files arrive"},
+    "files": {"required": True, "help": "folder of input files"},
     "progress": {"required": True, "help": "checkpoint folder of the stream"},
     "interval": {"help": "keep running and look for files this often, as in '30 seconds'"},
     "log": {"required": True, "help": "folder of the trap log"},
@@ -190,6 +192,22 @@ def import_walks(files: str, target: Database) -> DataFrame:
     return imports.import_walks(read_folder(target.spark, files), target)
 
 
+def import_trap_logs(files: str, target: Database, layout: str, zone: str) -> None:
+    """Turn a folder of trap logs into the tables trap_records and trap_record_varbinds."""
+    records = imports.read_trap_logs(logs_in_folder(target.spark, files, layout), zone)
+    target.store("trap_record_varbinds", record_varbinds(target.store("trap_records", records)))
+
+
+def import_responses(files: str, target: Database) -> None:
+    """Turn a folder of JSON-RPC responses into the table api_results."""
+    target.store("api_results", imports.read_api_results(read_folder(target.spark, files), target))
+
+
+def import_fleet(files: str, target: Database) -> None:
+    """Turn a folder of <server>/<db>/<table>.parquet into the table fleet_rows."""
+    target.store("fleet_rows", read_fleet_folder(target.spark, files))
+
+
 def receive_traps(
     files: str, log: str, progress: str, layout: str, nodes: str | None, interval: str | None
 ) -> None:
@@ -246,6 +264,9 @@ COMMANDS = (
     apply_requests,
     export_templates,
     import_walks,
+    import_trap_logs,
+    import_responses,
+    import_fleet,
     receive_traps,
     ingest_samples,
     unused_folders,

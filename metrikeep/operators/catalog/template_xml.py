@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from metrikeep import codes
 from metrikeep.functions import oids
-from metrikeep.functions.text import joined, or_empty
+from metrikeep.functions.catalog import NO_FACTOR
+from metrikeep.functions.text import joined
 from metrikeep.functions.xml import element, elements, escaped, numeral, unescaped
 from metrikeep.operators.catalog.definitions import winning_enums
 from metrikeep.operators.catalog.templates import TemplateContent, TemplateOptions
@@ -39,6 +40,20 @@ UNUSED_ACCESS = {
 UNUSED_STORAGE = {"data_type": "0", "inventory_link": "0"}
 UNUSED_PROTOTYPES = {"trigger_prototypes": "", "graph_prototypes": "", "host_prototypes": ""}
 NO_FILTER = {"evaltype": "0", "formula": "", "conditions": ""}
+
+# A trap item polls nothing, and takes its time from the start of the log record.
+TRAP_CONNECTION = {
+    "type": str(codes.ITEM_TYPE_TRAP),
+    "port": "",
+    "snmp_community": "",
+    "snmpv3_securityname": "",
+    "snmpv3_contextname": "",
+    "snmpv3_securitylevel": "0",
+    "snmpv3_authprotocol": "0",
+    "snmpv3_authpassphrase": "",
+    "snmpv3_privprotocol": "0",
+    "snmpv3_privpassphrase": "",
+}
 TRAP_TIME_FORMAT = "hh:mm:ss dd/MM/yyyy"
 
 # What `count_elements` counts, by the tag that starts the line.
@@ -178,33 +193,6 @@ def _value_map_parts(content: TemplateContent) -> DataFrame:
 
 def _definition_parts(defined: DataFrame) -> DataFrame:
     """A part for each definition. A rule has a second one, which closes it after its prototypes."""
-    kind = F.col("kind")
-    shared = {
-        "name": escaped(F.col("name")),
-        "key": escaped(F.col("item_key")),
-        "snmp_oid": escaped(F.coalesce("snmp_oid", "expression")),
-        "delay": numeral(F.col("delay")),
-        "status": numeral(F.col("status")),
-        "description": escaped(F.col("description")),
-    }
-    storage = {
-        **{name: numeral(F.col(name)) for name in ("history", "trends", "value_type")},
-        **{name: numeral(F.zeroifnull(name)) for name in ("delta", "multiplier")},
-        "formula": F.coalesce("formula", F.lit("1")),
-        "units": escaped(F.col("units")),
-        "valuemap": or_empty(
-            F.when(F.col("valuemap").isNotNull(), element("name", escaped(F.col("valuemap"))))
-        ),
-        "logtimefmt": F.when(kind == "trap", TRAP_TIME_FORMAT).otherwise(""),
-        "applications": _application(F.col("application")),
-    }
-    discovery = {"lifetime": numeral(F.col("lifetime")), "filter": elements(NO_FILTER)}
-    fields = F.concat(
-        elements(shared | UNUSED_ACCESS),
-        F.when(kind == "rule", elements(discovery | UNUSED_PROTOTYPES)).otherwise(
-            elements(storage | UNUSED_STORAGE)
-        ),
-    )
 
     def part(step: int, opening: str, *closing: Column | str, is_polled: bool = True) -> Column:
         return F.struct(
@@ -214,11 +202,11 @@ def _definition_parts(defined: DataFrame) -> DataFrame:
             joined(*closing).alias("closing"),
         )
 
-    own = F.col("fields")
-    item = part(0, "<item>", own, "</item>")
-    trap = part(0, "<item>", _trap_settings(), own, "</item>", is_polled=False)
-    rule = part(0, "<discovery_rule>", own, "<item_prototypes>")
-    prototype = part(1, "<item_prototype>", own, "<application_prototypes/></item_prototype>")
+    kind, fields = F.col("kind"), F.col("fields")
+    item = part(0, "<item>", fields, "</item>")
+    trap = part(0, "<item>", elements(TRAP_CONNECTION), fields, "</item>", is_polled=False)
+    rule = part(0, "<discovery_rule>", fields, "<item_prototypes>")
+    prototype = part(1, "<item_prototype>", fields, "<application_prototypes/></item_prototype>")
     rule_end = part(2, "</item_prototypes>", "</discovery_rule>", is_polled=False)
     parts = (
         F.when(kind == "item", F.array(item))
@@ -227,49 +215,63 @@ def _definition_parts(defined: DataFrame) -> DataFrame:
         .otherwise(F.array(prototype))
     )
     is_item = kind.isin("item", "trap")
-    section = F.when(is_item, _Section.ITEMS.value).otherwise(_Section.RULES.value)
-    return defined.withColumn("fields", fields).select(
+    return defined.withColumn("fields", _fields()).select(
         "source_oid",
-        section.alias("section"),
+        F.when(is_item, _Section.ITEMS.value).otherwise(_Section.RULES.value).alias("section"),
         oids.arcs(F.col("source_oid")).alias("source_arcs"),
         oids.arcs(F.col("oid")).alias("arcs"),
         F.inline(parts),
     )
 
 
+def _fields() -> Column:
+    """The elements of a definition that are the same in every template."""
+    kind, value_map = F.col("kind"), F.col("valuemap")
+    shared = {
+        "name": escaped(F.col("name")),
+        "key": escaped(F.col("item_key")),
+        "snmp_oid": escaped(F.coalesce("snmp_oid", "expression")),
+        "delay": numeral(F.col("delay")),
+        "status": numeral(F.col("status")),
+        "description": escaped(F.col("description")),
+    }
+    storage = {
+        **{name: numeral(F.col(name)) for name in ("history", "trends", "value_type")},
+        **{name: numeral(F.zeroifnull(name)) for name in ("delta", "multiplier")},
+        "formula": F.coalesce("formula", F.lit(NO_FACTOR)),
+        "units": escaped(F.col("units")),
+        "valuemap": F.when(value_map.isNull(), "").otherwise(element("name", escaped(value_map))),
+        "logtimefmt": F.when(kind == "trap", TRAP_TIME_FORMAT).otherwise(""),
+        "applications": _application(F.col("application")),
+    }
+    discovery = {"lifetime": numeral(F.col("lifetime")), "filter": elements(NO_FILTER)}
+    of_rule, of_item = elements(discovery | UNUSED_PROTOTYPES), elements(storage | UNUSED_STORAGE)
+    specific = F.when(kind == "rule", of_rule).otherwise(of_item)
+    return F.concat(elements(shared | UNUSED_ACCESS), specific)
+
+
 def _application(name: Column) -> Column:
     return element("application", element("name", escaped(name)))
 
 
 def _polling_settings() -> Column:
     """How a request's items reach the device. Credentials appear only as names of macros."""
-    return _connection(
-        numeral(F.col("item_type")),
-        version=F.col("snmp_version"),
-        security_codes=[numeral(F.col(name)) for name in ("level_code", "auth_code", "priv_code")],
-    )
-
-
-def _trap_settings() -> Column:
-    return _connection(str(codes.ITEM_TYPE_TRAP), version=F.lit(0), security_codes=["0"] * 3)
-
+    is_v3 = F.col("snmp_version") == 3
 
-def _connection(item_type: Column | str, version: Column, security_codes: list) -> Column:
-    def in_versions(macro: str, *versions: int) -> Column:
-        return F.when(version.isin(*versions), macro).otherwise("")
+    def only_if(applies: Column, macro: str) -> Column:
+        return F.when(applies, macro).otherwise("")
 
-    level, auth, privacy = security_codes
     return elements(
         {
-            "type": item_type,
-            "port": in_versions("{$SNMP_PORT}", 1, 2, 3),
-            "snmp_community": in_versions("{$SNMP_COMMUNITY}", 1, 2),
-            "snmpv3_securityname": in_versions("{$SNMP_USER}", 3),
-            "snmpv3_contextname": in_versions("{$SNMP_CONTEXT}", 3),
-            "snmpv3_securitylevel": level,
-            "snmpv3_authprotocol": auth,
-            "snmpv3_authpassphrase": in_versions("{$SNMP_AUTHPASS}", 3),
-            "snmpv3_privprotocol": privacy,
-            "snmpv3_privpassphrase": in_versions("{$SNMP_PRIVPASS}", 3),
+            "type": numeral(F.col("item_type")),
+            "port": "{$SNMP_PORT}",
+            "snmp_community": only_if(~is_v3, "{$SNMP_COMMUNITY}"),
+            "snmpv3_securityname": only_if(is_v3, "{$SNMP_USER}"),
+            "snmpv3_contextname": only_if(is_v3, "{$SNMP_CONTEXT}"),
+            "snmpv3_securitylevel": numeral(F.col("level_code")),
+            "snmpv3_authprotocol": numeral(F.col("auth_code")),
+            "snmpv3_authpassphrase": only_if(is_v3, "{$SNMP_AUTHPASS}"),
+            "snmpv3_privprotocol": numeral(F.col("priv_code")),
+            "snmpv3_privpassphrase": only_if(is_v3, "{$SNMP_PRIVPASS}"),
         }
     )

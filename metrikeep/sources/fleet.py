@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrikeep import codes
 from metrikeep.session import in_parallel, small_frame
 from metrikeep.sources.location import Location
 from metrikeep.sources.schemas import TABLE_COLUMNS, with_declared_columns
@@ -16,6 +17,7 @@ from metrikeep.sources.schemas import TABLE_COLUMNS, with_declared_columns
 # Permanent databases are named after their schema version, as in z44. All others are temporary.
 PERMANENT_NAME = "z[0-9]{2}"
 
+TABLES = ("items", "triggers", "events", *codes.SERIES)
 TABLE_KEY = ["server", "db", "tbl"]
 
 
@@ -49,7 +51,7 @@ def stack_tables(spark: SparkSession, tables: Mapping[tuple[str, ...], DataFrame
     return reduce(DataFrame.union, (as_fleet_rows(*table) for table in tables.items()), nothing)
 
 
-def read_fleet_folder(spark: SparkSession, root: str, tables: Sequence[str]) -> DataFrame:
+def read_fleet_folder(spark: SparkSession, root: str, tables: Sequence[str] = TABLES) -> DataFrame:
     """Stack `<root>/<server>/<db>/<table>.parquet` of the permanent databases that have them."""
     folder = Location(spark, root)
     found = {

@@ -48,9 +48,23 @@ def test_ingested_samples_expire_with_their_partitions(database, tmp_path):
     assert values_of(database().read("mon_samples"), "partition_name") == ["p2024_02_05"]
 
 
-def test_received_traps_reach_the_log(tmp_path):
+def test_received_traps_reach_the_log_and_can_be_imported_from_it(database, tmp_path):
     (tmp_path / "in").mkdir()
-    pq.write_table(arrow_table("snmp_traps", [trap("192.0.2.1")]), tmp_path / "in/a.parquet")
+    sent = arrow_table("snmp_traps", [trap("192.0.2.1", (".1.3", "x"))])
+    pq.write_table(sent, tmp_path / "in/a.parquet")
     run("receive-traps", files=tmp_path / "in", log=tmp_path / "log", progress=tmp_path / "state")
     (log,) = tmp_path.glob("log/batch=*/part-*")
     assert log.read_text().startswith("14:00:00 2024/02/05 ZBXTRAP 192.0.2.1\nPDU INFO:\n")
+
+    run("import-trap-logs", files=tmp_path / "log", target=database().location)
+    assert values_of(database().read("trap_record_varbinds"), "oid") == [".1.3"]
+
+
+def test_folders_of_responses_and_of_fleet_tables_are_imported(spark, database, tmp_path):
+    (tmp_path / "api").mkdir()
+    (tmp_path / "api/hosts.json").write_text('{"result": [{"hostid": "7"}]}')
+    spark.range(1).toDF("itemid").write.parquet(str(tmp_path / "fleet/north/z40/items.parquet"))
+    run("import-responses", files=tmp_path / "api", target=database().location)
+    run("import-fleet", files=tmp_path / "fleet", target=database().location)
+    assert values_of(database().read("api_results"), "hostid") == [7]
+    assert values_of(database().read("fleet_rows"), "server") == ["north"]
