@@ -12,6 +12,7 @@ from metrikeep import codes
 from metrikeep.functions.calendar import months_earlier
 from metrikeep.functions.samples import holds_data
 from metrikeep.functions.text import look_up
+from metrikeep.operators.series import join_by_series
 from metrikeep.operators.skew import join_lookup, split_by_match
 from metrikeep.operators.split import Split, remove_where, remove_with_reason
 
@@ -107,11 +108,9 @@ def unkept_series(items: DataFrame) -> DataFrame:
 
 
 def purge_unkept_samples(samples: DataFrame, items: DataFrame) -> Split:
-    """Remove the samples of `unkept_series`. Raw numbers are never purged and skip the join."""
-    can_go = F.col("series").isin(*codes.TEXT_AND_TREND_SERIES)
-    judged = join_lookup(samples.where(can_go), unkept_series(items), codes.SERIES_KEY, "left")
-    kept, removed = remove_with_reason(judged)
-    return Split(samples.where(~can_go).unionByName(kept), removed)
+    """Remove the samples of `unkept_series`. Raw numbers are never purged."""
+    marked = join_by_series(samples, unkept_series(items), codes.TEXT_AND_TREND_SERIES)
+    return remove_with_reason(marked)
 
 
 def expire_sessions(bookkeeping: DataFrame, now: int, zone: str = codes.LOCAL_ZONE) -> Split:

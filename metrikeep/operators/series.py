@@ -52,6 +52,18 @@ def numbers(samples: DataFrame, series: Sequence[str] = codes.RAW_NUMERIC_SERIES
     )
 
 
+def join_by_series(samples: DataFrame, lookup: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Left join to a `lookup` by series and item, which has rows for the given `series` only.
+
+    All other samples get a null key, so they are not shuffled however large the lookup is.
+    """
+    keyed = samples.withColumn("_series", F.when(F.col("series").isin(*series), F.col("series")))
+    renamed = lookup.withColumnRenamed("series", "_series")
+    added = lookup.drop(*codes.SERIES_KEY).columns
+    joined = join_lookup(keyed, renamed, ["itemid", "_series"], "left")
+    return joined.select(*samples.columns, *added)
+
+
 def latest_values(samples: DataFrame, keys: Sequence[str] = codes.SERIES_KEY) -> DataFrame:
     """The newest sample of each key; within a second, the one delivered last.
 

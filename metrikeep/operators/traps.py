@@ -13,6 +13,7 @@ from metrikeep.operators.intervals import TrailingWindow
 from metrikeep.operators.problems import problems_with_triggers
 from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.timeline import EarlierMax, RunningSum, Timeline
+from metrikeep.sources.scratch import materialize
 
 # The item that takes a host's traps when no other does.
 FALLBACK_ITEM_KEY = "snmptrap.fallback"
@@ -47,7 +48,8 @@ def normalize_traps(traps: DataFrame) -> DataFrame:
 
 def translate_varbinds(traps: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per trap and varbind, with its catalog node and `INTEGER: 2 (down)` for a code."""
-    resolved = _resolved(_varbinds(traps), nodes)
+    varbinds = _varbinds(traps)
+    resolved = _resolved(varbinds, materialize(longest_prefix(varbinds, nodes), "oid-nodes"), nodes)
     value = _with_label(F.col("value"), F.col("label")).alias("value")
     return resolved.select("trap_id", "pos", "oid", "node_oid", "label", value).distinct()
 
@@ -59,7 +61,7 @@ def with_translated_varbinds(traps: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     coded = _varbinds(traps).where(F.col("value").rlike(CODED_VALUE_PATTERN))
     labels = (
-        _resolved(coded, nodes)
+        _resolved(coded, longest_prefix(coded, nodes), nodes)
         .where(F.col("label").isNotNull())
         .groupBy("trap_id")
         .agg(F.map_from_entries(F.collect_set(F.struct("pos", "label"))).alias("labels"))
@@ -184,7 +186,7 @@ def _varbinds(traps: DataFrame) -> DataFrame:
     return exploded.select("trap_id", "pos", "varbind.oid", "varbind.value")
 
 
-def _resolved(varbinds: DataFrame, nodes: DataFrame) -> DataFrame:
+def _resolved(varbinds: DataFrame, node_oids: DataFrame, nodes: DataFrame) -> DataFrame:
     """The varbinds with their `node_oid` and the `label` of their value, where they exist."""
     labels = (
         nodes.select(F.col("oid").alias("node_oid"), F.explode("enums").alias("label", "number"))
@@ -192,7 +194,7 @@ def _resolved(varbinds: DataFrame, nodes: DataFrame) -> DataFrame:
         .agg(F.min("label").alias("label"))
     )
     return (
-        join_lookup(varbinds, longest_prefix(varbinds, nodes), "oid", "left")
+        join_lookup(varbinds, node_oids, "oid", "left")
         .withColumn("code", F.regexp_extract("value", CODED_VALUE_PATTERN, 1))
         .transform(join_lookup, labels, ["node_oid", "code"], "left")
     )

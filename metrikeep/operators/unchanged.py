@@ -9,7 +9,7 @@ from metrikeep import codes
 from metrikeep.functions.samples import holds_data
 from metrikeep.functions.text import look_up
 from metrikeep.operators.copies import repeat_rows
-from metrikeep.operators.skew import split_by_match
+from metrikeep.operators.series import join_by_series
 from metrikeep.operators.split import Split
 from metrikeep.operators.timeline import COPIES, Following, Timeline
 
@@ -68,11 +68,12 @@ def discard_unchanged_legacy(samples: DataFrame, items: DataFrame, hosts: DataFr
 def _set_apart(
     samples: DataFrame, items: DataFrame, hosts: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The samples of eligible items, and all the rest. Other series skip the join."""
-    is_text = F.col("series").isin(*THINNED_SERIES)
-    eligible = eligible_items(items, hosts)
-    watched, other_texts = split_by_match(samples.where(is_text), eligible, codes.SERIES_KEY)
-    return watched, samples.where(~is_text).unionByName(other_texts)
+    """The samples of eligible items, and all the rest."""
+    eligible = eligible_items(items, hosts).withColumn("eligible", F.lit(True))
+    marked = join_by_series(samples, eligible, THINNED_SERIES)
+    # The test of the series adds nothing to the result, but it reaches the scan.
+    watched = marked.where(F.col("series").isin(*THINNED_SERIES) & F.col("eligible"))
+    return watched.drop("eligible"), marked.where(F.col("eligible").isNull()).drop("eligible")
 
 
 def _with_next_value(watched: DataFrame) -> DataFrame:
