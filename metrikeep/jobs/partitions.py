@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +45,11 @@ def merge_samples(
 
     Only the partitions that they belong to are looked at, and no stored file is rewritten.
     """
-    return insert_new(stored, with_partition_name(delivered, scheme), ["seq"])
+    # A delivered file that lacks a column reads as nulls, which must not get into the table.
+    is_incomplete = reduce(or_, map(F.isnull, ["series", *SAMPLE_ORDER]))
+    refusal = F.raise_error("a delivered sample lacks its series, itemid, clock or seq")
+    complete = delivered.where(F.when(is_incomplete, refusal).otherwise(True))
+    return insert_new(stored, with_partition_name(complete, scheme), ["seq"])
 
 
 def drop_expired_partitions(stored: Table, scheme: PartitionScheme, now: int) -> list[Partition]:

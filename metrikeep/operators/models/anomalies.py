@@ -1,4 +1,4 @@
-"""Samples far from their gauge's normal level, judged by figures that spikes do not distort."""
+"""Samples far from their gauge's normal level, by figures that spikes do not distort."""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@
 
 Numbers, addresses and OIDs are masked first. Of the other words, the fixed ones give themselves
 away by keeping steady company: in `Accepted password for <user> from <ip>`, `for` and `from` come
-together nearly always, while no user name comes with either of them often. Every word is judged
+together nearly always, while no user name comes with either of them often. Every word is rated
 among the messages that start like its own, and each run of unsteady words becomes `<*>`.
 """
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT series, s.itemid, CASE
         WHEN row_number() OVER (PARTITION BY seq) > 1 THEN 'copy'
         WHEN i.itemid IS NULL THEN 'unknown_item'
@@ -18,5 +18,5 @@ WITH judged AS (
     FROM mon_samples s LEFT JOIN mon_items i ON i.itemid = s.itemid
 )
 SELECT series, verdict, count(*) AS n_rows, count(DISTINCT itemid) AS n_items
-FROM judged
+FROM checked
 GROUP BY series, verdict

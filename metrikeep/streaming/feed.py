@@ -14,6 +14,9 @@ from metrikeep.sources.schemas import schema_of
 from metrikeep.sources.spool import WHOLE_FILES, as_spool_rows, relative_path
 from metrikeep.sources.table import Mark
 
+# By default Spark silently skips a file that is dated over a week before the newest it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -70,4 +73,4 @@ class Feed:
 
     def _reader(self) -> DataStreamReader:
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self.spark.readStream.options(**limits)
+        return self.spark.readStream.options(maxFileAge=MAX_FILE_AGE, **limits)

@@ -82,6 +82,13 @@ def test_merging_late_samples_doubles_none_and_rewrites_nothing(database, stoppi
     assert files < set(stored.read().inputFiles()) and len(stored.files()) == 4
 
 
+def test_a_delivery_with_a_sample_that_cannot_be_placed_is_refused_whole(database):
+    stored = partitions.partitioned_samples(database())
+    with pytest.raises(Exception, match="lacks its series"):
+        partitions.merge_samples(stored, frame("mon_samples", {}, {"clock": None}))
+    assert not database().has("mon_samples")
+
+
 def test_cold_partitions_are_rebuilt_once_and_the_others_left_alone(database, stopping_at):
     stored = partitions.partitioned_samples(database())
     for itemid in (1, 2, 3):

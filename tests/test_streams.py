@@ -9,12 +9,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from metrikeep.codes import DAY
 from metrikeep.plans import sql, streams
 from metrikeep.sources.database import Database
 from metrikeep.sources.location import Location
 from metrikeep.streaming import trap_logs, traps
 from metrikeep.streaming.feed import Feed
-from tests.building import arrow_table, frame, instant, rows_of, trap, values_of
+from tests.building import NOW, arrow_table, frame, instant, rows_of, trap, values_of
 from tests.comparing import assert_matches_sql
 
 N_BATCHES = 3
@@ -105,6 +106,15 @@ def test_empty_trap_files_get_a_record_too_however_many_batches_there_are(feed,
     assert values_of(trap_logs.logged_records(feed.spark, log).read(), "path") == names
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_still_taken(feed, tmp_path):
+    log = str(tmp_path / "log")
+    for name, modified in {"recent": NOW, "copied from an archive": NOW - 400 * DAY}.items():
+        (tmp_path / "in" / name).write_text(name)
+        os.utime(tmp_path / "in" / name, (modified, modified))
+        trap_logs.dump_raw(feed, log).awaitTermination()
+    assert log_text(Path(log)) == "recent\ncopied from an archive\n"
+
+
 def test_a_late_trap_joins_two_bursts_across_midnight(spark, feed, tmp_path):
     def bursts_after(**times: float) -> list[tuple]:
         sent = [trap("a", trap_id=ord(name), received_at=instant(t)) for name, t in times.items()]
