@@ -55,6 +55,9 @@ def export_templates(
         ],
     )
     folder = target.location / "templates"
+    if folder.exists():
+        outdated = _documents(folder, "binaryFile").join(valid, "requestid", "left_anti")
+        warn_about(outdated.select("path"), "documents of requests that are no longer valid remain")
 
     def write() -> int:
         parts = template_xml.document_parts(headers, content, options, now)
@@ -67,13 +70,14 @@ def export_templates(
 
     n_documents, _ = in_parallel(source.spark, [write, report])
     logger.info("wrote %d templates to %s", n_documents, folder)
-    counted = template_xml.count_elements(_document_lines(folder))
+    counted = template_xml.count_elements(_documents(folder, "text"))
     return counted.join(valid, "requestid", "left_semi")
 
 
-def _document_lines(folder: Location) -> DataFrame:
+def _documents(folder: Location, reader: str) -> DataFrame:
+    """The documents with their `requestid`, as lines of `text` or as one `binaryFile` row each."""
     if not folder.exists():
         return small_frame(folder.spark, [], "requestid BIGINT, value STRING")
+    rows = folder.spark.read.load(folder.literal, reader, lineSep="\n", pathGlobFilter="*.xml")
     requestid = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
-    lines = folder.spark.read.text(folder.literal, lineSep="\n", pathGlobFilter="*.xml")
-    return lines.select(requestid.alias("requestid"), "value")
+    return rows.withColumn("requestid", requestid)

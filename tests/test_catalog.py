@@ -114,6 +114,15 @@ def test_a_template_document_in_full(database, tmp_path):
     ]
 
 
+def test_a_document_that_a_rerun_no_longer_writes_is_reported_and_not_counted(database, caplog):
+    request = {"action": "template", "root_oid": ".1"}
+    for requests in ([request, request], [request]):
+        live = database(mib_nodes=[scalar(".1")], admin_requests=requests)
+        exported = catalog.export_templates(live, live, NOW)
+    assert values_of(exported, "requestid") == [1]
+    assert "2.xml" in caplog.text and "1.xml" not in caplog.text
+
+
 def test_awkward_documents_parse_and_hold_what_was_assembled(spark, awkward_dir, tmp_path):
     source = Database(spark, awkward_dir)
     catalog.export_templates(source, Database(spark, tmp_path), NOW)
