@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrikeep.sources.scratch import materialize
+from metrikeep.sources.scratch import Save, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, save: Save = materialize) -> DataFrame:
     """(vertex, component) for the vertices that `edges` (a, b) link to another vertex.
 
     A component is named after one of its vertices. In each pass every vertex joins the lowest
     ranked of itself and its neighbours. Ranks are hashes, so that even a long chain shrinks by a
     constant factor, and the number of passes grows with the logarithm of the largest component.
     """
-    edges = _simplified(edges)
+    edges = save(_simplified(edges), "component-edges")
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)), "component-leaders")
+        leaders = save(_leaders(edges, seed=len(passes)), "component-leaders")
         passes.append(leaders)
         for end in ("a", "b"):
             moved = edges.join(leaders.withColumnRenamed("vertex", end), end)
             edges = moved.withColumn(end, F.col("component")).drop("component")
-        edges = _simplified(edges)
+        edges = save(_simplified(edges), "component-edges")
 
     components = passes.pop() if passes else edges.toDF("vertex", "component")
     for leaders in reversed(passes):
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "component-edges")
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

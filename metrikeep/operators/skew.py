@@ -8,15 +8,16 @@ lands in one task. Nor can it spare the large side its shuffle when the other tu
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import and_, or_
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cache, partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from metrikeep.session import broadcast_threshold, estimated_bytes, shuffle_partitions
+from metrikeep.sources.scratch import materialize
 
 # A table is thought of as slices of equal size. A key that spans more than one is heavy.
 SLICES_PER_TASK = 4
@@ -27,26 +28,22 @@ PROBES_PER_SLICE = 16
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
 
+# Gives random rows of a table, `MAX_SLICES * PROBES_PER_SLICE` at most. They only decide which task
+# gets which rows, never what is computed.
+Probes = Callable[[], DataFrame]
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[tuple]:
-    """Sorted (keys, order) positions that divide each heavy key into slices of similar size.
 
-    They come from one pass that picks random positions, `MAX_SLICES * PROBES_PER_SLICE` at most.
-    Cuts only decide which task gets which rows, never what is computed.
-    """
-    most_slices = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
-    probes = (
-        rows.select(*keys, *order)
-        .sample(min(1.0, PROBES_PER_SLICE / MIN_SLICE_ROWS), seed=0)
-        .withColumns({"_lot": F.floor(F.rand(1) * most_slices), "_draw": F.rand(2)})
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("_lot").orderBy("_draw")))
-        .where(F.col("_rank") <= PROBES_PER_SLICE)
-        .select(*keys, *order)
-        .dropna()
-    )
-    cuts = sorted(map(tuple, probes.collect()))[PROBES_PER_SLICE::PROBES_PER_SLICE]
-    cuts_of_key = Counter(cut[: len(keys)] for cut in cuts)
-    return [cut for cut in cuts if cuts_of_key[cut[: len(keys)]] > 1]
+def probes_of(rows: DataFrame) -> Probes:
+    """Probes for several steps to share. They cost one pass over `rows`, if any step asks."""
+    return cache(lambda: materialize(_drawn(rows), "probes"))
+
+
+def find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), probes: Probes | None = None
+) -> list[tuple]:
+    """Sorted (keys, order) positions that divide each heavy key into slices of similar size."""
+    drawn = probes() if probes else _drawn(rows.select(*keys, *order))
+    return _heavy_cuts(map(tuple, drawn.select(*keys, *order).dropna().collect()), len(keys))
 
 
 def may_be_among(keys: Sequence[str], cuts: Collection[tuple]) -> Column:
@@ -56,49 +53,41 @@ def may_be_among(keys: Sequence[str], cuts: Collection[tuple]) -> Column:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    probes: Probes | None = None,
 ) -> DataFrame:
     """Join many `facts` to a `lookup` with few rows per key. `how` may be inner or any left join.
 
-    A lookup that proves small is broadcast. Otherwise both sides are shuffled, except for the
-    facts of heavy keys: they stay where they are, and just their lookup rows are sent to them.
+    A lookup that proves small is broadcast, and any other is joined like `salted_join`.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
+    keys = _as_list(keys)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys)
-    return _joined(_pairings(facts, lookup, keys), keys, how)
+    return _lookup_joiner(facts, lookup, keys, probes)(how)
 
 
 def split_by_match(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The facts that have a row in `lookup` and those that have none, found like `join_lookup`."""
-    pairings = _pairings(facts, lookup.select(*keys), list(keys))
-    matched, unmatched = (_joined(pairings, list(keys), how) for how in ("left_semi", "left_anti"))
-    return matched.select(*facts.columns), unmatched.select(*facts.columns)
+    join = _lookup_joiner(facts, lookup.select(*keys), list(keys), None)
+    return join("left_semi").select(*facts.columns), join("left_anti").select(*facts.columns)
 
 
-def _joined(pairings: list[tuple[DataFrame, DataFrame]], keys: list[str], how: str) -> DataFrame:
-    return reduce(DataFrame.union, (facts.join(lookup, keys, how) for facts, lookup in pairings))
-
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """One shuffled join, in which each heavy key of `facts` is spread over many tasks.
 
-def _pairings(
-    facts: DataFrame, lookup: DataFrame, keys: list[str]
-) -> list[tuple[DataFrame, DataFrame]]:
-    """Parts that add up to `facts`, each with the side to join it to."""
-    if _is_small(lookup):
-        return [(facts, F.broadcast(lookup))]
-    # Null keys match nothing, but would all be shuffled to one task.
-    stays = reduce(or_, (F.col(key).isNull() for key in keys))
-    if cuts := find_cuts(facts, keys):
-        stays |= may_be_among(keys, cuts)
-    for_heavy_keys = lookup.dropna(subset=keys).where(stays)
-    if _is_small(for_heavy_keys):
-        for_heavy_keys = F.broadcast(for_heavy_keys)
-    return [(facts.where(~stays), lookup), (facts.where(stays), for_heavy_keys)]
+    The facts of such a key get a salt, and just its rows of `lookup` are repeated for every salt.
+    """
+    return _salted_joiner(facts, lookup, _as_list(keys), None)(how)
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether `rows` may be broadcast: Spark would do so itself, or they measure little enough."""
     if estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession):
         return True
@@ -109,3 +98,61 @@ def _is_small(rows: DataFrame) -> bool:
     )
     row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * len(rows.columns)))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _lookup_joiner(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], probes: Probes | None
+) -> Callable[[str], DataFrame]:
+    if is_small(lookup):
+        return partial(facts.join, F.broadcast(lookup), keys)
+    return _salted_joiner(facts, lookup, keys, probes)
+
+
+def _salted_joiner(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], probes: Probes | None
+) -> Callable[[str], DataFrame]:
+    # The salt comes from a row's ids and times. A random one could differ when a task is retried,
+    # and would keep later filters from reaching the scan.
+    numbers = [
+        field.name
+        for field in facts.schema
+        if isinstance(field.dataType, IntegralType) and field.name not in keys
+    ]
+    drawn = probes() if probes else _drawn(facts.select(*keys, *numbers))
+    spread_by = [name for name in [*keys, *numbers] if name in drawn.columns]
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    cuts = _heavy_cuts(map(tuple, drawn.select(key_hash, F.xxhash64(*spread_by)).collect()), 1)
+    if not cuts:
+        return partial(facts.join, lookup, keys)
+    if len(set(cuts)) < len(cuts):
+        # More copies of one row than a slice should hold: only their tasks tell them apart.
+        spread_by.append(F.spark_partition_id())
+
+    slices = Counter(key for key, _ in cuts)
+    n_salts = F.when(key_hash.isin(sorted(slices)), max(slices.values())).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
+    repeated = lookup.dropna(subset=keys).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
+    )
+    return lambda how: salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _drawn(rows: DataFrame) -> DataFrame:
+    most_slices = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
+    return (
+        rows.sample(min(1.0, PROBES_PER_SLICE / MIN_SLICE_ROWS), seed=0)
+        .withColumns({"_lot": F.floor(F.rand(1) * most_slices), "_draw": F.rand(2)})
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_lot").orderBy("_draw")))
+        .where(F.col("_rank") <= PROBES_PER_SLICE)
+        .select(*rows.columns)
+    )
+
+
+def _heavy_cuts(positions: Iterable[tuple], n_keys: int) -> list[tuple]:
+    cuts = sorted(positions)[PROBES_PER_SLICE::PROBES_PER_SLICE]
+    cuts_of_key = Counter(cut[:n_keys] for cut in cuts)
+    return [cut for cut in cuts if cuts_of_key[cut[:n_keys]] > 1]
+
+
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from metrikeep.operators.skew import find_cuts, may_be_among
+from metrikeep.operators.skew import Probes, find_cuts, may_be_among
 
 COPIES = "copies"
 
@@ -159,14 +159,19 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold_copies: bool = False
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        fold_copies: bool = False,
+        probes: Probes | None = None,
     ) -> Timeline:
-        """Look at the key and order columns of `rows` to find the heavy keys, and cut them.
+        """Find the heavy keys, from `probes` or else by a pass over `rows`, and cut them.
 
         Rows that are equal in keys and order must be copies of each other. With `fold_copies`
         they become one row, which has their number in the column `copies`.
         """
-        cuts = tuple(find_cuts(rows, keys, order))
+        cuts = tuple(find_cuts(rows, keys, order, probes))
         line = cls(_with_slice(rows, [*keys, *order], cuts), tuple(keys), tuple(order), cuts)
         prepared = line._with_copies_folded() if fold_copies else line._spread(line.sliced)
         return replace(line, sliced=prepared, unfolded=line.sliced)

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -42,7 +40,7 @@ def write_documents(parts: DataFrame, folder: Location, order: Sequence[str]) ->
     name only when it is whole, taking the place of an earlier one; repeated tasks and repeated
     runs are therefore harmless. Returns the number of files.
     """
-    root_uri = quote(re.sub(r"^s3[an]:", "s3:", folder.qualified), safe=":/@")
+    root_uri = folder.uri
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(root_uri)

@@ -8,7 +8,7 @@ import uuid
 from contextlib import closing
 from functools import cached_property
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +45,11 @@ class Location:
         """The absolute path with its scheme."""
         return self.file_system.makeQualified(self.hadoop_path).toString()
 
+    @property
+    def uri(self) -> str:
+        """The address by which pyarrow reaches this path from any machine."""
+        return quote(re.sub(r"^s3[an]:", "s3:", self.qualified), safe=":/@")
+
     @cached_property
     def hadoop_path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

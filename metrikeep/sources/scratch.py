@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from metrikeep.sources.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Stores rows under a name for their purpose, and returns them as read back.
+Save = Callable[[DataFrame, str], DataFrame]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
@@ -33,7 +37,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and tells later joins the real size.
     """
-    folder = new_folder(rows.sparkSession, purpose)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Save]:
+    """Give a block a `materialize` for tables that are not needed after it.
+
+    They are removed when the block has succeeded, and the shuffle files of each step as soon as
+    that step has ended.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with staging_folder(spark, purpose) as folder:
+            yield lambda rows, name: _written(rows, folder / f"{name}-{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
 
