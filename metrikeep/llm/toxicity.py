@@ -31,8 +31,9 @@ MAX_EXAMPLE_BYTES = 6 * 2**20
 
 WINDOW_WORDS = 8
 WORD_START, WORD_END = b" ", b"\n"
-# Zstandard looks for no match in the last bytes of its input, nor compresses for a small gain.
-WINDOW_PADDING = b"\x01" * 12
+# Zstandard looks for no match in the last bytes of its input, and stores the input as it is unless
+# that gains enough. Either would hide a saving, so each window ends in a long run.
+WINDOW_PADDING = b"\x01" * 64
 COMPRESSION_LEVEL, MIN_MATCH_BYTES = 9, 6
 
 COMMON_WORDS, MAX_TYPICAL_WORDS, MAX_WORD_BYTES = 30_000, 4000, 64
