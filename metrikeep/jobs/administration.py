@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrikeep.operators import closures, macros, maintenance
+from metrikeep.operators import availability, closures, macros, maintenance
 from metrikeep.operators.requests import requests_for
+from metrikeep.session import cached
 from metrikeep.sources.database import Database
-from metrikeep.sources.merging import insert_new
+from metrikeep.sources.merging import insert_new, partitions_receiving
 from metrikeep.sources.table import Mark
 
 CLOSER = "close_problems"
@@ -18,19 +19,25 @@ def close_problems(source: Database, target: Database, now: int) -> DataFrame:
     """Close the problems that confirmed requests select. Returns all events as stored.
 
     The last request applied is saved together with the events. Without that, a second run would
-    let each request with a limit close the next problems too.
+    let each request with a limit close the next problems too. In place, only the partitions that
+    hold such problems are rewritten.
     """
     events, requests = source.read_all("mon_events", "admin_requests")
-    applied = source.table("mon_events").position(CLOSER)
-    if applied is not None:
+    stored = source.table("mon_events")
+    if (applied := stored.position(CLOSER)) is not None:
         requests = requests.where(F.col("requestid") > applied)
     last = requests_for(requests, "close").where("confirmed").agg(F.max("requestid")).first()[0]
     if last is None and target.is_same_as(source):
         return events
-    reached = applied if last is None else last
-    mark = None if reached is None else Mark(CLOSER, reached)
-    closed = closures.close_selected(events, requests, now)
-    return target.table("mon_events").replace(closed, mark=mark, even_if_reached=True).read()
+
+    with cached(closures.first_selections(events, requests)) as selected:
+        closed = closures.close_selected(events, selected, now)
+        if not target.is_same_as(source):
+            reached = {} if last is None else {CLOSER: last}
+            return target.store("mon_events", closed, stored.marks() | reached)
+        touched = partitions_receiving(stored, events.join(selected, "eventid", "left_semi"))
+        target.change("mon_events", closed, touched, Mark(CLOSER, last))
+    return target.read("mon_events")
 
 
 def update_global_macros(source: Database, target: Database) -> DataFrame:
@@ -65,3 +72,11 @@ def create_maintenance(source: Database, target: Database) -> DataFrame:
         "some maintenance requests name no known host",
     )
     return stored.read()
+
+
+def requested_intervals(source: Database, target: Database) -> DataFrame:
+    """The valid intervals of availability requests. The others go to `invalid_sla_requests`."""
+    requests = source.read("admin_requests")
+    invalid = availability.invalid_interval_requests(requests)
+    target.store_findings("invalid_sla_requests", invalid, "some intervals are invalid")
+    return availability.requested_intervals(requests)

@@ -21,11 +21,16 @@ from metrikeep.sources.snapshots import FAST_CODEC, PROFILES, SAMPLE_TABLES, Sna
 DATED_FOLDER = "%Y/%m/%d/%H%M"
 DATED_FOLDER_GLOB = "/".join("[0-9]" * n_digits for n_digits in (4, 2, 2, 4))
 EXPIRY_NOTE = "expired.json"
+RUN_NOTE = "run.json"
 
 QUICK_RESTORE_PROFILE = "config"
 QUICK_RESTORE_DAYS = 30
 
 
+class ExpiredBackupError(RuntimeError):
+    """A backup is past its retention, and its files may be going."""
+
+
 class BackupRoot:
     """A folder with one backup per run, under `YYYY/MM/DD/HHMM` of its local time."""
 
@@ -36,6 +41,19 @@ class BackupRoot:
     def folder_at(self, now: int) -> Location:
         return self.location / local_time(now, self.zone).strftime(DATED_FOLDER)
 
+    def claim(self, now: int) -> Location:
+        """The folder for `now`, unless a run with another time has taken it.
+
+        Two times share a folder within a minute, and when the clocks go back. The second run would
+        mistake the steps of the first for its own.
+        """
+        note = self.folder_at(now) / RUN_NOTE
+        if not note.exists():
+            note.create_json({"now": now})
+        elif (taken_at := note.read_json()["now"]) != now:
+            raise FileExistsError(f"{self.folder_at(now)} is the backup of {taken_at}, not {now}")
+        return self.folder_at(now)
+
     def current(self) -> list[str]:
         """The backups that have not expired, oldest first."""
         return sorted(self.location.glob(DATED_FOLDER_GLOB).keys() - set(self.expired()))
@@ -105,13 +123,18 @@ def with_series_apart(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def take_snapshots(
-    tables: Mapping[str, DataFrame], root: BackupRoot, now: int, profiles: Sequence[str]
+    tables: Mapping[str, DataFrame],
+    root: BackupRoot,
+    now: int,
+    profiles: Sequence[str],
+    marks: Mapping[str, Mapping[str, int]] | None = None,
 ) -> dict[str, Snapshot]:
-    """Write a snapshot of `tables` for each of `profiles` into the backup for `now`."""
+    """Snapshot `tables` and their `marks` with each of `profiles`, into the backup for `now`."""
     unknown = sorted(set(profiles) - PROFILES.keys())
     if unknown:
         raise ValueError(f"unknown profiles {unknown}; choose from {sorted(PROFILES)}")
-    writes = [partial(Snapshot(root.folder_at(now) / p).write, tables, p) for p in profiles]
+    backup = root.claim(now)
+    writes = [partial(Snapshot(backup / p).write, tables, p, marks=marks) for p in profiles]
     return dict(zip(profiles, in_parallel(root.location.spark, writes), strict=True))
 
 
@@ -134,7 +157,8 @@ def snapshot_config(
 ) -> Snapshot:
     """Take a quick-restore snapshot of everything but samples, and expire the old ones."""
     tables = source.read_named(codes.CONFIG_TABLES)
-    (snapshot,) = take_snapshots(tables, root, now, [QUICK_RESTORE_PROFILE]).values()
+    marks = {name: source.table(name).marks() for name in tables}
+    (snapshot,) = take_snapshots(tables, root, now, [QUICK_RESTORE_PROFILE], marks).values()
     root.expire(now, keep_days)
     return snapshot
 
@@ -142,14 +166,17 @@ def snapshot_config(
 def restore_config(snapshot: Snapshot, target: Database) -> list[str]:
     """Roll the snapshot's tables back to it, leaving samples alone. Returns their names.
 
-    Nothing is changed unless the whole snapshot is there. Each table is replaced at once, so a
-    restore that stopped can simply be run again.
+    Their marks go back too, so requests that were applied since then will be applied again.
+    Nothing is changed unless the whole snapshot is there and has not expired. Each table is
+    replaced at once, so a restore that stopped can simply be run again.
     """
+    if (snapshot.location.parent / EXPIRY_NOTE).exists():
+        raise ExpiredBackupError(f"{snapshot.location.parent} has expired")
     snapshot.verify()
     names = [n for n, entry in snapshot.entries.items() if entry.folder and n not in SAMPLE_TABLES]
 
     def restore(name: str) -> None:
-        target.table(name).replace(snapshot.read(name))
+        target.store(name, snapshot.read(name), snapshot.entries[name].marks)
 
     in_parallel(target.spark, [partial(restore, name) for name in names])
     logger.info("restored %s from %s", names, snapshot.location)

@@ -7,25 +7,28 @@ step and end with the same tables, backup and report.
 from __future__ import annotations
 
 from collections import Counter
-from functools import partial
+from contextlib import ExitStack
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from metrikeep import codes
 from metrikeep.jobs.backups import BackupRoot, Steps, archive_without_raw_numbers, take_snapshots
 from metrikeep.jobs.compaction import compact_tables
-from metrikeep.jobs.purges import store_kept
 from metrikeep.jobs.recovery import write_recovery_scripts
+from metrikeep.jobs.space import reclaimable_space
 from metrikeep.operators import purges
 from metrikeep.operators.copies import count_rows
-from metrikeep.operators.split import Purge, purge_in_turn
-from metrikeep.operators.unchanged import discard_unchanged
-from metrikeep.session import in_parallel, small_frame
+from metrikeep.operators.split import remove_with_reason
+from metrikeep.operators.timeline import COPIES
+from metrikeep.operators.unchanged import Cleaning, cleaning_policies
+from metrikeep.session import cached, in_parallel, small_frame
 from metrikeep.sources.database import Database
 from metrikeep.sources.snapshots import Snapshot
 
 KEEP_DAYS = 38
+KEPT = "kept"
 
 # Internal events of deleted triggers are left to the stand-alone purge.
 TRIGGER_SOURCES = (codes.SOURCE_TRIGGER,)
@@ -38,17 +41,19 @@ def config_backup(
 
     Returns (table_name, rows_in, rows_kept, rows_backed_up).
     """
-    steps = Steps(root.folder_at(now) / "steps" / "config_backup")
+    steps = Steps(root.claim(now) / "steps" / "config_backup")
     tables = source.read_named(codes.DATABASE_TABLES)
 
     rows_in = steps.run("count_rows", lambda: dict(count_rows(tables).collect()))
-    steps.run("clean", lambda: _clean(tables, source, target))
+    with NightlyPurges(tables, source, target, purge_unkept=False) as nightly:
+        steps.run("clean", nightly.store)
     cleaned = target.read_named(codes.DATABASE_TABLES)
     rows_kept, _ = steps.run_together(
         count_kept_rows=lambda: dict(count_rows(cleaned).collect()),
-        snapshot=lambda: _snapshot(cleaned, root, now, "schema", "config", "config_data"),
+        snapshot=lambda: _snapshot(target, cleaned, root, now, "schema", "config", "config_data"),
     )
     steps.run("expire", lambda: {"expired": root.expire(now, keep_days)})
+    steps.run("reclaimable_space", lambda: reclaimable_space(target, root))
 
     entries = Snapshot(root.folder_at(now) / "config").entries
     backed_up = Counter({name: entry.n_rows for name, entry in entries.items()})
@@ -65,10 +70,9 @@ def housekeeping_backup(
     """Write recovery scripts, apply every purge, archive all but raw numbers, and compact.
 
     The scripts are part of the backup. Returns (table_name, outcome, n_rows, n_archived), which
-    charges every event and sample to the first rule that removes it, or to `kept`. Samples that
-    arrive during the run are safe, but make the count of `unchanged` too low.
+    charges every event and sample to the first rule that removes it, or to `kept`.
     """
-    backup = root.folder_at(now)
+    backup = root.claim(now)
     steps = Steps(backup / "steps" / "housekeeping_backup")
     tables = source.read_named(codes.DATABASE_TABLES)
 
@@ -81,90 +85,109 @@ def housekeeping_backup(
         stored = [name for name in codes.CONFIG_TABLES if target.table(name).exists()]
         return {"tables": [each._asdict() for each in compact_tables(target, stored)]}
 
-    _, census = steps.run_together(
-        recovery_scripts=write_scripts, count_rows=lambda: {"counts": _census(tables)}
-    )
-    purge_unkept = partial(purges.purge_unkept_samples, items=tables["mon_items"])
-    steps.run("clean", lambda: _clean(tables, source, target, purge_unkept))
+    with NightlyPurges(tables, source, target, purge_unkept=True) as nightly:
+        _, outcomes = steps.run_together(recovery_scripts=write_scripts, count_rows=nightly.count)
+        steps.run("clean", nightly.store)
     cleaned = target.read_named(codes.DATABASE_TABLES)
-    kept, _, archive = steps.run_together(
-        count_kept_rows=lambda: _rows_by_series(cleaned),
-        snapshot=lambda: _snapshot(cleaned, root, now, "schema", "config"),
+    _, archive = steps.run_together(
+        snapshot=lambda: _snapshot(target, cleaned, root, now, "schema", "config"),
         archive=lambda: _archive(cleaned, Snapshot(backup / "archive")),
     )
     steps.run("expire", lambda: {"expired": root.expire(now, keep_days)})
     steps.run("compact", compact)
+    steps.run("reclaimable_space", lambda: reclaimable_space(target, root))
     return small_frame(
         source.spark,
-        _outcomes(census["counts"], kept, archive["rows"]),
+        sorted(
+            (name, outcome, n_rows, archive["rows"].get(name, 0) if outcome == KEPT else 0)
+            for name, counts in outcomes.items()
+            for outcome, n_rows in counts.items()
+        ),
         "table_name STRING, outcome STRING, n_rows BIGINT, n_archived BIGINT",
     )
 
 
-def _outcomes(census: list[list], kept: dict[str, int], archived: dict[str, int]) -> list[tuple]:
-    # What no purge claimed and is not kept was unchanged, so the samples need no second sort.
-    outcomes = Counter({(name, reason or "unchanged"): n_rows for name, reason, n_rows in census})
-    for name, n_rows in kept.items():
-        outcomes[name, "kept"] = n_rows
-        outcomes[name, "unchanged"] -= n_rows
-    return [
-        (name, outcome, n_rows, archived.get(name, 0) if outcome == "kept" else 0)
-        for (name, outcome), n_rows in sorted(outcomes.items())
-        if n_rows > 0
-    ]
+class NightlyPurges(ExitStack):
+    """One night's purges of events and samples, for use in a `with` block.
 
+    Nothing is computed until a step asks, and counting and storing share the work between them.
+    """
 
-def _clean(
-    tables: dict[str, DataFrame], source: Database, target: Database, *sample_purges: Purge
+    def __init__(
+        self, tables: dict[str, DataFrame], source: Database, target: Database, purge_unkept: bool
+    ):
+        super().__init__()
+        self._tables, self._source, self._target = tables, source, target
+        self._purge_unkept = purge_unkept
+
+    def count(self) -> dict[str, dict[str, int]]:
+        """For `events` and each series, the rows that are kept and those that each rule removes."""
+        outcomes: dict[str, Counter] = {}
+        for groups in self._groups.values():
+            for group in groups:
+                outcomes.setdefault(group.name, Counter())[group.reason or KEPT] += group.n_rows
+        return {name: dict(counts) for name, counts in outcomes.items()}
+
+    def store(self) -> dict[str, dict[str, int]]:
+        """Store what is kept, and return the `count`.
+
+        In place, only partitions that lose rows are rewritten. Any other target also gets the
+        remaining tables, to be a whole database.
+        """
+        source, target, outcomes = self._source, self._target, self.count()
+        kept = {n: remove_with_reason(rows).kept.drop(COPIES) for n, rows in self._judged.items()}
+
+        def change(name: str) -> None:
+            n_columns = len(source.table(name).partition_by)
+            touched = {group[:n_columns] for group in self._groups[name] if group.reason}
+            target.change(name, kept[name], touched)
+
+        def copy(name: str) -> None:
+            target.store(name, (self._tables | kept)[name], source.table(name).marks())
+
+        write, names = (change, kept) if target.is_same_as(source) else (copy, self._tables)
+        in_parallel(target.spark, [partial(write, name) for name in names])
+        return outcomes
+
+    @cached_property
+    def _judged(self) -> dict[str, DataFrame]:
+        """Events and samples, with the `reason` why they go, if any, and their `copies`."""
+        tables, items = self._tables, self._tables["mon_items"]
+        unkept = purges.unkept_series(items) if self._purge_unkept else None
+        policies = cleaning_policies(items, tables["mon_hosts"], unkept)
+        samples = Cleaning.of(tables["mon_samples"], policies)
+        self.enter_context(cached(samples.thinned))
+        events = purges.mark_orphan_events(
+            tables["mon_events"], items, tables["mon_triggers"], TRIGGER_SOURCES
+        )
+        return {"mon_events": events.withColumn(COPIES, F.lit(1)), "mon_samples": samples.rows()}
+
+    @cached_property
+    def _groups(self) -> dict[str, list[Row]]:
+        """The `n_rows` of both tables by stored partition, reported `name` and `reason`."""
+
+        def groups(table: str, rows: DataFrame) -> list[Row]:
+            name = F.col("series") if table == "mon_samples" else F.lit("events")
+            keys = *self._source.table(table).partition_by, name.alias("name"), "reason"
+            return rows.groupBy(*keys).agg(F.sum(COPIES).alias("n_rows")).collect()
+
+        actions = [partial(groups, *each) for each in self._judged.items()]
+        return dict(zip(self._judged, in_parallel(self._source.spark, actions), strict=True))
+
+
+def _snapshot(
+    source: Database, tables: dict[str, DataFrame], root: BackupRoot, now: int, *profiles: str
 ) -> dict:
-    """Store the events without orphans, and the samples after the purges and without repeats.
-
-    A target other than the source also gets the remaining tables, to be a whole database.
-    """
-    hosts, items, triggers = tables["mon_hosts"], tables["mon_items"], tables["mon_triggers"]
-    discard = partial(discard_unchanged, items=items, hosts=hosts)
-    events = purges.purge_orphan_events(tables["mon_events"], items, triggers, TRIGGER_SOURCES)
-    samples = purge_in_turn(tables["mon_samples"], *sample_purges, discard)
-    splits = {"mon_events": events, "mon_samples": samples}
-    copied = [] if target.is_same_as(source) else sorted(tables.keys() - splits.keys())
-    copies = [partial(target.store, name, tables[name]) for name in copied]
-    in_parallel(target.spark, [partial(store_kept, source, target, **splits), *copies])
-    return {"cleaned": list(splits), "copied": copied}
-
-
-def _snapshot(tables: dict[str, DataFrame], root: BackupRoot, now: int, *profiles: str) -> dict:
-    snapshots = take_snapshots(tables, root, now, profiles)
+    marks = {name: source.table(name).marks() for name in tables}
+    snapshots = take_snapshots(tables, root, now, profiles, marks)
     return {"bytes": {profile: snapshot.n_bytes() for profile, snapshot in snapshots.items()}}
 
 
 def _archive(tables: dict[str, DataFrame], archive: Snapshot) -> dict:
+    """The archive's size, and its rows of `events` and of each series as read back."""
     if not archive.is_complete():
         archive_without_raw_numbers(tables, archive)
-    archived = {n: archive.read(n, tables[n].schema) for n in ("mon_events", "mon_samples")}
-    return {"bytes": archive.n_bytes(), "rows": _rows_by_series(archived)}
-
-
-def _census(tables: dict[str, DataFrame]) -> list[list]:
-    """[`events` or series, reason of the purge that will remove them or None, number of rows]."""
-    items, triggers = tables["mon_items"], tables["mon_triggers"]
-    events = (
-        purges.mark_orphan_events(tables["mon_events"], items, triggers, TRIGGER_SOURCES)
-        .groupBy(F.lit("events"), "reason")
-        .count()
-    )
-    samples = (
-        tables["mon_samples"]
-        .groupBy("series", "itemid")
-        .count()
-        .join(purges.unkept_series(items), ["series", "itemid"], "left")
-        .groupBy("series", "reason")
-        .sum("count")
-    )
-    return [list(row) for row in events.union(samples).collect()]
-
-
-def _rows_by_series(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """The number of rows of `events` and of each series."""
-    events = tables["mon_events"].select(F.lit("events"))
-    names = tables["mon_samples"].select("series").union(events)
-    return dict(names.groupBy("series").count().collect())
+    samples = archive.read("mon_samples", tables["mon_samples"].schema)
+    by_series = dict(samples.groupBy("series").count().collect())
+    rows = {"events": archive.entries["mon_events"].n_rows} | by_series
+    return {"bytes": archive.n_bytes(), "rows": rows}

@@ -15,7 +15,8 @@ from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.split import Split
 from metrikeep.session import cached, in_parallel, small_frame
 from metrikeep.sources.database import Database
-from metrikeep.sources.merging import delete
+from metrikeep.sources.layouts import WEEK_NUMBER
+from metrikeep.sources.merging import partitions_receiving
 from metrikeep.sources.table import Mark
 
 REPORTED_AS = {"mon_hosts": "hosts", "mon_items": "items", "mon_events": "events"}
@@ -23,15 +24,8 @@ REPORTED_AS = {"mon_hosts": "hosts", "mon_items": "items", "mon_events": "events
 
 def store_kept(source: Database, target: Database, **splits: Split) -> None:
     """Store what purges keep of the named tables. In place, untouched partitions are not copied."""
-
-    def store(name: str, split: Split) -> None:
-        table = target.table(name)
-        if target.is_same_as(source) and table.exists():
-            delete(table, *split)
-        else:
-            table.replace(split.kept)
-
-    in_parallel(target.spark, [partial(store, *each) for each in splits.items()])
+    stores = (partial(_store_kept, source, target, *each) for each in splits.items())
+    in_parallel(target.spark, stores)
 
 
 def purge_orphan_events(source: Database, target: Database) -> DataFrame:
@@ -63,9 +57,7 @@ def discard_unchanged(source: Database, target: Database, legacy: bool = False)
     """Move the unchanged texts from the samples to `discarded_samples`, and return them."""
     discard = unchanged.discard_unchanged_legacy if legacy else unchanged.discard_unchanged
     split = discard(*source.read_all("mon_samples", "mon_items", "mon_hosts"))
-    _set_aside(split.removed, "discarded_samples", source, target)
-    store_kept(source, target, mon_samples=split)
-    return split.removed
+    return _move_aside(split, "discarded_samples", source, target)
 
 
 def validate_samples(source: Database, target: Database, now: int) -> DataFrame:
@@ -75,9 +67,7 @@ def validate_samples(source: Database, target: Database, now: int) -> DataFrame:
     """
     samples, items = source.read_all("mon_samples", "mon_items")
     with cached(series.with_verdicts(samples, items, now)) as checked:
-        split = series.split_by_verdict(checked)
-        _set_aside(split.removed, "quarantined_samples", source, target)
-        store_kept(source, target, mon_samples=split)
+        _move_aside(series.split_by_verdict(checked), "quarantined_samples", source, target)
     valid, quarantined = target.read_all("mon_samples", "quarantined_samples")
     return (
         valid.withColumn("verdict", F.lit("ok"))
@@ -130,14 +120,32 @@ def remove_hosts_with_history(source: Database, target: Database) -> DataFrame:
     return counts.drop("even_if_empty")
 
 
-def _set_aside(samples: DataFrame, name: str, source: Database, target: Database) -> None:
-    """Store samples that are about to be removed. In place, they join those of earlier runs."""
-    samples = samples.drop("partition_name")
+def _store_kept(
+    source: Database, target: Database, name: str, split: Split, mark: Mark | None = None
+) -> None:
     if target.is_same_as(source):
-        # After a stop the samples still have the same version, and nothing is added twice.
-        target.table(name).append(samples, Mark(name, source.table("mon_samples").version))
+        touched = partitions_receiving(target.table(name), split.removed)
+        if touched or not target.table(name).partition_by:
+            target.change(name, split.kept, touched, mark)
     else:
-        target.table(name).replace(samples)
+        target.store(name, split.kept, source.table(name).marks())
+
+
+def _move_aside(samples: Split, name: str, source: Database, target: Database) -> DataFrame:
+    """Store the removed samples in table `name`, and only then the kept. Returns the removed.
+
+    Each removal in place has a partition of its own, and is counted in the same step in which the
+    samples lose its rows. Until then a new run has the same number and takes that partition over,
+    so no row is lost or doubled, whatever has changed in between.
+    """
+    in_place = target.is_same_as(source)
+    number = (source.table("mon_samples").position(name) or 0) + 1 if in_place else 0
+    own = [(str(number),)]
+    removed = samples.removed.drop("partition_name", WEEK_NUMBER)
+    aside = target.table(name, ["removal"])
+    aside.replace(removed.withColumn("removal", F.lit(str(number))), own if in_place else None)
+    _store_kept(source, target, "mon_samples", samples, Mark(name, number))
+    return aside.read(own).drop("removal")
 
 
 def _store_remaining(deletion: HostDeletion, source: Database, target: Database) -> None:

@@ -50,12 +50,12 @@ def first_selections(events: DataFrame, requests: DataFrame) -> DataFrame:
     return taken.groupBy("eventid").agg(F.min("requestid").alias("requestid"))
 
 
-def close_selected(events: DataFrame, requests: DataFrame, now: int) -> DataFrame:
-    """All events, with the selected problems closed at `now` and acknowledged.
+def close_selected(events: DataFrame, selected: DataFrame, now: int) -> DataFrame:
+    """All events, with the problems of `first_selections` closed at `now` and acknowledged.
 
     `ack_action`, `message` and `requestid` are added, or updated if an earlier run added them.
     """
-    winners = first_selections(events, requests).withColumnRenamed("requestid", "closed_by")
+    winners = selected.withColumnRenamed("requestid", "closed_by")
     when_closed = {
         "r_clock": F.lit(now).cast("bigint"),
         "acknowledged": F.lit(1),

@@ -11,7 +11,7 @@ from metrikeep.functions.calendar import utc_date
 from metrikeep.functions.samples import increase_over, is_polled_by_snmp, is_unsigned, number
 from metrikeep.operators.catalog.tree import longest_prefix
 from metrikeep.operators.series import numeric_samples
-from metrikeep.operators.skew import join_lookup
+from metrikeep.operators.skew import join_lookup, probes_of
 from metrikeep.operators.timeline import Previous, Timeline
 from metrikeep.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def scale_samples(samples: DataFrame, items: DataFrame) -> DataFrame:
     return (
         _raw_numbers(samples)
         .distinct()
-        .transform(join_lookup, factors, "itemid")
+        .transform(join_lookup, factors, "itemid", probes=probes_of(_raw_numbers(samples)))
         .select(
             "seq",
             "itemid",

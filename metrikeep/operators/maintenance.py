@@ -9,7 +9,7 @@ from metrikeep import codes
 from metrikeep.functions.calendar import floor_to
 from metrikeep.functions.samples import is_history
 from metrikeep.operators.requests import requests_for
-from metrikeep.operators.skew import join_lookup
+from metrikeep.operators.skew import join_lookup, probes_of
 
 # A maintenance is active for a day and has a single one-time period of an hour at its start.
 ACTIVE_SECONDS = codes.DAY
@@ -70,12 +70,17 @@ def flag_maintenance(
         .agg(F.min("start").alias("tail_start"), F.max("end").alias("head_end"))
     )
     is_covered = (F.col("clock") < F.col("head_end")) | (F.col("clock") >= F.col("tail_start"))
+    history = samples.where(is_history()).select(
+        "seq", "itemid", "clock", floor_to(F.col("clock"), PERIOD_SECONDS).alias("slot")
+    )
+    item_hosts, probes = items.select("itemid", "hostid"), probes_of(history)
+
+    def probes_with_hosts() -> DataFrame:
+        return probes().join(item_hosts, "itemid", "left")
+
     return (
-        samples.where(is_history())
-        .select("seq", "itemid", "clock")
-        .transform(join_lookup, items.select("itemid", "hostid"), "itemid", "left")
-        .withColumn("slot", floor_to(F.col("clock"), PERIOD_SECONDS))
-        .transform(join_lookup, slots, ["hostid", "slot"], "left")
+        join_lookup(history, item_hosts, "itemid", "left", probes)
+        .transform(join_lookup, slots, ["hostid", "slot"], "left", probes_with_hosts)
         .withColumn("in_maintenance", is_covered.eqNullSafe(True))
         .select("seq", "itemid", "clock", "hostid", "in_maintenance")
         .distinct()

@@ -12,7 +12,7 @@ from metrikeep.functions.calendar import floor_to
 from metrikeep.functions.samples import is_finite, is_history, number
 from metrikeep.functions.text import look_up
 from metrikeep.operators.copies import repeat_rows
-from metrikeep.operators.skew import join_lookup
+from metrikeep.operators.skew import Probes, join_lookup
 from metrikeep.operators.split import Split
 from metrikeep.operators.timeline import COPIES, EarlierMax, Previous, Timeline
 
@@ -52,15 +52,12 @@ def numbers(samples: DataFrame, series: Sequence[str] = codes.RAW_NUMERIC_SERIES
     )
 
 
-def join_by_series(samples: DataFrame, lookup: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Left join to a `lookup` by series and item, which has rows for the given `series` only.
-
-    All other samples get a null key, so they are not shuffled however large the lookup is.
-    """
-    keyed = samples.withColumn("_series", F.when(F.col("series").isin(*series), F.col("series")))
-    renamed = lookup.withColumnRenamed("series", "_series")
+def join_by_series(
+    samples: DataFrame, lookup: DataFrame, probes: Probes | None = None
+) -> DataFrame:
+    """Add to each sample the columns of the row of `lookup` for its series and item, if any."""
     added = lookup.drop(*codes.SERIES_KEY).columns
-    joined = join_lookup(keyed, renamed, ["itemid", "_series"], "left")
+    joined = join_lookup(samples, lookup, codes.SERIES_KEY, "left", probes)
     return joined.select(*samples.columns, *added)
 
 

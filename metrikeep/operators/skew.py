@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from metrikeep.session import broadcast_threshold, estimated_bytes, shuffle_partitions
-from metrikeep.sources.scratch import materialize
 
 # A table is thought of as slices of equal size. A key that spans more than one is heavy.
 SLICES_PER_TASK = 4
@@ -35,7 +34,7 @@ Probes = Callable[[], DataFrame]
 
 def probes_of(rows: DataFrame) -> Probes:
     """Probes for several steps to share. They cost one pass over `rows`, if any step asks."""
-    return cache(lambda: materialize(_drawn(rows), "probes"))
+    return cache(lambda: rows.sparkSession.createDataFrame(_drawn(rows).toArrow()))
 
 
 def find_cuts(
@@ -70,10 +69,10 @@ def join_lookup(
 
 
 def split_by_match(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], probes: Probes | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The facts that have a row in `lookup` and those that have none, found like `join_lookup`."""
-    join = _lookup_joiner(facts, lookup.select(*keys), list(keys), None)
+    join = _lookup_joiner(facts, lookup.select(*keys), list(keys), probes)
     return join("left_semi").select(*facts.columns), join("left_anti").select(*facts.columns)
 
 

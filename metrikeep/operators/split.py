@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,18 +15,6 @@ class Split(NamedTuple):
     removed: DataFrame
 
 
-Purge = Callable[[DataFrame], Split]
-
-
-def purge_in_turn(rows: DataFrame, *purges: Purge) -> Split:
-    """Apply each purge to what the one before it keeps."""
-    kept, removed = rows, rows.limit(0)
-    for purge in purges:
-        kept, more = purge(kept)
-        removed = removed.union(more.select(*rows.columns))
-    return Split(kept, removed)
-
-
 def remove_where(rows: DataFrame, condition: Column) -> Split:
     """Split like SQL's DELETE: a row whose condition is null stays."""
     return Split(rows.where(~condition | condition.isNull()), rows.where(condition))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,14 @@ from metrikeep.functions.samples import holds_data
 from metrikeep.functions.text import look_up
 from metrikeep.operators.copies import repeat_rows
 from metrikeep.operators.series import join_by_series
-from metrikeep.operators.split import Split
+from metrikeep.operators.skew import Probes, probes_of, split_by_match
+from metrikeep.operators.split import Split, remove_with_reason
 from metrikeep.operators.timeline import COPIES, Following, Timeline
+from metrikeep.sources.scratch import materialize
 
 THINNED_SERIES = ("history_text", "history_str")
+SAMPLE_ORDER = ["clock", "seq"]
+UNCHANGED = "unchanged"
 
 # Older SQL clean-ups use this text to mean "unchanged", and so delete samples that really hold it.
 LEGACY_PLACEHOLDER = "zero"
@@ -30,18 +36,58 @@ def eligible_items(items: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_policies(
+    items: DataFrame, hosts: DataFrame, purged: DataFrame | None = None
+) -> DataFrame:
+    """(series, itemid, reason): `unchanged` for eligible items, unless they are `purged` whole."""
+    thinned = eligible_items(items, hosts).withColumn("reason", F.lit(UNCHANGED))
+    if purged is None:
+        return thinned
+    return thinned.join(purged, codes.SERIES_KEY, "left_anti").unionByName(purged)
+
+
+class Cleaning(NamedTuple):
+    """All samples, each with the `reason` why it goes, or null, and its number of `copies`.
+
+    The `thinned` samples are those that had to be sorted, which is worth caching.
+    """
+
+    thinned: DataFrame
+    others: DataFrame
+
+    @classmethod
+    def of(cls, samples: DataFrame, policies: DataFrame) -> Cleaning:
+        """Apply all `cleaning_policies` by one join, and look for heavy items only once."""
+        watched, others, probes = _set_apart(samples, policies)
+        repeats = F.col("next").isNotNull() & F.equal_null("next.value_text", "value_text")
+        n_kept = (~repeats).cast("bigint")
+        outcomes = F.stack(F.lit(2), F.lit(UNCHANGED), F.col(COPIES) - n_kept, F.lit(None), n_kept)
+        thinned = (
+            _with_next_value(watched, probes)
+            .select(*samples.columns, outcomes.alias("reason", COPIES))
+            .where(F.col(COPIES) > 0)
+        )
+        return cls(thinned, others.withColumn(COPIES, F.lit(1)))
+
+    def rows(self) -> DataFrame:
+        return self.others.unionByName(self.thinned)
+
+    def kept(self) -> DataFrame:
+        return remove_with_reason(self.rows()).kept.drop(COPIES)
+
+    def removed(self) -> DataFrame:
+        return remove_with_reason(self.rows()).removed
+
+
 def discard_unchanged(samples: DataFrame, items: DataFrame, hosts: DataFrame) -> Split:
     """Keep only the last sample of each run of equal values: A A B B A keeps rows 2, 4 and 5.
 
     Null equals null. An item's newest sample always survives, and the samples of items that are
     not eligible all stay.
     """
-    watched, others = _set_apart(samples, items, hosts)
-    rows = _with_next_value(watched)
-    ends_run = F.col("next").isNull() | ~F.col("next.value_text").eqNullSafe(F.col("value_text"))
-    kept = rows.where(ends_run).select(*samples.columns)
-    surplus = rows.select(*samples.columns, (F.col(COPIES) - ends_run.cast("int")).alias(COPIES))
-    return Split(others.unionByName(kept), repeat_rows(surplus, F.col(COPIES)).drop(COPIES))
+    cleaning = Cleaning.of(samples, cleaning_policies(items, hosts))
+    removed = repeat_rows(cleaning.removed(), F.col(COPIES)).select(*samples.columns)
+    return Split(cleaning.kept(), removed)
 
 
 def discard_unchanged_legacy(samples: DataFrame, items: DataFrame, hosts: DataFrame) -> Split:
@@ -50,32 +96,30 @@ def discard_unchanged_legacy(samples: DataFrame, items: DataFrame, hosts: DataFr
     They lose real data in three ways: a null or the text `zero` goes before any non-null value,
     and whole seconds are deleted, so even an item's newest sample can go.
     """
-    watched, others = _set_apart(samples, items, hosts)
+    watched, others, probes = _set_apart(samples, cleaning_policies(items, hosts))
     value, following = F.col("value_text"), F.col("next.value_text")
     looks_unchanged = value.isNull() | (value == LEGACY_PLACEHOLDER) | (value == following)
     precedes_own_copy = (F.col(COPIES) > 1) & value.isNotNull()
-    marked = _with_next_value(watched).where(
+    marked = _with_next_value(watched, probes).where(
         (following.isNotNull() & looks_unchanged) | precedes_own_copy
     )
     second = [*codes.SERIES_KEY, "clock"]
-
-    def by_second(how: str) -> DataFrame:
-        return watched.join(marked.select(*second), second, how).select(*samples.columns)
-
-    return Split(others.unionByName(by_second("left_anti")), by_second("left_semi"))
+    seconds = materialize(marked.select(*second).distinct(), "marked-seconds")
+    removed, kept = split_by_match(watched, seconds, second, probes)
+    return Split(others.drop("reason").unionByName(kept), removed)
 
 
-def _set_apart(
-    samples: DataFrame, items: DataFrame, hosts: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The samples of eligible items, and all the rest."""
-    eligible = eligible_items(items, hosts).withColumn("eligible", F.lit(True))
-    marked = join_by_series(samples, eligible, THINNED_SERIES)
+def _set_apart(samples: DataFrame, policies: DataFrame) -> tuple[DataFrame, DataFrame, Probes]:
+    """The samples to be thinned, all the rest with their `reason`, and probes of the first."""
+    probes = probes_of(samples.select(*codes.SERIES_KEY, *SAMPLE_ORDER))
+    marked = join_by_series(samples, policies, probes)
+    is_watched = F.col("reason").eqNullSafe(UNCHANGED)
     # The test of the series adds nothing to the result, but it reaches the scan.
-    watched = marked.where(F.col("series").isin(*THINNED_SERIES) & F.col("eligible"))
-    return watched.drop("eligible"), marked.where(F.col("eligible").isNull()).drop("eligible")
+    is_text = F.col("series").isin(*THINNED_SERIES)
+    watched = marked.where(is_text & is_watched).drop("reason")
+    return watched, marked.where(~is_watched), lambda: probes().where(is_text)
 
 
-def _with_next_value(watched: DataFrame) -> DataFrame:
-    line = Timeline.of(watched, codes.SERIES_KEY, ["clock", "seq"], fold_copies=True)
+def _with_next_value(watched: DataFrame, probes: Probes) -> DataFrame:
+    line = Timeline.of(watched, codes.SERIES_KEY, SAMPLE_ORDER, fold_copies=True, probes=probes)
     return line.measure(next=Following("value_text")).rows()

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metrikeep.session import in_parallel, warn_about
+from metrikeep.session import in_parallel, logger
+from metrikeep.sources.layouts import LAYOUTS, laid_out
 from metrikeep.sources.location import Location
+from metrikeep.sources.merging import rewrite
 from metrikeep.sources.schemas import TABLE_COLUMNS, conform
-from metrikeep.sources.table import Table
+from metrikeep.sources.table import Mark, Partition, Table
+
+EXAMPLES_PER_WARNING = 5
+
+
+class ChangedDeliveryError(RuntimeError):
+    """A table was delivered anew after a job had stored its own version of it."""
 
 
 class Database:
     """Tables under one folder.
 
     A table is either plain Parquet named `<name>.parquet`, as delivered by another system and
-    never changed here, or a `Table` named `<name>`, which takes precedence once it is written.
+    never changed here, or a `Table` named `<name>`, which takes precedence once it is written. If
+    the delivery changes after that, neither is read until `settle_delivery` has chosen one.
 
     To change tables in place, give a job the same object as source and target. It then replaces
     exactly the rows that it has read, and rows that arrive in the meantime stay.
@@ -34,8 +43,11 @@ class Database:
         """The stored table `name`, which need not exist yet."""
         opened = self._opened.get(name)
         if opened is None or (partition_by and opened.partition_by != tuple(partition_by)):
-            self._opened[name] = Table(self.spark, self.location / name, partition_by, sort_by)
-        return self._opened[name]
+            opened = Table(self.spark, self.location / name, partition_by, sort_by)
+            if not opened.exists():
+                opened.origin = self._delivery(name)
+            self._opened[name] = opened
+        return opened
 
     def is_same_as(self, other: Database) -> bool:
         return self.location.qualified == other.location.qualified
@@ -45,11 +57,17 @@ class Database:
 
     def read(self, name: str, needed: Iterable[str] | None = None) -> DataFrame:
         """Read a table. Input tables get their declared types and must have `needed` columns."""
-        table = self.table(name)
-        if table.exists():
+        table, delivery = self.table(name), self._delivery(name)
+        if not table.exists():
+            table.origin = delivery
+            rows = self.spark.read.parquet(self._delivered(name).literal)
+        elif delivery in (None, table.origin):
             rows = table.read()
         else:
-            rows = self.spark.read.parquet(self._delivered(name).literal)
+            raise ChangedDeliveryError(
+                f"{self._delivered(name)} is not what {table.location} was made from; "
+                "choose one of them with the command settle-delivery"
+            )
         return conform(rows, name, needed) if name in TABLE_COLUMNS else rows
 
     def read_all(self, *names: str) -> list[DataFrame]:
@@ -59,16 +77,54 @@ class Database:
     def read_named(self, names: Sequence[str]) -> dict[str, DataFrame]:
         return dict(zip(names, self.read_all(*names), strict=True))
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the content of table `name` and return them as stored."""
-        return self.table(name).replace(rows).read()
+    def store(
+        self, name: str, rows: DataFrame, marks: Mapping[str, int] | None = None
+    ) -> DataFrame:
+        """Make `rows` the content of table `name`, and return them as stored.
+
+        The table keeps its marks unless it is given others.
+        """
+        table = self.table(name)
+        rows = laid_out(rows, table.partition_by)
+        return (table.replace(rows) if marks is None else table.reset(rows, marks)).read()
+
+    def change(
+        self, name: str, rows: DataFrame, touched: Collection[Partition], mark: Mark | None = None
+    ) -> None:
+        """Like `store`, for `rows` that differ from the table only in its `touched` partitions.
+
+        A large table that has no partitions yet is written whole this once, and gets them.
+        """
+        table = self.table(name)
+        if table.partition_by:
+            rewrite(table, rows, touched, mark)
+        else:
+            layout = LAYOUTS.get(name, ())
+            table.reorganize(laid_out(rows, layout), layout, mark=mark)
 
     def store_findings(self, name: str, rows: DataFrame, finding: str) -> None:
-        """Store rows that need someone's attention, and warn if there are any."""
-        warn_about(self.store(name, rows), f"{finding} (all are in {self.location / name})")
+        """Store all rows that need someone's attention, and log how many they are."""
+        stored = self.store(name, rows)
+        if n_rows := stored.count():
+            examples = [row.asDict() for row in stored.take(EXAMPLES_PER_WARNING)]
+            place = self.location / name
+            logger.warning("%s: all %d are in %s, such as %s", finding, n_rows, place, examples)
+
+    def settle_delivery(self, name: str, keep_stored: bool) -> None:
+        """Let a new delivery take the place of the stored table, or else go on ignoring it."""
+        table = self.table(name)
+        table.origin = self._delivery(name)
+        if keep_stored:
+            table.drop([])
+        else:
+            table.reorganize(self.spark.read.parquet(self._delivered(name).literal), ())
 
     def stored_tables(self) -> list[str]:
         return sorted(path.partition("/")[0] for path in self.location.glob("*/versions"))
 
     def _delivered(self, name: str) -> Location:
         return self.location / f"{name}.parquet"
+
+    def _delivery(self, name: str) -> str | None:
+        delivered = self._delivered(name)
+        return delivered.fingerprint() if delivered.exists() else None

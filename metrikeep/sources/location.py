@@ -35,6 +35,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0])
+
     @property
     def literal(self) -> str:
         """The path escaped for Spark's readers, which take every path as a glob pattern."""
@@ -74,6 +78,21 @@ class Location:
         """The files that Spark wrote here, `depth` partition folders down, with their sizes."""
         return self.glob("*=*/" * depth + "part-*")
 
+    def n_bytes(self) -> int:
+        """The size of this file, or of all files under this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def fingerprint(self) -> str:
+        """A text that changes when this file or folder is written anew, or gains or loses files."""
+        summary = self.file_system.getContentSummary(self.hadoop_path)
+        status = self.file_system.getFileStatus(self.hadoop_path)
+        if status.isDirectory():
+            # Object stores keep no time for a folder, so that of its first file stands for it.
+            files = self.file_system.listFiles(self.hadoop_path, True)
+            status = files.next() if files.hasNext() else None
+        modified = status.getModificationTime() if status else 0
+        return f"{summary.getFileCount()}-{summary.getLength()}-{modified}"
+
     def read_json(self) -> Any:
         with closing(self.file_system.open(self.hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))

@@ -6,13 +6,13 @@ have to be read.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrikeep.session import cached, small_frame
-from metrikeep.sources.table import Partition, Table
+from metrikeep.sources.table import Mark, Partition, Table
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
@@ -30,19 +30,21 @@ def insert_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
     return table.append(not_yet_stored(table, rows, keys))
 
 
-def delete(table: Table, kept: DataFrame, removed: DataFrame) -> Table:
-    """Leave only the `kept` rows in a table. Partitions without `removed` rows keep their files."""
-    if not table.partition_by:
-        return table.replace(kept)
-    touched = partitions_receiving(table, removed)
+def rewrite(
+    table: Table, rows: DataFrame, touched: Collection[Partition], mark: Mark | None = None
+) -> Table:
+    """Make `rows` the content of a table that differs from them only in `touched` partitions."""
     if not touched:
-        return table
+        # A request that changes nothing has been dealt with all the same.
+        return table.append(rows.limit(0), mark) if mark else table
+    if not table.partition_by:
+        return table.replace(rows, mark=mark)
     for index, name in enumerate(table.partition_by):
         # Unlike the join below, this keeps the other partitions from being read.
-        kept = kept.where(F.col(name).isin(sorted({partition[index] for partition in touched})))
-    listed = small_frame(table.spark, touched, kept.select(*table.partition_by).schema.toDDL())
-    rewritten = kept.join(listed, list(table.partition_by), "left_semi").select(*kept.columns)
-    return table.replace(rewritten, touched)
+        rows = rows.where(F.col(name).isin(sorted({partition[index] for partition in touched})))
+    listed = small_frame(table.spark, touched, rows.select(*table.partition_by).schema.toDDL())
+    rewritten = rows.join(listed, list(table.partition_by), "left_semi").select(*rows.columns)
+    return table.replace(rewritten, touched, mark)
 
 
 def not_yet_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -66,6 +66,7 @@ class Entry:
     partition_by: Sequence[str] = ()
     n_rows: int = 0
     n_bytes: int = 0
+    marks: Mapping[str, int] = field(default_factory=dict)
 
 
 class Snapshot:
@@ -82,6 +83,7 @@ class Snapshot:
         profile: str,
         codec: str = ARCHIVE_CODEC,
         partition_by: Mapping[str, Sequence[str]] | None = None,
+        marks: Mapping[str, Mapping[str, int]] | None = None,
     ) -> Snapshot:
         """Store what `profile` wants of `tables`, unless an earlier attempt has completed.
 
@@ -100,7 +102,7 @@ class Snapshot:
             layout = tuple((partition_by or {}).get(name, ()))
             folder = f"{attempt}/{name}"
             sizes = _write_rows(rows, self.location / folder, codec, layout)
-            return Entry(schema, folder, layout, *sizes)
+            return Entry(schema, folder, layout, *sizes, (marks or {}).get(name, {}))
 
         names = [name for name in tables if wanted.stores_schema(name) or wanted.stores_data(name)]
         entries = in_parallel(self.location.spark, [partial(store, name) for name in names])

@@ -13,8 +13,10 @@ removed here: `Table.unused_folders` lists what the owner of the storage may rec
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,11 @@ Partition = tuple[str, ...]
 
 SMALL_WRITE_BYTES = 32 * 2**20
 
+# So many folders of one kind in a partition are merged into one folder of the next kind.
+FOLDERS_PER_MERGE = 8
+MERGED_KINDS = ("load", "merge1", "merge2", "merge3", "merge4", "merge5")
+COMPACTED_KIND = "compact"
+
 
 class WriteConflictError(RuntimeError):
     """Another job replaced the same rows first. The table is as that job left it."""
@@ -42,7 +49,6 @@ class Mark(NamedTuple):
 class DataFile(NamedTuple):
     partition: Partition
     n_bytes: int
-    compacted: bool
 
 
 @dataclass(frozen=True)
@@ -53,13 +59,15 @@ class _Version:
     sort_by: Sequence[str] = ()
     folders: Sequence[str] = ()
     marks: dict[str, int] = field(default_factory=dict)
+    origin: str | None = None
 
 
 class Table:
     """A stored table as it was when opened, or after the last change made through this object.
 
     `partition_by` names text columns without nulls, and `sort_by` the order within files. Both
-    are saved with the table, so they can be left out when opening one that exists.
+    are saved with the table, so they can be left out when opening one that exists. So is `origin`,
+    which says what the table was first made from.
     """
 
     def __init__(
@@ -75,6 +83,7 @@ class Table:
         self._version = self._latest()
         self.partition_by = tuple(self._version.partition_by if self.exists() else partition_by)
         self.sort_by = tuple(self._version.sort_by if self.exists() else sort_by)
+        self.origin = self._version.origin
         if partition_by and tuple(partition_by) != self.partition_by:
             raise ValueError(f"{path} is partitioned by {self.partition_by}, not {partition_by}")
 
@@ -86,6 +95,9 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
+    def marks(self) -> dict[str, int]:
+        return dict(self._version.marks)
+
     def position(self, writer: str) -> int | None:
         """The position of the last mark that `writer` saved."""
         return self._version.marks.get(writer)
@@ -101,64 +113,87 @@ class Table:
         """The rows of the given partitions, or of all. Later changes do not affect the result."""
         if not self.exists():
             raise FileNotFoundError(f"no table at {self.location}")
-        schema = StructType.fromJson(self._version.schema)
-        paths = [(self._data / folder).literal for folder in sorted(self._folders(partitions))]
-        if not paths:
-            return small_frame(self.spark, [], schema.toDDL())
-        rows = self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths)
-        if self.partition_by:
-            rows = rows.fillna("", list(self.partition_by))
-        return rows.select(*schema.names)
+        return self._read(self._folders(partitions))
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[Partition] | None = None,
         mark: Mark | None = None,
-        even_if_reached: bool = False,
     ) -> Table:
         """Put `rows` in place of the given partitions, or of the whole table.
 
-        Rows that another job has appended since the table was opened stay. Nothing happens if
-        the table has already reached `mark`, unless `even_if_reached`.
+        Rows that another job has appended since the table was opened stay, and are null in any
+        column that only `rows` have. Nothing happens if the table has already reached `mark`.
         """
-        if mark and self.has_reached(mark) and not even_if_reached:
+        if mark and self.has_reached(mark):
             return self
         if partitions is not None and self.exists():
-            self._require_same_columns(rows)
-        written = self._write(self._gathered(rows), "load")
+            self._require_stored_columns(rows)
+        written = self._write(self._gathered(rows), MERGED_KINDS[0])
         return self._commit(self._folders(partitions), written, rows.schema, mark)
 
+    def reset(self, rows: DataFrame, marks: Mapping[str, int]) -> Table:
+        """Replace the whole table together with its marks, also by those of an earlier time."""
+        written = self._write(self._gathered(rows), MERGED_KINDS[0])
+        return self._commit(self._folders(), written, rows.schema, marks=marks)
+
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Table:
         """Add `rows`, leaving every stored file as it is."""
         return self.replace(rows, partitions=(), mark=mark)
 
     def reorganize(
-        self, rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+        mark: Mark | None = None,
     ) -> Table:
         """Replace the whole table and give it a new layout."""
         self.partition_by, self.sort_by = tuple(partition_by), tuple(sort_by)
-        return self.replace(rows)
+        return self.replace(rows, mark=mark)
 
     def replace_compacted(self, rows: DataFrame, partitions: Collection[Partition]) -> Table:
         """Like `replace`, for rows that the caller has already spread into the wanted files."""
-        return self._commit(self._folders(partitions), self._write(rows, "compact"))
+        return self._commit(self._folders(partitions), self._write(rows, COMPACTED_KIND))
+
+    def merge_appends(self) -> Table:
+        """Keep the folders few. A writer that appends again and again calls this after each time.
+
+        Only folders that have been merged equally often are merged, so a row is copied a few times
+        in all, however old the table gets.
+        """
+        for kind, next_kind in pairwise(MERGED_KINDS):
+            alike = defaultdict(set)
+            for folder in self._version.folders:
+                if _kind_of(folder) == kind:
+                    alike[_partition_of(folder)].add(folder)
+            due = set().union(*(each for each in alike.values() if len(each) >= FOLDERS_PER_MERGE))
+            if due:
+                merged = self._read(due).hint("rebalance", *self.partition_by)
+                self._commit(due, self._write(merged, next_kind))
+        return self
 
     def drop(self, partitions: Collection[Partition]) -> Table:
         """Take whole partitions out of the table without reading or writing any rows."""
         return self._commit(self._folders(partitions), set())
 
-    def files(self) -> list[DataFile]:
-        """List the table's data files from the storage."""
-        live = self._folders()
-        found = []
-        for write in {_write_of(folder) for folder in live}:
-            compacted = write.startswith("write=compact-")
-            for name, size in (self._data / write).data_files(len(self.partition_by)).items():
-                folder = f"{write}/{name}".rpartition("/")[0]
-                if folder in live:
-                    found.append(DataFile(_partition_of(folder), size, compacted))
-        return found
+    def uncompacted_partitions(self) -> set[Partition]:
+        """The partitions that have had rows since they were last compacted. Nothing is listed."""
+        folders = self._version.folders
+        return {_partition_of(folder) for folder in folders if _kind_of(folder) != COMPACTED_KIND}
+
+    def files(self, partitions: Collection[Partition] | None = None) -> list[DataFile]:
+        """List the data files of the given partitions, or of all, from the storage."""
+        paths = self._paths(self._folders(partitions))
+        if not paths:
+            return []
+        listed = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        depth = len(self.partition_by)
+        return [
+            DataFile(partition_values("/".join(path.split("/")[-1 - depth : -1])), n_bytes)
+            for path, n_bytes in listed.select("path", "length").collect()
+        ]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or dropped rows, and of writes that have not been completed."""
@@ -175,10 +210,23 @@ class Table:
         wanted = set(partitions)
         return {folder for folder in self._version.folders if _partition_of(folder) in wanted}
 
-    def _require_same_columns(self, rows: DataFrame) -> None:
+    def _paths(self, folders: Collection[str]) -> list[str]:
+        return [(self._data / folder).literal for folder in sorted(folders)]
+
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._version.schema)
+        if not folders:
+            return small_frame(self.spark, [], schema.toDDL())
+        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
+        rows = reader.parquet(*self._paths(folders))
+        if self.partition_by:
+            rows = rows.fillna("", list(self.partition_by))
+        return rows.select(*schema.names)
+
+    def _require_stored_columns(self, rows: DataFrame) -> None:
         fields = StructType.fromJson(self._version.schema)
         stored = {each.name: each.dataType.simpleString() for each in fields}
-        if dict(rows.dtypes) != stored:
+        if not stored.items() <= set(rows.dtypes):
             raise ValueError(f"{self.location} has the columns {stored}, not {dict(rows.dtypes)}")
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
@@ -207,6 +255,7 @@ class Table:
         added: set[str],
         schema: StructType | None = None,
         mark: Mark | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> Table:
         latest = self._latest()
         staying = set(latest.folders) - removed
@@ -225,7 +274,8 @@ class Table:
             partition_by=self.partition_by,
             sort_by=self.sort_by,
             folders=sorted(staying | added),
-            marks=latest.marks | ({mark.writer: mark.position} if mark else {}),
+            marks=dict(latest.marks if marks is None else marks) | dict([mark] if mark else []),
+            origin=self.origin,
         )
         self._version_file(version.number).create_json(asdict(version))
         self._version = version
@@ -249,5 +299,9 @@ def _write_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
+def _kind_of(folder: str) -> str:
+    return folder.removeprefix("write=").partition("-")[0]
+
+
 def _partition_of(folder: str) -> Partition:
     return partition_values(folder)[1:]

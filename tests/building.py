@@ -81,10 +81,12 @@ def frame(name: str, *rows: dict) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write a whole input folder, in which the tables that are not given are empty."""
+    """Deliver the given tables into a folder. Any other that it lacks is delivered empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLE_COLUMNS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        path = folder / f"{name}.parquet"
+        if name in tables or not path.exists():
+            pq.write_table(arrow_table(name, tables.get(name, [])), path)
     return str(folder)
 
 

@@ -58,6 +58,22 @@ def database(spark, tmp_path) -> Callable[..., Database]:
     return opened
 
 
+@pytest.fixture
+def unaided(spark) -> SparkSession:
+    """A session in which Spark neither broadcasts nor rearranges tasks by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    return session
+
+
+@pytest.fixture
+def large_lookups(monkeypatch) -> None:
+    """Make every lookup too large to broadcast in an `unaided` session."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+
+
 @pytest.fixture(scope="class")
 def tiny_slices() -> Iterator[None]:
     """Make keys count as heavy even in a few dozen rows."""

@@ -6,10 +6,11 @@ import pytest
 
 from metrikeep.functions.calendar import months_earlier
 from metrikeep.jobs import purges as purge_jobs
+from metrikeep.jobs.partitions import partitioned_samples
 from metrikeep.operators import purges
 from metrikeep.operators.series import latest_values
 from metrikeep.operators.unchanged import discard_unchanged, discard_unchanged_legacy
-from metrikeep.sources.database import Database
+from metrikeep.sources.database import ChangedDeliveryError, Database
 from tests.building import NOW, bag_of, frame, rows_of, values_of
 
 # One item's samples as (value, clock), and the positions kept by the exact and the legacy rule.
@@ -97,6 +98,47 @@ def test_every_sample_stays_stored_or_quarantined_through_a_stop_and_a_rerun(dat
     ]
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_no_sample_is_lost_or_doubled_if_items_change_between_runs(database, stopping_at, stopped):
+    def validate(*itemids: int) -> tuple[list, list]:
+        live = database(mon_items=[{"itemid": itemid} for itemid in itemids])
+        purge_jobs.validate_samples(live, live, NOW)
+        return tuple(values_of(rows, "seq") for rows in live.read_all(*tables))
+
+    tables = ("mon_samples", "quarantined_samples")
+    samples = [{"itemid": itemid, "value_text": "x"} for itemid in (1, 1, 2, 2, 3, 3)]
+    partitioned_samples(database(mon_samples=samples))
+    assert validate(1, 2, 3) == ([1, 2, 3, 4, 5, 6], [])
+    if stopped:
+        with stopping_at("mon_samples/versions"):
+            validate(2, 3)
+    assert validate(1, 3) == ([1, 2, 5, 6], [3, 4])
+    assert validate(1) == validate(1) == ([1, 2], [3, 4, 5, 6])
+
+
+def test_texts_are_set_aside_when_their_host_becomes_monitored_after_an_idle_run(database):
+    partitioned_samples(database(mon_items=[{}], mon_samples=[{"value_text": "x"}] * 3))
+    for status in (3, 0):
+        live = database(mon_hosts=[{"status": status}])
+        purge_jobs.discard_unchanged(live, live)
+    assert values_of(database().read("mon_samples"), "seq") == [3]
+    assert values_of(database().read("discarded_samples"), "seq") == [1, 2]
+
+
+@pytest.mark.parametrize(("keep_stored", "remaining"), [(False, [2, 3]), (True, [2])])
+def test_a_table_that_is_delivered_anew_is_not_silently_hidden(database, keep_stored, remaining):
+    live = database(mon_hosts=[{"available": 2}, {}], mon_items=[{"hostid": 1}, {"hostid": 2}])
+    purge_jobs.delete_unreachable_hosts(live, live)
+    newer = [{"itemid": 2}, {"itemid": 3}]
+    live = database(mon_items=newer, mon_samples=newer)
+    with pytest.raises(ChangedDeliveryError, match="mon_items"):
+        purge_jobs.purge_orphan_samples(live, live)
+    live.settle_delivery("mon_items", keep_stored)
+    live = database()
+    purge_jobs.purge_orphan_samples(live, live)
+    assert values_of(live.read("mon_samples"), "itemid") == remaining
+
+
 UNREACHABLE_FIRST_HOST = {
     "mon_hosts": [{"available": 2}, {"available": 2, "status": 1}],
     "mon_items": [{"hostid": 1}, {"hostid": 2}, {"hostid": 9}],
