@@ -1,4 +1,4 @@
-"""The nightly job of a whole fleet, run on all its databases at once."""
+"""Importing a fleet, and its nightly job, which runs on all its databases at once."""
 
 from __future__ import annotations
 
@@ -9,72 +9,86 @@ from pyspark.sql import functions as F
 
 from metrikeep import codes
 from metrikeep.jobs.backups import BackupRoot, Steps
+from metrikeep.jobs.purges import store_kept
+from metrikeep.jobs.space import reclaimable_space
 from metrikeep.operators.copies import count_by
 from metrikeep.operators.fleet import DATABASE_KEY, purge_fleet_orphans
-from metrikeep.sources.csv_export import read_series_csv, write_series_csv
+from metrikeep.sources.csv_export import RECORD_COLUMNS, read_series_csv, write_series_csv
 from metrikeep.sources.database import Database
-from metrikeep.sources.fleet import TABLE_KEY, is_permanent
+from metrikeep.sources.fleet import TABLE_KEY, declared_schemas, is_permanent, read_fleet_folder
 from metrikeep.sources.snapshots import Snapshot
 from metrikeep.sources.table import Table
 
 KEEP_DAYS = 15
 
 
+def import_fleet(folder: str, target: Database) -> None:
+    """Store the permanent databases under `folder` as `fleet_rows` and `fleet_schemas`."""
+    fleet = read_fleet_folder(target.spark, folder)
+    target.store("fleet_schemas", fleet.schemas)
+    target.table("fleet_rows").reorganize(fleet.rows, TABLE_KEY)
+
+
 def fleet_backup(
     source: Database, target: Database, root: BackupRoot, now: int, keep_days: int = KEEP_DAYS
 ) -> DataFrame:
     """Purge orphans in every permanent database, snapshot it, and export its text and trends.
 
-    The snapshot has a folder per server and database, the columns of each of its tables, and no
-    samples. Temporary databases are stored as they are and not backed up. Like the other nightly
-    jobs, this one resumes when run again with the same time.
+    The snapshot has a folder per server and database, the schema of every table, and no samples.
+    The export has all columns that an imported series had. Temporary databases are stored as they
+    are and not backed up. Like the other nightly jobs, this one resumes when run again with the
+    same time, and in place rewrites only the tables that lose rows.
 
     Returns (server, db, tbl, rows_in, rows_kept, rows_backed_up).
     """
-    backup = root.folder_at(now)
+    backup = root.claim(now)
     steps = Steps(backup / "steps" / "fleet_backup")
     census = Table(source.spark, backup / "fleet_census")
     snapshot = Snapshot(backup / "fleet")
     rows = source.read("fleet_rows")
+    imported = source.read("fleet_schemas") if source.has("fleet_schemas") else None
+
+    def count_rows() -> dict:
+        counts = count_by(TABLE_KEY, rows_in=rows.where(is_permanent()))
+        return {"stored": census.replace(counts).location.path}
+
+    def clean() -> dict:
+        store_kept(source, target, fleet_rows=purge_fleet_orphans(rows))
+        if imported is not None and not target.is_same_as(source):
+            target.store("fleet_schemas", imported)
+        return {"stored": target.table("fleet_rows").location.path}
 
     def take_snapshot() -> dict:
         without_samples = kept.where(~F.col("tbl").isin(*codes.SERIES))
         tables = {
             "fleet_rows": without_samples.hint("rebalance", *DATABASE_KEY),
-            "fleet_schemas": census.read().drop("rows_in"),
+            "fleet_schemas": declared_schemas(census.read()) if imported is None else imported,
         }
         snapshot.write(tables, "empty_series", partition_by={"fleet_rows": DATABASE_KEY})
         return {"bytes": snapshot.n_bytes()}
 
     def export() -> dict:
-        attempt = f"series-{uuid.uuid4().hex}"
-        write_series_csv(kept, backup / attempt)
-        return {"folder": attempt}
+        attempt, columns = f"series-{uuid.uuid4().hex}", _exported_columns(rows, imported)
+        write_series_csv(kept, backup / attempt, columns)
+        return {"folder": attempt, "columns": columns}
 
-    def store(table: Table, content: DataFrame) -> dict:
-        return {"stored": table.replace(content).location.path}
-
-    steps.run("count_rows", lambda: store(census, _census(rows)))
-    steps.run("clean", lambda: store(target.table("fleet_rows"), purge_fleet_orphans(rows).kept))
+    steps.run("count_rows", count_rows)
+    steps.run("clean", clean)
     kept = target.read("fleet_rows").where(is_permanent())
-    steps.run("snapshot", take_snapshot)
-    exported = read_series_csv(backup / steps.run("export", export)["folder"])
+    _, written = steps.run_together(snapshot=take_snapshot, export=export)
     steps.run("expire", lambda: {"expired": root.expire(now, keep_days)})
+    steps.run("reclaimable_space", lambda: reclaimable_space(target, root))
 
+    exported = read_series_csv(backup / written["folder"], written["columns"])
     backed_up = snapshot.read("fleet_rows").select(*TABLE_KEY).union(exported.select(*TABLE_KEY))
     counts = count_by(TABLE_KEY, rows_kept=kept, rows_backed_up=backed_up)
-    return census.read().select(*TABLE_KEY, "rows_in").join(counts, TABLE_KEY, "left").fillna(0)
-
-
-def _census(rows: DataFrame) -> DataFrame:
-    """Each table of a permanent database, with its rows and the `schema` of the columns in use."""
-    in_use = (
-        F.when(F.count(name) > 0, f"{name} {kind.upper()}")
-        for name, kind in rows.dtypes
-        if name not in TABLE_KEY
-    )
-    return (
-        rows.where(is_permanent())
-        .groupBy(*TABLE_KEY)
-        .agg(F.count("*").alias("rows_in"), F.concat_ws(", ", *in_use).alias("schema"))
-    )
+    return census.read().join(counts, TABLE_KEY, "left").fillna(0)
+
+
+def _exported_columns(rows: DataFrame, imported: DataFrame | None) -> dict[str, str]:
+    """The usual columns of a record with their types, and then any others of imported series."""
+    if imported is None:
+        return RECORD_COLUMNS
+    series = imported.where(F.col("tbl").isin(*codes.TEXT_AND_TREND_SERIES))
+    used = {name for (name,) in series.select(F.explode("stored_as")).distinct().collect()}
+    return RECORD_COLUMNS | {name: kind.upper() for name, kind in rows.dtypes if name in used}

@@ -10,27 +10,41 @@ from pyspark.sql import functions as F
 
 from metrikeep.operators.series import value_column
 from metrikeep.operators.skew import join_lookup
-from metrikeep.operators.timeline import RunningSum, Timeline
-from metrikeep.sources.schemas import schema_of, with_declared_columns
+from metrikeep.operators.timeline import COPIES, RunningSum, Timeline
+from metrikeep.session import small_frame
+from metrikeep.sources.schemas import TABLE_COLUMNS, MissingColumnsError, schema_of
 from metrikeep.sources.scratch import materialize
 
+# The value columns of a server's tables, with what each adds to the name of a sample's value.
+VALUE_SUFFIXES = {"value": "", "value_avg": "", "value_min": "_min", "value_max": "_max"}
+
 
 def stack_series(tables: Mapping[str, DataFrame], last_seq: int = 0) -> DataFrame:
     """Turn one table (itemid, clock, value, and perhaps ns) per series into `mon_samples`.
 
     Such tables have no order of delivery, so `seq` counts on from `last_seq` in order of time.
-    Identical rows become one.
+    Identical rows become one. Of a trend table with `value_avg`, that is the value. Its `num` is
+    kept, and its least and greatest values, as in `value_float_min` and `value_uint_max`.
     """
 
     def as_samples(series: str, rows: DataFrame) -> DataFrame:
         value = schema_of("mon_samples")[value_column(series)]
+        figures = {
+            value.name + suffix: F.col(name).cast(value.dataType)
+            for name, suffix in VALUE_SUFFIXES.items()
+            if name in rows.columns
+        }
+        if value.name not in figures:
+            raise MissingColumnsError(f"{series} has neither value nor value_avg")
+        if "num" in rows.columns:
+            figures["num"] = F.col("num").cast("int")
         return rows.select(
             F.col("itemid").cast("bigint"),
             F.col("clock").cast("bigint"),
             F.lit(series).alias("series"),
-            F.col("value").cast(value.dataType).alias(value.name),
+            *(figure.alias(name) for name, figure in figures.items()),
             (F.zeroifnull("ns") if "ns" in rows.columns else F.lit(0)).cast("int").alias("ns"),
-            F.xxhash64("value", F.isnull("value")).alias("tie_break"),
+            F.xxhash64(*figures.values(), *map(F.isnull, figures.values())).alias("tie_break"),
         )
 
     union = partial(DataFrame.unionByName, allowMissingColumns=True)
@@ -40,7 +54,9 @@ def stack_series(tables: Mapping[str, DataFrame], last_seq: int = 0) -> DataFram
     order = ["clock", "ns", "itemid", "series", "tie_break"]
     line = Timeline.of(stacked.withColumn("all", F.lit(0)), ["all"], order, fold_copies=True)
     ranked = line.measure(rank=RunningSum(F.lit(1))).rows()
-    return with_declared_columns(ranked.withColumn("seq", F.col("rank") + last_seq), "mon_samples")
+    numbered = ranked.withColumn("seq", F.col("rank") + last_seq)
+    declared = small_frame(stacked.sparkSession, [], TABLE_COLUMNS["mon_samples"])
+    return union(declared, numbered.drop("all", "rank", "ns", "tie_break", COPIES))
 
 
 def with_applications(

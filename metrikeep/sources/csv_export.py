@@ -6,6 +6,7 @@ There is no header, quotes inside a field are doubled, null is an empty field an
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,16 @@ DIALECT = {
 }
 
 
-def write_series_csv(fleet_rows: DataFrame, folder: Location) -> None:
+def write_series_csv(
+    fleet_rows: DataFrame, folder: Location, record: Mapping[str, str] = RECORD_COLUMNS
+) -> None:
     """Export the permanent databases' text and trend series to a new folder, table by table.
 
     A gzip file can be read by one task only, so a large table is written as many files.
     """
     exported = fleet_rows.where(is_permanent() & F.col("tbl").isin(*codes.TEXT_AND_TREND_SERIES))
     (
-        exported.select(*TABLE_KEY, *RECORD_COLUMNS)
+        exported.select(*TABLE_KEY, *record)
         .hint("rebalance", *TABLE_KEY)
         .write.partitionBy(*TABLE_KEY)
         .options(**DIALECT)
@@ -38,9 +41,9 @@ def write_series_csv(fleet_rows: DataFrame, folder: Location) -> None:
     )
 
 
-def read_series_csv(folder: Location) -> DataFrame:
+def read_series_csv(folder: Location, record: Mapping[str, str] = RECORD_COLUMNS) -> DataFrame:
     """The records of an export, with their server, database and table."""
-    columns = dict.fromkeys(TABLE_KEY, "STRING") | RECORD_COLUMNS
+    columns = dict.fromkeys(TABLE_KEY, "STRING") | dict(record)
     # Spark turns an unquoted empty field into `nullValue`, and then each field equal to that into
     # null. Empty text survives only if `nullValue` is something that no field holds.
     reader = folder.spark.read.options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)

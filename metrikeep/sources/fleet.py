@@ -4,22 +4,63 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from metrikeep import codes
 from metrikeep.session import in_parallel, small_frame
 from metrikeep.sources.location import Location
-from metrikeep.sources.schemas import TABLE_COLUMNS, with_declared_columns
+from metrikeep.sources.schemas import TABLE_COLUMNS, schema_of
 
 # Permanent databases are named after their schema version, as in z44. All others are temporary.
 PERMANENT_NAME = "z[0-9]{2}"
 
-TABLES = ("items", "triggers", "events", *codes.SERIES)
 TABLE_KEY = ["server", "db", "tbl"]
 
+# The columns of `fleet_rows` that each kind of table has.
+TABLE_KINDS = {
+    "items": ("itemid", "name", "status"),
+    "triggers": ("triggerid", "name", "status"),
+    "events": ("eventid", "source", "object", "objectid", "clock"),
+    **dict.fromkeys(codes.SERIES, ("itemid", "clock", "ns", "value")),
+    **dict.fromkeys(codes.TREND_SERIES, ("itemid", "clock", "value")),
+}
+
+_SCHEMAS = "server STRING, db STRING, tbl STRING, schema STRING, stored_as ARRAY<STRING>"
+
+
+class Fleet(NamedTuple):
+    """Many tables stacked as `rows`.
+
+    `schemas` has a row for each table: its own `schema`, and the columns of `rows` that its columns
+    are `stored_as`.
+    """
+
+    rows: DataFrame
+    schemas: DataFrame
+
+    def table(self, server: str, db: str, tbl: str) -> DataFrame:
+        """One table with the columns and types that it had before it was stacked."""
+        is_own = (F.col("server") == server) & (F.col("db") == db) & (F.col("tbl") == tbl)
+        entry = self.schemas.where(is_own).first()
+        if entry is None:
+            raise KeyError(f"{server} has no table {tbl} in {db}")
+        columns = zip(entry.stored_as, StructType.fromDDL(entry.schema), strict=True)
+        return self.rows.where(is_own).select(
+            *(F.col(stored).cast(own.dataType).alias(own.name) for stored, own in columns)
+        )
+
 
 def is_permanent() -> Column:
     return F.col("db").rlike(rf"\A{PERMANENT_NAME}\z")
@@ -37,27 +78,70 @@ def scan_unsigned_series(fleet_rows: DataFrame, table: str) -> DataFrame:
     return rows.select("server", "db", "itemid", "clock", "ns", value.alias("value"))
 
 
-def stack_tables(spark: SparkSession, tables: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
-    """Stack tables, keyed by (server, db, table), in the shape of `fleet_rows`.
+def stack_tables(spark: SparkSession, tables: Mapping[tuple[str, ...], DataFrame]) -> Fleet:
+    """Stack tables, keyed by (server, db, table), as `fleet_rows` with any further columns.
 
-    A column that a schema version lacks is null.
+    A column that a table lacks is null. One that cannot share its name with a column of another
+    type is stored under its name and type, such as `source_string`.
     """
-
-    def as_fleet_rows(key: tuple[str, ...], rows: DataFrame) -> DataFrame:
-        origin = dict(zip(TABLE_KEY, map(F.lit, key), strict=True))
-        return with_declared_columns(rows.withColumns(origin), "fleet_rows")
-
-    nothing = small_frame(spark, [], TABLE_COLUMNS["fleet_rows"])
-    return reduce(DataFrame.union, (as_fleet_rows(*table) for table in tables.items()), nothing)
-
-
-def read_fleet_folder(spark: SparkSession, root: str, tables: Sequence[str] = TABLES) -> DataFrame:
-    """Stack `<root>/<server>/<db>/<table>.parquet` of the permanent databases that have them."""
+    types = {field.name: field.dataType for field in schema_of("fleet_rows")}
+
+    def place(column: StructField) -> str:
+        name, kind = re.sub(r"\W", "_", column.name.lower()), column.dataType
+        while name in TABLE_KEY or not _holds(name, types.setdefault(name, kind), kind):
+            name += "_" + re.sub(r"\W+", "_", kind.simpleString()).strip("_")
+        return name
+
+    stacked, schemas = small_frame(spark, [], TABLE_COLUMNS["fleet_rows"]), []
+    for key, rows in sorted(tables.items()):
+        names = list(map(place, rows.schema))
+        origin = (F.lit(value).alias(name) for name, value in zip(TABLE_KEY, key, strict=True))
+        placed = rows.toDF(*names).select(*origin, *(F.col(n).cast(types[n]) for n in names))
+        stacked = stacked.unionByName(placed, allowMissingColumns=True)
+        schemas.append((*key, rows.schema.toDDL(), names))
+    return Fleet(stacked, small_frame(spark, schemas, _SCHEMAS))
+
+
+def read_fleet_folder(spark: SparkSession, root: str, tables: Sequence[str] | None = None) -> Fleet:
+    """Stack `<root>/<server>/<db>/<table>.parquet` of the permanent databases: all, or `tables`."""
     folder = Location(spark, root)
     found = {
         tuple(path.removesuffix(".parquet").split("/")): (folder / path).literal
         for path in folder.glob("*/*/*.parquet")
     }
-    wanted = [key for key in found if re.fullmatch(PERMANENT_NAME, key[1]) and key[2] in tables]
+    permanent = [key for key in found if re.fullmatch(PERMANENT_NAME, key[1])]
+    wanted = [key for key in permanent if tables is None or key[2] in tables]
     opened = in_parallel(spark, [partial(spark.read.parquet, found[key]) for key in wanted])
     return stack_tables(spark, dict(zip(wanted, opened, strict=True)))
+
+
+def declared_schemas(tables: DataFrame) -> DataFrame:
+    """`Fleet.schemas` for the (server, db, tbl) of rows that came stacked already.
+
+    Every database has each kind of table, even without rows. Any other table has all columns.
+    """
+    declared = schema_of("fleet_rows")
+
+    def entry(columns: Sequence[str]) -> Column:
+        schema = ", ".join(f"{n} {declared[n].dataType.simpleString().upper()}" for n in columns)
+        return F.struct(F.lit(schema).alias("schema"), F.lit(list(columns)).alias("stored_as"))
+
+    of_kind = (F.when(F.col("tbl") == kind, entry(names)) for kind, names in TABLE_KINDS.items())
+    of_any = entry([name for name in declared.names if name not in TABLE_KEY])
+    return (
+        tables.withColumn("tbl", F.explode(F.array("tbl", *map(F.lit, TABLE_KINDS))))
+        .select(*TABLE_KEY)
+        .distinct()
+        .select("*", F.inline(F.array(F.coalesce(*of_kind, of_any))))
+    )
+
+
+def _holds(name: str, stored: DataType, given: DataType) -> bool:
+    """Whether the stacked column `name` of type `stored` takes `given` values without loss."""
+    if stored == given:
+        return True
+    if name not in schema_of("fleet_rows").names:
+        return False
+    # Jobs look for these columns by name. A whole number that is too large for one is an error.
+    is_whole = isinstance(given, IntegralType) or getattr(given, "scale", None) == 0
+    return isinstance(given, NumericType) if stored == StringType() else is_whole

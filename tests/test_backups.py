@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +13,11 @@ import pytest
 from metrikeep.codes import CONFIG_TABLES, DAY
 from metrikeep.jobs import backups, nightly
 from metrikeep.jobs.backups import BackupRoot
-from metrikeep.jobs.fleet import fleet_backup
+from metrikeep.jobs.fleet import fleet_backup, import_fleet
 from metrikeep.session import small_frame
 from metrikeep.sources import scratch
-from metrikeep.sources.csv_export import write_series_csv
-from metrikeep.sources.fleet import read_fleet_folder
+from metrikeep.sources.csv_export import read_series_csv, write_series_csv
+from metrikeep.sources.fleet import Fleet, read_fleet_folder
 from metrikeep.sources.location import Location
 from metrikeep.sources.snapshots import IncompleteSnapshotError, Snapshot
 from tests.building import NOW, frame, rows_of, values_of
@@ -83,6 +84,21 @@ def test_old_backups_expire_once_and_keep_their_files(root):
     assert Snapshot(root.location / "2023/12/29/1359/schema").is_complete()
 
 
+def test_an_expired_backup_is_not_restored(database, root):
+    live = database(**TABLES)
+    expired = backups.snapshot_config(live, root, NOW - 31 * DAY)
+    root.expire(NOW, 30)
+    with pytest.raises(backups.ExpiredBackupError):
+        backups.restore_config(expired, live)
+    assert live.stored_tables() == []
+
+
+def test_two_times_with_the_same_local_minute_do_not_share_a_backup(root):
+    assert root.claim(1_698_539_400).path == root.claim(1_698_539_400).path
+    with pytest.raises(FileExistsError, match="1698539400"):
+        root.claim(1_698_543_000)
+
+
 def test_the_quick_export_goes_only_when_the_archive_is_complete(
     spark, tmp_path, monkeypatch, stopping_at
 ):
@@ -142,6 +158,25 @@ def test_a_config_backup_resumes_and_the_next_finds_nothing_to_remove(database,
     assert root.expired() == ["2024/02/05/1400"]
 
 
+def test_later_nights_leave_raw_numbers_alone_and_list_what_can_be_reclaimed(database, root):
+    def files() -> set[str]:
+        return set(database().read("mon_samples").inputFiles())
+
+    live = database(**TABLES)
+    nightly.config_backup(live, live, root, NOW - 40 * DAY)
+    before = files()
+    nightly.housekeeping_backup(live, live, root, NOW)
+    assert ["series=history/" in file for file in before & files()] == [True]
+
+    steps = Path(root.folder_at(NOW).path) / "steps/housekeeping_backup"
+    cleaned = json.loads((steps / "clean.json").read_text())
+    assert cleaned["history_text"] == {"kept": 2, "not_kept": 1}
+    space = json.loads((steps / "reclaimable_space.json").read_text())
+    (replaced,) = (Path(urlparse(file).path) for file in before - files())
+    assert space[str(replaced.parent)] == replaced.stat().st_size
+    assert space[root.folder_at(NOW - 40 * DAY).path] > 0
+
+
 def test_fleet_ids_hold_only_in_their_own_database_also_after_a_stop(database, root, stopping_at):
     sample = {"tbl": "trends", "itemid": 7, "value": "1"}
     elsewhere = [sample | {"server": "south"}, sample | {"db": "tmp"}]
@@ -157,7 +192,44 @@ def test_fleet_ids_hold_only_in_their_own_database_also_after_a_stop(database, r
     ]
     assert values_of(live.read("fleet_rows"), "db") == ["tmp", "z40", "z40"]
     schemas = Snapshot(root.folder_at(NOW) / "fleet").read("fleet_schemas")
-    assert ("south", "z40", "trends", "itemid BIGINT, value STRING") in rows_of(schemas)
+    of_south = dict(rows_of(schemas.where("server = 'south'"), "tbl", "schema"))
+    assert of_south["trends"] == "itemid BIGINT, clock BIGINT, value STRING"
+    assert of_south["triggers"] == "triggerid BIGINT, name STRING, status INT"
+
+
+def test_a_fleet_purge_in_place_rewrites_only_the_tables_that_lose_rows(database, root):
+    orphan = {"tbl": "history", "itemid": 8}
+    live = database(fleet_rows=[{"tbl": "items", "itemid": 7}, orphan | {"db": "tmp"}])
+    fleet_backup(live, live, root, NOW)
+    files = live.read("fleet_rows").inputFiles()
+    live.table("fleet_rows").append(frame("fleet_rows", orphan))
+    assert ("north", "z40", "history", 1, 0, 0) in rows_of(fleet_backup(live, live, root, NOW + 60))
+    assert sorted(database().read("fleet_rows").inputFiles()) == sorted(files) and len(files) == 2
+
+
+def test_all_tables_and_columns_survive_import_and_backup(spark, database, root, tmp_path):
+    wide = "itemid INT, clock INT, num INT, value_min DOUBLE, value_avg DOUBLE, value_max DOUBLE"
+    tables = {
+        "hosts": ([(3, "web", None, "x")], "hostid INT, host STRING, error STRING, source STRING"),
+        "items": ([(1, 3, "cpu")], "itemid BIGINT, hostid BIGINT, item_key STRING"),
+        "trends": ([(1, 3600, 60, 0.1, 0.5, 2.0)], wide),
+        "trends_uint": ([(1, 3600, 1, 0, 5, 2**64 - 1)], wide.replace("DOUBLE", "DECIMAL(20, 0)")),
+        "triggers": ([], "triggerid BIGINT, expression STRING"),
+    }
+    given = {name: small_frame(spark, *table) for name, table in tables.items()}
+    for name, rows in given.items():
+        rows.write.parquet(str(tmp_path / f"fleet/north/z40/{name}.parquet"))
+    live = database()
+    import_fleet(str(tmp_path / "fleet"), live)
+    assert values_of(fleet_backup(live, live, root, NOW), "rows_backed_up") == [1, 1, 1, 1]
+
+    backup = root.folder_at(NOW)
+    snapshot, export = Snapshot(backup / "fleet"), (backup / "steps/fleet_backup/export.json")
+    series = read_series_csv(backup / export.read_json()["folder"], export.read_json()["columns"])
+    backed_up = snapshot.read("fleet_rows").unionByName(series, allowMissingColumns=True)
+    for name, rows in given.items():
+        restored = Fleet(backed_up, snapshot.read("fleet_schemas")).table("north", "z40", name)
+        assert (restored.dtypes, restored.collect()) == (rows.dtypes, rows.collect())
 
 
 def test_csv_doubles_quotes_and_tells_null_from_empty(spark, tmp_path):
@@ -176,9 +248,9 @@ def test_a_fleet_folder_may_mix_schema_versions(spark, tmp_path):
     stored = {"a/z30/history": old, "b/z30/history": new, "a/tmp1/history": new, "a/z52/items": old}
     for path, rows in stored.items():
         rows.write.parquet(str(tmp_path / f"{path}.parquet"))
-    found = read_fleet_folder(spark, str(tmp_path), ["history"])
+    found = read_fleet_folder(spark, str(tmp_path), ["history"]).rows
     assert rows_of(found, "server", "db", "ns", "value") == [
         ("a", "z30", None, "5"),
         ("b", "z30", 7, "6"),
     ]
-    assert read_fleet_folder(spark, str(tmp_path), ["trends"]).isEmpty()
+    assert read_fleet_folder(spark, str(tmp_path), ["trends"]).rows.isEmpty()

@@ -29,6 +29,12 @@ class TestStackSeries:
             (14, None, None),
         ]
 
+    def test_a_trend_table_keeps_its_count_and_extremes(self, spark):
+        wide = "itemid INT, clock INT, num INT, value_min INT, value_avg INT, value_max INT"
+        samples = stack_series({"trends": small_frame(spark, [(1, 3600, 60, 1, 2, 3)], wide)})
+        figures = ("num", "value_float_min", "value_float", "value_float_max")
+        assert rows_of(samples, *figures) == [(60, 1.0, 2.0, 3.0)]
+
     def test_numbers_have_no_gaps_across_slices(self, spark):
         history = spark.range(2000).selectExpr("id % 7 AS itemid", "-id AS clock", "id AS value")
         samples = stack_series({"history": history})
