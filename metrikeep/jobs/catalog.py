@@ -5,33 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrikeep.functions.oids import with_leading_dot
 from metrikeep.functions.text import joined
 from metrikeep.operators.catalog import definitions, template_xml, templates
 from metrikeep.operators.catalog.definitions import ItemOptions
 from metrikeep.operators.catalog.templates import TemplateOptions
-from metrikeep.operators.catalog.tree import walk_catalog
-from metrikeep.session import in_parallel, logger, small_frame, warn_about
+from metrikeep.operators.catalog.tree import ancestry, walk_catalog, walk_from
+from metrikeep.operators.requests import requests_for
+from metrikeep.session import in_parallel, logger, small_frame
 from metrikeep.sources.database import Database
-from metrikeep.sources.documents import write_documents
+from metrikeep.sources.documents import list_documents, write_documents
 from metrikeep.sources.location import Location
 from metrikeep.sources.scratch import materialize
 
 
+def select_subtrees(source: Database, target: Database) -> DataFrame:
+    """The nodes that a walk selects under each requested root. Others go to `unknown_roots`."""
+    requests, nodes = source.read_all("admin_requests", "mib_nodes")
+    root = with_leading_dot(F.col("root_oid")).alias("root_oid")
+    roots = requests_for(requests, "template").select(root).dropna().distinct()
+    unknown = roots.join(nodes, F.col("root_oid") == F.col("oid"), "left_anti")
+    target.store_findings("unknown_roots", unknown, "some requested roots are not in the catalog")
+    return walk_from(nodes, roots)
+
+
 def define_items(
     source: Database, target: Database, options: ItemOptions = ItemOptions()
 ) -> DataFrame:
-    """Store an item for every scalar of the catalog in `item_definitions`, and return them."""
+    """Store an item for every scalar of the catalog in `item_definitions`, and return them.
+
+    Those of a type without a mapping are listed in `type_warnings`.
+    """
     items = definitions.scalar_items(walk_catalog(source.read("mib_nodes")), options)
     stored = target.store("item_definitions", items)
-    warn_about(definitions.type_warnings(stored), "some items have no value type")
+    warnings = definitions.type_warnings(stored)
+    target.store_findings("type_warnings", warnings, "some items have no value type")
     return stored
 
 
-def define_discovery_rules(source: Database, options: ItemOptions = ItemOptions()) -> DataFrame:
-    """A rule for every table of the catalog, with warnings about those that make poor ones."""
+def define_discovery_rules(
+    source: Database, target: Database, options: ItemOptions = ItemOptions()
+) -> DataFrame:
+    """A rule for every table of the catalog. Those that make poor ones go to `table_warnings`."""
     nodes = source.read("mib_nodes")
     columns = definitions.table_columns(walk_catalog(nodes), nodes)
-    warn_about(definitions.table_warnings(columns), "some tables are empty or unusually named")
+    warnings = definitions.table_warnings(columns)
+    target.store_findings("table_warnings", warnings, "some tables are empty or unusually named")
     return definitions.discovery_rules(columns, options)
 
 
@@ -40,44 +59,50 @@ def export_templates(
 ) -> DataFrame:
     """Write `<target>/templates/<requestid>.xml` for each valid request, replacing an earlier one.
 
-    The other requests go to `rejected_template_requests` and doubts about the catalog to
-    `template_warnings`. Returns each document's name and numbers of elements, as read back.
+    `template_files` lists which documents are current and which superseded. The other requests go
+    to `rejected_template_requests` and doubts about the catalog to `template_warnings`. Returns
+    each current document's name and numbers of elements, as read back.
     """
     requests, nodes = source.read_all("admin_requests", "mib_nodes")
-    checked = materialize(templates.validate_requests(requests, nodes, options), "requests")
+    checked, above = in_parallel(
+        source.spark,
+        [
+            lambda: materialize(templates.validate_requests(requests, nodes, options), "requests"),
+            lambda: ancestry(nodes, nodes),
+        ],
+    )
     valid = checked.where(F.col("verdict") == "ok")
     rejected = checked.where(F.col("verdict") != "ok").select("requestid", "root_oid", "verdict")
-    content, headers = in_parallel(
+    folder = target.location / "templates"
+    path = joined(F.col("requestid").cast("string"), ".xml").alias("path")
+    content, headers, *_ = in_parallel(
         source.spark,
         [
-            lambda: templates.template_content(valid, nodes, options).materialized(),
-            lambda: materialize(templates.template_headers(valid, nodes, options), "headers"),
+            lambda: templates.template_content(valid, nodes, above, options).materialized(),
+            lambda: materialize(templates.template_headers(valid, nodes, above, options), "heads"),
+            lambda: list_documents(target, "template_files", valid.select("requestid", path)),
+            lambda: target.store_findings(
+                "rejected_template_requests", rejected, "some requests were rejected"
+            ),
         ],
     )
-    folder = target.location / "templates"
-    if folder.exists():
-        outdated = _documents(folder, "binaryFile").join(valid, "requestid", "left_anti")
-        warn_about(outdated.select("path"), "documents of requests that are no longer valid remain")
 
     def write() -> int:
         parts = template_xml.document_parts(headers, content, options, now)
-        path = joined(F.col("requestid").cast("string"), ".xml")
-        return write_documents(parts.withColumn("path", path), folder, template_xml.PART_ORDER)
+        return write_documents(parts.select("*", path), folder, template_xml.PART_ORDER)
 
-    def report() -> None:
-        target.store_findings("rejected_template_requests", rejected, "some requests were rejected")
+    def warn() -> None:
         target.store_findings("template_warnings", content.warnings(), "some nodes are doubtful")
 
-    n_documents, _ = in_parallel(source.spark, [write, report])
+    n_documents, _ = in_parallel(source.spark, [write, warn])
     logger.info("wrote %d templates to %s", n_documents, folder)
-    counted = template_xml.count_elements(_documents(folder, "text"))
-    return counted.join(valid, "requestid", "left_semi")
+    return template_xml.count_elements(_lines(folder)).join(valid, "requestid", "left_semi")
 
 
-def _documents(folder: Location, reader: str) -> DataFrame:
-    """The documents with their `requestid`, as lines of `text` or as one `binaryFile` row each."""
+def _lines(folder: Location) -> DataFrame:
+    """The lines of all documents, with their `requestid`."""
     if not folder.exists():
         return small_frame(folder.spark, [], "requestid BIGINT, value STRING")
-    rows = folder.spark.read.load(folder.literal, reader, lineSep="\n", pathGlobFilter="*.xml")
+    lines = folder.spark.read.text(folder.literal, lineSep="\n", pathGlobFilter="*.xml")
     requestid = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
-    return rows.withColumn("requestid", requestid)
+    return lines.withColumn("requestid", requestid)

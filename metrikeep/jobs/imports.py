@@ -12,17 +12,24 @@ from metrikeep import codes
 from metrikeep.operators import discovery
 from metrikeep.operators.catalog.definitions import item_prototypes, table_columns
 from metrikeep.operators.catalog.tree import walk_catalog
-from metrikeep.session import in_parallel, warn_about
+from metrikeep.session import in_parallel
 from metrikeep.sources import api_results, trap_logs, walks
 from metrikeep.sources.database import Database
 from metrikeep.sources.merging import upsert
 from metrikeep.sources.scratch import materialize
+from metrikeep.sources.spool import unopened
 
 DEVICE_BUCKETS = 16
 
+HIDDEN_FILES = "some files are hidden and were not read"
+
 
 def import_walks(files: DataFrame, target: Database) -> DataFrame:
-    """Replace `walk_records` by the cleaned lines of the dumps, and return them as stored."""
+    """Replace `walk_records` by the cleaned lines of the dumps, and return them as stored.
+
+    Hidden files go to `unopened_walks`.
+    """
+    target.store_findings("unopened_walks", unopened(files), HIDDEN_FILES)
     records = walks.walk_records(files).withColumn("device_bucket", _device_bucket(F.col("ip")))
     stored = target.table("walk_records", ["device_bucket"], sort_by=["ip", "path", "line_no"])
     return stored.replace(records).read().drop("device_bucket")
@@ -35,9 +42,15 @@ def walks_of_device(database: Database, ip: str) -> DataFrame:
     return records.drop("device_bucket")
 
 
-def read_trap_logs(logs: DataFrame, zone: str = codes.LOCAL_ZONE) -> DataFrame:
-    """The records of trap logs, with a warning about text that belongs to none."""
-    warn_about(trap_logs.logs_with_leading_text(logs), "some logs start inside a record")
+def read_trap_logs(logs: DataFrame, target: Database, zone: str = codes.LOCAL_ZONE) -> DataFrame:
+    """The records of trap logs.
+
+    Logs with text before their first record go to `trap_logs_with_leading_text`, and hidden files
+    to `unopened_trap_logs`.
+    """
+    cut = trap_logs.logs_with_leading_text(logs)
+    target.store_findings("trap_logs_with_leading_text", cut, "some logs start inside a record")
+    target.store_findings("unopened_trap_logs", unopened(logs), HIDDEN_FILES)
     return trap_logs.log_records(logs, zone)
 
 

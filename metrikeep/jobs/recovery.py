@@ -9,11 +9,10 @@ from metrikeep import codes
 from metrikeep.functions.calendar import local_time
 from metrikeep.functions.text import joined
 from metrikeep.operators import recovery
-from metrikeep.session import logger, warn_about
+from metrikeep.session import logger
 from metrikeep.sources.database import Database
-from metrikeep.sources.documents import folder_name, write_documents
+from metrikeep.sources.documents import folder_name, list_documents, write_documents
 from metrikeep.sources.location import Location
-from metrikeep.sources.table import Table
 
 SCRIPT_NAME = "restore.sh"
 
@@ -27,24 +26,21 @@ def write_recovery_scripts(
 ) -> DataFrame:
     """Write `<target>/YYYY/MM/DD/<host>/restore.sh` for every host name with a tagged item.
 
-    A second run on the same day replaces the scripts. The table `_sections` beside them says what
-    the last run put into which script. Scripts are only text here: they are never run, nor made
-    executable. Returns (host, n_items, script).
+    A second run on the same day replaces the scripts. The table `_scripts` beside them lists which
+    are current and which superseded, and `_sections` what the last run put into each. Scripts are
+    only text here: they are never run, nor made executable. Returns (host, n_items, script).
     """
     hosts, items, samples = source.read_all("mon_hosts", "mon_items", "mon_samples")
     folder = Location(source.spark, target) / f"{local_time(now, zone):%Y/%m/%d}"
     sections = recovery.script_sections(recovery.tagged_items(hosts, items, tag), samples)
-    index = Table(source.spark, folder / "_sections")
-    earlier = index.read().select("host").distinct() if index.exists() else None
-    sections = index.replace(sections).read()
-    if earlier is not None:
-        untagged = earlier.join(sections, "host", "left_anti")
-        warn_about(untagged, "hosts without tagged items keep their script from earlier today")
-
-    headers = sections.select("host").distinct().withColumn("text", F.lit(recovery.SCRIPT_HEADER))
-    parts = headers.unionByName(sections, allowMissingColumns=True).withColumn(
-        "path", joined(folder_name(F.col("host")), f"/{SCRIPT_NAME}")
-    )
+    index = Database(source.spark, folder)
+    sections = index.store("_sections", sections)
+
+    path = joined(folder_name(F.col("host")), f"/{SCRIPT_NAME}")
+    scripts = sections.select("host").distinct()
+    headers = scripts.withColumn("text", F.lit(recovery.SCRIPT_HEADER))
+    parts = headers.unionByName(sections, allowMissingColumns=True).withColumn("path", path)
+    list_documents(index, "_scripts", scripts.withColumn("path", path))
     n_scripts = write_documents(parts, folder, order=["itemid"])
     logger.info("wrote %d recovery scripts under %s", n_scripts, folder)
     return recovery.bundles(sections)

@@ -13,11 +13,10 @@ from metrikeep.functions.calendar import local_date, local_midnight, start_of
 from metrikeep.operators.intervals import OPEN_END, disjoint_pieces, overlap
 from metrikeep.operators.problems import problems_with_triggers
 from metrikeep.operators.requests import requests_for
-from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.timeline import COPIES, Following, RunningSum, Timeline
 from metrikeep.sources.scratch import materialize
 
-INTERVAL_SHARDS = 8
+INTERVALS_PER_PASS = 50_000
 
 
 def requested_intervals(requests: DataFrame) -> DataFrame:
@@ -154,23 +153,30 @@ def _outside(outages: DataFrame, maintenance: DataFrame) -> DataFrame:
 def _seconds_per_interval(
     triggers: DataFrame, intervals: DataFrame, **pieces: DataFrame
 ) -> DataFrame:
-    """One row per service and interval, with the seconds that each set of pieces covers."""
-    cell = ["serviceid", "from_s", "to_s"]
-    # The report itself has a row for every service and interval. Dealing the intervals into shards
-    # builds it by a partitioned join, with neither side having to fit on one executor.
-    shard_of_interval = F.pmod(F.hash("from_s", "to_s"), F.lit(INTERVAL_SHARDS))
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(INTERVAL_SHARDS - 1)))
-    cells = (
-        _services(triggers)
-        .withColumn("shard", every_shard)
-        .join(intervals.withColumn("shard", shard_of_interval), "shard")
-        .select(*cell)
-    )
+    """One row per service and interval, with the seconds that each set of pieces covers.
+
+    The intervals reach every task as a list of bounded length, and more of them take more passes.
+    A piece gives a row only for those that it overlaps.
+    """
     tagged = reduce(
         DataFrame.unionByName,
         (spans.withColumn("figure", F.lit(name)) for name, spans in pieces.items()),
     )
+    n_passes = intervals.count() // INTERVALS_PER_PASS + 1
+
+    def overlaps(interval: Column) -> Column:
+        return (interval["from_s"] < F.col("end")) & (F.col("start") < interval["to_s"])
+
+    def one_pass(number: int) -> DataFrame:
+        own = intervals.where(F.pmod(F.hash("from_s", "to_s"), F.lit(n_passes)) == number)
+        listed = own.agg(F.collect_set(F.struct("from_s", "to_s"))).scalar().alias("intervals")
+        cells = _services(triggers).select("*", listed).select("serviceid", F.inline("intervals"))
+        covered = tagged.select("*", listed).select(
+            *tagged.columns, F.inline(F.filter("intervals", overlaps))
+        )
+        return covered.unionByName(cells, allowMissingColumns=True)
+
     shared = overlap(F.col("from_s"), F.col("to_s"))
     sums = (F.sum(F.when(F.col("figure") == n, shared).otherwise(0)).alias(n) for n in pieces)
-    covered = join_lookup(tagged, cells, "serviceid")
-    return covered.unionByName(cells, allowMissingColumns=True).groupBy(*cell).agg(*sums)
+    rows = reduce(DataFrame.union, map(one_pass, range(n_passes)))
+    return rows.groupBy("serviceid", "from_s", "to_s").agg(*sums)

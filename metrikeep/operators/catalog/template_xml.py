@@ -21,6 +21,8 @@ from metrikeep.functions.text import joined
 from metrikeep.functions.xml import element, elements, escaped, numeral, unescaped
 from metrikeep.operators.catalog.definitions import winning_enums
 from metrikeep.operators.catalog.templates import TemplateContent, TemplateOptions
+from metrikeep.operators.skew import join_lookup
+from metrikeep.session import shuffle_partitions
 
 FORMAT_VERSION = "3.0"
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
@@ -98,10 +100,19 @@ def document_parts(
             _value_map_parts(content),
         ],
     )
-    connections = headers.select("requestid", "root_oid", _polling_settings().alias("connection"))
-    connection = F.when(F.col("is_polled"), F.col("connection"))
-    contents = by_root.join(connections, "root_oid").select(
-        "requestid", *PART_ORDER, F.concat_ws("", "opening", connection, "closing").alias("text")
+    # Many requests may name one root. Its parts are dealt out by their salts, and only then is each
+    # multiplied by the requests of its salt.
+    salt = F.pmod(F.hash("requestid"), F.lit(shuffle_partitions(headers.sparkSession)))
+    connections = headers.select(
+        "requestid", "root_oid", salt.alias("salt"), _polling_settings().alias("connection")
+    )
+    salts = connections.groupBy("root_oid").agg(F.collect_set("salt").alias("salts"))
+    text = F.concat_ws("", "opening", F.when(F.col("is_polled"), F.col("connection")), "closing")
+    contents = (
+        join_lookup(by_root, salts, "root_oid")
+        .withColumn("salt", F.explode("salts"))
+        .join(connections, ["root_oid", "salt"])
+        .select("requestid", *PART_ORDER, text.alias("text"))
     )
     parts = union(_frame_parts(headers, options, now), contents)
     return parts.withColumn("text", joined(F.col("text"), "\n"))

@@ -14,7 +14,7 @@ from metrikeep.functions.oids import with_leading_dot
 from metrikeep.functions.text import ascii_lower, joined, look_up
 from metrikeep.operators.catalog import definitions
 from metrikeep.operators.catalog.definitions import ItemOptions
-from metrikeep.operators.catalog.tree import oid_paths, walk_from
+from metrikeep.operators.catalog.tree import ancestry, oid_paths, walk_from
 from metrikeep.operators.requests import requests_for
 from metrikeep.sources.scratch import materialize
 
@@ -90,9 +90,9 @@ def validate_requests(
 
 
 def template_headers(
-    valid_requests: DataFrame, nodes: DataFrame, options: TemplateOptions = TemplateOptions()
+    valid_requests: DataFrame, nodes: DataFrame, above: DataFrame, options: TemplateOptions
 ) -> DataFrame:
-    """The requests with their final `template_name` and a list of `macros` with values."""
+    """The requests with their final `template_name` and `macros`. `above` is the `ancestry`."""
     is_v3 = F.col("snmp_version") == 3
 
     def macros(values: dict[str, Column | str]) -> Column:
@@ -119,7 +119,7 @@ def template_headers(
         F.col("root_label"),
         F.when(is_v3, " v3").otherwise(""),
     )
-    paths = oid_paths(nodes, wanted=valid_requests.select(F.col("root_oid").alias("oid")))
+    paths = oid_paths(nodes, above)
     return valid_requests.join(
         paths.select("oid", "path").toDF("root_oid", "root_path"), "root_oid"
     ).withColumns(
@@ -133,11 +133,11 @@ def template_headers(
 
 
 def template_content(
-    valid_requests: DataFrame, nodes: DataFrame, options: TemplateOptions = TemplateOptions()
+    valid_requests: DataFrame, nodes: DataFrame, above: DataFrame, options: TemplateOptions
 ) -> TemplateContent:
     """Walk from the requested roots and define each item, trap, rule and prototype (`kind`)."""
-    walked = walk_from(nodes, valid_requests).select("root_oid", "oid", "node_class", "application")
-    walked = materialize(walked, "template-walk")
+    walked = walk_from(nodes, valid_requests, above)
+    walked = materialize(walked.select("root_oid", "oid", "node_class", "application"), "walk")
     selected = nodes.join(walked.drop("root_oid").distinct(), "oid")
     columns = definitions.table_columns(selected, nodes)
     kinds = {
@@ -159,6 +159,7 @@ def assemble_templates(
 ) -> DataFrame:
     """One row per valid request that lists the template's applications, keys and macros."""
     valid = validate_requests(requests, nodes, options).where(F.col("verdict") == "ok")
+    above = ancestry(nodes, nodes)
 
     def keys_of(*kinds: str) -> Column:
         return F.collect_list(F.when(F.col("kind").isin(*kinds), F.col("item_key")))
@@ -170,13 +171,13 @@ def assemble_templates(
         "prototype_keys": keys_of("prototype"),
     }
     per_root = (
-        template_content(valid, nodes, options)
+        template_content(valid, nodes, above, options)
         .by_root()
         .groupBy("root_oid")
         .agg(*(F.sort_array(gathered).alias(name) for name, gathered in lists.items()))
     )
     return (
-        template_headers(valid, nodes, options)
+        template_headers(valid, nodes, above, options)
         .join(per_root, "root_oid", "left")
         .select(
             "requestid",

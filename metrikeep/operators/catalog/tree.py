@@ -1,7 +1,8 @@
 """The catalog as a tree.
 
 An OID spells out the OIDs of all its ancestors. So nothing here recurses or iterates: a node is
-joined to its own prefixes once, at any depth.
+joined to its own prefixes once, at any depth. The prefixes of the trunk belong to nearly every OID,
+so they are heavy keys in those joins.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def longest_prefix(rows: DataFrame, nodes: DataFrame, proper: bool = False) -> D
     """
     return (
         prefixes(rows, proper)
-        .join(nodes.select(F.col("oid").alias("prefix")), "prefix", "left_semi")
+        .transform(join_lookup, nodes.select(F.col("oid").alias("prefix")), "prefix", "left_semi")
         .groupBy("oid")
         .agg(oids.prefix(F.col("oid"), F.max("level")).alias("node_oid"))
     )
@@ -71,15 +72,45 @@ def prefixes(rows: DataFrame, proper: bool = False, from_level: Column | int = 1
     )
 
 
-def oid_paths(nodes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The dotted labels from the top of its tree down to each node, or each `wanted` node."""
-    chosen = nodes if wanted is None else nodes.join(wanted, "oid", "left_semi")
-    labels = F.filter("labels", lambda step: step["level"] >= F.col("top_level"))
-    above = _above(chosen, nodes).select("parent_oid", "top_level", F.sort_array(labels)["label"])
-    above = materialize(above.toDF("parent_oid", "top_level", "labels"), "parent-paths")
+def ancestry(children: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each distinct `parent_oid` of `children`, facts about the nodes from it upwards.
+
+    Siblings share these, and most nodes are leaves. `top_level` is where the chain of parents
+    ends: at a node without a parent, or just below a missing one, which may be the parent itself.
+    `labels` are those of that chain, from the top down. The result is stored, to be used again.
+    """
+    level, label = F.col("level"), F.col("label")
+    steps = nodes.select(
+        F.col("oid").alias("prefix"),
+        label,
+        F.col("parent_oid").isNull().alias("is_top"),
+        is_current().alias("is_current"),
+    )
+    chain_end = F.when(label.isNull(), level + 1).when(F.col("is_top"), level)
+    in_chain = F.filter("labels", lambda step: step["level"] >= F.col("top_level"))
+    above = (
+        prefixes(children.select(F.col("parent_oid").alias("oid")))
+        .transform(join_lookup, steps, "prefix", "left")
+        .groupBy(F.col("oid").alias("parent_oid"))
+        .agg(
+            F.max(chain_end.otherwise(1)).alias("top_level"),
+            F.max(F.when(F.col("is_current"), level)).alias("last_current_level"),
+            F.collect_list(F.struct(level, label)).alias("labels"),
+        )
+        .withColumn("labels", F.sort_array(in_chain)["label"])
+    )
+    return materialize(above, "ancestry")
+
+
+def oid_paths(nodes: DataFrame, above: DataFrame | None = None) -> DataFrame:
+    """The dotted labels from the top of its tree down to each node.
+
+    For only some nodes of a catalog, give their `ancestry` as `above`.
+    """
+    above = ancestry(nodes, nodes) if above is None else above
     own_level = oids.level(F.col("oid"))
     top_level = F.coalesce("top_level", own_level)
-    return join_lookup(chosen, above, "parent_oid", "left").select(
+    return join_lookup(nodes, above, "parent_oid", "left").select(
         "oid",
         F.concat_ws(".", "labels", "label").alias("path"),
         (own_level - top_level + 1).alias("depth"),
@@ -118,14 +149,18 @@ def walk_catalog(nodes: DataFrame) -> DataFrame:
 
     A walk descends only through nodes that are not current, so a current node hides all below it.
     """
-    return _walkable(nodes).where(F.col("entry_level") == F.col("top_level"))
+    walkable = _walkable(nodes, ancestry(nodes, nodes))
+    return walkable.where(F.col("entry_level") == F.col("top_level"))
 
 
-def walk_from(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Like `walk_catalog`, once for each `root_oid` of `roots`, which the rows then carry."""
+def walk_from(nodes: DataFrame, roots: DataFrame, above: DataFrame | None = None) -> DataFrame:
+    """Like `walk_catalog`, once for each `root_oid` of `roots`, which the rows then carry.
+
+    `above` is the `ancestry` of all nodes, if the caller has it already.
+    """
     root_levels = F.sequence("entry_level", oids.level(F.col("oid")))
     return (
-        _walkable(nodes)
+        _walkable(nodes, ancestry(nodes, nodes) if above is None else above)
         .withColumn("root_level", F.explode(root_levels))
         .withColumn("root_oid", oids.prefix(F.col("oid"), F.col("root_level")))
         .join(roots, "root_oid", "left_semi")
@@ -143,7 +178,7 @@ def subtree_sizes(nodes: DataFrame) -> DataFrame:
     )
     parent_level = oids.level(F.col("parent_oid"))
     return (
-        families.join(_above(nodes, nodes), "parent_oid")
+        families.join(ancestry(nodes, nodes), "parent_oid")
         .where(F.col("top_level") <= parent_level)
         .withColumn("level", F.explode(F.sequence("top_level", parent_level)))
         .withColumn("height", parent_level + 1 - F.col("level"))
@@ -156,35 +191,14 @@ def subtree_sizes(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _above(children: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each distinct `parent_oid` of `children`, facts about the nodes from it upwards.
-
-    Siblings share these, and most nodes are leaves. `top_level` is where the chain of parents
-    ends: at a node without a parent, or just below a missing one, which may be the parent itself.
-    """
-    level, label = F.col("level"), F.col("label")
-    chain_end = F.when(label.isNull(), level + 1).when(F.col("parent_oid").isNull(), level)
-    return (
-        prefixes(children.select(F.col("parent_oid").alias("oid")))
-        .join(nodes.withColumnRenamed("oid", "prefix"), "prefix", "left")
-        .groupBy(F.col("oid").alias("parent_oid"))
-        .agg(
-            F.max(chain_end.otherwise(1)).alias("top_level"),
-            F.max(F.when(is_current(), level)).alias("last_current_level"),
-            F.collect_list(F.struct(level, label)).alias("labels"),
-        )
-    )
-
-
-def _walkable(nodes: DataFrame) -> DataFrame:
+def _walkable(nodes: DataFrame, above: DataFrame) -> DataFrame:
     """Traps, scalars and tables, with the highest level from which a walk gets to them."""
-    labels = nodes.select(F.col("oid").alias("parent_oid"), F.col("label").alias("parent_label"))
-    above = _above(nodes, nodes).drop("labels").join(labels, "parent_oid", "left")
+    parents = above.withColumn("parent_label", F.try_element_at("labels", F.lit(-1))).drop("labels")
     top_level = F.coalesce("top_level", oids.level(F.col("oid")))
     return (
         classify(nodes)
         .where(F.col("node_class") != "other")
-        .transform(join_lookup, materialize(above, "parents"), "parent_oid", "left")
+        .transform(join_lookup, parents, "parent_oid", "left")
         .select(
             *nodes.columns,
             "node_class",

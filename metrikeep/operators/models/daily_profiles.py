@@ -12,7 +12,7 @@ from metrikeep import codes
 
 N_BINS = 6
 N_CLUSTERS = 4
-MAX_PASSES = 100
+MAX_PASSES = 1000
 
 # Clustering ends when no more than this share of the profiles would still change cluster.
 SETTLED_SHARE = 0.02
@@ -47,7 +47,7 @@ def cluster_profiles(profiles: DataFrame) -> tuple[DataFrame, Centres]:
     It starts from the grouping by busiest bin. No pass of Lloyd's method makes a grouping worse,
     so the result is repeatable and at least as tight as that one, which a random start cannot
     promise. Each pass is one aggregation that returns a row per cluster; `profiles` is read in
-    every pass and should be cached or stored.
+    every pass and should be cached or stored. A grouping that does not settle is an error.
     """
     busiest_bin = F.array_position("profile", F.array_max("profile")) - 1
     assignment = F.least(busiest_bin, F.lit(N_CLUSTERS - 1)).cast("int")
@@ -61,6 +61,8 @@ def cluster_profiles(profiles: DataFrame) -> tuple[DataFrame, Centres]:
         if moved_share <= SETTLED_SHARE and len(proposed) == len(centres):
             break
         assignment, centres = nearest, means
+    else:
+        raise RuntimeError(f"the clusters have not settled after {MAX_PASSES} passes")
     return profiles.withColumn("cluster", assignment), centres
 
 

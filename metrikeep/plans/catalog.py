@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrikeep.functions.oids import with_leading_dot
 from metrikeep.jobs import catalog as catalog_jobs
 from metrikeep.operators.catalog import definitions, templates, tree
 from metrikeep.operators.catalog.definitions import ItemOptions
-from metrikeep.operators.requests import requests_for
 from metrikeep.plans.defaults import AS_OF, trial_target
-from metrikeep.session import warn_about
 from metrikeep.sources.database import Database
 
 
@@ -33,12 +30,8 @@ def catalog_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes that the template walk selects under each requested root."""
-    requests, nodes = Database(spark, data_dir).read_all("admin_requests", "mib_nodes")
-    root = with_leading_dot(F.col("root_oid")).alias("root_oid")
-    roots = requests_for(requests, "template").select(root).dropna().distinct()
-    unknown = roots.join(nodes, F.col("root_oid") == F.col("oid"), "left_anti")
-    warn_about(unknown, "some requested roots are not in the catalog")
-    return tree.walk_from(nodes, roots).select("root_oid", "oid", "node_class", "application")
+    selected = catalog_jobs.select_subtrees(Database(spark, data_dir), trial_target(spark))
+    return selected.select("root_oid", "oid", "node_class", "application")
 
 
 def item_definitions(
@@ -71,7 +64,7 @@ def trap_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discovery_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A discovery rule for every selected table."""
-    rules = catalog_jobs.define_discovery_rules(Database(spark, data_dir))
+    rules = catalog_jobs.define_discovery_rules(Database(spark, data_dir), trial_target(spark))
     return rules.withColumnRenamed("source_oid", "table_oid").drop("status")
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from metrikeep import codes
 from metrikeep.functions.calendar import local_time
 from metrikeep.jobs import models
+from metrikeep.jobs.administration import requested_intervals
 from metrikeep.operators import availability, problems
 from metrikeep.operators.maintenance import maintenance_spans
 from metrikeep.plans.defaults import AS_OF, trial_target
-from metrikeep.session import warn_about
 from metrikeep.sources.database import Database
 
 FIRST_REPORTED_DAY = date(2023, 10, 21)
@@ -22,16 +22,18 @@ START_OF_2024 = 1_704_067_200
 def service_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """The availability of every service in every requested interval."""
     source = Database(spark, data_dir)
-    triggers, events, requests = source.read_all("mon_triggers", "mon_events", "admin_requests")
-    return availability.service_sla(triggers, events, _checked_intervals(requests))
+    intervals = requested_intervals(source, trial_target(spark))
+    return availability.service_sla(*source.read_all("mon_triggers", "mon_events"), intervals)
 
 
 def sla_outside_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same availability, with outages excused while their host was in maintenance."""
     tables = ("mon_triggers", "mon_events", "mon_hosts", "admin_requests")
-    triggers, events, hosts, requests = Database(spark, data_dir).read_all(*tables)
+    source = Database(spark, data_dir)
+    triggers, events, hosts, requests = source.read_all(*tables)
+    intervals = requested_intervals(source, trial_target(spark))
     return availability.sla_outside_maintenance(
-        triggers, events, _checked_intervals(requests), maintenance_spans(hosts, requests)
+        triggers, events, intervals, maintenance_spans(hosts, requests)
     )
 
 
@@ -64,8 +66,3 @@ def predict_long_problems(
     models.train_long_problem_model(source, store, trained_at)
     scored = models.predict_long_problems(source, store, trained_at, now - codes.HOUR)
     return scored.select("eventid", "is_long", "probability")
-
-
-def _checked_intervals(requests: DataFrame) -> DataFrame:
-    warn_about(availability.invalid_interval_requests(requests), "some intervals are invalid")
-    return availability.requested_intervals(requests)

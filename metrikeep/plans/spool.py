@@ -39,7 +39,7 @@ def walk_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_trap_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of the archived trap logs, with its time and sender."""
     logs = trap_logs.spooled_logs(Database(spark, data_dir).read("spool_files"))
-    return imports.read_trap_logs(logs)
+    return imports.read_trap_logs(logs, trial_target(spark))
 
 
 def read_trap_log_varbinds(spark: SparkSession, data_dir: str) -> DataFrame:

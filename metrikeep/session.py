@@ -44,7 +44,6 @@ LOCAL_SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 8
-EXAMPLES_PER_WARNING = 5
 
 
 def build_session(
@@ -97,10 +96,3 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def warn_about(rows: DataFrame, finding: str) -> None:
-    """Log `finding` with a few examples if there are any `rows`."""
-    examples = rows.take(EXAMPLES_PER_WARNING)
-    if examples:
-        logger.warning("%s, for example: %s", finding, [row.asDict() for row in examples])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrikeep.functions.text import joined
+from metrikeep.sources.spool import unopened
 
 # Ids come as strings or as numbers, so all are read as text and checked afterwards.
 ENTITY_FIELDS = ("hostid", "host", "lastaccess", "eventid", "globalmacroid")
@@ -30,7 +31,7 @@ def result_rows(files: DataFrame) -> DataFrame:
 
 
 def rejected_responses(files: DataFrame) -> DataFrame:
-    """(path, problem, error) of the files that are `unreadable`, an `error`, or have `no_list`."""
+    """(path, problem, error) of files that are `hidden`, `unreadable`, an `error` or `no_list`."""
     response = F.col("response")
     problem = (
         F.when(response.isNull(), "unreadable")
@@ -38,9 +39,10 @@ def rejected_responses(files: DataFrame) -> DataFrame:
         .when(response["result"].try_cast("array<variant>").isNull(), "no_list")
     )
     return (
-        _parsed(files, "result: VARIANT, error: STRING")
+        _parsed(files.dropna(subset="content"), "result: VARIANT, error: STRING")
         .select("path", problem.alias("problem"), "response.error")
         .dropna(subset="problem")
+        .union(unopened(files).select("path", F.lit("hidden"), F.lit(None)))
     )
 
 

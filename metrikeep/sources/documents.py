@@ -13,6 +13,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrikeep.sources.database import Database
 from metrikeep.sources.location import Location
 
 # File systems allow 255 bytes in a name. Longer ones are cut to leave room for a SHA-256.
@@ -64,3 +65,17 @@ def write_documents(parts: DataFrame, folder: Location, order: Sequence[str]) ->
         .mapInArrow(write_partition, "n_files BIGINT")
     )
     return sum(task.n_files for task in written.collect())
+
+
+def list_documents(database: Database, name: str, paths: DataFrame) -> None:
+    """Keep table `name` as the list of all documents that runs have written, before writing them.
+
+    The rows of `paths` get `is_current` true. All earlier documents are superseded: they get false,
+    and stay where they are until their owner removes them.
+    """
+    listed, table = paths.withColumn("is_current", F.lit(True)), database.table(name)
+    if table.exists():
+        superseded = table.read().join(paths, "path", "left_anti").select(*paths.columns)
+        database.store_findings(f"{name}_superseded", superseded, "some documents are superseded")
+        listed = listed.union(superseded.withColumn("is_current", F.lit(False)))
+    table.replace(listed)

@@ -6,13 +6,25 @@ few large ones.
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrikeep.session import shuffle_partitions, small_frame
 from metrikeep.sources.location import Location
 
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
+# The paths that Spark's readers pass over, and those among them that its own writers leave.
+HIDDEN_PATH = r"(^|/)(\.|_(?!metadata|common_metadata)[^/=]*(/|$))|\._COPYING_(/|$)"
+WRITER_LEFTOVER = r"(^|/)(_SUCCESS|\.[^/]*\.crc)$"
+
+_ENTRIES = "path STRING, modified_us BIGINT, n_bytes BIGINT"
+
 
 def spooled(spool_files: DataFrame, kind: str) -> DataFrame:
     """The files of one kind in the spool table."""
@@ -20,24 +32,68 @@ def spooled(spool_files: DataFrame, kind: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under `folder`, with paths relative to it. Compressed files are unpacked.
+    """Every file under `folder`, with its path relative to it. Compressed files are unpacked.
 
-    As everywhere in Spark, empty files and those whose name starts with `.` or `_` are skipped.
+    A file or folder whose name starts with `.` or `_` may be half written. Such files are not
+    opened, and have a null content so that they can be reported.
     """
     root = Location(spark, folder)
-    return as_spool_rows(spark.read.format("text").options(**WHOLE_FILES).load(root.literal), root)
+    texts = as_spool_rows(spark.read.format("text").options(**WHOLE_FILES).load(root.literal), root)
+    passed_over = list_files(root).where(F.col("is_hidden") | (F.col("n_bytes") == 0))
+    return texts.union(passed_over.select("path", "modified_at", F.when(~F.col("is_hidden"), "")))
+
+
+def unopened(files: DataFrame) -> DataFrame:
+    """The paths that `read_folder` has passed over."""
+    return files.where(F.col("content").isNull()).select("path")
+
+
+def list_files(root: Location) -> DataFrame:
+    """(path, modified_at, n_bytes, is_hidden) of the files under `root`, listed by the executors.
+
+    Unlike Spark's readers, this also gives the empty and the hidden files.
+    """
+    root_uri = root.uri
+
+    def entries_of(folders: DataFrame, recursive: bool) -> DataFrame:
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, top = FileSystem.from_uri(root_uri)
+            for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+                selector = FileSelector(posixpath.join(top, folder), recursive=recursive)
+                found = files.get_file_info(selector)
+                paths = [posixpath.relpath(each.path, top) for each in found]
+                times = [(each.mtime_ns or 0) // 1000 for each in found]
+                sizes = [each.size if each.is_file else None for each in found]
+                columns = {"path": pa.string(), "modified_us": pa.int64(), "n_bytes": pa.int64()}
+                yield pa.record_batch([paths, times, sizes], schema=pa.schema(columns))
+
+        return folders.mapInArrow(list_folders, _ENTRIES)
+
+    top_level = entries_of(small_frame(root.spark, [("",)], "path STRING"), recursive=False)
+    top_level = top_level.repartition(shuffle_partitions(root.spark), "path")
+    below = entries_of(top_level.where(F.col("n_bytes").isNull()), recursive=True)
+    return (
+        top_level.union(below)
+        .where(F.col("n_bytes").isNotNull() & ~F.col("path").rlike(WRITER_LEFTOVER))
+        .select(
+            "path",
+            F.timestamp_micros("modified_us").alias("modified_at"),
+            "n_bytes",
+            F.col("path").rlike(HIDDEN_PATH).alias("is_hidden"),
+        )
+    )
 
 
 def as_spool_rows(whole_texts: DataFrame, root: Location) -> DataFrame:
     """Name the rows of a batch or streaming read of whole text files under `root`."""
     return whole_texts.select(
-        relative_path(F.col("_metadata.file_path"), root).alias("path"),
+        _relative_path(F.col("_metadata.file_path"), root).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )
 
 
-def relative_path(uri: Column, root: Location) -> Column:
+def _relative_path(uri: Column, root: Location) -> Column:
     """The path below `root` of a file that Spark names by its URI."""
     without_empty_authority = F.regexp_replace(uri, r"^(\w+):///", "$1:/")
     # In a URI, unlike in a form, a plus sign stands for itself.

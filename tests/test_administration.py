@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from metrikeep.jobs import administration
+from pyspark.sql import functions as F
+
+from metrikeep.codes import DAY
+from metrikeep.jobs import administration, backups
+from metrikeep.operators import availability
+from metrikeep.operators.intervals import overlap
 from metrikeep.operators.maintenance import flag_maintenance
 from metrikeep.plans.problems import service_sla, sla_outside_maintenance
 from metrikeep.sources.database import Database
@@ -34,6 +39,26 @@ def test_closing_into_another_folder_follows_the_source(spark, database, tmp_pat
         assert values_of(events, "r_clock") == [None] * (n_events - 1) + [NOW]
 
 
+def test_closing_rewrites_only_the_week_of_the_problem(database):
+    events = [{"clock": NOW - n * 7 * DAY, "objectid": n} for n in (1, 2, 3)]
+    closed_by(database(mon_events=events, admin_requests=[CLOSE_ONE]))
+    before = set(database().read("mon_events").inputFiles())
+    live = database(admin_requests=[CLOSE_ONE, CLOSE_ONE | {"triggerid": 3}])
+    assert closed_by(live) == [(1, 1, NOW), (3, 2, NOW)]
+    assert len(before) == 3 and len(before & set(live.read("mon_events").inputFiles())) == 2
+
+
+def test_a_restore_lets_the_requests_since_the_snapshot_apply_again(spark, database, tmp_path):
+    live = database(mon_events=[{}] * 3, admin_requests=[CLOSE_ONE])
+    root = backups.BackupRoot(spark, tmp_path / "backups")
+    before_closing = backups.snapshot_config(live, root, NOW - DAY)
+    closed_by(live)
+    after_closing = backups.snapshot_config(live, root, NOW)
+    for snapshot, closed_at in ((before_closing, NOW + 1), (after_closing, NOW)):
+        backups.restore_config(snapshot, database())
+        assert closed_by(database(), NOW + 1) == [(1, 1, closed_at)]
+
+
 def test_unconfirmed_requests_change_nothing(database):
     live = database(mon_events=[{}], admin_requests=[CLOSE_ONE | {"confirmed": None}])
     administration.close_problems(live, live, NOW)
@@ -96,3 +121,23 @@ def test_overlapping_outages_count_once_and_invalid_intervals_are_reported(spark
     ]
     assert "intervals are invalid" in caplog.text
     assert rows_of(sla_outside_maintenance(spark, source))[0] == (5, 0, 100, 25, 15, 75.0)
+
+
+def test_every_invalid_interval_is_stored_and_counted(database, caplog):
+    live = database(admin_requests=[{"action": "sla", "from_s": n, "to_s": 1} for n in range(9)])
+    assert rows_of(administration.requested_intervals(live, live)) == [(0, 1)]
+    assert values_of(live.read("invalid_sla_requests"), "from_s") == list(range(1, 9))
+    assert "all 8 are in" in caplog.text
+
+
+def test_only_outages_that_overlap_an_interval_are_added_up(spark, monkeypatch):
+    def overlap_or_fail(start, end):
+        shared = overlap(start, end)
+        return F.when(shared > 0, shared).otherwise(F.raise_error("a pair without overlap"))
+
+    monkeypatch.setattr(availability, "overlap", overlap_or_fail)
+    monkeypatch.setattr(availability, "INTERVALS_PER_PASS", 8)
+    events = frame("mon_events", *({"clock": 10 * n, "r_clock": 11 * n} for n in range(10)))
+    intervals = spark.range(20).selectExpr("10 * id AS from_s", "10 * id + 10 AS to_s")
+    report = availability.service_sla(frame("mon_triggers", {"serviceid": 5}), events, intervals)
+    assert rows_of(report, "from_s", "problem_s") == [(10 * n, n * (n < 10)) for n in range(20)]

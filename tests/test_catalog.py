@@ -54,7 +54,7 @@ def test_items_take_the_options_and_unknown_types_are_reported(database, caplog)
 def test_a_column_that_does_not_fit_is_skipped_and_later_ones_are_still_tried(database):
     columns = [scalar(".1.1.1", "xId"), scalar(".1.1.2", "x" * 230), scalar(".1.1.10", "xDescr")]
     nodes = [*table_nodes(".1"), *columns, *table_nodes(".2"), node(".2.1.1"), *table_nodes(".3")]
-    rules = catalog.define_discovery_rules(database(mib_nodes=nodes))
+    rules = catalog.define_discovery_rules(database(mib_nodes=nodes), database())
     assert rows_of(rules, "source_oid", "expression", "n_skipped") == [
         (".1", "discovery[{#SNMPVALUE},.1.1.10,{#XID},.1.1.1,{#XDESCR},.1.1.10]", 1),
         (".2", "discovery]", 0),
@@ -121,6 +121,19 @@ def test_a_document_that_a_rerun_no_longer_writes_is_reported_and_not_counted(da
         exported = catalog.export_templates(live, live, NOW)
     assert values_of(exported, "requestid") == [1]
     assert "2.xml" in caplog.text and "1.xml" not in caplog.text
+    assert rows_of(live.read("template_files")) == [(1, "1.xml", True), (2, "2.xml", False)]
+
+
+def test_all_findings_about_the_catalog_are_stored(database):
+    scalars = [scalar(f".1.{n}", type=f"ODD{n}") for n in range(7)]
+    tables = [each for n in range(7) for each in table_nodes(f".2.{n}")]
+    requests = [{"action": "template", "root_oid": f"9.{n}"} for n in range(7)]
+    live = database(mib_nodes=scalars + tables, admin_requests=requests)
+    for job in (catalog.select_subtrees, catalog.define_items, catalog.define_discovery_rules):
+        job(live, live)
+    assert values_of(live.read("unknown_roots"), "root_oid") == [f".9.{n}" for n in range(7)]
+    assert values_of(live.read("type_warnings"), "oid") == [f".1.{n}" for n in range(7)]
+    assert values_of(live.read("table_warnings"), "oid") == [f".2.{n}" for n in range(7)]
 
 
 def test_awkward_documents_parse_and_hold_what_was_assembled(spark, awkward_dir, tmp_path):

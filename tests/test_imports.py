@@ -14,7 +14,7 @@ from metrikeep.jobs import imports
 from metrikeep.sources import trap_logs
 from metrikeep.sources.location import Location
 from metrikeep.sources.spool import read_folder
-from tests.building import NOW, frame, rows_of, scalar, table_nodes, trap
+from tests.building import NOW, frame, rows_of, scalar, table_nodes, trap, values_of
 
 
 def write_files(folder: Path, texts: dict[str, str]) -> str:
@@ -62,11 +62,12 @@ def test_a_written_trap_log_reads_back(spark, tmp_path, layout, record):
     assert [row[1:] for row in rows_of(read_back, "pos", "oid", "value")] == varbinds
 
 
-def test_stamps_around_clock_changes_and_text_before_the_first(spark, tmp_path, caplog):
+def test_stamps_around_clock_changes_and_text_before_the_first(spark, database, tmp_path, caplog):
     stamps = ["03:30:00 2023/10/29", "03:30:00 2024/03/31", "10:00:00 2023/02/29"]
     log = "rest of a record\n" + "".join(f"{stamp} ZBXTRAP h\n" for stamp in stamps)
-    logs = trap_logs.logs_in_folder(spark, write_files(tmp_path, {"traps.log.1": log}), "full")
-    assert rows_of(imports.read_trap_logs(logs), "record_no", "clock") == [
+    folder = write_files(tmp_path / "logs", {"traps.log.1": log})
+    logs = trap_logs.logs_in_folder(spark, folder, "full")
+    assert rows_of(imports.read_trap_logs(logs, database()), "record_no", "clock") == [
         (1, 1_698_539_400),
         (2, 1_711_848_600),
         (3, None),
@@ -74,8 +75,21 @@ def test_stamps_around_clock_changes_and_text_before_the_first(spark, tmp_path,
     assert "start inside a record" in caplog.text and "traps.log.1" in caplog.text
 
 
+def test_every_log_is_read_or_reported(spark, database, tmp_path):
+    cut = [f"traps.log.{number}" for number in range(8)]
+    hidden = [".partial", "_old/traps.log", "new._COPYING_", "rack/_traps.log"]
+    texts = dict.fromkeys([*cut, *hidden, "_SUCCESS"], "rest\nZBXTRAP h\n") | {"empty": ""}
+    logs = trap_logs.logs_in_folder(spark, write_files(tmp_path / "logs", texts), "shell")
+    assert values_of(logs, "path") == sorted([*cut, *hidden, "empty"])
+    assert values_of(imports.read_trap_logs(logs, database()), "path") == cut
+    assert values_of(database().read("trap_logs_with_leading_text"), "path") == cut
+    assert values_of(database().read("unopened_trap_logs"), "path") == hidden
+
+
 def test_responses_without_a_list_are_set_aside_with_their_paths(spark, database, tmp_path):
     responses = {
+        "_b.json": '{"result": [{"hostid": "9"}]}',
+        "blank": "",
         "cut": '{"result": [{"hostid": "1"}',
         "empty": '{"result": []}',
         "failed": '{"error": {"code": -32602}}',
@@ -89,6 +103,8 @@ def test_responses_without_a_list_are_set_aside_with_their_paths(spark, database
         (1, None, None, 8),
     ]
     assert rows_of(database().read("rejected_api_responses"), "path", "problem") == [
+        ("_b.json", "hidden"),
+        ("blank", "unreadable"),
         ("cut", "unreadable"),
         ("failed", "error"),
         ("login", "no_list"),

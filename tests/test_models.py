@@ -72,6 +72,13 @@ def test_each_of_up_to_four_distinct_profiles_gets_a_cluster(spark, n_distinct):
     assert clustered.select("cluster").distinct().count() == len(centres) == n_distinct
 
 
+def test_clusters_that_have_not_settled_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(daily_profiles, "MAX_PASSES", 1)
+    shapes = [([2.0 + n, 1.0, 1.0, 1.0, 0.5, 0.5],) for n in range(9)]
+    with pytest.raises(RuntimeError, match="not settled"):
+        daily_profiles.cluster_profiles(small_frame(spark, shapes, "profile ARRAY<DOUBLE>"))
+
+
 def test_the_model_beats_the_baseline_on_later_problems(spark, data_dir, database, caplog):
     source = Database(spark, data_dir)
     models.train_long_problem_model(source, database(), START_OF_2024)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from metrikeep.jobs.recovery import write_recovery_scripts
+from metrikeep.sources.database import Database
 from tests.building import NOW, rows_of
 
 TAGGED = {"applications": ["DR"]}
@@ -34,6 +35,15 @@ def test_a_script_that_a_rerun_no_longer_writes_is_reported(database, tmp_path,
     assert result.isEmpty() and "retired" in caplog.text
 
 
+def test_all_current_and_superseded_scripts_are_listed_after_every_rerun(spark, database, tmp_path):
+    hosts = [{"host": f"h{n}"} for n in range(8)]
+    for n_tagged in (8, 2, 1):
+        items = [TAGGED | {"hostid": n + 1} for n in range(n_tagged)]
+        write_recovery_scripts(database(mon_hosts=hosts, mon_items=items), str(tmp_path), NOW)
+    listed = Database(spark, tmp_path / "2024/02/05").read("_scripts")
+    assert rows_of(listed) == [(f"h{n}", f"h{n}/restore.sh", n == 0) for n in range(8)]
+
+
 def test_every_host_name_gets_a_folder_of_its_own_inside_the_target(database, tmp_path):
     names = ["..", ".", "", "~", "../x", "a/b", "a%2Fb", "a b", "a+b", "_sections"]
     names += ["é" * 200, "é" * 201]

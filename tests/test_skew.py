@@ -10,11 +10,18 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from metrikeep import codes
+from metrikeep.jobs.nightly import NightlyPurges
 from metrikeep.operators import skew
+from metrikeep.operators.catalog import templates
+from metrikeep.operators.catalog.template_xml import document_parts
+from metrikeep.operators.catalog.tree import ancestry, longest_prefix
 from metrikeep.operators.components import connected_components
 from metrikeep.operators.copies import repeat_rows
 from metrikeep.operators.intervals import TrailingWindow, disjoint_pieces
+from metrikeep.operators.maintenance import flag_maintenance
 from metrikeep.operators.medians import exact_median
+from metrikeep.operators.purges import unkept_series
 from metrikeep.operators.timeline import (
     EarlierMax,
     Following,
@@ -23,18 +30,10 @@ from metrikeep.operators.timeline import (
     Timeline,
     Total,
 )
+from metrikeep.operators.unchanged import Cleaning, cleaning_policies
 from metrikeep.session import small_frame
-from tests.building import bag_of, rows_of
-
-
-@pytest.fixture
-def unaided(spark):
-    """A session in which Spark neither broadcasts nor rearranges tasks by itself."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.shuffle.partitions", 32)
-    return session
+from metrikeep.sources.database import Database
+from tests.building import NOW, bag_of, node, rows_of, scalar, write_tables
 
 
 def largest_task_share(rows) -> float:
@@ -56,7 +55,7 @@ def test_a_heavy_key_is_shared_among_tasks_even_within_one_second(unaided):
     )
 
 
-def test_a_heavy_key_is_not_shuffled_to_a_lookup_too_large_to_broadcast(unaided, monkeypatch):
+def test_a_heavy_key_is_salted_for_a_lookup_too_large_to_broadcast(unaided, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
     lookup = unaided.range(5000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("more"))
     joined = skew.join_lookup(a_third_in_one_key(unaided), lookup, "key")
@@ -64,6 +63,101 @@ def test_a_heavy_key_is_not_shuffled_to_a_lookup_too_large_to_broadcast(unaided,
     assert largest_task_share(joined) < 0.1
 
 
+@pytest.mark.parametrize("heavy_key", [0, None])
+def test_copies_of_one_row_and_null_keys_are_spread_too(unaided, large_lookups, heavy_key):
+    is_heavy = F.col("key") == 0
+    facts = a_third_in_one_key(unaided).select(
+        F.when(is_heavy, heavy_key).otherwise(F.col("key")).alias("key"),
+        F.when(is_heavy, 0).otherwise(F.col("seq")).alias("seq"),
+    )
+    lookup = unaided.range(5000).select(F.col("id").cast("int").alias("key"), "id")
+    joined = skew.join_lookup(facts, lookup, "key", "left")
+    assert joined.where("key <=> id").count() == 600_000
+    assert largest_task_share(joined) < 0.15
+
+
+def test_the_trunk_of_the_catalog_is_a_salted_key(unaided, large_lookups):
+    def nodes(parent: str, count: int):
+        oid = F.concat(F.lit(f"{parent}."), "id")
+        return unaided.range(count).select(oid.alias("oid"))
+
+    catalog = nodes("", 2).union(nodes(".1.3.6", 20_000))
+    found = longest_prefix(nodes(".1.3.6", 40_000), catalog)
+    assert "_salt" in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(found.groupBy(F.col("node_oid") == ".1").count()) == [
+        (False, 20_000),
+        (True, 20_000),
+    ]
+
+
+def test_the_documents_of_one_much_requested_root_are_made_by_many_tasks(
+    unaided, large_lookups, tmp_path
+):
+    requests = [{"action": "template", "root_oid": ".1"}] * 400
+    catalog = [node(".1"), *(scalar(f".1.{n}") for n in range(100))]
+    unaided.conf.set("spark.sql.shuffle.partitions", 8)
+    source = Database(unaided, write_tables(tmp_path, mib_nodes=catalog, admin_requests=requests))
+    nodes, options = source.read("mib_nodes"), templates.TemplateOptions()
+    valid = templates.validate_requests(source.read("admin_requests"), nodes)
+    given = valid, nodes, ancestry(nodes, nodes), options
+    content = templates.template_content(*given).materialized()
+    parts = document_parts(templates.template_headers(*given), content, options, NOW)
+    assert largest_task_share(parts) < 0.5
+
+
+class TestScansOfTheSamples:
+    """However large the lookups are, chained steps do not multiply the passes over the samples."""
+
+    N_SAMPLES = 60_000
+
+    @pytest.fixture
+    def tables(self, unaided, large_lookups, tmp_path):
+        unaided.conf.set("spark.sql.shuffle.partitions", 4)
+        items = [{}, {"status": 1}, {"value_type": 0}]
+        requests = [{"action": "maintenance", "host": "web"}]
+        folder = write_tables(tmp_path, mon_hosts=[{}], mon_items=items, admin_requests=requests)
+        self.live = Database(unaided, folder)
+        self.rows_read = rows_read = unaided.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                rows_read.add(batch.num_rows)
+                yield batch
+
+        samples = unaided.range(self.N_SAMPLES).selectExpr(
+            "id % 3 + 1 AS itemid",
+            "id AS clock",
+            "id AS seq",
+            "IF(id % 3 = 2, 'history', 'history_text') AS series",
+            "'same' AS value_text",
+        )
+        others = self.live.read_named([*codes.CONFIG_TABLES, "admin_requests"])
+        return others | {"mon_samples": samples.mapInArrow(counted, samples.schema)}
+
+    def n_scans(self) -> float:
+        return self.rows_read.value / self.N_SAMPLES
+
+    def test_flagging_maintenance(self, tables):
+        names = ("mon_samples", "mon_items", "mon_hosts", "admin_requests")
+        assert flag_maintenance(*map(tables.get, names)).where("in_maintenance").count() == 3600
+        assert self.n_scans() <= 2
+
+    def test_the_nightly_cleaning(self, tables):
+        items = tables["mon_items"]
+        policies = cleaning_policies(items, tables["mon_hosts"], unkept_series(items))
+        assert Cleaning.of(tables["mon_samples"], policies).kept().count() == 20_001
+        assert self.n_scans() <= 4
+
+    def test_counting_the_outcomes_as_well_costs_one_more(self, tables):
+        with NightlyPurges(tables, self.live, self.live, purge_unkept=True) as nightly:
+            outcomes = nightly.store()
+        assert outcomes == {
+            "history": {"kept": 20_000},
+            "history_text": {"kept": 1, "unchanged": 19_999, "disabled": 20_000},
+        }
+        assert self.n_scans() <= 5
+
+
 def test_ordinary_keys_get_a_plain_window(spark):
     rows = spark.range(200_000).select((F.col("id") % 500).alias("key"), "id")
     ranked = Timeline.of(rows, ["key"], ["id"]).measure(rank=RunningSum(F.lit(1))).rows()
