@@ -18,7 +18,7 @@ from metrikeep.operators.partitions import (
     PartitionScheme,
     partition_contents,
 )
-from metrikeep.session import logger, shuffle_partitions, small_frame
+from metrikeep.session import in_parallel, logger, shuffle_partitions, small_frame
 from metrikeep.sources.database import Database
 from metrikeep.sources.table import DataFile, Partition, Table
 
@@ -35,6 +35,12 @@ class Compaction(NamedTuple):
     files_after: int
 
 
+class Rebuild(NamedTuple):
+    series: str
+    partition_name: str
+    files_before: int
+
+
 def compact_tables(
     database: Database,
     names: Sequence[str] = codes.CONFIG_TABLES,
@@ -44,7 +50,8 @@ def compact_tables(
 
     A partition that has no surplus files is left alone.
     """
-    files = {name: database.table(name).files() for name in names}
+    listings = [database.table(name).files for name in names]
+    files = dict(zip(names, in_parallel(database.spark, listings), strict=True))
     surplus = {
         name: Counter(file.partition for file in found) - _files_needed(found, file_bytes)
         for name, found in files.items()
@@ -54,7 +61,8 @@ def compact_tables(
         table = database.table(name)
         for wave in _in_waves(file for file in files[name] if file.partition in surplus[name]):
             _rewrite(table, wave, file_bytes)
-        done.append(Compaction(name, position, len(files[name]), len(table.files())))
+        after = table.files() if surplus[name] else files[name]
+        done.append(Compaction(name, position, len(files[name]), len(after)))
         logger.info("compacted %s", done[-1])
     return done
 
@@ -65,27 +73,34 @@ def rebuild_cold_partitions(
     cold_after: int = COLD_AFTER,
     scheme: PartitionScheme = PartitionScheme(),
     file_bytes: int = TARGET_FILE_BYTES,
-) -> DataFrame:
-    """Rewrite the partitions that closed more than `cold_after` seconds ago.
+) -> list[Rebuild]:
+    """Rewrite the partitions that closed more than `cold_after` seconds ago, and return those.
 
-    One that was rebuilt before and has had no rows since is left alone, so a daily run costs about
-    a day of data. Returns every partition with its rows, items, and files before and after.
+    One that was rebuilt before and has had no rows since is neither listed nor read, so a daily run
+    costs about a day of data.
     """
-    before = samples.files()
     due = {
-        file.partition
-        for file in before
-        if not file.compacted and partition_end(file.partition[1], scheme.zone) < now - cold_after
+        (series, name)
+        for series, name in samples.uncompacted_partitions()
+        if partition_end(name, scheme.zone) < now - cold_after
     }
-    for wave in _in_waves(file for file in before if file.partition in due):
+    before = samples.files(due)
+    for wave in _in_waves(before):
         _rewrite(samples, wave, file_bytes)
     logger.info("rebuilt %d partitions of %s", len(due), samples.location)
-
     n_before = Counter(file.partition for file in before)
-    n_after = Counter(file.partition for file in samples.files())
+    return [Rebuild(*partition, n_before[partition]) for partition in sorted(due)]
+
+
+def rebuild_report(
+    samples: Table, rebuilds: Sequence[Rebuild], scheme: PartitionScheme = PartitionScheme()
+) -> DataFrame:
+    """Every partition with its rows, items, and files before and after. This reads all samples."""
+    rebuilt = {each[:2]: each.files_before for each in rebuilds}
+    n_files = Counter(file.partition for file in samples.files())
     file_counts = small_frame(
         samples.spark,
-        ((*each, each in due, n_before[each], n_after[each]) for each in n_after),
+        ((*each, each in rebuilt, rebuilt.get(each, n), n) for each, n in n_files.items()),
         """series STRING, partition_name STRING, rebuilt BOOLEAN,
            files_before BIGINT, files_after BIGINT""",
     )

@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from metrikeep import codes
 from metrikeep.functions.calendar import Period, local_date, partition_end
-from metrikeep.operators.partitions import PARTITION_KEY, PartitionScheme, with_partition_name
+from metrikeep.operators.partitions import (
+    PARTITION_KEY,
+    PartitionScheme,
+    apply_retention,
+    with_partition_name,
+)
 from metrikeep.operators.purges import clean_bookkeeping
 from metrikeep.operators.series import hourly_rollup
 from metrikeep.session import logger
 from metrikeep.sources.database import Database
+from metrikeep.sources.layouts import laid_out
 from metrikeep.sources.merging import insert_new, upsert
 from metrikeep.sources.table import Partition, Table
 
@@ -25,7 +31,7 @@ def partition_samples(
     samples: DataFrame, target: Database, scheme: PartitionScheme = PartitionScheme()
 ) -> Table:
     """Make `samples` those of `target`, in one folder per series and period and sorted by item."""
-    named = with_partition_name(samples, scheme)
+    named = with_partition_name(laid_out(samples, PARTITION_KEY), scheme)
     return target.table("mon_samples").reorganize(named, PARTITION_KEY, SAMPLE_ORDER)
 
 
@@ -49,7 +55,10 @@ def merge_samples(
     is_incomplete = reduce(or_, map(F.isnull, ["series", *SAMPLE_ORDER]))
     refusal = F.raise_error("a delivered sample lacks its series, itemid, clock or seq")
     complete = delivered.where(F.when(is_incomplete, refusal).otherwise(True))
-    return insert_new(stored, with_partition_name(complete, scheme), ["seq"])
+    named = with_partition_name(complete, scheme)
+    if stored.exists():
+        named = named.unionByName(stored.read([]), allowMissingColumns=True)
+    return insert_new(stored, named, ["seq"])
 
 
 def drop_expired_partitions(stored: Table, scheme: PartitionScheme, now: int) -> list[Partition]:
@@ -61,8 +70,6 @@ def drop_expired_partitions(stored: Table, scheme: PartitionScheme, now: int) ->
     )
     if expired:
         stored.drop(expired)
-    for series, name in expired:
-        logger.info("dropped partition %s of %s", name, series)
     return expired
 
 
@@ -71,13 +78,19 @@ def maintain_partitions(
 ) -> list[Partition]:
     """Partition the samples, drop expired partitions, and clean sessions and audit details.
 
-    Samples that are already partitioned in place are not rewritten. Returns the dropped partitions.
+    Samples that are already partitioned in place are not rewritten, and of others only those to
+    keep are. Returns the dropped partitions.
     """
-    if target.is_same_as(source):
-        stored = partitioned_samples(target, scheme)
+    stored = target.table("mon_samples")
+    if target.is_same_as(source) and stored.partition_by == tuple(PARTITION_KEY):
+        dropped = drop_expired_partitions(stored, scheme, now)
     else:
-        stored = partition_samples(source.read("mon_samples"), target, scheme)
-    dropped = drop_expired_partitions(stored, scheme, now)
+        kept, removed = apply_retention(source.read("mon_samples"), scheme, now)
+        expired = with_partition_name(removed, scheme).select(*PARTITION_KEY).distinct()
+        dropped = sorted(map(tuple, expired.collect()))
+        partition_samples(kept, target, scheme)
+    for series, name in dropped:
+        logger.info("dropped partition %s of %s", name, series)
     cleaned = clean_bookkeeping(source.read("bookkeeping"), now, scheme.zone)
     target.table("bookkeeping").replace(cleaned)
     return dropped

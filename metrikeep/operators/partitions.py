@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrikeep import codes
 from metrikeep.functions.calendar import Period, local_date, local_midnight, local_time, start_of
-from metrikeep.operators.split import Split, remove_where
+from metrikeep.operators.split import Split
 from metrikeep.operators.timeline import COPIES, EarlierMax, Timeline
 
 PARTITION_KEY = ["series", "partition_name"]
@@ -45,6 +47,15 @@ class PartitionScheme:
         matching = [prefix for prefix in self.by_prefix if series.startswith(prefix)]
         return self.by_prefix[max(matching, key=len)] if matching else self.default
 
+    def cases(self) -> Iterator[tuple[Column, Retention]]:
+        """Each retention, with a plain test of whether it is that of a row's series."""
+        series = F.col("series")
+        for prefix, retention in {"": self.default, **self.by_prefix}.items():
+            longer = (key for key in self.by_prefix if key != prefix and key.startswith(prefix))
+            tests = [~series.startswith(key) for key in longer]
+            applies = reduce(and_, tests, series.startswith(prefix))
+            yield (applies if prefix else applies | series.isNull()), retention
+
     def first_day(self, clock: Column) -> Column:
         """The first local day of the partition that `clock` falls into in the row's series."""
         day = local_date(clock, self.zone)
@@ -75,8 +86,20 @@ def with_partition_name(samples: DataFrame, scheme: PartitionScheme) -> DataFram
 
 
 def apply_retention(samples: DataFrame, scheme: PartitionScheme, now: int) -> Split:
-    """Remove the samples of expired periods, for tables that are not stored in partitions."""
-    return remove_where(samples, F.col("clock") < scheme.cutoff(now))
+    """Remove the samples of expired periods. Both sides are filters that reach a Parquet scan."""
+    clock = F.col("clock")
+    is_partitioned = "partition_name" in samples.columns
+    kept, removed = [] if is_partitioned else [clock.isNull()], []
+    for applies, retention in scheme.cases():
+        cutoff = retention.cutoff(now, scheme.zone)
+        is_recent = clock >= cutoff
+        if is_partitioned:
+            # This holds by whatever period and zone the samples were partitioned.
+            earliest = local_time(cutoff - 9 * codes.DAY, scheme.zone)
+            is_recent &= F.col("partition_name") >= f"p{earliest:%Y_%m}"
+        kept.append(applies & is_recent)
+        removed.append(applies & (clock < cutoff))
+    return Split(samples.where(reduce(or_, kept)), samples.where(reduce(or_, removed)))
 
 
 def partition_stats(

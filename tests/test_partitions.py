@@ -6,12 +6,14 @@ import logging
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from metrikeep.codes import DAY, LOCAL_ZONE
 from metrikeep.functions.calendar import Period, local_midnight, partition_end
 from metrikeep.jobs import compaction, partitions, purges
 from metrikeep.operators.partitions import PartitionScheme, Retention, apply_retention
+from metrikeep.sources.location import Location
 from tests.building import NOW, bag_of, frame, rows_of, values_of
 
 
@@ -98,7 +100,7 @@ def test_cold_partitions_are_rebuilt_once_and_the_others_left_alone(database, st
     warm_files = set(stored.read(warm).inputFiles())
 
     def rebuild() -> list[tuple]:
-        report = compaction.rebuild_cold_partitions(stored, NOW)
+        report = compaction.rebuild_report(stored, compaction.rebuild_cold_partitions(stored, NOW))
         return rows_of(report.drop("series", "upper_bound", "n_rows"))
 
     with stopping_at("versions"):
@@ -114,11 +116,39 @@ def test_a_rebuild_that_stops_keeps_its_finished_waves(database, monkeypatch, st
     stored = partitions.partitioned_samples(database(mon_samples=days_ago(20, 21, 22)))
     with stopping_at("versions", nth=3):
         compaction.rebuild_cold_partitions(stored, NOW)
-    resumed = compaction.rebuild_cold_partitions(partitions.partitioned_samples(database()), NOW)
+    stored = partitions.partitioned_samples(database())
+    resumed = compaction.rebuild_report(stored, compaction.rebuild_cold_partitions(stored, NOW))
     assert values_of(resumed.where("rebuilt"), "partition_name") == ["p2024_01_16"]
     assert values_of(resumed, "n_rows") == [1, 1, 1]
 
 
+def test_a_rebuild_with_nothing_due_neither_lists_nor_reads_any_data(database, monkeypatch):
+    stored = partitions.partitioned_samples(database(mon_samples=days_ago(0, 20)))
+    assert compaction.rebuild_cold_partitions(stored, NOW) == [("history_text", "p2024_01_16", 1)]
+    monkeypatch.delattr(Location, "glob")
+    monkeypatch.delattr(SparkSession, "read")
+    assert compaction.rebuild_cold_partitions(stored, NOW) == []
+
+
+def test_retention_reaches_the_scan_as_filters_on_clock_and_partition(database):
+    live = database(mon_samples=days_ago(0, 200) + days_ago(200, 500, series="trends"))
+    weekly = PartitionScheme(Retention(Period.WEEK, 1), {})
+    delivered = live.read("mon_samples")
+    stored = partitions.partition_samples(delivered, live, weekly).read()
+    for samples in (delivered, stored):
+        kept = apply_retention(samples, PartitionScheme(), NOW).kept
+        scan = kept._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+        assert "GreaterThanOrEqual(clock,1699308000)" in scan.apply("PushedFilters")
+        assert values_of(kept, "seq") == [1, 3]
+    assert "p2023_10" in scan.apply("PartitionFilters")
+
+
+def test_expired_samples_are_not_written_when_a_table_is_first_partitioned(database):
+    live = database(mon_samples=days_ago(0, 100))
+    assert partitions.maintain_partitions(live, live, NOW) == [("history_text", "p2023_10_28")]
+    assert live.table("mon_samples").unused_folders() == []
+
+
 @pytest.mark.parametrize(
     ("purge", "kept"),
     [(purges.purge_orphan_samples, [1, 2, 3, 4]), (purges.discard_unchanged, [1, 3, 4, 5, 6])],
