@@ -12,8 +12,10 @@ import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from metrikeep import codes, plans
 from metrikeep.functions.calendar import Period
@@ -28,20 +30,22 @@ from metrikeep.jobs import (
     partitions,
     purges,
     recovery,
+    space,
 )
 from metrikeep.jobs.backups import BackupRoot
 from metrikeep.operators.catalog.definitions import ItemOptions
 from metrikeep.operators.catalog.templates import TemplateOptions
 from metrikeep.operators.partitions import PartitionScheme, Retention
 from metrikeep.operators.recovery import RECOVERY_TAG
-from metrikeep.session import build_session, logger
+from metrikeep.session import build_session, logger, small_frame
 from metrikeep.sources.database import Database
-from metrikeep.sources.fleet import read_fleet_folder
+from metrikeep.sources.location import Location
+from metrikeep.sources.scratch import scratch_scope
 from metrikeep.sources.snapshots import Snapshot
 from metrikeep.sources.spool import read_folder
 from metrikeep.sources.trap_logs import logs_in_folder, record_varbinds
 from metrikeep.streaming import samples, trap_logs
-from metrikeep.streaming.feed import Feed
+from metrikeep.streaming.feed import BYTES_PER_BATCH, Feed
 
 PURGES = {
     "orphan-events": purges.purge_orphan_events,
@@ -69,6 +73,10 @@ OPTIONS = {
     "files": {"required": True, "help": "folder of input files"},
     "progress": {"required": True, "help": "checkpoint folder of the stream"},
     "interval": {"help": "keep running and look for files this often, as in '30 seconds'"},
+    "batch_bytes": {"type": int, "default": BYTES_PER_BATCH, "help": "most input for one batch"},
+    "dated": {"action": "store_true", "help": "work off each dated subfolder of the files in turn"},
+    "table": {"required": True, "help": "name of a table"},
+    "keep": {"required": True, "choices": ["delivered", "stored"], "help": "which version counts"},
     "log": {"required": True, "help": "folder of the trap log"},
     "layout": {"choices": ["full", "varbind", "shell", "raw"], "default": "full"},
     "nodes": {"help": "folder with the table mib_nodes, for the varbind layout"},
@@ -154,11 +162,12 @@ def rebuild_partitions(target: Database, now: int, zone: str) -> DataFrame:
     """Compact the partitions that closed more than ten days ago."""
     scheme = PartitionScheme(zone=zone)
     stored = partitions.partitioned_samples(target, scheme)
-    return compaction.rebuild_cold_partitions(stored, now, scheme=scheme).where("rebuilt")
+    rebuilt = compaction.rebuild_cold_partitions(stored, now, scheme=scheme)
+    return small_frame(target.spark, rebuilt, "series STRING, partition_name STRING, files BIGINT")
 
 
 def compact(target: Database) -> None:
-    """Rewrite every stored table but the samples into few files. Streams leave many."""
+    """Rewrite every stored table but the samples into few files."""
     compaction.compact_tables(target, [n for n in target.stored_tables() if n != "mon_samples"])
 
 
@@ -194,7 +203,7 @@ def import_walks(files: str, target: Database) -> DataFrame:
 
 def import_trap_logs(files: str, target: Database, layout: str, zone: str) -> None:
     """Turn a folder of trap logs into the tables trap_records and trap_record_varbinds."""
-    records = imports.read_trap_logs(logs_in_folder(target.spark, files, layout), zone)
+    records = imports.read_trap_logs(logs_in_folder(target.spark, files, layout), target, zone)
     target.store("trap_record_varbinds", record_varbinds(target.store("trap_records", records)))
 
 
@@ -204,41 +213,70 @@ def import_responses(files: str, target: Database) -> None:
 
 
 def import_fleet(files: str, target: Database) -> None:
-    """Turn a folder of <server>/<db>/<table>.parquet into the table fleet_rows."""
-    target.store("fleet_rows", read_fleet_folder(target.spark, files))
+    """Turn a folder of <server>/<db>/<table>.parquet into fleet_rows and fleet_schemas."""
+    fleet.import_fleet(files, target)
 
 
 def receive_traps(
-    files: str, log: str, progress: str, layout: str, nodes: str | None, interval: str | None
+    files: str,
+    log: str,
+    progress: str,
+    layout: str,
+    nodes: str | None,
+    interval: str | None,
+    batch_bytes: int,
+    dated: bool,
 ) -> None:
     """Append arriving traps to a trap log."""
-    feed = Feed(SparkSession.active(), files, progress, interval=interval)
-    if layout == "full":
-        stream = trap_logs.receive_full(feed, log)
-    elif layout == "shell":
-        stream = trap_logs.receive_shell(feed, log)
-    elif layout == "raw":
-        stream = trap_logs.dump_raw(feed, log)
+    spark = SparkSession.active()
+    receivers = {
+        "full": trap_logs.receive_full,
+        "shell": trap_logs.receive_shell,
+        "raw": trap_logs.dump_raw,
+    }
+    if layout in receivers:
+        receive = receivers[layout]
     elif nodes is None:
         raise SystemExit("the varbind layout needs --nodes")
     else:
-        stream = trap_logs.receive_varbind(feed, Database(feed.spark, nodes).read("mib_nodes"), log)
-    stream.awaitTermination()
+        receive = partial(trap_logs.receive_varbind, nodes=Database(spark, nodes).read("mib_nodes"))
+    feed = Feed(spark, files, progress, interval=interval, bytes_per_batch=batch_bytes)
+    _run_stream(partial(receive, log=trap_logs.TrapLog(Location(spark, log))), feed, dated)
 
 
 def ingest_samples(
-    files: str, target: Database, progress: str, zone: str, interval: str | None
+    files: str,
+    target: Database,
+    progress: str,
+    zone: str,
+    interval: str | None,
+    batch_bytes: int,
+    dated: bool,
 ) -> None:
     """Load arriving samples into their partitions, each exactly once."""
-    feed = Feed(target.spark, files, progress, interval=interval)
-    samples.ingest(feed, target.location.path, PartitionScheme(zone=zone)).awaitTermination()
+    feed = Feed(target.spark, files, progress, interval=interval, bytes_per_batch=batch_bytes)
+    ingest = partial(samples.ingest, target=target.location.path, scheme=PartitionScheme(zone=zone))
+    _run_stream(ingest, feed, dated)
+
+
+def _run_stream(start: Callable[[Feed], StreamingQuery], feed: Feed, dated: bool) -> None:
+    if not dated:
+        start(feed).awaitTermination()
+    elif feed.interval:
+        raise SystemExit("--dated ends when all is worked off; schedule it instead of --interval")
+    else:
+        feed.work_off_by_folder(start)
+
+
+def settle_delivery(target: Database, table: str, keep: str) -> None:
+    """Choose between a table that was delivered anew and the version that jobs have stored."""
+    target.settle_delivery(table, keep_stored=keep == "stored")
 
 
 def unused_folders(target: Database) -> None:
-    """List the folders of replaced and dropped rows, which may be removed while no job runs."""
-    for name in target.stored_tables():
-        for folder in target.table(name).unused_folders():
-            print(folder)
+    """List the bytes and folders of replaced rows, which may be removed while no job runs."""
+    for folder, n_bytes in space.reclaimable_space(target).items():
+        print(n_bytes, folder, sep="\t")
 
 
 def expired_backups(backup_root: str) -> None:
@@ -269,6 +307,7 @@ COMMANDS = (
     import_fleet,
     receive_traps,
     ingest_samples,
+    settle_delivery,
     unused_folders,
     expired_backups,
 )
@@ -302,6 +341,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["now"] = int(time.time())
         logger.info("running with --now %d", arguments["now"])
 
-    report = command(**arguments)
-    if report is not None:
-        report.show(n=50, truncate=60)
+    with scratch_scope(spark):
+        report = command(**arguments)
+        if report is not None:
+            report.show(n=50, truncate=60)
+    if "target" in arguments and command is not unused_folders:
+        space.record_reclaimable_space(arguments["target"])

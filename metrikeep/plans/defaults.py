@@ -23,7 +23,7 @@ def trial_backup_root(spark: SparkSession) -> BackupRoot:
 
 
 def table_as_feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    """An input table's files as the backlog of a new stream."""
+    """An input table's files as the backlog of a new stream: one batch, as they have no order."""
     # A stream takes a folder or a pattern but not a file, and a table may be either.
     pattern = f"{Location(spark, data_dir).literal}/{{{table}.parquet}}"
-    return Feed(spark, pattern, new_folder(spark, "progress").path)
+    return Feed(spark, pattern, new_folder(spark, "progress").path, bytes_per_batch=None)

@@ -48,7 +48,7 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest text of each recovery item."""
     tagged = tagged_items(*Database(spark, data_dir).read_all("mon_hosts", "mon_items"))
     target = _stored(spark, data_dir, "mon_samples", samples.track_latest_texts, tagged=tagged)
-    return target.read("latest_texts")
+    return target.read("latest_texts").drop("bucket")
 
 
 def stream_discard_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_route_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route traps to their hosts' items, and keep totals per host."""
     hosts, items = Database(spark, data_dir).read_all("mon_hosts", "mon_items")
     target = _stored(spark, data_dir, "snmp_traps", traps.route, hosts=hosts, items=items)
-    return target.read("host_totals").drop("last_received_at")
+    return target.read("host_totals").drop("last_received_at", "bucket")
 
 
 def stream_trap_storms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +91,9 @@ def stream_trap_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _logged(
     spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery], **options
 ) -> DataFrame:
-    log = new_folder(spark, "trap-log").path
+    log = trap_logs.TrapLog(new_folder(spark, "trap-log"), with_origins=True)
     start(table_as_feed(spark, data_dir, table), log=log, **options).awaitTermination()
-    return trap_logs.logged_records(spark, log).read()
+    return log.origins().read()
 
 
 def _stored(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metrikeep.sources.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SCOPE_SETTING = "metrikeep.scratch.scope"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Stores rows under a name for their purpose, and returns them as read back.
@@ -20,8 +21,23 @@ Save = Callable[[DataFrame, str], DataFrame]
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """Name a folder that nothing else uses and that every executor can reach."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or _default_shared_folder(spark)
-    return Location(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark) or _make_local_folder(spark)
+    return Location(spark, shared) / f"{_scope(spark)}{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all working space that a session takes during a block, once the block has succeeded.
+
+    No DataFrame made in the block may be used after it. A command and a stream's batch are such
+    blocks, since they store all that they produce.
+    """
+    outer = _scope(spark)
+    own = f"{outer}run-{uuid.uuid4().hex}/"
+    with _setting(spark, SCOPE_SETTING, own, outer):
+        yield
+    if shared := _shared_folder(spark):
+        _remove(Location(spark, shared) / own)
 
 
 @contextmanager
@@ -29,7 +45,7 @@ def staging_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
     """Make a new folder and remove it once the block has succeeded; after a failure it stays."""
     folder = new_folder(spark, purpose)
     yield folder
-    folder.file_system.delete(folder.hadoop_path, True)
+    _remove(folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -48,12 +64,24 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Save]:
     that step has ended.
     """
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    with (
+        _setting(spark, SHUFFLE_CLEANUP_SETTING, "true", before),
+        staging_folder(spark, purpose) as folder,
+    ):
+        yield lambda rows, name: _written(rows, folder / f"{name}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, during: str, after: str) -> Iterator[None]:
+    spark.conf.set(key, during)
     try:
-        with staging_folder(spark, purpose) as folder:
-            yield lambda rows, name: _written(rows, folder / f"{name}-{uuid.uuid4().hex}")
+        yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(key, after)
+
+
+def _remove(own_folder: Location) -> None:
+    own_folder.file_system.delete(own_folder.hadoop_path, True)
 
 
 def _written(rows: DataFrame, folder: Location) -> DataFrame:
@@ -61,10 +89,17 @@ def _written(rows: DataFrame, folder: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
 
 
-def _default_shared_folder(spark: SparkSession) -> str:
+def _scope(spark: SparkSession) -> str:
+    return spark.conf.get(SCOPE_SETTING, "")
+
+
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
+def _make_local_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="metrikeep-"))
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="metrikeep-"))
     return context.getCheckpointDir()

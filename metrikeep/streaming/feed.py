@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +11,22 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from metrikeep.sources.location import Location
 from metrikeep.sources.schemas import schema_of
-from metrikeep.sources.spool import WHOLE_FILES, as_spool_rows, relative_path
-from metrikeep.sources.table import Mark
+from metrikeep.sources.scratch import scratch_scope
+from metrikeep.sources.spool import WHOLE_FILES, as_spool_rows, list_files
+from metrikeep.sources.table import Mark, Table
 
 # By default Spark silently skips a file that is dated over a week before the newest it has seen.
 MAX_FILE_AGE = "36500d"
 
+BYTES_PER_BATCH = 16 * 2**30
+
 
 @dataclass(frozen=True)
 class Feed:
     """Files that arrive in `source`, a folder or a glob pattern, taken oldest first.
 
-    `progress` is the stream's checkpoint folder, on storage that outlives the cluster. Without an
+    `progress` is the stream's checkpoint folder, on storage that outlives the cluster. A batch is
+    limited by `files_per_batch` if that is given, and else by `bytes_per_batch`. Without an
     `interval` such as "30 seconds", the stream works off what has arrived and then ends.
     """
 
@@ -31,6 +35,7 @@ class Feed:
     progress: str
     files_per_batch: int | None = None
     interval: str | None = None
+    bytes_per_batch: int | None = BYTES_PER_BATCH
 
     def rows(self, table: str) -> DataFrame:
         """The files as Parquet, with the declared schema of `table`."""
@@ -43,18 +48,21 @@ class Feed:
         return as_spool_rows(reader.load(root.path), root)
 
     def empty_files(self, batch: DataFrame, mark: Mark) -> DataFrame:
-        """(path, content) of the files that a batch of `text_files` has taken but has no row for.
+        """(path, content) of the empty files that go with a batch of `text_files`.
 
-        Spark reads nothing from an empty file, but does note it in the progress folder.
+        Spark starts a batch for such a file but reads no row from it. So they are looked up in the
+        folder, and noted with their batch, which thus gets the same ones if it is repeated.
         """
-        notes = Location(self.spark, self.progress) / "sources/0"
-        taken = self.spark.read.json(
-            f"{notes.literal}/{{{mark.position},{mark.position}.compact}}",
-            schema="path STRING, batchId BIGINT",
-        ).where(F.col("batchId") == mark.position)
-        path = relative_path(F.col("path"), Location(self.spark, self.source))
-        files = taken.select(path.alias("path"), F.lit("").alias("content"))
-        return files.join(batch, "path", "left_anti")
+        noted = Table(self.spark, Location(self.spark, self.progress) / "empty-files")
+        files = list_files(Location(self.spark, self.source))
+        new = files.where((F.col("n_bytes") == 0) & ~F.col("is_hidden"))
+        if noted.exists():
+            new = new.join(noted.read(), "path", "left_anti")
+        if self.files_per_batch:
+            new = new.orderBy("modified_at", "path").limit(self.files_per_batch - batch.count())
+        noted.append(new.select("path", F.lit(mark.position).cast("bigint").alias("batch")), mark)
+        own = noted.merge_appends().read().where(F.col("batch") == mark.position)
+        return own.select("path", F.lit("").alias("content"))
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, Mark], None]) -> StreamingQuery:
         """Give `handle` each batch with its mark. After a stop, the last one may come again.
@@ -65,12 +73,35 @@ class Feed:
         def handle_with_mark(batch: DataFrame, number: int) -> None:
             # The id lasts as long as the progress folder, just as the numbering of batches does.
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, Mark(stream_id, number))
+            with scratch_scope(batch.sparkSession):
+                handle(batch, Mark(stream_id, number))
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_with_mark).trigger(**pace)
         return writer.start(checkpointLocation=self.progress)
 
+    def work_off_by_folder(self, start: Callable[[Feed], StreamingQuery]) -> list[str]:
+        """Run a stream to its end for each subfolder that has new files, and return their names.
+
+        A stream remembers every file that it has taken. If files arrive in a folder for each day,
+        such as `2024-02-05`, this keeps that memory to a day. A file that comes late into an old
+        folder is still taken.
+        """
+        root, worked_off = Location(self.spark, self.source), []
+        for name in sorted(root.glob("[!._]*")):
+            folder, progress = root / name, Location(self.spark, self.progress) / name
+            note = progress / f"worked-off/{folder.fingerprint()}.json"
+            if not note.exists():
+                own = replace(self, source=folder.path, progress=progress.path, interval=None)
+                start(own).awaitTermination()
+                note.create_json({})
+                worked_off.append(name)
+        return worked_off
+
     def _reader(self) -> DataStreamReader:
-        limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self.spark.readStream.options(maxFileAge=MAX_FILE_AGE, **limits)
+        reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+        if self.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch:
+            return reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        return reader

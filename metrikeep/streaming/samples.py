@@ -24,13 +24,15 @@ from metrikeep.session import cached
 from metrikeep.sources.database import Database
 from metrikeep.sources.table import Mark
 from metrikeep.streaming.feed import Feed
+from metrikeep.streaming.state import BatchState
 
 
 def ingest(feed: Feed, target: str, scheme: PartitionScheme = PartitionScheme()) -> StreamingQuery:
     """Load samples into the partitions of `mon_samples`, each once, however late it comes."""
 
     def merge(batch: DataFrame, _: Mark) -> None:
-        merge_samples(partitioned_samples(Database(feed.spark, target), scheme), batch, scheme)
+        stored = partitioned_samples(Database(feed.spark, target), scheme)
+        merge_samples(stored, batch, scheme).merge_appends()
 
     return feed.start(feed.rows("mon_samples"), merge)
 
@@ -39,11 +41,12 @@ def track_latest_texts(feed: Feed, tagged: DataFrame, target: str) -> StreamingQ
     """Keep `latest_texts` at the newest text of each of `recovery.tagged_items`."""
 
     def upsert_newest(batch: DataFrame, mark: Mark) -> None:
-        table = Database(feed.spark, target).table("latest_texts")
         texts = tagged_texts(tagged, batch)
-        candidates = texts.unionByName(table.read().drop("host")) if table.exists() else texts
-        newest = latest_values(candidates, ["itemid"])
-        table.replace(tagged.select("itemid", "host").join(newest, "itemid"), mark=mark)
+        state = BatchState(Database(feed.spark, target), "latest_texts", "itemid", texts)
+        if (so_far := state.read()) is not None:
+            texts = texts.unionByName(so_far.drop("host"))
+        newest = latest_values(texts, ["itemid"])
+        state.replace(tagged.select("itemid", "host").join(newest, "itemid"), mark)
 
     samples = feed.rows("mon_samples").where(F.col("series") == "history_text")
     return feed.start(samples, upsert_newest)
@@ -104,15 +107,14 @@ def _follow_items(
 
     def advance(batch: DataFrame, mark: Mark) -> None:
         database = Database(feed.spark, target)
-        state = database.table(f"{name}_state")
-        if state.has_reached(mark):
+        if database.table(f"{name}_state").has_reached(mark):
             return
-        last_accepted = state.read() if state.exists() else None
         if only_items is not None:
             batch = join_lookup(batch, only_items, "itemid", "left_semi")
-        with cached(accept_in_order(batch, last_accepted, value)) as accepted:
+        state = BatchState(database, f"{name}_state", "itemid", batch)
+        with cached(accept_in_order(batch, state.read(), value)) as accepted:
             # The state moves on last, so that a repeated batch starts from the same one.
-            database.table(name).append(output_of(accepted.where("is_new")), mark)
-            state.replace(latest_values(accepted).select(*columns), mark=mark)
+            database.table(name).append(output_of(accepted.where("is_new")), mark).merge_appends()
+            state.replace(latest_values(accepted).select(*columns), mark)
 
     return feed.start(samples.select(*columns), advance)

@@ -1,14 +1,15 @@
 """Appending arriving traps to text logs. Every input row gives one record, repeats included.
 
     <log>/batch=<stream>-<number>/part-*.txt    the records, and nothing else
-    <log>/_records                              a table of the same records with their origin
+    <log>/_records                              optionally, a table of them with their origin
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,14 +24,33 @@ from metrikeep.sources.trap_logs import append_to_log
 from metrikeep.streaming.feed import Feed
 
 
-def receive_full(feed: Feed, log: str, zone: str = codes.LOCAL_ZONE) -> StreamingQuery:
+class TrapLog(NamedTuple):
+    """A log folder. `with_origins` also keeps each record in a table, at twice the writing."""
+
+    folder: Location
+    with_origins: bool = False
+
+    def origins(self) -> Table:
+        return Table(self.folder.spark, self.folder / "_records")
+
+    def append(self, records: DataFrame, mark: Mark) -> None:
+        batch = f"{mark.writer}-{mark.position:010d}"
+        if not self.with_origins:
+            append_to_log(records, self.folder, batch)
+            return
+        with cached(records):
+            append_to_log(records, self.folder, batch)
+            self.origins().append(records, mark).merge_appends()
+
+
+def receive_full(feed: Feed, log: TrapLog, zone: str = codes.LOCAL_ZONE) -> StreamingQuery:
     """Log decoded traps with their sender, header fields and typed varbinds."""
     record = traps.full_record(zone).alias("record")
     return _log(feed, _decoded_traps(feed).select("trap_id", "host", record), log)
 
 
 def receive_varbind(
-    feed: Feed, nodes: DataFrame, log: str, zone: str = codes.LOCAL_ZONE
+    feed: Feed, nodes: DataFrame, log: TrapLog, zone: str = codes.LOCAL_ZONE
 ) -> StreamingQuery:
     """Log decoded traps with their sender and varbinds, adding the catalog's label to codes."""
 
@@ -41,7 +61,7 @@ def receive_varbind(
     return _log(feed, _decoded_traps(feed).drop("pdu"), log, records_of)
 
 
-def receive_shell(feed: Feed, log: str, from_spool: bool = False) -> StreamingQuery:
+def receive_shell(feed: Feed, log: TrapLog, from_spool: bool = False) -> StreamingQuery:
     """Log undecoded traps, each headed by its sender.
 
     The feed is text files with one trap each, or with `from_spool` files of the spool table.
@@ -51,20 +71,16 @@ def receive_shell(feed: Feed, log: str, from_spool: bool = False) -> StreamingQu
     return _log_undecoded(feed, log, from_spool, host.alias("host"), record.alias("record"))
 
 
-def dump_raw(feed: Feed, log: str, from_spool: bool = False) -> StreamingQuery:
+def dump_raw(feed: Feed, log: TrapLog, from_spool: bool = False) -> StreamingQuery:
     """Like `receive_shell`, but verbatim and without a header."""
     return _log_undecoded(feed, log, from_spool, traps.raw_record(F.col("content")).alias("record"))
 
 
-def logged_records(spark: SparkSession, log: str) -> Table:
-    return Table(spark, Location(spark, log) / "_records")
-
-
 def _decoded_traps(feed: Feed) -> DataFrame:
     return feed.rows("snmp_traps").withColumn("host", traps.sender_address())
 
 
-def _log_undecoded(feed: Feed, log: str, from_spool: bool, *columns: Column) -> StreamingQuery:
+def _log_undecoded(feed: Feed, log: TrapLog, from_spool: bool, *columns: Column) -> StreamingQuery:
     if from_spool:
         files = spooled(feed.rows("spool_files"), "trap_raw")
         return _log(feed, files.select("path", *columns), log)
@@ -78,12 +94,7 @@ def _log_undecoded(feed: Feed, log: str, from_spool: bool, *columns: Column) ->
 def _log(
     feed: Feed,
     stream: DataFrame,
-    log: str,
+    log: TrapLog,
     records_of: Callable[[DataFrame, Mark], DataFrame] = lambda records, _: records,
 ) -> StreamingQuery:
-    def append(batch: DataFrame, mark: Mark) -> None:
-        with cached(records_of(batch, mark)) as records:
-            append_to_log(records, Location(feed.spark, log), f"{mark.writer}-{mark.position:010d}")
-            logged_records(feed.spark, log).append(records, mark)
-
-    return feed.start(stream, append)
+    return feed.start(stream, lambda batch, mark: log.append(records_of(batch, mark), mark))

@@ -20,6 +20,7 @@ from metrikeep.sources.database import Database
 from metrikeep.sources.merging import not_yet_stored, partitions_receiving
 from metrikeep.sources.table import Mark
 from metrikeep.streaming.feed import Feed
+from metrikeep.streaming.state import BatchState
 
 STORM_WINDOW = 300
 STORM_TRAPS = 10
@@ -35,11 +36,10 @@ def route(feed: Feed, hosts: DataFrame, items: DataFrame, target: str) -> Stream
         with cached(route_traps(fresh, hosts, items)) as routes:
             routed = routes.where(F.col("hostid").isNotNull())
             unrouted = routes.where(F.col("hostid").isNull()).drop("hostid", "itemid", "item_key")
-            database.table("routed_traps").append(routed, mark)
-            database.table("unrouted_traps").append(unrouted, mark)
-            totals = database.table("host_totals")
-            so_far = totals.read() if totals.exists() else None
-            totals.replace(_host_totals(routed, so_far), mark=mark)
+            database.table("routed_traps").append(routed, mark).merge_appends()
+            database.table("unrouted_traps").append(unrouted, mark).merge_appends()
+            totals = BatchState(database, "host_totals", "hostid", routed)
+            totals.replace(_host_totals(routed, totals.read()), mark)
 
     return _for_new_traps(feed, arrivals(feed.rows("snmp_traps")), update, target, "routing")
 
@@ -114,7 +114,7 @@ def _for_new_traps(
         with cached(not_yet_stored(seen, batch, ["trap_id"])) as fresh:
             update(database, fresh, mark)
             # Traps count as seen only now, so that a repeated batch finds the same ones new.
-            seen.append(fresh.select("trap_id", *BY_DAY), mark)
+            seen.append(fresh.select("trap_id", *BY_DAY), mark).merge_appends()
 
     day = _day_of(F.unix_seconds("received_at"))
     return feed.start(traps.withColumn("partition_name", day), handle)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -36,6 +38,8 @@ def test_jobs_change_a_database_in_place_and_a_restore_undoes_it(database, tmp_p
     run("unused-folders", target=live)
     listed = capsys.readouterr().out.splitlines()
     assert [folder.split("/")[-3] for folder in listed] == ["mon_hosts", "mon_items"]
+    (note,) = tmp_path.glob("db/reclaimable/*.json")
+    assert [f"{size}\t{path}" for path, size in json.loads(note.read_text()).items()] == listed
 
 
 def test_ingested_samples_expire_with_their_partitions(database, tmp_path):

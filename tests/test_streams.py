@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from metrikeep.sources.database import Database
 from metrikeep.sources.location import Location
 from metrikeep.streaming import trap_logs, traps
 from metrikeep.streaming.feed import Feed
+from metrikeep.streaming.samples import store_changes
 from tests.building import NOW, arrow_table, frame, instant, rows_of, trap, values_of
 from tests.comparing import assert_matches_sql
 
@@ -44,6 +46,11 @@ def feed(spark, tmp_path) -> Feed:
     return Feed(spark, str(tmp_path / "in"), str(tmp_path / "progress"), files_per_batch=1)
 
 
+@pytest.fixture
+def log(spark, tmp_path) -> trap_logs.TrapLog:
+    return trap_logs.TrapLog(Location(spark, tmp_path / "log"), with_origins=True)
+
+
 def deliver(feed: Feed, rows) -> None:
     number = len(os.listdir(feed.source))
     path = Path(feed.source) / f"{number}.parquet"
@@ -80,9 +87,8 @@ def test_batches_and_a_stop_do_not_change_the_result(
         assert all(record in text for record in records)
 
 
-def test_text_files_are_logged_as_they_arrive_in_a_running_stream(feed, tmp_path):
-    log = tmp_path / "log"
-    stream = trap_logs.receive_shell(replace(feed, interval="100 milliseconds"), str(log))
+def test_text_files_are_logged_as_they_arrive_in_a_running_stream(feed, log, tmp_path):
+    stream = trap_logs.receive_shell(replace(feed, interval="100 milliseconds"), log)
     try:
         for name, text in {"a 1": "sw\nUDP: [192.0.2.1]:1\n.1 x\n\n", "b": "no sender\r"}.items():
             (tmp_path / "arriving").write_bytes(text.encode())
@@ -91,28 +97,81 @@ def test_text_files_are_logged_as_they_arrive_in_a_running_stream(feed, tmp_path
     finally:
         stream.stop()
     records = ["ZBXTRAP 192.0.2.1\nsw\nUDP: [192.0.2.1]:1\n.1 x\n", "ZBXTRAP \nno sender\r\n"]
-    assert log_text(log) == "".join(records)
-    assert values_of(trap_logs.logged_records(feed.spark, str(log)).read(), "path") == ["a 1", "b"]
+    assert log_text(tmp_path / "log") == "".join(records)
+    assert values_of(log.origins().read(), "path") == ["a 1", "b"]
 
 
-def test_empty_trap_files_get_a_record_too_however_many_batches_there_are(feed, tmp_path):
+def test_empty_trap_files_get_a_record_too_however_many_batches_there_are(feed, log, tmp_path):
     names = [f"trap +{number:02d}" for number in range(11)]
     for number, name in enumerate(names):
         (tmp_path / "in" / name).write_text("x" if number == 3 else "")
         os.utime(tmp_path / "in" / name, (number + 1, number + 1))
-    log = str(tmp_path / "log")
     trap_logs.dump_raw(feed, log).awaitTermination()
-    assert log_text(Path(log)) == "\n" * 3 + "x" + "\n" * 8
-    assert values_of(trap_logs.logged_records(feed.spark, log).read(), "path") == names
+    assert log_text(tmp_path / "log") == "\n" * 3 + "x" + "\n" * 8
+    assert values_of(log.origins().read(), "path") == names
 
 
-def test_a_file_that_arrives_with_an_old_modification_time_is_still_taken(feed, tmp_path):
-    log = str(tmp_path / "log")
+def test_a_file_that_arrives_with_an_old_modification_time_is_still_taken(feed, log, tmp_path):
     for name, modified in {"recent": NOW, "copied from an archive": NOW - 400 * DAY}.items():
         (tmp_path / "in" / name).write_text(name)
         os.utime(tmp_path / "in" / name, (modified, modified))
         trap_logs.dump_raw(feed, log).awaitTermination()
-    assert log_text(Path(log)) == "recent\ncopied from an archive\n"
+    assert log_text(tmp_path / "log") == "recent\ncopied from an archive\n"
+
+
+def test_an_empty_file_that_arrives_during_a_stop_is_logged_once(feed, log, tmp_path, stopping_at):
+    unlimited = replace(feed, files_per_batch=None)
+    (tmp_path / "in/a").touch()
+    with stopping_at("_records/"):
+        trap_logs.dump_raw(unlimited, log).awaitTermination()
+    (tmp_path / "in/b").touch()
+    trap_logs.dump_raw(unlimited, log).awaitTermination()
+    assert log_text(tmp_path / "log") == "\n\n"
+    assert values_of(log.origins().read(), "path") == ["a", "b"]
+
+
+def test_a_backlog_is_cut_into_batches_by_size_and_written_once(spark, feed, tmp_path):
+    for name in "abcd":
+        (tmp_path / "in" / name).write_text("12345")
+    by_size = replace(feed, files_per_batch=None, bytes_per_batch=10)
+    plain = trap_logs.TrapLog(Location(spark, tmp_path / "log"))
+    trap_logs.dump_raw(by_size, plain).awaitTermination()
+    assert [path.name[:6] for path in (tmp_path / "log").iterdir()] == ["batch="] * 2
+    assert log_text(tmp_path / "log") == "12345\n" * 4
+
+
+def test_dated_folders_are_opened_again_only_for_late_files(feed, log, tmp_path):
+    def work_off(*paths: str) -> list[str]:
+        for path in paths:
+            (tmp_path / "in" / path).parent.mkdir(exist_ok=True)
+            (tmp_path / "in" / path).write_text(path)
+        return feed.work_off_by_folder(partial(trap_logs.dump_raw, log=log))
+
+    assert work_off("02-04/a", "02-05/a") == ["02-04", "02-05"]
+    assert work_off() == []
+    assert work_off("02-04/late") == ["02-04"]
+    assert sorted(log_text(tmp_path / "log").split()) == ["02-04/a", "02-04/late", "02-05/a"]
+
+
+def test_many_batches_leave_few_folders_and_rewrite_only_their_own_state(
+    spark, feed, tmp_path, monkeypatch, stopping_at
+):
+    def run(*samples: dict) -> Database:
+        for sample in samples:
+            deliver(feed, arrow_table("mon_samples", [sample]))
+        store_changes(feed, str(tmp_path / "out")).awaitTermination()
+        return Database(spark, tmp_path / "out")
+
+    monkeypatch.setattr("metrikeep.sources.table.FOLDERS_PER_MERGE", 3)
+    (quiet_item,) = run({"itemid": 2, "seq": 0}).read("text_changes_state").inputFiles()
+    # The third change to the table from here on is its first merge.
+    with stopping_at("text_changes/versions", nth=3):
+        run(*({"seq": n, "clock": n, "value_text": str(n)} for n in range(1, 12)))
+    stored = run()
+    changes = stored.read("text_changes")
+    assert values_of(changes, "seq") == list(range(12))
+    assert len({Path(file).parent for file in changes.inputFiles()}) == 2
+    assert quiet_item in stored.read("text_changes_state").inputFiles()
 
 
 def test_a_late_trap_joins_two_bursts_across_midnight(spark, feed, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,7 +15,7 @@ from metrikeep.sources.database import Database
 from metrikeep.sources.jdbc import read_jdbc_table
 from metrikeep.sources.merging import insert_new, upsert
 from metrikeep.sources.schemas import MissingColumnsError
-from metrikeep.sources.scratch import materialize, new_folder
+from metrikeep.sources.scratch import materialize, new_folder, scratch_scope, workspace
 from metrikeep.sources.table import Mark, Table, WriteConflictError
 from tests.building import NOW, frame, rows_of, values_of
 
@@ -146,6 +147,19 @@ def test_working_space_is_the_folder_that_the_session_names(spark, tmp_path):
     assert values_of(materialize(spark.range(2), "numbers"), "id") == [0, 1]
 
 
+def test_a_block_releases_its_own_working_space_and_no_other(spark):
+    def is_stored(rows) -> bool:
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    earlier = materialize(spark.range(2), "numbers")
+    with scratch_scope(spark):
+        with workspace(spark, "steps") as save:
+            step = save(earlier, "step")
+            result = materialize(step, "result")
+        assert is_stored(result) and not is_stored(step)
+    assert is_stored(earlier) and not is_stored(result)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
