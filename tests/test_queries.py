@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from metrikeep.cli import ready_made_queries
 from metrikeep.plans import sql
@@ -32,11 +34,34 @@ UNSTATED = {
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+COLUMNS_FILE = Path(__file__).with_name("result_columns.txt")
+RESULT_COLUMNS = dict(line.split(": ") for line in COLUMNS_FILE.read_text().splitlines())
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="class")
+def checked_writes(spark) -> Iterator[None]:
+    """Also look at the plan of everything that a job writes on the way to its result."""
+    frame_class = type(spark.range(0))
+    writer_of = frame_class.write.fget
+
+    def checked_writer(rows: DataFrame) -> DataFrameWriter:
+        assert_scalable(rows)
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "write", property(checked_writer))
+        yield
+
 
 def check(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    plan = result._jdf.queryExecution().sparkPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
     if name in UNSTATED:
         result.collect()
         return
@@ -72,7 +97,7 @@ class TestOnDeliveredTables(QueriesOnOneFolder):
     folder_fixture = "small_data_dir"
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.usefixtures("tiny_slices", "checked_writes")
 class TestOnAwkwardTablesWithHeavyKeys(QueriesOnOneFolder):
     folder_fixture = "awkward_dir"
 
