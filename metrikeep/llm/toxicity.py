@@ -117,19 +117,22 @@ def train_toxicity(
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         .join(documents.select("doc_id").distinct(), "doc_id")
     )
-    by_lot = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.withColumn("n", F.row_number().over(by_lot)).where(F.col("n") <= max_examples)
-    so_far = Window.partitionBy("toxic").orderBy("n", "text")
+    by_lot = [F.xxhash64("doc_id"), "doc_id"]
+    ordinary, toxic = (
+        labelled.where(F.col("toxic") == label).orderBy(by_lot).limit(max_examples)
+        for label in (False, True)
+    )
+    so_far = Window.partitionBy("toxic").orderBy(by_lot)
     sample = (
         documents.select("doc_id", valid_text().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(ordinary.union(toxic)), "doc_id")
         .where(F.octet_length("text") <= max_example_bytes)
-        .groupBy("toxic", "n")
+        .groupBy("toxic", "doc_id")
         .agg(F.min("text").alias("text"))
         .withColumn("n_bytes", F.sum(F.octet_length("text")).over(so_far))
         .where(F.col("n_bytes") <= max_example_bytes)
         .toArrow()
-        .sort_by([("toxic", "ascending"), ("n", "ascending")])
+        .sort_by([("toxic", "ascending"), ("n_bytes", "ascending"), ("text", "ascending")])
     )
     toxic_share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     return fit_toxicity(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share)
