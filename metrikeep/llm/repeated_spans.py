@@ -150,7 +150,7 @@ def _stretches(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """Divide the windows of each segment into stretches that have the same anchor."""
     data, bounds = arrays.flat_bytes(block["text"])
     inner = max(length - MAX_STRETCH_WINDOWS + 1, -(-length // 3))
-    anchors = _widened(_string_hashes(data, inner), inner, length, np.minimum)
+    anchors = _widened(_string_hashes(data, inner), 1, length - inner + 1, np.minimum)
     is_first = arrays.differs_from_previous(anchors)
     is_first[bounds[:-1]] = True
     firsts = np.flatnonzero(is_first)
@@ -340,7 +340,7 @@ def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def _widened(values: np.ndarray, width: int, size: int, combine: Callable) -> np.ndarray:
-    """From a value for the `width` bytes at each position, one for `size` bytes, by doubling."""
+    """From values that each stand for `width` positions, those for `size`, by doubling."""
     while width < size:
         step = min(width, size - width)
         values, width = combine(values[:-step], values[step:]), width + step

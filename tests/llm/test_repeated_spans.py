@@ -10,6 +10,7 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,6 +88,13 @@ def test_spans_are_exact_however_the_text_is_sharded(length, shard_bytes):
     assert_exact([*enumerate(texts), *corpus.ODD_ROWS], length, shard_bytes=shard_bytes)
 
 
+def test_neighbouring_windows_travel_together():
+    text = corpus.prose(Random(1), 20_000).encode()
+    block = pa.record_batch({"segment": pa.nulls(1, repeated_spans._SEGMENT), "text": [text]})
+    sizes = repeated_spans._stretches(block, 400)["n_windows"].to_numpy()
+    assert sizes.sum() == len(text) - 399 and sizes.mean() > 100
+
+
 def test_no_window_runs_from_one_document_into_the_next():
     assert_exact(list(enumerate(["0123456789", "abcdefghij", "-56789abcde-", "=fghij01234="])), 8)
 
