@@ -15,7 +15,8 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -60,6 +61,7 @@ class _Version:
     folders: Sequence[str] = ()
     marks: dict[str, int] = field(default_factory=dict)
     origin: str | None = None
+    is_merge: bool = False
 
 
 class Table:
@@ -161,7 +163,7 @@ class Table:
         """Keep the folders few. A writer that appends again and again calls this after each time.
 
         Only folders that have been merged equally often are merged, so a row is copied a few times
-        in all, however old the table gets.
+        in all, however old the table gets. A merge gives way to any job that changes its rows.
         """
         for kind, next_kind in pairwise(MERGED_KINDS):
             alike = defaultdict(set)
@@ -171,7 +173,8 @@ class Table:
             due = set().union(*(each for each in alike.values() if len(each) >= FOLDERS_PER_MERGE))
             if due:
                 merged = self._read(due).hint("rebalance", *self.partition_by)
-                self._commit(due, self._write(merged, next_kind))
+                with suppress(WriteConflictError):
+                    self._commit(due, self._write(merged, next_kind))
         return self
 
     def drop(self, partitions: Collection[Partition]) -> Table:
@@ -258,6 +261,8 @@ class Table:
         marks: Mapping[str, int] | None = None,
     ) -> Table:
         latest = self._latest()
+        if not removed.issubset(latest.folders):
+            latest = self._without_recent_merges(latest)
         staying = set(latest.folders) - removed
         conflicts = {
             "created the table": latest.number > 0 and not self.exists(),
@@ -276,11 +281,26 @@ class Table:
             folders=sorted(staying | added),
             marks=dict(latest.marks if marks is None else marks) | dict([mark] if mark else []),
             origin=self.origin,
+            is_merge=any(_kind_of(folder) in MERGED_KINDS[1:] for folder in added),
         )
         self._version_file(version.number).create_json(asdict(version))
         self._version = version
         return self
 
+    def _without_recent_merges(self, latest: _Version) -> _Version:
+        """The same rows in the folders that they had before any merge since this object's version.
+
+        If a merged folder has been replaced in turn, there is no way back, and `latest` stands.
+        """
+        folders = self._folders()
+        for before, after in pairwise(map(self._load, range(self.version, latest.number + 1))):
+            if not after.is_merge:
+                gone = set(before.folders).difference(after.folders)
+                if not gone <= folders:
+                    return latest
+                folders = folders - gone | set(after.folders).difference(before.folders)
+        return replace(latest, folders=sorted(folders))
+
     def _version_file(self, number: int) -> Location:
         return self.location / f"versions/{number:010d}.json"
 
@@ -292,6 +312,9 @@ class Table:
                 number, step = number + step, step * 2
             else:
                 step //= 2
+        return self._load(number)
+
+    def _load(self, number: int) -> _Version:
         return _Version(**self._version_file(number).read_json()) if number else _Version()
 
 

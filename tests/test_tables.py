@@ -71,6 +71,19 @@ def test_rows_appended_during_a_rewrite_stay(table, rows):
     assert values_of(rewriter.replace(kept).read(), "id") == [1, 3]
 
 
+def test_merges_of_appended_rows_give_way_to_a_rewrite(table, rows, monkeypatch):
+    monkeypatch.setattr("metrikeep.sources.table.FOLDERS_PER_MERGE", 2)
+    rewriter = table().replace(rows((1, "a", "x"), (2, "a", "y")))
+    for number in (3, 4):
+        table().append(rows((number, "a", "z"))).merge_appends()
+    slow_merger = table().append(rows((5, "a", "z")))
+    rewriter.replace(rewriter.read().where("id = 1"))
+    slow_merger.merge_appends()
+    assert values_of(table().read(), "id") == [1, 3, 4, 5]
+    assert values_of(table().merge_appends().read(), "id") == [1, 3, 4, 5]
+    assert len(table().files()) == 1
+
+
 def test_the_second_of_two_rewrites_is_refused(table, rows):
     slower = table().replace(rows((1, "a", "x")))
     table().replace(rows((2, "a", "y")))
