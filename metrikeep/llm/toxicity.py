@@ -1,7 +1,8 @@
 """Telling toxic documents from ordinary ones by how well two zstandard dictionaries compress them.
 
 A text is cut into windows of a few words. A window looks toxic if the toxic dictionary makes it
-some bytes shorter than the ordinary one does, and the share of such windows gives the score.
+some bytes shorter than the ordinary one does. The passage with the most such windows for its length
+gives the score, so that a long clean text around it does not hide it.
 
 Toxic text is nearly all ordinary words. Dictionaries that zstandard's own trainer picks by mere
 frequency differ mostly by chance, which drowns the signal. So each dictionary here holds the words
@@ -44,8 +45,8 @@ MIN_LOG_LIKELIHOOD_RATIO = 12
 
 CALIBRATION_FOLDS = 5
 MARGINS = range(1, 6)
-# So many ordinary windows are added to every text, so that one word does not condemn a short one.
-PRIOR_WINDOWS = 12
+# In a passage, so many windows outweigh one toxic window.
+WINDOWS_PER_HIT = 25
 NEWTON_STEPS, RIDGE = 50, 1e-4
 
 REJECTED_FROM = 0.5
@@ -82,7 +83,7 @@ class Dictionaries(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Windows look toxic from a saving of `margin` bytes. The score is logistic in their share."""
+    """Windows look toxic from a saving of `margin` bytes. A logistic curve gives the score."""
 
     dictionaries: Dictionaries
     margin: int
@@ -91,9 +92,12 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         savings, bounds = self.dictionaries.savings(texts)
-        n_windows, n_toxic = np.diff(bounds), arrays.row_sums(savings >= self.margin, bounds)
-        score = _logistic(self.slope * _evidence(n_toxic, n_windows) + self.intercept)
-        return arrays.struct_array(score=score, n_windows=n_windows, n_toxic_windows=n_toxic)
+        looks_toxic = savings >= self.margin
+        return arrays.struct_array(
+            score=_logistic(self.slope * _evidence(looks_toxic, bounds) + self.intercept),
+            n_windows=np.diff(bounds),
+            n_toxic_windows=arrays.row_sums(looks_toxic, bounds),
+        )
 
 
 def train_toxicity(
@@ -168,7 +172,7 @@ def fit_toxicity(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> T
         others = trainer.train(~is_toxic & ~unseen, is_toxic & ~unseen)
         savings, bounds = others.savings(texts.filter(unseen))
         for row, margin in zip(evidence, MARGINS, strict=True):
-            row[unseen] = _evidence(arrays.row_sums(savings >= margin, bounds), np.diff(bounds))
+            row[unseen] = _evidence(savings >= margin, bounds)
 
     n_ordinary, n_toxic = np.bincount(is_toxic)
     weights = np.where(is_toxic, toxic_share / n_toxic, (1 - toxic_share) / max(n_ordinary, 1))
@@ -238,8 +242,17 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
-def _evidence(n_toxic: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
-    return np.sqrt(n_toxic / (n_windows + PRIOR_WINDOWS))
+def _evidence(looks_toxic: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The surplus of toxic windows in each text's worst passage, relative to what chance gives.
+
+    The surplus that chance gives grows with the logarithm of a text's length.
+    """
+    steps = WINDOWS_PER_HIT * looks_toxic - 1
+    surplus = np.zeros(len(bounds) - 1)
+    for text in np.flatnonzero(arrays.row_sums(looks_toxic, bounds)):
+        so_far = arrays.bounds_of(steps[bounds[text] : bounds[text + 1]])
+        surplus[text] = (so_far - np.minimum.accumulate(so_far)).max() / WINDOWS_PER_HIT
+    return np.sqrt(surplus / np.log(np.diff(bounds) + np.e))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -55,9 +55,9 @@ def test_unseen_documents_are_told_apart(model):
     assert len(kept ^ {doc_id for doc_id, _, toxic in rows if not toxic}) <= 3
 
 
-def test_the_end_of_a_long_text_counts(model):
+def test_a_short_toxic_passage_at_the_end_of_a_long_text_counts(model):
     clean = corpus.prose(Random(3), 100_000)
-    rows = [(1, clean), (2, clean + " ba de fi go snarkface hu ja ke" * 3000)]
+    rows = [(1, clean), (2, clean + " ba de fi go snarkface hu ja ke" * 10)]
     assert [row.doc_id for row in drop_toxic(corpus.documents(rows), model).collect()] == [1]
 
 
