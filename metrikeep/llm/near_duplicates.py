@@ -1,7 +1,8 @@
 """Classes of near-duplicate documents, by weighted MinHash over TF-IDF shingles.
 
-1. Exact copies become one text. Each shingle weighs its count in the text times
-   `1 + ln((1 + texts) / (1 + texts that have it))`, so that boilerplate counts for little.
+1. Exact copies become one text. Each shingle weighs its count in the text times the square root of
+   `1 + ln((1 + texts) / (1 + texts that have it))`, so that boilerplate counts for less. Without
+   the root, a text with very many near copies would be outweighed by the few edits of each.
 2. Consistent weighted samples of each text are cut into bands. Texts with an equal band share a
    bucket and are candidates. A text with too much weight in shingles that no other text has cannot
    reach the threshold with any, and needs no bucket.
@@ -154,7 +155,7 @@ def _shingle_counts(block: WordBlock, size: int) -> tuple[np.ndarray, np.ndarray
 def _weigh_block(block: WordBlock, n_texts: int, similarity: Similarity) -> pa.RecordBatch:
     shingles, texts, counts = _shingle_counts(block, similarity.shingle_words)
     frequencies = np.repeat(block.totals()[:, 0], np.diff(arrays.run_bounds(shingles)))
-    weights = counts * (1 + np.log((1 + n_texts) / (1.0 + frequencies)))
+    weights = counts * np.sqrt(1 + np.log((1 + n_texts) / (1.0 + frequencies)))
     total = np.bincount(texts, weights)
     unique = np.bincount(texts, weights * (frequencies == 1))
     slack = (total - unique) / (similarity.threshold - TOLERANCE) - total

@@ -23,7 +23,7 @@ def brute_force(rows: list[tuple[int, str]]) -> dict[int, int]:
         words = text.encode().lower().split()
         counts[text] = Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1)))
     frequencies = Counter(shingle for own in counts.values() for shingle in own)
-    rarity = {each: 1 + math.log((1 + len(counts)) / (1 + n)) for each, n in frequencies.items()}
+    rarity = {s: (1 + math.log((1 + len(counts)) / (1 + n))) ** 0.5 for s, n in frequencies.items()}
     totals = {text: sum(n * rarity[s] for s, n in own.items()) for text, own in counts.items()}
 
     classes = {doc_id: doc_id for doc_id, _ in rows}
@@ -88,6 +88,15 @@ def test_no_link_is_lost_when_crowded_buckets_are_cut_into_tiles(monkeypatch):
     assert {row.doc_id: row.class_id for row in found} == brute_force(rows)
 
 
+def test_near_copies_that_make_up_a_third_of_the_corpus_are_one_class():
+    random = Random(3)
+    base = corpus.words(random, 150)
+    texts = [base, *(edited(random, base, 2) for _ in range(999))]
+    texts += [corpus.words(random, 30) for _ in range(2000)]
+    found = duplicate_classes(corpus.documents(enumerate(map(" ".join, texts)))).collect()
+    assert sorted(row[:2] for row in found) == [(n, n * (n >= 1000)) for n in range(3000)]
+
+
 def test_one_row_of_each_class_stays_among_odd_rows():
     random = Random(2)
     long = corpus.words(random, 120_000)
