@@ -24,6 +24,9 @@ from metrikeep.session import build_session
 from metrikeep.sources.database import Database
 from metrikeep.sources.scratch import materialize, workspace
 
+# Fifty short words. Repeated passages of that length or more are cut out.
+PASSAGE_BYTES = 250
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model trained on `labels` finds toxic. Without toxic labels, all rows stay."""
@@ -36,11 +39,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out each passage of 400 bytes or more that occurs twice, and update `n_chars` to match.
+    """Cut out each long passage that occurs more than once, and update `n_chars` to match.
 
     A document that consists of nothing else goes. Null and empty texts stay as they are.
     """
-    remaining = remove_repeated_spans(docs)
+    remaining = remove_repeated_spans(docs, PASSAGE_BYTES)
     if "n_chars" not in docs.columns:
         return remaining
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
