@@ -26,9 +26,10 @@ GRAM_SIZES = (3, 4, 5)
 N_FEATURES = 2**15
 # The most labelled URLs that training takes.
 MAX_EXAMPLES = 20_000
-PENALTY = 1e-4
+PENALTY = 1e-5
 
-GRADIENT_TOLERANCE = 1e-3
+MIN_CURVATURE = 1e-4
+GRADIENT_TOLERANCE = 0.03
 REMEMBERED_STEPS = 10
 
 
@@ -107,7 +108,8 @@ def train_url_model(
         .select("target", untrained.features(host_of(url), path_of(url)).alias("features"))
     )
 
-    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+    def loss_and_gradient(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = scaled * scales
         log_odds, target = F.col("log_odds"), F.col("target")
         loss = F.greatest(log_odds, F.lit(0)) + F.log1p(F.exp(-F.abs(log_odds))) - target * log_odds
         predicted = F.explode(F.array(UrlModel(weights).log_odds(F.col("features"))))
@@ -120,12 +122,17 @@ def train_url_model(
         indexes, slopes, losses = zip(*sorted(sums.collect()), strict=True)
         gradient = np.bincount(indexes, slopes) / n_examples + PENALTY * weights
         # Every example has the intercept exactly once, so its sum is the loss of them all.
-        return losses[-1] / n_examples + PENALTY / 2 * weights @ weights, gradient
+        return losses[-1] / n_examples + PENALTY / 2 * weights @ weights, gradient * scales
 
     with cached(examples):
         if not (n_examples := examples.count()):
             return untrained
-        return UrlModel(_minimize(loss_and_gradient, untrained.weights))
+        # Scaled by their curvature, rare n-grams are learned in as few steps as common ones.
+        features = examples.select(F.inline("features"))
+        squares = features.groupBy("index").agg(F.sum(F.pow("value", 2)))
+        curvatures = np.bincount(*zip(*squares.collect(), strict=True)) / (4 * n_examples)
+        scales = 1 / np.sqrt(curvatures + MIN_CURVATURE)
+        return UrlModel(_minimize(loss_and_gradient, untrained.weights) * scales)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
