@@ -9,16 +9,13 @@ where their boundaries agree. The ids are those of one scan over the whole text.
 from __future__ import annotations
 
 import base64
-import re
-from bisect import bisect_left
-from collections.abc import Iterable, Sequence
-from functools import cache, cached_property
-from itertools import accumulate, chain, pairwise
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +23,15 @@ from pyspark.sql import functions as F
 from metrikeep.llm import arrays
 from metrikeep.llm.frames import prepare_workers, row_key, text_function, unpacked, valid_text
 from metrikeep.llm.pieces import PieceCache
+from metrikeep.llm.pre_tokens import PreTokenizer
 
-# The split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-# The end of a chunk can change its last two pre-tokens: cut short, `'ll` reads as `'` and `l`.
-UNSURE_PRE_TOKENS = 2
+CHUNK_BYTES = 16_384
+OVERLAP_BYTES = 256
 
-CHUNK_CHARS = 16_384
-OVERLAP_CHARS = 256
+# Many pre-tokens are merged in one call, each followed by a special token. No pre-token contains
+# its name, since none mixes digits with letters.
+PIECE_END = "0a"
+CACHE_BYTES = 16 * 2**20
 
 
 class Vocabulary:
@@ -44,39 +40,27 @@ class Vocabulary:
     def __init__(self, path: str | Path):
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
-        self._unassigned = _characters_unknown_to_tiktoken()
-
-    def pre_tokens(self, text: str) -> list[str]:
-        scanned = self._as_scanned(text)
-        found = SPLIT_PATTERN.findall(scanned)
-        return found if scanned is text else _pieces(text, accumulate(map(len, found), initial=0))
-
-    def sure_lengths(self, chunk: str) -> list[int]:
-        """The lengths of a chunk's pre-tokens, as far as they do not depend on where it ends."""
-        return list(map(len, self.pre_tokens(chunk)[:-UNSURE_PRE_TOKENS]))
-
-    def stitch(self, text: str, scans: Sequence[list[int]]) -> list[str]:
-        """The pre-tokens of `text`, from the sure boundaries that each of its chunks found.
-
-        A chunk takes over at the last boundary established so far, if it found that one too.
-        Otherwise, as after a pre-token longer than the overlap, the text is scanned until it does.
-        """
-        scanned = self._as_scanned(text)
-        boundaries = [0]
-        for scan in [*scans, [len(text)]]:
-            while boundaries[-1] < scan[-1]:
-                seam = bisect_left(scan, boundaries[-1])
-                if scan[seam] == boundaries[-1]:
-                    boundaries += scan[seam + 1 :]
-                else:
-                    boundaries.append(SPLIT_PATTERN.match(scanned, boundaries[-1]).end())
-        return _pieces(text, boundaries)
-
-    def encode(self, texts: Iterable[list[str]]) -> pa.Array:
-        """The list of ids for each list of pre-tokens."""
-        texts = list(texts)
-        pieces = pa.array(list(chain.from_iterable(texts)), pa.string())
-        return self._cache.encode(pieces, arrays.bounds_of(list(map(len, texts))))
+        self.splitter = PreTokenizer()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text, from one scan over it."""
+        data, bounds = arrays.flat_bytes(texts)
+        return self._cache.encode(data, bounds, self.splitter.boundaries(data, bounds))
+
+    def scan(self, chunks: pa.Array) -> pa.Array:
+        """For each chunk, the steps from its start to each of its sure boundaries in turn."""
+        data, bounds = arrays.flat_bytes(chunks)
+        sure = (self.splitter.sure_boundaries(data[start:end]) for start, end in pairwise(bounds))
+        return pa.array([np.diff(each, prepend=0).astype(np.int32) for each in sure])
+
+    def encode_scanned(self, texts: pa.Array, scans: pa.Array) -> pa.Array:
+        """The list of ids of each text, from the `start` and the `steps` of each of its chunks."""
+        data, bounds = arrays.flat_bytes(texts)
+        cuts = [bounds[:1]]
+        for (start, end), own in zip(pairwise(bounds), scans, strict=True):
+            found = (each["start"].as_py() + np.cumsum(each["steps"].values) for each in own)
+            cuts.append(start + self.splitter.stitch(data[start:end], found)[1:])
+        return self._cache.encode(data, bounds, np.concatenate(cuts))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of the tokens of each list of ids, joined."""
@@ -88,15 +72,22 @@ class Vocabulary:
         return arrays.binary_array(data, token_bounds[bounds])
 
     def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "_unassigned": self._unassigned}
-
-    def _as_scanned(self, text: str) -> str:
-        return text if text.isascii() else self._unassigned.sub("�", text)
+        return {"ranks": self.ranks, "splitter": self.splitter}
 
     @cached_property
     def _cache(self) -> PieceCache:
-        merge = _encoding(r"(?s).+", self.ranks).encode_ordinary
-        return PieceCache(lambda pieces: map(merge, pieces))
+        end_id = len(self._tokens)
+        merger = tiktoken.Encoding(
+            "", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={PIECE_END: end_id}
+        )
+
+        def merge(pieces: pa.Array) -> pa.Array:
+            data, _ = arrays.flat_bytes(pc.binary_join_element_wise(pieces, PIECE_END, ""))
+            ids = merger.encode_to_numpy(data.tobytes().decode(), allowed_special="all")
+            bounds = np.append(0, np.flatnonzero(ids == end_id) - np.arange(len(pieces)))
+            return arrays.list_array(ids[ids != end_id].view(np.int32), bounds)
+
+        return PieceCache(merge, CACHE_BYTES)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -107,8 +98,8 @@ class Vocabulary:
 def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
-    chunk_chars: int = CHUNK_CHARS,
-    overlap_chars: int = OVERLAP_CHARS,
+    chunk_bytes: int = CHUNK_BYTES,
+    overlap_bytes: int = OVERLAP_BYTES,
 ) -> DataFrame:
     """Add `ids`, the tokens of `text`, in place of any column of that name.
 
@@ -121,46 +112,27 @@ def encode(
     spark = documents.sparkSession
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
-
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(map(shared.value.pre_tokens, texts.to_pylist()))
-
-    def cut(texts: pa.Array) -> pa.Array:
-        chunks = [
-            [text[at : at + chunk_chars + overlap_chars] for at in range(0, len(text), chunk_chars)]
-            for text in texts.to_pylist()
-        ]
-        return pa.array(chunks, pa.list_(pa.string()))
-
-    def scan(chunks: pa.Array) -> pa.Array:
-        lengths = list(map(shared.value.sure_lengths, chunks.to_pylist()))
-        return pa.array(lengths, pa.list_(pa.int32()))
-
-    def encode_stitched(texts: pa.Array, scans: pa.Array) -> pa.Array:
-        def boundaries(scan: pa.StructScalar) -> list[int]:
-            start = scan["number"].as_py() * chunk_chars
-            return (start + arrays.bounds_of(scan["lengths"].values.to_numpy())).tolist()
-
-        return shared.value.encode(
-            shared.value.stitch(text, list(map(boundaries, own)))
-            for text, own in zip(texts.to_pylist(), scans, strict=True)
-        )
-
-    is_long = F.zeroifnull(F.octet_length("text")) > chunk_chars
-    row, text = F.struct("*").alias("row"), valid_text("row.text")
-    short, long = documents.where(~is_long).select(row), documents.where(is_long)
-    chunks = F.posexplode(text_function(cut, "ARRAY<STRING>")(valid_text()))
+    whole = text_function(lambda texts: shared.value.encode(texts), "ARRAY<INT>")
+    scan = text_function(lambda chunks: shared.value.scan(chunks), "ARRAY<INT>")
+    stitched = text_function(lambda *given: shared.value.encode_scanned(*given), "ARRAY<INT>")
+
+    is_long = F.zeroifnull(F.octet_length("text")) > chunk_bytes
+    short, long = documents.where(~is_long), documents.where(is_long)
+    starts = F.sequence(F.lit(0), F.length("bytes") - 1, F.lit(chunk_bytes))
+    chunk = F.substring("bytes", F.col("start") + 1, chunk_bytes + overlap_bytes)
     scans = (
-        long.select(row_key(), chunks.alias("number", "chunk"))
+        long.select(row_key(), valid_text().cast("binary").alias("bytes"))
+        .withColumn("start", F.explode(starts))
+        .select("key", "start", chunk.alias("chunk"))
         .distinct()
-        .withColumn("lengths", text_function(scan, "ARRAY<INT>")("chunk"))
+        .withColumn("steps", scan("chunk"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "lengths"))).alias("scans"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "steps"))).alias("scans"))
     )
-    whole = text_function(encode_whole, "ARRAY<INT>")(text)
-    stitched = text_function(encode_stitched, "ARRAY<INT>")(text, "scans")
-    encoded = long.select(row_key(), row).join(scans, "key").select("row", stitched.alias("ids"))
-    return unpacked(short.select("row", whole.alias("ids")).union(encoded))
+    row, text = F.struct("*").alias("row"), valid_text("row.text")
+    of_short = short.select(row).withColumn("ids", whole(text))
+    of_long = long.select(row_key(), row).join(scans, "key").select("row", stitched(text, "scans"))
+    return unpacked(of_short.union(of_long))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -176,25 +148,3 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return shared.value.decode(ids)
 
     return encoded.withColumn("decoded", F.arrow_udf(join_tokens, "BINARY")("ids"))
-
-
-def _pieces(text: str, boundaries: Iterable[int]) -> list[str]:
-    return [text[start:end] for start, end in pairwise(boundaries)]
-
-
-def _encoding(pattern: str, ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
-
-@cache
-def _characters_unknown_to_tiktoken() -> re.Pattern:
-    """The letters and digits that are newer than tiktoken's Unicode, which makes them symbols."""
-    either = r"[\p{L}\p{N}]+"
-    code_points = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
-    ours = "".join(regex.findall(either, code_points))
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
-    theirs = bytes(_encoding(either, single_bytes).encode_ordinary(" ".join(ours))).decode()
-    newer = np.array(sorted(map(ord, set(ours) - set(theirs))), np.int64)
-    runs = arrays.run_bounds(newer - np.arange(len(newer)))
-    ranges = "".join(f"{chr(newer[first])}-{chr(newer[end - 1])}" for first, end in pairwise(runs))
-    return re.compile(f"[{ranges}]" if ranges else "(?!)")

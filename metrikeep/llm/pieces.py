@@ -2,43 +2,46 @@
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from metrikeep.llm import arrays
 
-CACHE_BYTES = 96 * 2**20
-# What Python spends on an entry besides its characters and ids.
-ENTRY_BYTES = 130
+CACHE_BYTES = 64 * 2**20
 
 
 class PieceCache:
-    """Remembers the ids that `encode_many` gives pieces of text, and starts anew when full."""
-
-    def __init__(self, encode_many: Callable[[list[str]], Iterable[list[int]]]):
-        self._encode_many = encode_many
-        self._known: dict[str, bytes] = {}
-        self._n_bytes = 0
-
-    def encode(self, pieces: pa.Array, bounds: np.ndarray) -> pa.Array:
-        """The list of ids of each text, where text `i` is `pieces[bounds[i]:bounds[i + 1]]`."""
-        if self._n_bytes > CACHE_BYTES:
-            self._known, self._n_bytes = {}, 0
-        encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        new = [piece for piece in distinct if piece not in self._known]
-        new_ids = [array("i", ids).tobytes() for ids in self._encode_many(new)]
-        self._known.update(zip(new, new_ids, strict=True))
-        self._n_bytes += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, new_ids))
-
-        of_distinct = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        data, piece_bounds = arrays.flat_bytes(of_distinct.take(encoded.indices))
-        return arrays.list_array(data.view(np.int32), piece_bounds[bounds] // 4)
+    """Remembers the lists of ids that `encode_many` gives pieces, and starts anew when full."""
+
+    def __init__(self, encode_many: Callable[[pa.Array], pa.Array], max_bytes: int = CACHE_BYTES):
+        self._encode_many, self._max_bytes = encode_many, max_bytes
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        """The list of ids of each text. `cuts` are the bounds of the pieces, those of texts too."""
+        encoded = arrays.binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        ids, starts = arrays.flat_bytes(self._ids_of(encoded.dictionary).take(encoded.indices))
+        return arrays.list_array(ids.view(np.int32), starts[np.searchsorted(cuts, bounds)] // 4)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The 32-bit ids of each piece as bytes."""
+        if self._pieces.nbytes + self._ids.nbytes > self._max_bytes:
+            self._pieces, self._ids = self._pieces[:0], self._ids[:0]
+        wanted = pc.index_in(self._pieces, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null()] = pc.indices_nonzero(wanted.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._pieces) + np.arange(len(new))
+
+        ids, id_bounds = arrays.flat_lists(self._encode_many(distinct.take(new)))
+        self._pieces = pa.concat_arrays([self._pieces, distinct.take(new)])
+        self._ids = pa.concat_arrays([self._ids, arrays.binary_array(ids.to_numpy(), id_bounds)])
+        return self._ids.take(places)
 
 
 def ids_as_bytes(ids: Column | str) -> Column:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from metrikeep.llm import arrays
 from metrikeep.llm.pieces import PieceCache
 
-PIECES_PER_CALL = 4096
+PIECES_PER_CALL = 256
 
 # Classes of bytes, as tables.
 _GAPS = np.isin(np.arange(256), list(b" \n"))
@@ -42,9 +42,7 @@ class TextEncoder:
         data, bounds = arrays.flat_bytes(texts)
         is_cut = _ends_pre_token(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = arrays.binary_array(data, cuts).view(pa.string())
-        return self._cache.encode(pieces, np.searchsorted(cuts, bounds))
+        return self._cache.encode(data, bounds, np.flatnonzero(is_cut))
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_cache"}
@@ -58,13 +56,13 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode_many(pieces: list[str]) -> Iterator[list[int]]:
+        def ids_of(pieces: pa.Array) -> Iterator[list[int]]:
             for start in range(0, len(pieces), PIECES_PER_CALL):
-                some = pieces[start : start + PIECES_PER_CALL]
+                some = pieces[start : start + PIECES_PER_CALL].to_numpy(False).tolist()
                 for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
                     yield encoding.ids
 
-        return PieceCache(encode_many)
+        return PieceCache(lambda pieces: pa.array(ids_of(pieces), pa.list_(pa.int32())))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

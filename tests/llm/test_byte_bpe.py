@@ -10,17 +10,20 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from metrikeep.llm import byte_bpe, queries
+from metrikeep.llm.pre_tokens import SPLIT_PATTERN
 from metrikeep.session import small_frame
 from tests.llm import corpus
 
 # What makes seams hard: contractions, white space of several kinds, and long runs.
-TRICKY = ["'", "'ll", "l", "s", "re", " ", "  ", "\n", "\xa0", *"\x1c7é字!", "a" * 30]
+TRICKY = ["'", "'ll", "l", "s", "re", " ", "  ", "\n", "\xa0", *"\u2003\x1c0é字!", "a" * 30]
+tricky_texts = st.lists(st.sampled_from(TRICKY)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -30,35 +33,45 @@ def vocabulary() -> byte_bpe.Vocabulary:
 
 @pytest.fixture(scope="module")
 def library(vocabulary) -> tiktoken.Encoding:
-    pattern, ranks = byte_bpe.SPLIT_PATTERN.pattern, vocabulary.ranks
+    pattern, ranks = SPLIT_PATTERN, vocabulary.ranks
     return tiktoken.Encoding("all", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-@settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from(TRICKY)).map("".join), st.integers(1, 12), st.integers(0, 8))
+def matched_boundaries(text: str) -> list[int]:
+    return [0, *accumulate(len(match.encode()) for match in regex.findall(SPLIT_PATTERN, text))]
+
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(tricky_texts, st.integers(1, 20), st.integers(0, 12))
 def test_stitched_chunks_equal_one_scan(vocabulary, text, size, overlap):
-    scans = [
-        list(accumulate(vocabulary.sure_lengths(text[at : at + size + overlap]), initial=at))
-        for at in range(0, len(text), size)
-    ]
-    assert vocabulary.stitch(text, scans) == byte_bpe.SPLIT_PATTERN.findall(text)
+    data, splitter = np.frombuffer(text.encode(), np.uint8), vocabulary.splitter
+    starts = range(0, len(data), size)
+    scans = [at + splitter.sure_boundaries(data[at : at + size + overlap]) for at in starts]
+    assert splitter.stitch(data, scans).tolist() == matched_boundaries(text)
+
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(tricky_texts, max_size=4))
+def test_texts_in_one_block_do_not_affect_each_other(vocabulary, library, texts):
+    found = vocabulary.encode(pa.array(texts, pa.string())).to_pylist()
+    assert found == list(map(library.encode_ordinary, texts))
 
 
 def test_characters_of_every_unicode_version_are_split_alike(vocabulary, library):
     points = [*range(0, 0xD800, 3), *range(0xE000, 0x34000, 7), 0x88F]
     text = "".join(f"{chr(point)}'s 1" for point in points)
-    (ids,) = vocabulary.encode([vocabulary.pre_tokens(text)]).to_pylist()
+    (ids,) = vocabulary.encode(pa.array([text])).to_pylist()
     assert ids == library.encode_ordinary(text)
 
 
-@pytest.mark.parametrize(("chunk_chars", "overlap_chars"), [(byte_bpe.CHUNK_CHARS, 256), (61, 9)])
-def test_ids_and_round_trip_of_odd_rows(vocabulary, library, chunk_chars, overlap_chars):
+@pytest.mark.parametrize(("chunk_bytes", "overlap_bytes"), [(byte_bpe.CHUNK_BYTES, 256), (61, 9)])
+def test_ids_and_round_trip_of_odd_rows(vocabulary, library, chunk_bytes, overlap_bytes):
     random = Random(1)
     tricky = "".join(random.choices(TRICKY, k=9000))
     texts = [corpus.prose(random, 50_000), tricky, "ab" * 20_000 + " " * 20_000, "<|endoftext|>"]
     rows = [*enumerate(texts), (1, tricky), (None, tricky), *corpus.ODD_ROWS]
     given_rows = corpus.with_clashing_columns(corpus.documents(rows), "ids", "decoded")
-    encoded = byte_bpe.encode(given_rows, vocabulary, chunk_chars, overlap_chars)
+    encoded = byte_bpe.encode(given_rows, vocabulary, chunk_bytes, overlap_bytes)
     found = byte_bpe.decode(encoded, vocabulary).collect()
     assert Counter((row.doc_id, tuple(row.ids), row.decoded) for row in found) == Counter(
         (doc_id, tuple(library.encode_ordinary(text or "")), (text or "").encode())
