@@ -56,7 +56,7 @@ class BackupRoot:
 
     def current(self) -> list[str]:
         """The backups that have not expired, oldest first."""
-        return sorted(self.location.glob(DATED_FOLDER_GLOB).keys() - set(self.expired()))
+        return sorted(self.location.glob(DATED_FOLDER_GLOB) - set(self.expired()))
 
     def expired(self) -> list[str]:
         """The backups whose storage may be reclaimed."""

@@ -134,7 +134,7 @@ class NightlyPurges(ExitStack):
         In place, only partitions that lose rows are rewritten. Any other target also gets the
         remaining tables, to be a whole database.
         """
-        source, target, outcomes = self._source, self._target, self.count()
+        source, target = self._source, self._target
         kept = {n: remove_with_reason(rows).kept.drop(COPIES) for n, rows in self._judged.items()}
 
         def change(name: str) -> None:
@@ -145,22 +145,30 @@ class NightlyPurges(ExitStack):
         def copy(name: str) -> None:
             target.store(name, (self._tables | kept)[name], source.table(name).marks())
 
-        write, names = (change, kept) if target.is_same_as(source) else (copy, self._tables)
-        in_parallel(target.spark, [partial(write, name) for name in names])
+        if not target.is_same_as(source):
+            copies = (partial(copy, name) for name in self._tables)
+            return in_parallel(target.spark, [self.count, *copies])[0]
+        outcomes = self.count()
+        in_parallel(target.spark, [partial(change, name) for name in kept])
         return outcomes
 
     @cached_property
     def _judged(self) -> dict[str, DataFrame]:
         """Events and samples, with the `reason` why they go, if any, and their `copies`."""
-        tables, items = self._tables, self._tables["mon_items"]
+        parents = self._tables["mon_items"], self._tables["mon_triggers"]
+        events = purges.mark_orphan_events(self._tables["mon_events"], *parents, TRIGGER_SOURCES)
+        return {"mon_events": events.withColumn(COPIES, F.lit(1)), "mon_samples": self._samples()}
+
+    def _samples(self) -> DataFrame:
+        samples, items, hosts = map(self._tables.get, ("mon_samples", "mon_items", "mon_hosts"))
         unkept = purges.unkept_series(items) if self._purge_unkept else None
-        policies = cleaning_policies(items, tables["mon_hosts"], unkept)
-        samples = Cleaning.of(tables["mon_samples"], policies)
-        self.enter_context(cached(samples.thinned))
-        events = purges.mark_orphan_events(
-            tables["mon_events"], items, tables["mon_triggers"], TRIGGER_SOURCES
-        )
-        return {"mon_events": events.withColumn(COPIES, F.lit(1)), "mon_samples": samples.rows()}
+        # No rule is about raw numbers. If they have folders of their own, they need not be joined.
+        lies_apart = F.lit("series" in self._source.table("mon_samples").partition_by)
+        is_exempt = lies_apart & F.col("series").isin(*codes.RAW_NUMERIC_SERIES)
+        cleaning = Cleaning.of(samples.where(~is_exempt), cleaning_policies(items, hosts, unkept))
+        self.enter_context(cached(cleaning.thinned))
+        exempt = samples.where(is_exempt).withColumn(COPIES, F.lit(1))
+        return cleaning.rows().unionByName(exempt, allowMissingColumns=True)
 
     @cached_property
     def _groups(self) -> dict[str, list[Row]]:

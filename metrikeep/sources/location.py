@@ -65,18 +65,14 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def glob(self, pattern: str) -> dict[str, int]:
-        """The relative paths under this folder that match `pattern`, with their sizes."""
-        wanted = Location(self.spark, f"{self.literal}/{pattern}")
-        matches = self.file_system.globStatus(wanted.hadoop_path) or ()
-        return {
-            match.getPath().toString().removeprefix(f"{self.qualified}/"): match.getLen()
-            for match in matches
-        }
+    def glob(self, pattern: str) -> set[str]:
+        """The relative paths under this folder that match `pattern`."""
+        return set(self._relative_paths(self._matches(pattern)))
 
     def data_files(self, depth: int = 0) -> dict[str, int]:
         """The files that Spark wrote here, `depth` partition folders down, with their sizes."""
-        return self.glob("*=*/" * depth + "part-*")
+        matches = self._matches("*=*/" * depth + "part-*")
+        return {path: matches[i].getLen() for i, path in enumerate(self._relative_paths(matches))}
 
     def n_bytes(self) -> int:
         """The size of this file, or of all files under this folder."""
@@ -111,3 +107,15 @@ class Location:
             raise FileExistsError(target.path)
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not rename {self} to {target}")
+
+    def _matches(self, pattern: str) -> Any:
+        wanted = Location(self.spark, f"{self.literal}/{pattern}")
+        return self.file_system.globStatus(wanted.hadoop_path)
+
+    def _relative_paths(self, matches: Any) -> list[str]:
+        """The paths come as one text, since a call to the JVM for each would take far longer."""
+        if not matches:
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        braced = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{braced[1:-1]}".split(f",{self.qualified}/")[1:]

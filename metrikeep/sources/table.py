@@ -202,7 +202,7 @@ class Table:
         """Folders of replaced or dropped rows, and of writes that have not been completed."""
         live = set(self._latest().folders)
         live_writes = {_write_of(folder) for folder in live}
-        unused = self._data.glob("write=*").keys() - live_writes
+        unused = self._data.glob("write=*") - live_writes
         for write in live_writes:
             unused |= self._folders_of(write) - live
         return sorted((self._data / folder).path for folder in unused)
@@ -250,7 +250,7 @@ class Table:
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> set[str]:
-        return set(self._data.glob(write + "/*=*" * len(self.partition_by)))
+        return self._data.glob(write + "/*=*" * len(self.partition_by))
 
     def _commit(
         self,
