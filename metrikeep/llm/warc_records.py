@@ -80,14 +80,14 @@ def page_record(page: Capture, payload: bytes, date: str, original: Capture | No
     ).encode()
     if not original:
         return _member(fields, header + payload)
-    reference = {
+    referral = {
         "WARC-Profile": IDENTICAL_PAYLOAD,
         "WARC-Refers-To": original.record_id,
         "WARC-Refers-To-Target-URI": original.target_uri,
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original.page_id,
     }
-    return _member(fields | reference, header)
+    return _member(fields | referral, header)
 
 
 def parse_record(member: bytes) -> Record:
