@@ -42,6 +42,23 @@ def test_jobs_change_a_database_in_place_and_a_restore_undoes_it(database, tmp_p
     assert [f"{size}\t{path}" for path, size in json.loads(note.read_text()).items()] == listed
 
 
+def test_a_new_delivery_can_take_the_place_of_a_stored_table(database):
+    live = database(mon_hosts=[{"available": 2}]).location
+    run("delete-unreachable-hosts", source=live, target=live)
+    database(mon_hosts=[{"hostid": 7}])
+    run("settle-delivery", target=live, table="mon_hosts", keep="delivered")
+    assert values_of(database().read("mon_hosts"), "hostid") == [7]
+
+
+def test_samples_are_ingested_from_dated_folders(database, tmp_path):
+    for seq, day in enumerate(["2024-02-04", "2024-02-05"]):
+        (tmp_path / "in" / day).mkdir(parents=True)
+        pq.write_table(arrow_table("mon_samples", [{"seq": seq}]), tmp_path / f"in/{day}/a.parquet")
+    folders = [f"--files={tmp_path / 'in'}", f"--progress={tmp_path / 'progress'}"]
+    main(["ingest-samples", "--dated", f"--target={database().location}", *folders])
+    assert values_of(database().read("mon_samples"), "seq") == [0, 1]
+
+
 def test_ingested_samples_expire_with_their_partitions(database, tmp_path):
     live = database(bookkeeping=[]).location
     (tmp_path / "in").mkdir()

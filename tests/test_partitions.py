@@ -84,6 +84,13 @@ def test_merging_late_samples_doubles_none_and_rewrites_nothing(database, stoppi
     assert files < set(stored.read().inputFiles()) and len(stored.files()) == 4
 
 
+def test_plain_samples_can_be_merged_into_a_table_with_further_columns(database):
+    wide = frame("mon_samples", {"series": "trends"}).withColumn("num", F.lit(60))
+    stored = partitions.partition_samples(wide, database())
+    partitions.merge_samples(stored, frame("mon_samples", {"seq": 2}))
+    assert rows_of(stored.read(), "seq", "num") == [(1, 60), (2, None)]
+
+
 def test_a_delivery_with_a_sample_that_cannot_be_placed_is_refused_whole(database):
     stored = partitions.partitioned_samples(database())
     with pytest.raises(Exception, match="lacks its series"):
