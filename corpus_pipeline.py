@@ -2,8 +2,9 @@
 
     python corpus_pipeline.py --source /data/corpus --target /data/tokens --cores 8
 
-Each stage takes all that the one before it kept. All but the last return the columns that they were
-given, whatever their names. Null and repeated ids, and tables without rows, pass through them all.
+Each stage takes all that the one before it kept. In each, texts of any length are used whole, ids
+may be null or shared, and a table without rows gives none. All but the last return the columns
+that they were given, whatever their names, and nulls in those stay as they are.
 """
 
 from __future__ import annotations
@@ -29,19 +30,26 @@ PASSAGE_BYTES = 250
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on `labels` finds toxic. Without toxic labels, all rows stay."""
+    """Drop what a model trained on `labels` finds toxic. Without toxic labels, all rows stay.
+
+    Null and empty texts count as having no toxic passage, and repeated rows share their fate.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id among exact and near copies. Null and empty texts are one group."""
+    """Keep the lowest id among exact and near copies, and one of any repeated rows.
+
+    Null ids come last, and a digest of the text breaks ties. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out each long passage that occurs more than once, and update `n_chars` to match.
 
-    A document that consists of nothing else goes. Null and empty texts stay as they are.
+    A document that consists of nothing else goes, as do repeated rows of that length. Null, empty
+    and shorter texts stay as they are.
     """
     remaining = remove_repeated_spans(docs, PASSAGE_BYTES)
     if "n_chars" not in docs.columns:
@@ -51,14 +59,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of `benchmark`. Null and empty texts stay."""
+    """Drop the documents that quote ten words of a `benchmark` item, or all of a shorter one.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, Database(spark, sf_dir).read("benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids, round_trips): the last says that the ids decode to the text's bytes.
 
-    A null or empty text has no ids.
+    A null or empty text has no ids, and repeated rows get equal ones.
     """
     vocabulary = multilingual_vocabulary()
     encoded = byte_bpe.encode(docs.select("doc_id", "text"), vocabulary)
