@@ -34,14 +34,20 @@ def prepare_workers(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
 
 
+def text_or_empty(column: Column | str = "text") -> Column:
+    """A column as text, with a null as empty. One that is null throughout may have any type."""
+    column = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(column.cast("string"), F.lit(""))
+
+
 def utf8_bytes(column: str = "text") -> Column:
     """The bytes of a text; a null has none."""
-    return F.coalesce(F.col(column), F.lit("")).cast("binary")
+    return text_or_empty(column).cast("binary")
 
 
 def valid_text(column: str = "text") -> Column:
     """A text that Python can read: a null is empty, and malformed bytes become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
+    return F.make_valid_utf8(text_or_empty(column))
 
 
 def row_key() -> Column:

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrikeep.llm.frames import text_or_empty
+
 SPACES = r"\x20\x09-\x0D"
 SYMBOLS = r"[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣◦]\s"
@@ -84,7 +86,7 @@ def build_ledger(documents: DataFrame) -> DataFrame:
     failures = (F.when(F.expr(RULES[name]), bit).otherwise(0) for name, bit in RULE_BITS.items())
     # The optimizer does not look through a generator, so nothing is measured twice.
     return (
-        documents.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
+        documents.select("doc_id", text_or_empty().alias("text"))
         .select("*", F.inline(F.transform(F.array(words), _word_measurements)))
         .select("*", F.inline(F.transform(F.array(lines), _line_measurements)))
         .select("*", F.inline(F.array(_pattern_counts(text))))

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrikeep.llm.frames import text_or_empty
 from metrikeep.session import cached
 
 ALLOW, BLOCK = "allow", "block"
@@ -167,7 +168,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
 
 
 def _url_part(url: Column, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(url, F.lit("")), HOST_AND_PATH, group)
+    return F.regexp_extract(text_or_empty(url), HOST_AND_PATH, group)
 
 
 def _logistic(log_odds: Column) -> Column:

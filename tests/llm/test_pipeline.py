@@ -78,6 +78,13 @@ def test_empty_tables_pass_through_every_stage(spark, planted_dir, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_text_column_that_is_null_throughout_needs_no_type(spark, planted_dir):
+    docs = spark.range(2).select(F.col("id").cast("int").alias("doc_id"), F.lit(None).alias("text"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, planted_dir)
+    assert docs.collect() == [(0, 0, [], True)]
+
+
 def test_most_of_the_sample_corpus_comes_out(spark, small_data_dir):
     result = corpus_pipeline.run(spark, small_data_dir).collect()
     n_given = len(corpus.given_rows(small_data_dir, "documents", "doc_id"))
