@@ -78,7 +78,7 @@ def export_templates(
     content, headers, *_ = in_parallel(
         source.spark,
         [
-            lambda: templates.template_content(valid, nodes, above, options).materialized(),
+            lambda: templates.template_content(valid, nodes, above, options, materialize),
             lambda: materialize(templates.template_headers(valid, nodes, above, options), "heads"),
             lambda: list_documents(target, "template_files", valid.select("requestid", path)),
             lambda: target.store_findings(

@@ -9,6 +9,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +44,15 @@ def write_documents(parts: DataFrame, folder: Location, order: Sequence[str]) ->
     """
     root_uri = folder.uri
 
+    def texts_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+        runs = pc.run_end_encode(batch["path"])
+        texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+        for path, text in zip(runs.values, pc.binary_join(texts, ""), strict=True):
+            yield path.as_py(), text.as_buffer()
+
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(root_uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        rows = (each for batch in batches for each in texts_by_path(batch))
         n_files = 0
         for path, texts in groupby(rows, key=itemgetter(0)):
             final = posixpath.join(root, path)
@@ -53,7 +60,7 @@ def write_documents(parts: DataFrame, folder: Location, order: Sequence[str]) ->
             files.create_dir(posixpath.dirname(final))
             with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
                 for _, text in texts:
-                    stream.write(text.encode())
+                    stream.write(text)
             files.move(draft, final)
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})

@@ -33,6 +33,7 @@ from metrikeep.operators.timeline import (
 from metrikeep.operators.unchanged import Cleaning, cleaning_policies
 from metrikeep.session import small_frame
 from metrikeep.sources.database import Database
+from metrikeep.sources.scratch import materialize
 from tests.building import NOW, bag_of, node, rows_of, scalar, write_tables
 
 
@@ -100,7 +101,7 @@ def test_the_documents_of_one_much_requested_root_are_made_by_many_tasks(
     nodes, options = source.read("mib_nodes"), templates.TemplateOptions()
     valid = templates.validate_requests(source.read("admin_requests"), nodes)
     given = valid, nodes, ancestry(nodes, nodes), options
-    content = templates.template_content(*given).materialized()
+    content = templates.template_content(*given, materialize)
     parts = document_parts(templates.template_headers(*given), content, options, NOW)
     assert largest_task_share(parts) < 0.5
 
