@@ -105,7 +105,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         component = F.coalesce("component", "digest")
         members = save(members.withColumn("component", component), "members")
         rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "digest")
-        firsts = members.groupBy("component").agg(F.min(rank).alias("first"))
+        firsts = save(members.groupBy("component").agg(F.min(rank).alias("first")), "firsts")
         classes = salted_join(members, firsts, "component").select(
             "doc_id",
             "digest",
