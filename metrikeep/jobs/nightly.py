@@ -142,11 +142,9 @@ class NightlyPurges(ExitStack):
             touched = {group[:n_columns] for group in self._groups[name] if group.reason}
             target.change(name, kept[name], touched)
 
-        def copy(name: str) -> None:
-            target.store(name, (self._tables | kept)[name], source.table(name).marks())
-
         if not target.is_same_as(source):
-            copies = (partial(copy, name) for name in self._tables)
+            tables = self._tables | kept
+            copies = (partial(target.store_from, source, *each) for each in tables.items())
             return in_parallel(target.spark, [self.count, *copies])[0]
         outcomes = self.count()
         in_parallel(target.spark, [partial(change, name) for name in kept])

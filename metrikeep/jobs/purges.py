@@ -128,7 +128,7 @@ def _store_kept(
         if touched or not target.table(name).partition_by:
             target.change(name, split.kept, touched, mark)
     else:
-        target.store(name, split.kept, source.table(name).marks())
+        target.store_from(source, name, split.kept)
 
 
 def _move_aside(samples: Split, name: str, source: Database, target: Database) -> DataFrame:

@@ -88,6 +88,13 @@ class Database:
         rows = laid_out(rows, table.partition_by)
         return (table.replace(rows) if marks is None else table.reset(rows, marks)).read()
 
+    def store_from(self, source: Database, name: str, rows: DataFrame) -> DataFrame:
+        """Like `store`, for `rows` made from the same table of `source`, whose marks come along.
+
+        The marks of the samples stay, since they count what this database has set aside.
+        """
+        return self.store(name, rows, None if name == "mon_samples" else source.table(name).marks())
+
     def change(
         self, name: str, rows: DataFrame, touched: Collection[Partition], mark: Mark | None = None
     ) -> None:
@@ -111,7 +118,10 @@ class Database:
             logger.warning("%s: all %d are in %s, such as %s", finding, n_rows, place, examples)
 
     def settle_delivery(self, name: str, keep_stored: bool) -> None:
-        """Let a new delivery take the place of the stored table, or else go on ignoring it."""
+        """Let a new delivery take the place of the stored table, or else go on ignoring it.
+
+        Either way, requests that were applied to the stored table are not applied again.
+        """
         table = self.table(name)
         table.origin = self._delivery(name)
         if keep_stored:

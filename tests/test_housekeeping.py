@@ -11,7 +11,7 @@ from metrikeep.operators import purges
 from metrikeep.operators.series import latest_values
 from metrikeep.operators.unchanged import discard_unchanged, discard_unchanged_legacy
 from metrikeep.sources.database import ChangedDeliveryError, Database
-from tests.building import NOW, bag_of, frame, rows_of, values_of
+from tests.building import NOW, bag_of, frame, rows_of, values_of, write_tables
 
 # One item's samples as (value, clock), and the positions kept by the exact and the legacy rule.
 RUNS = [
@@ -116,6 +116,15 @@ def test_no_sample_is_lost_or_doubled_if_items_change_between_runs(database, sto
     assert validate(1) == validate(1) == ([1, 2], [3, 4, 5, 6])
 
 
+def test_samples_copied_in_from_elsewhere_leave_the_quarantine_intact(spark, database, tmp_path):
+    live = database(mon_items=[{}], mon_samples=[{"seq": 1}])
+    other = write_tables(tmp_path / "other", mon_items=[{}], mon_samples=[{"seq": 2}])
+    purge_jobs.validate_samples(live, live, NOW)
+    purge_jobs.purge_orphan_samples(Database(spark, other), live)
+    purge_jobs.validate_samples(live, live, NOW)
+    assert values_of(live.read("quarantined_samples"), "seq") == [1, 2]
+
+
 def test_texts_are_set_aside_when_their_host_becomes_monitored_after_an_idle_run(database):
     partitioned_samples(database(mon_items=[{}], mon_samples=[{"value_text": "x"}] * 3))
     for status in (3, 0):
