@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from metrikeep.llm import arrays
 from metrikeep.llm.frames import prepare_workers, text_function, valid_text, with_fields
@@ -51,6 +52,14 @@ NEWTON_STEPS, RIDGE = 50, 1e-4
 
 REJECTED_FROM = 0.5
 
+_MODEL = pa.schema(
+    {
+        "dictionaries": pa.list_(pa.binary()),
+        "margin": pa.int64(),
+        "slope": pa.float64(),
+        "intercept": pa.float64(),
+    }
+)
 _SCORES = "score DOUBLE, n_windows BIGINT, n_toxic_windows BIGINT"
 
 
@@ -109,8 +118,8 @@ def train_toxicity(
     """Train on the texts of `documents` that `labels` (doc_id, toxic) marks with 1 or 0.
 
     Each class gives a repeatable random sample of whole texts, `max_examples` and
-    `max_example_bytes` at most. The margin and the score are calibrated by cross-validation, on
-    texts that the dictionaries have not seen, to the share of toxic labels.
+    `max_example_bytes` at most, to which one task fits the model. The margin and the score are
+    calibrated to the share of toxic labels, on texts that the dictionaries have not seen.
 
     Null ids and labels are ignored, and a document with both labels is toxic. Without any toxic
     example, the model gives every text the score 0.
@@ -135,11 +144,20 @@ def train_toxicity(
         .agg(F.min("text").alias("text"))
         .withColumn("n_bytes", F.sum(F.octet_length("text")).over(so_far))
         .where(F.col("n_bytes") <= max_example_bytes)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("n_bytes", "ascending"), ("text", "ascending")])
     )
     toxic_share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    return fit_toxicity(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share)
+
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by([(name, "ascending") for name in ("toxic", "n_bytes", "text")])
+        texts, is_toxic = examples["text"].combine_chunks(), examples["toxic"].to_numpy()
+        fields = vars(fit_toxicity(texts, is_toxic, toxic_share))
+        return pa.Table.from_pylist([fields], _MODEL)
+
+    prepare_workers(documents.sparkSession)
+    fitted = sample.groupBy().applyInArrow(fit, from_arrow_schema(_MODEL)).first()
+    if fitted is None:
+        return fit_toxicity(pa.array([], pa.string()), np.zeros(0, bool), 0.0)
+    return ToxicityModel(Dictionaries(*fitted.dictionaries), *fitted[1:])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
