@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrikeep.operators.skew import probes_of, salted_join
 from metrikeep.sources.scratch import Save, materialize
 
 
@@ -14,20 +15,22 @@ def connected_components(edges: DataFrame, save: Save = materialize) -> DataFram
     A component is named after one of its vertices. In each pass every vertex joins the lowest
     ranked of itself and its neighbours. Ranks are hashes, so that even a long chain shrinks by a
     constant factor, and the number of passes grows with the logarithm of the largest component.
+    The edges of a hub, and the vertices that have joined it, are shared among tasks.
     """
     edges = save(_simplified(edges), "component-edges")
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         leaders = save(_leaders(edges, seed=len(passes)), "component-leaders")
         passes.append(leaders)
+        probes = probes_of(edges)
         for end in ("a", "b"):
-            moved = edges.join(leaders.withColumnRenamed("vertex", end), end)
+            moved = salted_join(edges, leaders.toDF(end, "component"), end, probes=probes)
             edges = moved.withColumn(end, F.col("component")).drop("component")
         edges = save(_simplified(edges), "component-edges")
 
     components = passes.pop() if passes else edges.toDF("vertex", "component")
     for leaders in reversed(passes):
-        followed = leaders.join(components.toDF("component", "final"), "component", "left")
+        followed = salted_join(leaders, components.toDF("component", "final"), "component", "left")
         components = followed.select("vertex", F.coalesce("final", "component").alias("component"))
     return components
 

@@ -77,18 +77,26 @@ def split_by_match(
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    probes: Probes | None = None,
 ) -> DataFrame:
     """One shuffled join, in which each heavy key of `facts` is spread over many tasks.
 
     The facts of such a key get a salt, and just its rows of `lookup` are repeated for every salt.
+    Unlike `join_lookup`, this never reads `lookup` to measure it. But if Spark would broadcast it
+    anyway, no key can be heavy, and `facts` are not probed.
     """
-    return _salted_joiner(facts, lookup, _as_list(keys), None)(how)
+    if _is_known_small(lookup):
+        return facts.join(lookup, _as_list(keys), how)
+    return _salted_joiner(facts, lookup, _as_list(keys), probes)(how)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` may be broadcast: Spark would do so itself, or they measure little enough."""
-    if estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession):
+    if _is_known_small(rows):
         return True
     lengths = (
         F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
@@ -99,6 +107,10 @@ def is_small(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def _is_known_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
 def _lookup_joiner(
     facts: DataFrame, lookup: DataFrame, keys: list[str], probes: Probes | None
 ) -> Callable[[str], DataFrame]:

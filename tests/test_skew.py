@@ -64,6 +64,12 @@ def test_a_heavy_key_is_salted_for_a_lookup_too_large_to_broadcast(unaided, monk
     assert largest_task_share(joined) < 0.1
 
 
+def test_facts_are_not_probed_for_a_lookup_that_spark_broadcasts(spark):
+    lookup = spark.range(5000).withColumnRenamed("id", "key")
+    joined = skew.salted_join(a_third_in_one_key(spark), lookup, "key", "left", pytest.fail)
+    assert largest_task_share(joined) < 0.15
+
+
 @pytest.mark.parametrize("heavy_key", [0, None])
 def test_copies_of_one_row_and_null_keys_are_spread_too(unaided, large_lookups, heavy_key):
     is_heavy = F.col("key") == 0
@@ -250,3 +256,18 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     components = connected_components(small_frame(spark, edges, "a BIGINT, b BIGINT"))
     spans = components.groupBy("component").agg(F.min("vertex"), F.max("vertex"), F.count("*"))
     assert rows_of(spans.drop("component")) == [(0, 300, 301), (1000, 1099, 100)]
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_the_hub_of_a_component_is_a_salted_key(unaided):
+    unaided.conf.set("spark.sql.shuffle.partitions", 4)
+    plans = []
+
+    def save(rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, name)
+
+    star = unaided.range(1, 200).selectExpr("BINARY('hub') AS a", "BINARY(STRING(id)) AS b")
+    components = connected_components(star, save)
+    assert any("_salt" in plan for plan in plans)
+    assert rows_of(components.groupBy("component").count(), "count") == [(200,)]
