@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 import metrikeep
 from metrikeep.llm.arrays import slices_by_size, text_sizes
+from metrikeep.session import estimated_bytes
 
 # How much text a task works on at a time. Its arrays take some dozen times as much memory.
 BLOCK_BYTES = 4 * 2**20
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Parquet's usual size of a row group, which is the least that one task reads.
+ROW_GROUP_BYTES = 128 * 2**20
 
 ROW_KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 
@@ -34,6 +37,19 @@ def prepare_workers(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
 
 
+def over_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out the rows of a table whose few files would leave half the cores or more idle.
+
+    Work on a text costs far more than moving it. Any other table stays as it is, so that no more
+    than a row group for each core is ever shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    few = cores // 2
+    if estimated_bytes(table) <= few * ROW_GROUP_BYTES and len(table.inputFiles()) <= few:
+        return table.repartition(cores)
+    return table
+
+
 def text_or_empty(column: Column | str = "text") -> Column:
     """A column as text, with a null as empty. One that is null throughout may have any type."""
     column = F.col(column) if isinstance(column, str) else column

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from metrikeep.llm import byte_bpe, quality, toxicity
 from metrikeep.llm.decontamination import mark_contamination
-from metrikeep.llm.frames import in_fold, utf8_bytes
+from metrikeep.llm.frames import in_fold, over_all_cores, utf8_bytes
 from metrikeep.llm.language_model import score_documents
 from metrikeep.llm.near_duplicates import duplicate_classes
 from metrikeep.llm.pieces import ids_as_bytes
@@ -40,7 +40,7 @@ LANGUAGE_TEST_FOLD = 1
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 400-byte string that occurs twice is cut out."""
-    marked = mark_repeated_spans(_texts(spark, data_dir))
+    marked = mark_repeated_spans(over_all_cores(_texts(spark, data_dir)))
     none = F.lit(0).cast("bigint")
     n_removed = F.aggregate("spans", none, lambda total, span: total + span["end"] - span["start"])
     return marked.select(
@@ -88,7 +88,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every text by byte-level BPE and decode it again, with digests of both results."""
     vocabulary = multilingual_vocabulary(tokenizer_dir)
-    encoded = byte_bpe.encode(_texts(spark, data_dir), vocabulary)
+    encoded = byte_bpe.encode(over_all_cores(_texts(spark, data_dir)), vocabulary)
     return byte_bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -114,7 +114,7 @@ def token_file_round_trip(
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of one fifth."""
-    documents = _texts(spark, data_dir)
+    documents = over_all_cores(_texts(spark, data_dir))
     return toxicity.score_toxicity(documents, toxicity_model(documents, data_dir)).select(
         "doc_id",
         in_fold(TOXICITY_TEST_FOLD).alias("held_out"),
@@ -125,7 +125,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger of quality rules, and apply the base policy and the prose policy to it."""
-    ledger = materialize(quality.build_ledger(_texts(spark, data_dir)), "quality-ledger")
+    documents = over_all_cores(_texts(spark, data_dir))
+    ledger = materialize(quality.build_ledger(documents), "quality-ledger")
     return quality.apply_policy(ledger, quality.PROSE_POLICY).select(
         "doc_id",
         "n_words",
