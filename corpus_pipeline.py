@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from metrikeep.llm import byte_bpe
 from metrikeep.llm.decontamination import drop_contaminated
-from metrikeep.llm.frames import utf8_bytes
+from metrikeep.llm.frames import over_all_cores, utf8_bytes
 from metrikeep.llm.near_duplicates import drop_near_duplicates
 from metrikeep.llm.queries import multilingual_vocabulary, toxicity_model
 from metrikeep.llm.repeated_spans import remove_repeated_spans
@@ -92,7 +92,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
-    docs = Database(spark, sf_dir).read("documents")
+    docs = over_all_cores(Database(spark, sf_dir).read("documents"))
     *filters, (last_name, last_stage) = STAGES
     with workspace(spark, "corpus-pipeline") as save:
         for name, stage in filters:
