@@ -16,11 +16,15 @@ def connected_components(edges: DataFrame, save: Save = materialize) -> DataFram
     ranked of itself and its neighbours. Ranks are hashes, so that even a long chain shrinks by a
     constant factor, and the number of passes grows with the logarithm of the largest component.
     The edges of a hub, and the vertices that have joined it, are shared among tasks.
+
+    Ranks alone would only halve a star in each pass. So in every other one a vertex with a single
+    neighbour joins that, and a star of any size takes two. If it always did, the ends of a lone
+    edge would swap places for ever.
     """
     edges = save(_simplified(edges), "component-edges")
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = save(_leaders(edges, seed=len(passes)), "component-leaders")
+        leaders = save(_leaders(edges, number=len(passes)), "component-leaders")
         passes.append(leaders)
         probes = probes_of(edges)
         for end in ("a", "b"):
@@ -40,11 +44,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a_wins = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
+def _leaders(edges: DataFrame, number: int) -> DataFrame:
+    seed = F.lit(number)
+    a_wins = F.xxhash64("a", seed) < F.xxhash64("b", seed)
     offers = edges.select(
-        F.explode(F.array("a", "b")).alias("vertex"),
+        F.stack(F.lit(2), "a", "b", "b", "a").alias("vertex", "neighbour"),
         F.when(a_wins, F.col("a")).otherwise(F.col("b")).alias("offer"),
     )
-    best = F.min_by("offer", F.xxhash64("offer", F.lit(seed)))
-    return offers.groupBy("vertex").agg(best.alias("component"))
+    leader = F.min_by("offer", F.xxhash64("offer", seed))
+    if number % 2 == 0:
+        leader = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(leader)
+    return offers.groupBy("vertex").agg(leader.alias("component"))

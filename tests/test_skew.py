@@ -271,3 +271,16 @@ def test_the_hub_of_a_component_is_a_salted_key(unaided):
     components = connected_components(star, save)
     assert any("_salt" in plan for plan in plans)
     assert rows_of(components.groupBy("component").count(), "count") == [(200,)]
+
+
+def test_stars_of_any_size_are_contracted_in_two_passes(spark):
+    saved = Counter()
+
+    def save(rows, name):
+        saved[name] += 1
+        return materialize(rows, name)
+
+    stars = spark.range(1, 2**15).selectExpr("-FLOOR(LOG2(id + 0.5)) AS a", "id AS b")
+    sizes = connected_components(stars, save).groupBy("component").count()
+    assert rows_of(sizes, "count") == [(2**n + 1,) for n in range(15)]
+    assert saved["component-leaders"] == 2
