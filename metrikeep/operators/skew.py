@@ -57,15 +57,17 @@ def join_lookup(
     keys: str | Sequence[str],
     how: str = "inner",
     probes: Probes | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Join many `facts` to a `lookup` with few rows per key. `how` may be inner or any left join.
 
-    A lookup that proves small is broadcast, and any other is joined like `salted_join`.
+    A lookup that proves small is broadcast, and any other is joined like `salted_join`, in
+    `n_tasks` tasks if that is given.
     """
     keys = _as_list(keys)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys)
-    return _lookup_joiner(facts, lookup, keys, probes)(how)
+    return _lookup_joiner(facts, lookup, keys, probes, n_tasks)(how)
 
 
 def split_by_match(
@@ -98,13 +100,17 @@ def is_small(rows: DataFrame) -> bool:
     """Whether `rows` may be broadcast: Spark would do so itself, or they measure little enough."""
     if _is_known_small(rows):
         return True
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each of `rows` takes."""
     lengths = (
         F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
         for field in rows.schema
         if not isinstance(field.dataType, NumericType)
     )
-    row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * len(rows.columns)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return sum(lengths, F.lit(BYTES_PER_FIELD * len(rows.columns)))
 
 
 def _is_known_small(rows: DataFrame) -> bool:
@@ -112,16 +118,29 @@ def _is_known_small(rows: DataFrame) -> bool:
 
 
 def _lookup_joiner(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], probes: Probes | None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    probes: Probes | None,
+    n_tasks: int | None = None,
 ) -> Callable[[str], DataFrame]:
     if is_small(lookup):
         return partial(facts.join, F.broadcast(lookup), keys)
-    return _salted_joiner(facts, lookup, keys, probes)
+    return _salted_joiner(facts, lookup, keys, probes, n_tasks)
 
 
 def _salted_joiner(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], probes: Probes | None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    probes: Probes | None,
+    n_tasks: int | None = None,
 ) -> Callable[[str], DataFrame]:
+    def join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+        if n_tasks:
+            left, right = left.repartition(n_tasks, *on), right.repartition(n_tasks, *on)
+        return left.join(right, on, how)
+
     # The salt comes from a row's ids and times. A random one could differ when a task is retried,
     # and would keep later filters from reaching the scan.
     numbers = [
@@ -129,12 +148,12 @@ def _salted_joiner(
         for field in facts.schema
         if isinstance(field.dataType, IntegralType) and field.name not in keys
     ]
-    drawn = probes() if probes else _drawn(facts.select(*keys, *numbers))
+    drawn = probes() if probes else _drawn(facts.select(*keys, *numbers), n_tasks)
     spread_by = [name for name in [*keys, *numbers] if name in drawn.columns]
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     cuts = _heavy_cuts(map(tuple, drawn.select(key_hash, F.xxhash64(*spread_by)).collect()), 1)
     if not cuts:
-        return partial(facts.join, lookup, keys)
+        return partial(join, facts, lookup, keys)
     if len(set(cuts)) < len(cuts):
         # More copies of one row than a slice should hold: only their tasks tell them apart.
         spread_by.append(F.spark_partition_id())
@@ -145,11 +164,12 @@ def _salted_joiner(
     repeated = lookup.dropna(subset=keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
     )
-    return lambda how: salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return lambda how: join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _drawn(rows: DataFrame) -> DataFrame:
-    most_slices = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
+def _drawn(rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    n_tasks = n_tasks or shuffle_partitions(rows.sparkSession)
+    most_slices = min(n_tasks * SLICES_PER_TASK, MAX_SLICES)
     return (
         rows.sample(min(1.0, PROBES_PER_SLICE / MIN_SLICE_ROWS), seed=0)
         .withColumns({"_lot": F.floor(F.rand(1) * most_slices), "_draw": F.rand(2)})
