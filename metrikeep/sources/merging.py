@@ -11,6 +11,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrikeep.operators.spread import Spread
 from metrikeep.session import cached, small_frame
 from metrikeep.sources.table import Mark, Partition, Table
 
@@ -53,8 +54,9 @@ def not_yet_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFr
     The first key should rise with delivery. Its range is pushed into the scan of the table, so
     that Parquet statistics rule out nearly all that is stored.
     """
+    distinct = Spread.of(rows, keys).group(rows, lambda some: some.distinct())
     if not table.exists():
-        return rows.distinct()
+        return distinct
     ranges = (
         rows.groupBy(*table.partition_by)
         .agg(F.min(keys[0]).alias("low"), F.max(keys[0]).alias("high"))
@@ -65,7 +67,7 @@ def not_yet_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFr
     high = max((each.high for each in ranges), default=None)
     stored = table.read({tuple(each)[:-2] for each in ranges})
     nearby = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
-    return rows.distinct().join(nearby, list(keys), "left_anti").select(*rows.columns)
+    return distinct.join(nearby, list(keys), "left_anti").select(*rows.columns)
 
 
 def partitions_receiving(table: Table, rows: DataFrame) -> set[Partition]:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from metrikeep import codes
 from metrikeep.operators import skew, spread
 from metrikeep.operators.series import with_verdicts
+from metrikeep.sources.merging import not_yet_stored
+from metrikeep.sources.table import Table
 from tests.building import NOW, rows_of
 
 MOST_ROWS_IN_A_TASK = 15_000
@@ -73,3 +75,19 @@ def test_a_shuffled_lookup_takes_the_given_number_of_tasks(two_tasks, large_look
     facts = samples(two_tasks, 100_000)
     sizes = task_sizes(skew.join_lookup(facts, items(two_tasks), "itemid", "left", n_tasks=16))
     assert (len(sizes), sum(sizes)) == (16, 100_000)
+
+
+@pytest.mark.parametrize("n_samples, n_stored", [(50_000, 0), (200_000, 0), (200_000, 20_000)])
+def test_a_larger_delivery_is_loaded_in_more_tasks(two_tasks, tmp_path, n_samples, n_stored):
+    table = Table(two_tasks, tmp_path / "samples", ["series"])
+    if n_stored:
+        table.append(samples(two_tasks, n_stored))
+    sizes = task_sizes(not_yet_stored(table, samples(two_tasks, n_samples, 10), ["seq"]))
+    assert sum(sizes) == n_samples - n_stored and max(sizes) < MOST_ROWS_IN_A_TASK
+
+
+@pytest.mark.parametrize("copied", [0, 40_000])
+def test_a_much_copied_sample_is_loaded_once_unless_it_is_stored(two_tasks, tmp_path, copied):
+    table = Table(two_tasks, tmp_path / "samples", ["series"]).append(samples(two_tasks, 10))
+    new = not_yet_stored(table, samples(two_tasks, 50_000, 30_000, copied), ["seq"])
+    assert sorted(new.toArrow()["seq"].to_pylist()) == list(range(10, 50_000))
