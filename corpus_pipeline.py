@@ -19,15 +19,12 @@ from metrikeep.llm.decontamination import drop_contaminated
 from metrikeep.llm.frames import over_all_cores, utf8_bytes
 from metrikeep.llm.near_duplicates import drop_near_duplicates
 from metrikeep.llm.queries import multilingual_vocabulary, toxicity_model
-from metrikeep.llm.repeated_spans import remove_repeated_spans
+from metrikeep.llm.repeated_spans import PASSAGE_BYTES, remove_repeated_spans
 from metrikeep.llm.toxicity import drop_toxic
 from metrikeep.session import build_session
 from metrikeep.sources.database import Database
 from metrikeep.sources.scratch import materialize, workspace
 
-# Fifty short words. Repeated passages of that length or more are cut out.
-PASSAGE_BYTES = 250
-
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model trained on `labels` finds toxic. Without toxic labels, all rows stay.

@@ -20,7 +20,13 @@ from metrikeep.llm.frames import in_fold, over_all_cores, utf8_bytes
 from metrikeep.llm.language_model import score_documents
 from metrikeep.llm.near_duplicates import duplicate_classes
 from metrikeep.llm.pieces import ids_as_bytes
-from metrikeep.llm.repeated_spans import bytes_outside, mark_repeated_spans
+from metrikeep.llm.repeated_spans import (
+    PASSAGE_BYTES,
+    WINDOW_BYTES,
+    bytes_outside,
+    covered_size,
+    mark_spans_by_length,
+)
 from metrikeep.llm.text_encoder import TextEncoder
 from metrikeep.llm.token_files import TokenFiles
 from metrikeep.llm.warc import WarcCollection
@@ -39,16 +45,21 @@ LANGUAGE_TEST_FOLD = 1
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every 400-byte string that occurs twice is cut out."""
-    marked = mark_repeated_spans(over_all_cores(_texts(spark, data_dir)))
-    none = F.lit(0).cast("bigint")
-    n_removed = F.aggregate("spans", none, lambda total, span: total + span["end"] - span["start"])
+    """What each document loses when every 400-byte string that occurs twice is cut out.
+
+    A passage of fifty words is mostly shorter than that, and stays. `n_passage_bytes` shows those
+    too: it counts the bytes in repeated strings of 250 bytes or more, whether cut out or not.
+    """
+    documents = over_all_cores(_texts(spark, data_dir))
+    marked = mark_spans_by_length(documents, [PASSAGE_BYTES, WINDOW_BYTES])
+    passages, removed = F.col("spans")[PASSAGE_BYTES], F.col("spans")[WINDOW_BYTES]
     return marked.select(
         "doc_id",
         F.octet_length(utf8_bytes()).cast("bigint").alias("n_bytes"),
-        n_removed.alias("n_removed"),
-        F.size("spans").cast("bigint").alias("n_spans"),
-        F.sha2(bytes_outside(utf8_bytes(), F.col("spans")), 256).alias("kept_sha256"),
+        covered_size(removed).alias("n_removed"),
+        F.size(removed).cast("bigint").alias("n_spans"),
+        F.sha2(bytes_outside(utf8_bytes(), removed), 256).alias("kept_sha256"),
+        covered_size(passages).alias("n_passage_bytes"),
     )
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from metrikeep.llm.arrays import differs_from_previous, eight_bytes_at, row_numbers, run_bounds
 
 # Two ranks and a position must fit in one 64-bit sort key.
 MAX_SHARD_BYTES = 2**21 - 1
 KASAI_LANE_BYTES = 32
+# Suffixes that go on agreeing are compared in growing strides, up to this one.
+MAX_STRIDE_BYTES = 128
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -53,25 +54,30 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     """
     size = len(data)
     words = eight_bytes_at(data)
-    before = np.full(size, size, np.int32)
+    padded = np.pad(data, (0, MAX_STRIDE_BYTES))
+    n_lanes = -(-size // KASAI_LANE_BYTES)
+    before = np.full(n_lanes * KASAI_LANE_BYTES, size, np.int32)
     before[order[1:]] = order[:-1].astype(np.int32)
-    shared_at = np.empty(size, np.int32)
-    shared = np.zeros(-(-size // KASAI_LANE_BYTES), np.int64)
+    # With a row for each step, a step reads and writes adjacent memory.
+    before = before.reshape(n_lanes, KASAI_LANE_BYTES).T.copy()
+    shared_at = np.empty_like(before)
+    shared = np.zeros(n_lanes, np.int64)
     for step in range(min(KASAI_LANE_BYTES, size)):
         own = np.arange(step, size, KASAI_LANE_BYTES)
-        other = before[step::KASAI_LANE_BYTES].astype(np.int64)
+        other = before[step, : len(own)].astype(np.int64)
         room = np.minimum(size - np.maximum(own, other), limit)
         shared = np.minimum(np.maximum(shared[: len(own)] - 1, 0), room)
         equal = _equal_bytes(words[own + shared], words[other + shared])
         shared += equal
         going = np.flatnonzero((equal == 8) & (shared < room))
+        stride = 8
         while len(going):
-            so_far = shared[going]
-            equal = _equal_bytes(words[own[going] + so_far], words[other[going] + so_far])
+            so_far, stride = shared[going], min(4 * stride, MAX_STRIDE_BYTES)
+            equal = _equal_prefixes(padded, own[going] + so_far, other[going] + so_far, stride)
             shared[going] = so_far = so_far + equal
-            going = going[(equal == 8) & (so_far < room[going])]
-        shared_at[step::KASAI_LANE_BYTES] = shared = np.minimum(shared, room)
-    return shared_at[order]
+            going = going[(equal == stride) & (so_far < room[going])]
+        shared_at[step, : len(own)] = shared = np.minimum(shared, room)
+    return shared_at.T.ravel()[order]
 
 
 def merge_runs(
@@ -83,7 +89,7 @@ def merge_runs(
     those of a run in the order of their strings, which differ. Each pass merges every second run
     into the one before it by binary search, and keeps one of two equal strings.
     """
-    strings = sliding_window_view(data, length)
+    padded = np.pad(data, 8)
     repeated = [starts[:0]]
     while len(starts):
         run_numbers = np.cumsum(differs_from_previous(groups, runs))
@@ -96,7 +102,7 @@ def merge_runs(
         pairs = np.cumsum(differs_from_previous(groups, runs >> 1))
         left, right = np.flatnonzero(runs & 1 == 0), np.flatnonzero(runs & 1)
         slots, found = _search(
-            *(_sort_keys(pairs[side], strings[starts[side]]) for side in (left, right))
+            *(_sort_keys(pairs[side], padded, starts[side], length) for side in (left, right))
         )
         repeated += [starts[right[found]], starts[left[slots[found]]]]
         merged = np.insert(left, slots[~found], right[~found])
@@ -123,13 +129,29 @@ def _equal_bytes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
 
 
-def _sort_keys(pairs: np.ndarray, strings: np.ndarray) -> np.ndarray:
-    """Each string behind the number of its pair of runs, so that one search serves all pairs."""
-    length = strings.shape[1]
-    keys = np.empty((len(pairs), 1 + -(-length // 8)), ">u8")
-    keys[:, -1] = 0
-    keys[:, 0] = pairs
-    keys.view(np.uint8)[:, 8 : 8 + length] = strings
+def _equal_prefixes(data: np.ndarray, own: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """How many of the `size` bytes from each pair of positions agree before one differs."""
+    differs = _strings_at(data, own, size) != _strings_at(data, other, size)
+    first = differs.argmax(axis=1)
+    return np.where((first > 0) | differs[:, 0], first, size)
+
+
+def _strings_at(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A copy of the `size` bytes from each of `starts`, one row each."""
+    strings = np.ndarray(len(data) - size + 1, f"V{size}", data, strides=1)
+    return strings[starts].view(np.uint8).reshape(-1, size)
+
+
+def _sort_keys(
+    pairs: np.ndarray, padded: np.ndarray, starts: np.ndarray, length: int
+) -> np.ndarray:
+    """Each string behind the number of its pair of runs, so that one search serves all pairs.
+
+    `padded` has eight more bytes at either end than the data in which `starts` count.
+    """
+    keys = _strings_at(padded, starts, 8 * (1 + -(-length // 8)))
+    keys[:, 8 + length :] = 0
+    keys.view(">u8")[:, 0] = pairs
     return keys.view(np.uint64)
 
 

@@ -16,7 +16,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from metrikeep.llm import queries, repeated_spans
-from metrikeep.llm.repeated_spans import mark_repeated_spans, remove_repeated_spans
+from metrikeep.llm.repeated_spans import (
+    mark_repeated_spans,
+    mark_spans_by_length,
+    remove_repeated_spans,
+)
 from metrikeep.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from tests.building import rows_of
 from tests.llm import corpus
@@ -88,6 +92,30 @@ def test_spans_are_exact_however_the_text_is_sharded(length, shard_bytes):
     assert_exact([*enumerate(texts), *corpus.ODD_ROWS], length, shard_bytes=shard_bytes)
 
 
+@pytest.mark.parametrize(
+    "lengths, shard_bytes, windows_per_part",
+    [([40, 5, 12, 40], 100, 2**20), ([250, 400], 5000, 2**20), ([250, 400], 700, 500)],
+)
+def test_several_lengths_are_each_exact(monkeypatch, lengths, shard_bytes, windows_per_part):
+    monkeypatch.setattr(repeated_spans, "WINDOWS_PER_PART", windows_per_part)
+    random = Random(shard_bytes)
+    passage = corpus.prose(random, 400)
+    edges = [random.randbytes(n).hex()[: n + more] for n in lengths for more in (-1, 0, 1)]
+    texts = [
+        *(f"{corpus.prose(random, 50)}{passage[n * 37 : n * 70]}{n}" for n in range(20)),
+        *(f"{corpus.prose(random, 300)}#{edge}#" for edge in edges),
+        *edges,
+        *(letter * (n + 1) for letter, n in zip("WXYZ", lengths)),
+        "abc" * 700,
+    ]
+    rows = [*enumerate(texts), *[(99, corpus.prose(random, 65))] * 2, *corpus.ODD_ROWS]
+    marked = mark_spans_by_length(corpus.documents(rows), lengths, shard_bytes).collect()
+    for n in lengths:
+        expected = brute_force([text for _, text in rows], n)
+        found = Counter((row.doc_id, row.text, tuple(map(tuple, row.spans[n]))) for row in marked)
+        assert found == Counter((*row, spans) for row, spans in zip(rows, expected, strict=True))
+
+
 def test_neighbouring_windows_travel_together():
     text = corpus.prose(Random(1), 20_000).encode()
     block = pa.record_batch({"segment": pa.nulls(1, repeated_spans._SEGMENT), "text": [text]})
@@ -136,11 +164,28 @@ def test_no_documents():
 def test_the_query_on_the_sample_corpus(spark, small_data_dir):
     rows = corpus.given_rows(small_data_dir, "documents", "doc_id", "text")
     expected, all_spans = [], brute_force([text for _, text in rows], 400)
-    for (doc_id, text), spans in zip(rows, all_spans, strict=True):
+    all_passages = brute_force([text for _, text in rows], 250)
+    for (doc_id, text), spans, passages in zip(rows, all_spans, all_passages, strict=True):
         data = text.encode()
         kept = bytearray(data)
         for start, end in reversed(spans):
             del kept[start:end]
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, len(data), len(data) - len(kept), len(spans), digest))
+        in_passages = sum(end - start for start, end in passages)
+        expected.append((doc_id, len(data), len(data) - len(kept), len(spans), digest, in_passages))
     assert rows_of(queries.repeated_span_removal(spark, small_data_dir)) == sorted(expected)
+
+
+def test_the_query_reports_a_shared_passage_that_is_too_short_to_cut(spark, tmp_path):
+    random = Random(4)
+    passage = corpus.prose(random, 60)
+    size = len(passage.encode())
+    assert size < 400
+    texts = [f"{corpus.prose(random, 90)}{n}{passage}{n}" for n in range(2)]
+    texts += [corpus.prose(random, 300), None]
+    corpus.documents(enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_span_removal(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_passage_bytes for row in found] == [size, size, 0, 0]
+    for row, text in zip(found, texts, strict=True):
+        whole = hashlib.sha256((text or "").encode()).hexdigest()
+        assert (row.n_removed, row.n_spans, row.kept_sha256) == (0, 0, whole)
