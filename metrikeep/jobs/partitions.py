Compute a delivery once per merge in merge_late_samples

Symptom: merge_samples ran the whole plan behind a delivery three times: to size it, to find its partitions and to write it.
Evidence: On 5.75 million samples the two merges made six full scans and shuffles to get the same 49,140 late rows; the query read 91,017,697 rows in 42 stages with 25 exchanges.
Fix: A delivery that is more than a plain scan is stored once in the working space, where its size is known without a probe. Delivered files are still read where they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1278 -> 995 s, shuffle 5.10 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 6.28 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 476 -> 476 MB; at 6 GB of input CPU 4268 -> 4441 s, shuffle 30.20 -> 29.35 GB, spill 6.01 -> 5.73 GB, read 62.03 -> 36.41 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 851 -> 885 MB; with hot keys, at 1 GB of input CPU 930 -> 1295 s, shuffle 5.08 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 6.37 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 476 -> 476 MB.

@@ -18,10 +18,11 @@ from metrikeep.operators.partitions import (
 )
 from metrikeep.operators.purges import clean_bookkeeping
 from metrikeep.operators.series import hourly_rollup
-from metrikeep.session import logger
+from metrikeep.session import is_plain_scan, logger
 from metrikeep.sources.database import Database
 from metrikeep.sources.layouts import laid_out
 from metrikeep.sources.merging import insert_new, upsert
+from metrikeep.sources.scratch import materialize
 from metrikeep.sources.table import Partition, Table
 
 SAMPLE_ORDER = ["itemid", "clock", "seq"]
@@ -58,6 +59,10 @@ def merge_samples(
     named = with_partition_name(complete, scheme)
     if stored.exists():
         named = named.unionByName(stored.read([]), allowMissingColumns=True)
+    if not is_plain_scan(delivered):
+        # A merge sizes the delivery, finds its partitions and writes it. Files can be read again
+        # for each of these, but joins and shuffles should run once.
+        named = materialize(named, "delivery")
     return insert_new(stored, named, ["seq"])
 
 

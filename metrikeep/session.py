@@ -69,6 +69,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` are only read from one source, filtered and projected."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The estimated size up to which Spark broadcasts a side of a join by itself."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

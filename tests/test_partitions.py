@@ -84,6 +84,47 @@ def test_merging_late_samples_doubles_none_and_rewrites_nothing(database, stoppi
     assert files < set(stored.read().inputFiles()) and len(stored.files()) == 4
 
 
+def test_a_computed_delivery_is_computed_once(spark, database):
+    stored = partitions.partition_samples(frame("mon_samples", {}), database())
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    late = frame("mon_samples", *days_ago(0, 5, 9))
+    partitions.merge_samples(stored, late.mapInArrow(counting, late.schema))
+    assert values_of(stored.read(), "seq") == [1, 2, 3]
+    assert n_computed.value == 3
+
+
+def test_delivered_files_are_merged_without_a_working_copy(database, monkeypatch):
+    monkeypatch.setattr(partitions, "materialize", lambda *_: pytest.fail("copied the files"))
+    live = database(mon_samples=days_ago(0, 5, 9))
+    delivered = live.read("mon_samples")
+    stored = partitions.partition_samples(delivered.where("seq = 1"), live)
+    partitions.merge_samples(stored, delivered.where("seq < 3").drop("value_float"))
+    assert values_of(stored.read(), "seq") == [1, 2]
+
+
+@pytest.mark.parametrize("is_computed", [False, True])
+def test_copies_nulls_and_empty_deliveries_merge_alike_however_they_come(database, is_computed):
+    def merge(*samples: dict) -> list[tuple]:
+        late = frame("mon_samples", *samples)
+        partitions.merge_samples(stored, late.repartition(2) if is_computed else late)
+        return rows_of(stored.read(), "seq", "value_text")
+
+    stored = partitions.partition_samples(frame("mon_samples", {"value_text": "a"}), database())
+    assert merge() == [(1, "a")]
+    texts = [(1, "b"), (2, None), (2, None), (3, ""), (3, "c")]
+    merged = merge(*({"seq": seq, "value_text": text} for seq, text in texts))
+    assert merged == [(1, "a"), (2, None), (3, ""), (3, "c")]
+    with pytest.raises(Exception, match="lacks its series"):
+        merge({"seq": 4}, {"seq": None})
+    assert merge() == merged
+
+
 def test_plain_samples_can_be_merged_into_a_table_with_further_columns(database):
     wide = frame("mon_samples", {"series": "trends"}).withColumn("num", F.lit(60))
     stored = partitions.partition_samples(wide, database())
