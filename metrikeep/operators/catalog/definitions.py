@@ -132,7 +132,7 @@ def table_columns(selected: DataFrame, nodes: DataFrame) -> DataFrame:
         F.col("label").alias("row_label"),
         F.col("module").alias("row_module"),
     )
-    tables = tables.join(rows, "table_oid")
+    tables = materialize(tables.join(rows, "table_oid"), "table-rows")
     children = nodes.join(tables, "parent_oid").unionByName(tables, allowMissingColumns=True)
     return materialize(children.withColumn("is_column", is_readable() | is_trap()), "table-columns")
 

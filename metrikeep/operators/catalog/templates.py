@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -17,7 +16,6 @@ from metrikeep.operators.catalog import definitions
 from metrikeep.operators.catalog.definitions import ItemOptions
 from metrikeep.operators.catalog.tree import ancestry, oid_paths, walk_from
 from metrikeep.operators.requests import requests_for
-from metrikeep.session import in_parallel
 from metrikeep.sources.scratch import Save, materialize
 
 # SNMPv3 settings in lower case, with their codes. The first of each is the default.
@@ -139,25 +137,22 @@ def template_content(
 ) -> TemplateContent:
     """Walk from the requested roots and define each item, trap, rule and prototype (`kind`).
 
-    Definitions that will be read more than once can be stored with `save`, all kinds side by side.
+    The selected nodes are stored, since every kind starts from them. Definitions that will be read
+    more than once can be stored with `save`, all kinds in one table.
     """
     walked = walk_from(nodes, valid_requests, above)
     walked = materialize(walked.select("root_oid", "oid", "node_class", "application"), "walk")
-    selected = nodes.join(walked.drop("root_oid").distinct(), "oid")
-
-    def define(kind: str, function: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
-        return save(function(*inputs, options.items), kind).withColumn("kind", F.lit(kind))
-
-    def define_tables() -> list[DataFrame]:
-        columns = definitions.table_columns(selected, nodes)
-        rules = partial(define, "rule", definitions.discovery_rules, columns)
-        prototypes = partial(define, "prototype", definitions.item_prototypes, columns)
-        return [columns, *in_parallel(nodes.sparkSession, [rules, prototypes])]
-
-    items = partial(define, "item", definitions.scalar_items, selected)
-    traps = partial(define, "trap", definitions.trap_items, selected, nodes)
-    *kinds, (columns, *of_tables) = in_parallel(nodes.sparkSession, [items, traps, define_tables])
-    defined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds + of_tables)
+    selected = materialize(nodes.join(walked.drop("root_oid").distinct(), "oid"), "selected")
+    columns = definitions.table_columns(selected, nodes)
+    kinds = {
+        "item": definitions.scalar_items(selected, options.items),
+        "trap": definitions.trap_items(selected, nodes, options.items),
+        "rule": definitions.discovery_rules(columns, options.items),
+        "prototype": definitions.item_prototypes(columns, options.items),
+    }
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    defined = save(reduce(union, labelled), "definitions")
     selection = walked.select("root_oid", F.col("oid").alias("source_oid"))
     return TemplateContent(selection, defined, columns)
 

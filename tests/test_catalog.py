@@ -7,11 +7,12 @@ from xml.etree import ElementTree
 
 from metrikeep.functions.catalog import TRUE_KILO_FACTOR
 from metrikeep.jobs import catalog
-from metrikeep.operators.catalog import definitions, tree
+from metrikeep.operators.catalog import definitions, templates, tree
 from metrikeep.operators.catalog.definitions import ItemOptions
 from metrikeep.operators.catalog.templates import TemplateOptions, assemble_templates
 from metrikeep.plans.catalog import select_subtree
 from metrikeep.sources.database import Database
+from metrikeep.sources.scratch import materialize
 from tests.building import NOW, frame, node, rows_of, scalar, table_nodes, values_of
 
 
@@ -124,6 +125,49 @@ def test_a_document_that_a_rerun_no_longer_writes_is_reported_and_not_counted(da
     assert rows_of(live.read("template_files")) == [(1, "1.xml", True), (2, "2.xml", False)]
 
 
+def test_the_kinds_of_definitions_share_their_passes_over_the_catalog(unaided, database):
+    given = [node(".1"), scalar(".1.1"), node(".1.2", type="NOTIF", varbinds=["value"])]
+    given += [*table_nodes(".1.3"), scalar(".1.3.1.1")]
+    nodes = Database(unaided, database(mib_nodes=given).location).read("mib_nodes")
+    unaided.conf.set("spark.sql.shuffle.partitions", 2)
+    rows_read = unaided.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    content = templates.template_content(
+        unaided.sql("SELECT '.1' AS root_oid"),
+        nodes.mapInArrow(counted, nodes.schema),
+        tree.ancestry(nodes, nodes),
+        TemplateOptions(),
+        materialize,
+    )
+    assert values_of(content.by_root(), "kind") == ["item", "prototype", "rule", "trap"]
+    assert rows_read.value / len(given) <= 9
+
+
+def test_repeated_and_incomplete_nodes_are_exported_as_they_come(database):
+    twice = [
+        scalar(".1.1", enums={"up": 1}),
+        node(".1.2", type="NOTIF", varbinds=["value", None]),
+        scalar(".1.3.1.1", "xDescr"),
+    ]
+    table, row = table_nodes(".1.4")
+    incomplete = [table, row | {"oid": None}, scalar(".1.5", None, module=None)]
+    nodes = [node(".1"), node(".1.2.1"), *table_nodes(".1.3"), node(".2"), *twice * 2, *incomplete]
+    requests = [{"action": "template", "root_oid": oid} for oid in (".1", ".1.3", ".2", None)]
+    live = database(mib_nodes=nodes, admin_requests=requests)
+    assert rows_of(catalog.export_templates(live, live, NOW).drop("template_name")) == [
+        (1, 13, 1, 2, 1, 1, 5),
+        (2, 0, 1, 2, 1, 0, 5),
+        (3, 0, 0, 0, 0, 0, 5),
+    ]
+    assert rows_of(live.read("template_warnings")) == [(".1.4", "table has no columns")]
+    assert rows_of(live.read("rejected_template_requests")) == [(4, None, "unknown_root")]
+
+
 def test_all_findings_about_the_catalog_are_stored(database):
     scalars = [scalar(f".1.{n}", type=f"ODD{n}") for n in range(7)]
     tables = [each for n in range(7) for each in table_nodes(f".2.{n}")]
