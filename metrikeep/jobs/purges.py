@@ -13,10 +13,12 @@ from metrikeep.operators.copies import count_by
 from metrikeep.operators.hosts import HostDeletion, delete_unreachable
 from metrikeep.operators.skew import join_lookup
 from metrikeep.operators.split import Split
+from metrikeep.operators.spread import Spread
 from metrikeep.session import cached, in_parallel, small_frame
 from metrikeep.sources.database import Database
 from metrikeep.sources.layouts import WEEK_NUMBER
 from metrikeep.sources.merging import partitions_receiving
+from metrikeep.sources.scratch import materialize
 from metrikeep.sources.table import Mark
 
 REPORTED_AS = {"mon_hosts": "hosts", "mon_items": "items", "mon_events": "events"}
@@ -66,15 +68,17 @@ def validate_samples(source: Database, target: Database, now: int) -> DataFrame:
     Returns the number of stored rows and items by series and verdict.
     """
     samples, items = source.read_all("mon_samples", "mon_items")
-    with cached(series.with_verdicts(samples, items, now)) as checked:
-        _move_aside(series.split_by_verdict(checked), "quarantined_samples", source, target)
-    valid, quarantined = target.read_all("mon_samples", "quarantined_samples")
-    return (
-        valid.withColumn("verdict", F.lit("ok"))
-        .unionByName(quarantined, allowMissingColumns=True)
-        .groupBy("series", "verdict")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("itemid").alias("n_items"))
-    )
+    spread = Spread.of(samples, ["seq"])
+    with cached(series.with_verdicts(samples, items, now, spread)) as checked:
+        split = series.split_by_verdict(checked, may_be_heavy=bool(spread.heavy))
+        _move_aside(split, "quarantined_samples", source, target)
+        counts = (
+            split.kept.withColumn("verdict", F.lit("ok"))
+            .unionByName(target.read("quarantined_samples"), allowMissingColumns=True)
+            .groupBy("series", "verdict")
+            .agg(F.count("*").alias("n_rows"), F.count_distinct("itemid").alias("n_items"))
+        )
+        return materialize(counts, "verdicts")
 
 
 def delete_unreachable_hosts(source: Database, target: Database) -> DataFrame:

@@ -13,20 +13,24 @@ from metrikeep.session import shuffle_partitions
 ROWS_PER_CHUNK = 100_000
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row `times` times, possibly none. Many repeats of one row are shared among tasks."""
+def repeat_rows(rows: DataFrame, times: Column, may_be_heavy: bool = True) -> DataFrame:
+    """Each row `times` times, possibly none. Many repeats of one row are shared among tasks.
+
+    That takes a shuffle. Without `may_be_heavy`, rows are repeated in the task that has them.
+    """
     first_of_chunks = F.sequence(F.lit(0), F.col("_times") - 1, F.lit(ROWS_PER_CHUNK))
     in_chunk = F.least(F.col("_times") - F.col("_first"), F.lit(ROWS_PER_CHUNK))
-    # Stated outright, or the few chunk rows would be gathered into one task before they grow.
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    return (
+    chunks = (
         rows.withColumn("_times", times)
         .where(F.col("_times") > 0)
         .withColumn("_first", F.explode(first_of_chunks))
-        .repartition(n_tasks, "_first", *rows.columns)
-        .withColumn("_repeat", F.explode(F.sequence(F.lit(1), in_chunk)))
-        .select(*rows.columns)
     )
+    if may_be_heavy:
+        # Stated outright, or the few chunk rows would be gathered into one task before they grow.
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        chunks = chunks.repartition(n_tasks, "_first", *rows.columns)
+    repeated = chunks.withColumn("_repeat", F.explode(F.sequence(F.lit(1), in_chunk)))
+    return repeated.select(*rows.columns)
 
 
 def count_by(keys: Sequence[str], **tables: DataFrame) -> DataFrame:

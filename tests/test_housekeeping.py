@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from metrikeep.functions.calendar import months_earlier
 from metrikeep.jobs import purges as purge_jobs
@@ -98,6 +99,44 @@ def test_every_sample_stays_stored_or_quarantined_through_a_stop_and_a_rerun(dat
     ]
 
 
+def stored_verdicts(stored: Database) -> list[tuple]:
+    valid, quarantined = stored.read_all("mon_samples", "quarantined_samples")
+    rows = valid.withColumn("verdict", F.lit("ok")).unionByName(quarantined, True)
+    return rows_of(rows.groupBy("series", "verdict").agg(F.count("*"), F.count_distinct("itemid")))
+
+
+def test_verdicts_are_counted_without_reading_the_stored_samples_back(spark, database, tmp_path):
+    source = database(mon_items=[{}], mon_samples=[{"value_text": "x"}, {}])
+    counts = purge_jobs.validate_samples(source, Database(spark, tmp_path / "target"), NOW)
+    assert rows_of(counts, "verdict", "n_rows") == [("no_value", 1), ("ok", 1)]
+    assert not [path for path in counts.inputFiles() if str(tmp_path) in path]
+
+
+def test_odd_samples_are_counted_as_they_are_stored(spark, database, tmp_path):
+    good = {"seq": 1, "value_text": ""}
+    incomplete = [good | {name: None} for name in ("itemid", "series", "seq", "value_text")]
+    not_a_number = good | {"itemid": 2, "series": "history", "value_float": float("nan")}
+    target = Database(spark, tmp_path / "target")
+    for samples in ([good, *[good, *incomplete, not_a_number] * 2], []):
+        source = database(mon_items=[{}, {"value_type": 0}], mon_samples=samples)
+        counts = purge_jobs.validate_samples(source, target, NOW)
+        assert rows_of(counts) == stored_verdicts(target)
+        assert sum(values_of(counts, "n_rows")) == len(samples)
+
+
+def test_counts_in_place_include_earlier_removals_but_not_a_stopped_one(database, stopping_at):
+    def validate(*itemids: int) -> list[tuple]:
+        live = database(mon_items=[{"itemid": itemid} for itemid in itemids])
+        return rows_of(purge_jobs.validate_samples(live, live, NOW))
+
+    database(mon_samples=[{"itemid": n, "seq": n, "value_text": "x"} for n in (1, 1, 2, 3)])
+    validate(1, 2)
+    with stopping_at("mon_samples/versions"):
+        validate(1)
+    expected = [("copy", 1, 1), ("ok", 1, 1), ("unknown_item", 2, 2)]
+    assert validate(1) == stored_verdicts(database()) == [("history_text", *e) for e in expected]
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_no_sample_is_lost_or_doubled_if_items_change_between_runs(database, stopping_at, stopped):
     def validate(*itemids: int) -> tuple[list, list]:

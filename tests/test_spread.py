@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metrikeep import codes
 from metrikeep.operators import skew, spread
-from metrikeep.operators.series import with_verdicts
+from metrikeep.operators.series import split_by_verdict, with_verdicts
 from metrikeep.sources.merging import not_yet_stored
 from metrikeep.sources.table import Table
 from tests.building import NOW, rows_of
@@ -61,6 +61,22 @@ def test_verdicts_hold_with_a_much_copied_sample_and_many_items(two_tasks, large
     ]
 
 
+@pytest.mark.parametrize("may_be_heavy", [False, True])
+def test_the_quarantine_takes_one_pass_and_a_shuffle_only_for_heavy_rows(unaided, may_be_heavy):
+    checked = unaided.range(4).selectExpr(
+        "id AS seq", "IF(id < 2, 'ok', 'future') AS verdict", "id % 2 * 250000 + 1 AS copies"
+    )
+    removed = split_by_verdict(checked, may_be_heavy).removed
+    assert rows_of(removed.groupBy("seq", "verdict").count()) == [
+        (1, "copy", 250_000),
+        (2, "future", 1),
+        (3, "copy", 250_000),
+        (3, "future", 1),
+    ]
+    plan = removed._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Range"), plan.count("Exchange")) == (1, int(may_be_heavy))
+
+
 @pytest.mark.parametrize("copied", [-1, None])
 def test_many_copies_of_one_sample_are_not_dealt_to_one_task(two_tasks, copied):
     def distinct(some: DataFrame) -> DataFrame:
